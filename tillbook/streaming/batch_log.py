@@ -1,0 +1,59 @@
+"""What a stream remembers from one micro-batch to the next, as Parquet on shared storage."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from tillbook.schemas import Schema, ddl
+from tillbook.sources.storage import Location
+from tillbook.sources.tables import empty
+
+FOLD_EVERY = 32
+
+
+@dataclass(frozen=True)
+class BatchLog:
+    """One folder per micro-batch, holding only what that batch adds.
+
+    A batch reads the folders of earlier batches and overwrites its own, so when it is replayed
+    after a failure it sees and does exactly the same. After each cycle of ``fold_every`` batches,
+    ``fold`` condenses the log into a summary, and two cycles later the folders are used anew.
+    ``fold_every`` must not change during the life of a stream.
+    """
+
+    location: Location
+    schema: Schema
+    fold: Callable[[DataFrame], DataFrame]
+    fold_every: int = FOLD_EVERY
+
+    def record(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Log what this batch adds, and return it as stored. A batch does this before it reads."""
+        if batch_id > 0 and batch_id % self.fold_every == 0:
+            self._write(self.fold(self.through(batch_id - 1)), self._folders(batch_id)[0])
+        own = self._folders(batch_id)[-1]
+        self._write(rows, own)
+        return self._read([own])
+
+    def before(self, batch_id: int) -> DataFrame:
+        """What the batches before this one have logged, not necessarily folded."""
+        return self._read(self._folders(batch_id)[:-1])
+
+    def through(self, batch_id: int) -> DataFrame:
+        """What this batch and those before it have logged, not necessarily folded."""
+        return self._read(self._folders(batch_id))
+
+    def _folders(self, batch_id: int) -> list[str]:
+        """The summary of earlier cycles, if any, and this cycle's batches up to this one."""
+        cycle, position = divmod(batch_id, self.fold_every)
+        names = ["summary"] if cycle else []
+        names += [f"batch-{earlier}" for earlier in range(position + 1)]
+        return [(self.location / f"cycle-{cycle % 2}" / name).path for name in names]
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows.select(*self.schema).write.mode("overwrite").parquet(folder)
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return empty(self.location.spark, self.schema)
+        return self.location.spark.read.schema(ddl(self.schema)).parquet(*folders)
