@@ -25,6 +25,11 @@ def today_utc() -> date:
     return datetime.now(UTC).date()
 
 
+def date_literal(day: date) -> Column:
+    """The day as a column. Unlike ``lit``, it is right for days before 1582 too."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def parse_day(text: Column) -> Column:
     """The date, if the text is a real day written exactly yyyy-MM-dd; else null."""
     return F.when(text.rlike(rf"\A{_DAY}\z"), text.try_cast("date"))

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,21 +22,29 @@ REASON_SEPARATOR = " o "
 
 @dataclass(frozen=True)
 class Rule:
-    """A row breaks the rule if ``broken_when`` is true: SQL on staging's columns and ``monto``."""
+    """A row passes if ``requirement``, SQL on staging's columns and ``monto``, is true for it.
+
+    ``name`` and ``reason`` describe the rows that do not.
+    """
 
     name: str
-    broken_when: str
+    requirement: str
     reason: str
 
+    @property
+    def met(self) -> Column:
+        """The bare requirement, which as a filter can be pushed down to the scan."""
+        return F.expr(self.requirement)
+
     @property
     def broken(self) -> Column:
         """Whether the row breaks the rule; never null."""
-        return F.expr(self.broken_when).eqNullSafe(True)
+        return ~self.met.eqNullSafe(True)
 
 
-NOT_NUMERIC = Rule("not_numeric", "monto IS NULL", NOT_NUMERIC_REASON)
-NOT_POSITIVE = Rule("not_positive", "monto <= 0", NOT_POSITIVE_REASON)
-BAD_CITY = Rule("bad_city", f"ciudad IS NULL OR ciudad NOT IN {CITIES}", BAD_CITY_REASON)
+NOT_NUMERIC = Rule("not_numeric", "monto IS NOT NULL", NOT_NUMERIC_REASON)
+NOT_POSITIVE = Rule("not_positive", "monto IS NULL OR monto > 0", NOT_POSITIVE_REASON)
+BAD_CITY = Rule("bad_city", f"ciudad IN {CITIES}", BAD_CITY_REASON)
 
 
 def with_amount(staged: DataFrame) -> DataFrame:
@@ -48,21 +56,24 @@ def with_amount(staged: DataFrame) -> DataFrame:
 class Contract:
     """The rules, in the order in which their reasons are reported.
 
-    NaN and positive infinity are numbers that are not ``<= 0``, so they pass. With
+    NaN and positive infinity are numbers that rank above zero, so they pass. With
     ``reject_non_finite`` they count as no number instead.
     """
 
     rules: tuple[Rule, ...] = (NOT_NUMERIC, NOT_POSITIVE, BAD_CITY)
     reject_non_finite: bool = False
 
-    def check(self, staged: DataFrame) -> DataFrame:
-        """Every staged row with ``monto``, ``is_valid`` and all reasons in ``motivo_rechazo``."""
+    def _parsed(self, staged: DataFrame) -> DataFrame:
         rows = with_amount(staged)
         if self.reject_non_finite:
-            rows = rows.withColumn("monto", F.when(is_finite("monto"), F.col("monto")))
+            return rows.withColumn("monto", F.when(is_finite("monto"), F.col("monto")))
+        return rows
+
+    def check(self, staged: DataFrame) -> DataFrame:
+        """Every staged row with ``monto``, ``is_valid`` and all reasons in ``motivo_rechazo``."""
         rejected = reduce(or_, [rule.broken for rule in self.rules])
         reasons = [F.when(rule.broken, rule.reason) for rule in self.rules]
-        return rows.select(
+        return self._parsed(staged).select(
             "*",
             (~rejected).alias("is_valid"),
             F.when(rejected, F.concat_ws(REASON_SEPARATOR, *reasons)).alias("motivo_rechazo"),
@@ -70,7 +81,7 @@ class Contract:
 
     def accepted(self, staged: DataFrame) -> DataFrame:
         """The rows that break no rule, as staged, with ``monto``."""
-        return self.check(staged).where("is_valid").drop("is_valid", "motivo_rechazo")
+        return self._parsed(staged).where(reduce(and_, [rule.met for rule in self.rules]))
 
     def rejected(self, staged: DataFrame) -> DataFrame:
         """The other rows, as staged, with ``motivo_rechazo``."""

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.dates import date_literal
 from tillbook.functions.numbers import round_to_mills
 from tillbook.operators.frames import lookup_table, require
 
@@ -31,8 +32,8 @@ def historic_rates(versions: DataFrame, first: date, last: date) -> DataFrame:
     next_copy = F.lead("valid_from").over(Window.partitionBy("moneda_origen").orderBy("valid_from"))
     periods = _last_listed(versions, "valid_from").select(
         "*",
-        F.greatest("valid_from", F.lit(first)).alias("first_day"),
-        F.least(F.date_sub(next_copy, 1), F.lit(last)).alias("last_day"),
+        F.greatest("valid_from", date_literal(first)).alias("first_day"),
+        F.least(F.date_sub(next_copy, 1), date_literal(last)).alias("last_day"),
     )
     days = periods.where("first_day <= last_day").select(
         "moneda_origen",

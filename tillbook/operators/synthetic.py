@@ -54,6 +54,9 @@ PROFILES = {
 }
 MAX_DAYS_LATE = 30
 
+# The rate file that goes with made-up sales: line, currency, country and dollars per unit.
+SAMPLE_RATES = ((2, "CLP", "Chile", 0.0011), (3, "PEN", "Peru", 0.27), (4, "ARS", "Argentina", 0.001))
+
 
 def generate_sales(
     spark: SparkSession, branch: Branch, n_sales: int, proc_date: date, seed: int = 0

@@ -70,5 +70,5 @@ def export_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     outbox = Inbox(scratch_folder(spark))
     export.export_feeds(snapshot.staged(), outbox)
-    write_rate_file(snapshot.rate_lines(), outbox.location / "tipo_cambio.csv")
+    write_rate_file(snapshot.rate_lines(), outbox.rate_file)
     return export.exported_records(outbox)

@@ -1,5 +1,8 @@
 """Looking at deliveries before they are ingested."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,11 +20,11 @@ from tillbook.sources.deliveries import Deliveries
 _VALUE_CLASSES = ("n_missing", "n_integer", "n_decimal", "n_date", "n_text")
 
 
-def delivery_gate(deliveries: Deliveries) -> DataFrame:
+def delivery_gate(deliveries: Deliveries, dates: Collection[date] | None = None) -> DataFrame:
     """Files, records and malformed lines per date and feed, and whether ingest would accept it."""
 
     def tally(branch: Branch) -> DataFrame:
-        lines = read_fields(branch, deliveries.raw(branch), keep_headers=True)
+        lines = read_fields(branch, deliveries.raw(branch, dates), keep_headers=True)
         cause = F.col("cause")
         return lines.groupBy("proc_date").agg(
             F.lit(branch.feed).alias("sender"),

@@ -25,9 +25,9 @@ SETTINGS = {
 
 
 def open_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. The master and its sizing are left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("tillbook")
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    """The active session, or a new one. The master and its sizing are left to ``spark-submit``."""
+    builder = SparkSession.builder.appName("tillbook").config(map={**SETTINGS, **(settings or {})})
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

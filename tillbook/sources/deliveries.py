@@ -10,10 +10,11 @@ from datetime import date
 from functools import partial, reduce
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.branches import BRANCHES, Branch
+from tillbook.functions.dates import date_literal
 from tillbook.session import run_together
 from tillbook.sources.feed_files import record_schema, scan
 from tillbook.sources.storage import Location
@@ -22,6 +23,7 @@ from tillbook.sources.tables import DatedTable, FlatTable, dates_in, empty
 # A longer file is restored in parts, so that no task has to write all of it.
 LINES_PER_PART = 1_000_000
 
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _PLACE = {"proc_date": "date", "file_id": "string", "line_no": "bigint"}
 
 
@@ -74,7 +76,7 @@ class DropFolder:
     def raw(self, branch: Branch, dates: Collection[date] | None = None) -> DataFrame:
         records = scan(branch, [self.location / f"{branch.dataset}.{branch.file_format}"])
         wanted = dates is None or self.proc_date in dates
-        return records.withColumn("proc_date", F.lit(self.proc_date)).where(F.lit(wanted))
+        return records.withColumn("proc_date", date_literal(self.proc_date)).where(F.lit(wanted))
 
 
 @dataclass(frozen=True)
@@ -83,6 +85,11 @@ class Inbox:
 
     location: Location
 
+    @property
+    def rate_file(self) -> Location:
+        """Where the exchange rates that go with the deliveries lie."""
+        return self.location / "tipo_cambio.csv"
+
     def feed(self, branch: Branch) -> DatedTable:
         """The dated folders of one branch."""
         return DatedTable(self.location / branch.dataset, record_schema(branch))
@@ -119,7 +126,7 @@ class Inbox:
         (
             lines.repartition("proc_date", "part")
             .sortWithinPartitions("proc_date", "part", "line_no")
-            .drop("line_no")
+            .select("proc_date", "part", _line_as_written(lines_per_part))
             .write.partitionBy("proc_date", "part")
             .option("partitionOverwriteMode", "dynamic")
             .mode("overwrite")
@@ -127,6 +134,20 @@ class Inbox:
         )
 
 
+def _line_as_written(lines_per_part: int) -> Column:
+    """The line such that it reads back unchanged.
+
+    Readers drop a byte order mark that opens a file and a carriage return that ends a line, so
+    where these belong to the line they are doubled.
+    """
+    line = F.col("raw_line")
+    opens_part = (F.col("line_no") - 1) % lines_per_part == 0
+    before = F.when(opens_part & line.startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
+    not_a_line = F.raise_error(F.lit("an archived line holds a line feed"))
+    after = F.when(line.contains("\n"), not_a_line).when(line.endswith("\r"), "\r")
+    return F.concat_ws("", before, line, after).alias("raw_line")
+
+
 def _missing_headers(lines: DataFrame, branch: Branch) -> DataFrame:
     """A header for each part that does not begin with its file's own."""
     starts = lines.groupBy("proc_date", "part").agg(F.min("line_no").alias("first_line"))
