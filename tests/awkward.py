@@ -81,7 +81,8 @@ _SANTIAGO = {
 _BUENOS_AIRES = {
     202: [_json_line(), _json_line(total=None), _json_line(tx_id=None, total=1.5e16, extra=[1])],
     203: [_json_line(total=True, sucursal="Córdoba"), _json_line(total="NaN", tx_id="A-2")],
-    221: [_json_line(tx_id=7), "{}", "[]", '{"tx_id": "A-1"', "", _json_line(total=[1, {"a": "b"}])],
+    221: [_json_line(tx_id=7), "{}", "[]", '{"tx_id": "A-1"', ""],
+    222: [_json_line(total=[1, {"a": "b"}])],
     240: ["\N{ZERO WIDTH NO-BREAK SPACE}" + _json_line(), _json_line()],
 }
 _LIMA_AMOUNTS = [150.5, None, math.nan, -math.inf, -0.0, 1e7, 2e-5, 0.1 + 0.2, 1e22]
@@ -93,9 +94,9 @@ def write_tables(folder: Path, sales: list[Sale], with_deliveries: bool = True)
     line_schema = {**place, "raw_line": "string"}
     lima_schema = {"file_id": "bigint", "row_no": "bigint", "proc_date": "date"}
     lima = [
-        (file_id, row_no, day(file_id // 10), f"L-{row_no}" if row_no > 1 else None, "Lima", x, None)
+        (file_id, n, day(file_id // 10), f"L-{n}" if n > 1 else None, "Lima", amount, None)
         for file_id in (204, 230)
-        for row_no, x in enumerate(_LIMA_AMOUNTS, start=1)
+        for n, amount in enumerate(_LIMA_AMOUNTS, start=1)
     ]
     headless_file = [(205, 4, day(20), "C-9,Santiago,4,"), (205, 9, day(20), "C-8,Santiago,9,")]
     rates = [*RATE_LINES, (7, "ARS", "", 0.002)]

@@ -11,6 +11,7 @@ from tillbook.operators.conform import conform, malformed, stamp_ingestion, well
 
 LINES = {"proc_date": "date", "file_id": "bigint", "line_no": "bigint", "raw_line": "string"}
 FIELDS = ("id_transaccion", "ciudad", "monto_original", "fecha_transaccion")
+PLAIN_LINE = '{"tx_id": "A-1", "sucursal": "Lima", "total": 10.5, "timestamp": "2026-06-10"}'
 
 
 def conformed(spark, branch, lines):
@@ -67,20 +68,23 @@ def test_csv_lines_split_as_in_python(spark):
 
 def test_json_amounts_of_every_type_become_text(spark):
     totals = [
-        *["12", "-0", "1.50", "2e3", "1.25e+03", "1E7", "-0.0", "1e999", "-1e999", "1e-999", "0.00001"],
-        *["9" * 50, "100000000000000000000.0", "0.30000000000000004", "2e23", "true", "false", "null"],
+        *["12", "-0", "1.50", "2e3", "1.25e+03", "1E7", "-0.0", "1e999", "-1e999"],
+        *["1e-999", "0.00001", "true", "false", "null"],
+        *["9" * 50, "100000000000000000000.0", "0.30000000000000004", "2e23"],
         *['"1.50"', '"true"', '"1.0E7"', '"\'"', '""', '"[1]"', '"\\u00e9\\n\\ud83d\\ude00"'],
         *["[]", '[1, "\'a\\"", null]', '{"z": {"é": 1.50}, "a": [true]}'],
         *["NaN", "-Infinity", "01", "1.", ".5", "+1", "'1'", "True", "[1,]", '"\\q"', '"\t"'],
     ]
-    assert_read_like(spark, BUENOS_AIRES, list(map(json_line, totals)), read_json_line)
+    lines = [*map(json_line, totals), *[PLAIN_LINE.replace("10.5", total) for total in totals]]
+    assert_read_like(spark, BUENOS_AIRES, lines, read_json_line)
 
 
 def test_a_json_line_is_exactly_one_object(spark):
     line = json_line(1)
     lines = [
         *[f" \t{line}\r ", line + line, f"{line},{line}", f"{line} x", f"[{line}]", f"{line},"],
-        *[line + ',{"end":"end"}]}', line + '],"x":[1', line + '"', "null", '""', "7", "{}", "", " "],
+        *[line + ',{"end":"end"}]}', line + '],"x":[1', line + '"'],
+        *["null", '""', "7", "{}", "", " "],
         json_line(1, ', "total": 2, "tx_id": null'),
         json_line(1, ', "tx_id": 5'),
         json_line(1, ', "pago": {"total": 9, "total": 8}, "end": "end", "damage": "x"'),
@@ -93,10 +97,11 @@ def test_a_json_line_is_exactly_one_object(spark):
 
 def test_mangled_json_lines_are_judged_as_in_python(spark):
     rng = random.Random(4)
-    plain = '{"tx_id": "A-1", "sucursal": "Lima", "total": 10.5, "timestamp": "2026-06-10"}'
+    extended = [f'{PLAIN_LINE[:-1]}, "{key}": "web"}}' for key in ("canal", "total", "tx_id")]
+    originals = [PLAIN_LINE, *extended, json_line(10.5, ', "x": [{"y": "z"}]')]
 
     def mangled():
-        line = list(rng.choice([plain, json_line(10.5, ', "x": [{"y": "z"}]')]))
+        line = list(rng.choice(originals))
         for _ in range(rng.randint(1, 3)):
             place = rng.randrange(len(line))
             line[place : place + rng.randint(0, 1)] = rng.choice(["", *'"\\{}[]:,0-e. \t'])

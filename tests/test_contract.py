@@ -98,7 +98,8 @@ def test_rejected_and_displaced_rows_need_no_rate(spark, rates):
 
 
 def test_an_older_version_never_stands_in_for_an_uncountable_one(spark, rates):
-    sales = [Sale("A"), Sale("A", "NaN", proc_date=day(1)), Sale("B"), Sale("B", "-1", proc_date=day(1))]
+    sales = [Sale("A"), Sale("A", "NaN", proc_date=day(1))]
+    sales += [Sale("B"), Sale("B", "-1", proc_date=day(1))]
     assert rows_of(current_sales(staged(spark, sales), rates), "id_transaccion") == [("B",)]
 
 

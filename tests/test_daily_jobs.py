@@ -66,7 +66,8 @@ def test_the_stored_files_have_the_published_layout(delivery, lake, rates, tmp_p
 
     text = "".join(file.read_text() for file in tmp_path.glob(f"lake/errors/*={DAY}/*.json"))
     assert "Córdoba" in text
-    letters = {row["motivo_rechazo"]: row["raw_record"] for row in map(json.loads, text.splitlines())}
+    objects = map(json.loads, text.splitlines())
+    letters = {letter["motivo_rechazo"]: letter["raw_record"] for letter in objects}
     assert set(letters) == {NOT_NUMERIC_REASON, f"{NOT_POSITIVE_REASON} o {BAD_CITY_REASON}"}
     assert letters[NOT_NUMERIC_REASON]["id_transaccion"] is None
     assert len(letters[NOT_NUMERIC_REASON]) == 6
@@ -79,7 +80,7 @@ def test_a_bad_date_is_refused_before_any_write(delivery, lake, rates):
 
 
 @pytest.mark.parametrize("line", ["S-3,Santiago", ""])
-def test_a_malformed_line_fails_its_date_and_leaves_the_layers(delivery, lake, rates, tmp_path, line):
+def test_a_malformed_line_fails_its_date_and_changes_nothing(delivery, lake, rates, tmp_path, line):
     refresh_day(delivery, lake, rates, DAY)
     before = data_files(lake.root)
     add_line(tmp_path, line)

@@ -50,7 +50,8 @@ def any_doubles(n):
 
 def test_amounts_parse_as_in_python(spark):
     rng = random.Random(2)
-    pieces = [*"0019..__+-eE", "inf", "INFINITY", "nAn", "d", "x", "İnf", "٣", "７", "𝟡", "²", "\x1c"]
+    pieces = [*"0019..__+-eE", "inf", "INFINITY", "nAn", "d", "x", "İnf"]
+    pieces += ["٣", "７", "𝟡", "²", "\x1c"]
     pieces += ["\0", " ", "\n", "\N{NO-BREAK SPACE}", "\N{ZERO WIDTH SPACE}", "\N{MINUS SIGN}"]
     jumbles = ["".join(rng.choices(pieces, k=rng.randint(1, 6))) for _ in range(30_000)]
     padded = [f"{space}5{space}" for space in WHITE_SPACE]
@@ -74,12 +75,14 @@ def test_rounding_follows_the_binary_value(spark):
 @given(st.lists(st.floats(), min_size=1))
 def test_spelt_doubles_read_back(spark, values):
     texts = evaluate(spark, number_text, values, "double")
-    assert list(map(repr, evaluate(spark, parse_amount, texts, "string"))) == list(map(repr, values))
+    read_back = evaluate(spark, parse_amount, texts, "string")
+    assert list(map(repr, read_back)) == list(map(repr, values))
 
 
 def test_only_exact_real_days_parse(spark):
     good = ["2024-02-29", "0001-01-01", "1582-10-10", "9999-12-31"]
-    bad = [None, "2023-02-29", "0000-01-01", "2026-6-10", "2026-06-10\n", "2026-06-10T1", "٢٠٢٦-٠٦-١٠"]
+    bad = [None, "2023-02-29", "0000-01-01", "2026-6-10", "2026-06-10\n"]
+    bad += ["2026-06-10T1", "٢٠٢٦-٠٦-١٠"]
     expected = [*map(date.fromisoformat, good), *[None] * len(bad)]
     assert evaluate(spark, parse_day, good + bad, "string") == expected
 

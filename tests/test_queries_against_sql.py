@@ -31,7 +31,10 @@ def test_query_matches_its_sql(spark, data_dir, name):
 
 @pytest.mark.parametrize(
     ("name", "records"),
-    [("ingest_to_staging", "accepted_deliveries"), ("stream_ingest_to_staging", "readable_records")],
+    [
+        ("ingest_to_staging", "accepted_deliveries"),
+        ("stream_ingest_to_staging", "readable_records"),
+    ],
 )
 def test_staging_matches_sql_apart_from_the_time_of_ingest(spark, data_dir, name, records):
     staging = QUERIES[name](spark, data_dir)

@@ -11,7 +11,13 @@ from tests.support import DAY, Sale, assert_same_rows, day, frame, rows_of, stag
 from tillbook.branches import BRANCHES, BUENOS_AIRES, CITIES, LIMA
 from tillbook.operators.contract import STANDARD
 from tillbook.operators.sampling import number_copies, sample_per_group
-from tillbook.operators.synthetic import PROFILES, fault_drill, generate_sales, inject_faults
+from tillbook.operators.synthetic import (
+    PROFILES,
+    fault_drill,
+    generate_like,
+    generate_sales,
+    inject_faults,
+)
 from tillbook.reports.quality import rejection_sample
 from tillbook.schemas import SALE_COLUMNS
 
@@ -45,7 +51,8 @@ def test_repeated_rows_are_drawn_as_often_as_separate_ones_would_be(spark):
     members = ["many"] * 6 + ["twice"] * 2 + ["a", "b"]
     rows = spark.range(4000).select("id", F.explode(F.lit(members)).alias("x"))
     sample = sample_per_group(rows, ["id"], size=3, seed=0)
-    drawn = Counter(n for _, n in sample.groupBy("id").agg(F.count_if(sample.x == "many")).collect())
+    per_group = sample.groupBy("id").agg(F.count_if(sample.x == "many"))
+    drawn = Counter(n for _, n in per_group.collect())
     for k in range(4):
         assert_binomial(drawn[k], 4000, math.comb(6, k) * math.comb(4, 3 - k) / math.comb(10, 3))
 
@@ -100,3 +107,18 @@ def test_generated_sales_are_clean_numbered_and_in_range(spark, configure, branc
     configure({"spark.sql.leafNodeDefaultParallelism": "3"})
     assert STANDARD.accepted(generate_sales(spark, branch, 3000, DAY)).collect() == sales
     assert generate_sales(spark, branch, 0, DAY).isEmpty()
+
+
+def test_a_twin_has_the_staged_volumes_and_each_receipt_once(spark):
+    sales = awkward_sales(1000)
+    twin = STANDARD.accepted(generate_like(staged(spark, sales), receipts_per_task=7))
+    known = [sale for sale in sales if sale.currency in ("CLP", "PEN", "ARS")]
+    deliveries = [(sale.proc_date, sale.currency) for sale in known]
+    assert_same_rows(twin.select("proc_date", "moneda_origen"), deliveries)
+    sizes = Counter(sale.currency for sale in known)
+    ids = [
+        (f"{profile.series}-{n + 1:06}",)
+        for branch, profile in PROFILES.items()
+        for n in range(sizes[branch.currency])
+    ]
+    assert_same_rows(twin.select("id_transaccion"), ids)

@@ -4,6 +4,7 @@ import gzip
 from datetime import date
 
 import pytest
+from pyspark.sql import SparkSession
 
 from tests.awkward import write_tables
 from tests.support import DAY, assert_same_rows, day, frame, rows_of
@@ -12,6 +13,7 @@ from tillbook.branches import BRANCHES, SANTIAGO
 from tillbook.operators.conform import conform
 from tillbook.operators.currency import current_rates
 from tillbook.reports.describe import describe_table, profile_columns
+from tillbook.reports.feeds import profile_files
 from tillbook.sources.deliveries import Archive, Inbox
 from tillbook.sources.inferred import read_inferred
 from tillbook.sources.rate_file import read_rate_file, write_rate_file
@@ -103,3 +105,25 @@ def test_json_lines_are_typed_from_all_rows(folder, tmp_path):
     assert read_inferred(folder / "new.json").dtypes == [("a", "double"), ("b", "string")]
     with pytest.raises(ValueError, match="csv, json, parquet"):
         read_inferred(folder / "new.xlsx")
+
+
+def test_keys_that_differ_in_case_stay_apart_without_changing_the_session(spark, folder, tmp_path):
+    (tmp_path / "new.json").write_text('{"total": 1}\n{"total": 2}\n{"Total": 3}\n')
+    profile = profile_columns(read_inferred(folder / "new.json"))
+    assert rows_of(profile, "column_name", "non_null") == [("Total", 1), ("total", 2)]
+    assert SparkSession.getActiveSession().conf.get("spark.sql.caseSensitive") == "false"
+
+
+def test_profiling_files_finds_the_columns_that_the_jobs_ignore(folder, tmp_path):
+    deliver(tmp_path, DAY, "a.csv", b"folio,ciudad,monto,fecha,caja\nA,Lima,1,2026-06-10,7\n")
+    deliver(tmp_path, day(1), "a.csv", b"folio,ciudad,monto,fecha,caja\nB,,2.5,2026-06-11,\n")
+    assert_same_rows(
+        profile_files(Inbox(folder)),
+        [
+            ("santiago", "folio", 1, "string", 2, 2),
+            ("santiago", "ciudad", 2, "string", 2, 1),
+            ("santiago", "monto", 3, "double", 2, 2),
+            ("santiago", "fecha", 4, "date", 2, 2),
+            ("santiago", "caja", 5, "int", 2, 1),
+        ],
+    )

@@ -38,8 +38,10 @@ def test_suggestions_are_the_cities_within_two_typos(spark):
     expected = []
     for city, n_rows in Counter(cities).items():
         if city is not None and city not in CITIES:
-            distance, near = min((edit_distance(city.strip().lower(), c.lower()), c) for c in CITIES)
-            expected.append((city, n_rows, DAY, *((near, distance) if distance <= 2 else (None, None))))
+            folded = city.strip().lower()
+            distance, nearest = min((edit_distance(folded, c.lower()), c) for c in CITIES)
+            match = (nearest, distance) if distance <= 2 else (None, None)
+            expected.append((city, n_rows, DAY, *match))
     assert_same_rows(suggestions(staged(spark, [Sale(city=city) for city in cities])), expected)
 
 

@@ -66,7 +66,8 @@ def expected(whole, name):
 
 def test_feeds_are_staged_exactly_once_and_flow_on_to_gold(whole, growing, runner, lake):
     feeds = [branch.dataset for branch in BRANCHES]
-    run_in_waves(whole, growing, runner, lambda: stream_ingest(growing.archive, lake, runner), feeds)
+    archive = growing.archive
+    run_in_waves(whole, growing, runner, lambda: stream_ingest(archive, lake, runner), feeds)
     assert_same_rows(lake.staging.read().drop("ingestado_at"), expected(whole, "readable_records"))
     columns = ["feed", "line_no", "raw_line", "cause"]
     quarantined = expected(whole, "ingest_with_quarantine").select(columns)

@@ -63,7 +63,7 @@ def test_an_update_rewrites_only_the_dates_that_change(table, rows):
 
 def test_a_rewrite_that_dies_while_swapping_folders_loses_nothing(table, monkeypatch):
     def lose_a_folder_and_die(self, *_):
-        self._write_no_rows(DAY)
+        self._write_no_rows(self.folder(DAY))
         raise ConnectionError
 
     doubled = table.read([DAY]).withColumn("value", F.col("value") * 2)

@@ -5,6 +5,9 @@ So every string in the line is marked first, and the line is parsed ahead of an
 token that it cannot contain itself.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +15,8 @@ from tillbook.functions.numbers import number_text
 
 _MARK = "'"
 _STRING_REST = r'([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
+_PLAIN = r'[^"\\\x00-\x1f]*+'
+_PLAIN_NUMBER = r"-?[1-9][0-9]{0,17}+(?:\.[0-9]{1,17}+)?"
 _ENVELOPE = "items array<map<string, string>>, damage string"
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -20,6 +25,25 @@ _STRICT = {
 }
 
 
+def plain_values(line: Column, keys: Sequence[str], number_key: str) -> Column:
+    """The values of the keys, as ``value_of`` gives them, if the line is plain; else null.
+
+    A plain line has the keys in order, a number for ``number_key``, and otherwise only strings
+    without escapes. Nearly all lines are, and a pattern reads them several times faster than the
+    parser does.
+    """
+    names = [re.escape(key) for key in keys]
+    values = [f"({_PLAIN_NUMBER})" if key == number_key else f'"({_PLAIN})"' for key in keys]
+    members = ", ?".join(f'"{name}": ?{value}' for name, value in zip(names, values, strict=True))
+    extra_member = f', ?"(?!(?:{"|".join(names)})"){_PLAIN}": ?(?:"{_PLAIN}"|null)'
+    # Any other line matches the second branch, which captures nothing.
+    pattern = rf"\A(?:\{{{members}(?:{extra_member})*+\}}\z|(?s:.*+))"
+    marks = ["" if key == number_key else _MARK for key in keys]
+    one_per_line = "\n".join(f"{mark}${group}" for group, mark in enumerate(marks, start=1))
+    captured = F.nullif(F.regexp_replace(line, pattern, one_per_line), F.lit("\n".join(marks)))
+    return F.split(captured, "\n")
+
+
 def parse_line(line: Column) -> Column:
     """The parsed line, for the other functions here to read. Evaluate it once per row."""
     marked = F.regexp_replace(line, f'"{_STRING_REST}', f'"{_MARK}$1')

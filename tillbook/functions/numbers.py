@@ -50,15 +50,16 @@ def number_text(number: Column) -> Column:
     """A double in the fewest digits that read back as it: ``12.0``, ``2e-05``, ``nan``."""
     cast = number.cast("string")
     one_digit = F.format_string("%.0e", number)
-    # Before Java 19 a cast may print more digits than needed; Spark's JSON library never does.
+    # Up to 15 digits a cast is as short as can be. Beyond that, before Java 19, it may print more
+    # than needed, which the JSON library that comes with Spark never does.
     shortest = F.java_method(
         F.lit("com.fasterxml.jackson.core.io.NumberOutput"), F.lit("toString"), number, F.lit(True)
     )
     return (
-        F.when(F.isnan(number), "nan")
+        F.when((F.length(cast) <= 16) & cast.contains(".") & ~cast.contains("E"), cast)
+        .when(F.isnan(number), "nan")
         .when(number == math.inf, "inf")
         .when(number == -math.inf, "-inf")
-        .when((F.length(cast) <= 16) & ~cast.contains("E"), cast)
         .when((F.abs(number) < 1e-320) & (one_digit.try_cast("double") == number), one_digit)
         .when(number.isNotNull(), F.transform(F.array(shortest), _place_point)[0])
     )

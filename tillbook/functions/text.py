@@ -16,6 +16,11 @@ WHITE_SPACE = (
 )
 
 
+def column(name: str) -> Column:
+    """The column of exactly this name, even if it holds dots or backquotes."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def or_missing(text: Column | str) -> Column:
     """The text, or the missing-value word in place of null."""
     return F.coalesce(text, F.lit(MISSING))

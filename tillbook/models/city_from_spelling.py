@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.branches import CITIES
@@ -51,7 +51,7 @@ class CityModel:
         if not labels:
             return cls([OTHER_TOWN], None)
         label_no = F.array_position(F.lit(labels), F.col("etiqueta")) - 1
-        return cls(labels, NaiveBayes(smoothing=0.1).fit(_features(examples).withColumn("label", label_no)))
+        return cls(labels, NaiveBayes().fit(_features(examples).withColumn("label", label_no)))
 
     def predict(self, spellings: DataFrame) -> DataFrame:
         """Add ``predicted`` and ``confidence`` to rows with a ``ciudad``."""
@@ -65,7 +65,7 @@ class CityModel:
 
     def accuracy(self, examples: DataFrame) -> float | None:
         """The share of the examples whose label is predicted; None if there are none."""
-        hit: Column = F.col("predicted") == F.col("etiqueta")
+        hit = F.col("predicted") == F.col("etiqueta")
         return self.predict(examples).agg(F.avg(hit.cast("int"))).first()[0]
 
 

@@ -45,20 +45,24 @@ def _csv_fields(branch: Branch, raw: DataFrame) -> DataFrame:
 
 def _json_fields(branch: Branch, raw: DataFrame) -> DataFrame:
     """Also gives ``amount_type``, since the amount may be of any JSON type."""
-    id_key, city_key, amount_key, day_key = branch.fields
-    parsed = F.col("parsed")
-    complete = reduce(and_, [json_lines.has_key(parsed, key) for key in branch.fields])
-    members = F.struct(*[json_lines.value_of(parsed, key).alias(key) for key in branch.fields])
-    value = F.col("members")
+    id_key, city_key, amount_key, day_key = keys = branch.fields
     text_keys = (id_key, city_key, day_key)
+    line, plain, parsed = F.col("raw_line"), F.col("plain"), F.col("parsed")
+    parsed_values = F.array(*[json_lines.value_of(parsed, key) for key in keys])
+    rows = raw.withColumn("plain", json_lines.plain_values(line, keys, amount_key))
+    rows = rows.withColumn("parsed", F.when(plain.isNull(), json_lines.parse_line(line)))
+    rows = evaluate_once(rows, "values", F.coalesce(plain, parsed_values))
+
+    value = {key: F.get("values", i) for i, key in enumerate(keys)}
+    complete = reduce(and_, [json_lines.has_key(parsed, key) for key in keys])
     typed = reduce(and_, [json_lines.is_string_or_null(value[key]) for key in text_keys])
     cause = (
-        F.when(~json_lines.is_object(parsed), _unless_blank("not_object"))
+        F.when(plain.isNotNull(), None)
+        .when(~json_lines.is_object(parsed), _unless_blank("not_object"))
         .when(~complete, "missing_key")
         .when(~typed, "wrong_type")
     )
-    objects = evaluate_once(raw, "parsed", json_lines.parse_line(F.col("raw_line")))
-    return evaluate_once(objects, "members", members).select(
+    return rows.select(
         *_ORIGIN,
         *[json_lines.string_content(value[key]).alias(key) for key in text_keys],
         json_lines.value_text(value[amount_key]).alias(amount_key),

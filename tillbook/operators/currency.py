@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import date_literal
@@ -50,6 +50,11 @@ def attach_rate(sales: DataFrame, rates: DataFrame) -> DataFrame:
     return sales.join(rates, key, "left")
 
 
+def usd_amount() -> Column:
+    """The dollar amount of a valid sale that has its rate attached."""
+    return round_to_mills(F.col("monto_original") * F.col("factor_usd"))
+
+
 def convert_to_usd(sales: DataFrame, rates: DataFrame) -> DataFrame:
     """Add Gold's ``monto_usd`` and ``fecha_compras`` to valid sales.
 
@@ -58,7 +63,5 @@ def convert_to_usd(sales: DataFrame, rates: DataFrame) -> DataFrame:
     complaint = F.concat(F.lit("no exchange rate for currency "), "moneda_origen")
     rated = require(attach_rate(sales, rates), F.col("factor_usd").isNotNull(), complaint)
     return rated.select(
-        "*",
-        round_to_mills(F.col("monto_original") * F.col("factor_usd")).alias("monto_usd"),
-        F.col("fecha_transaccion").alias("fecha_compras"),
+        "*", usd_amount().alias("monto_usd"), F.col("fecha_transaccion").alias("fecha_compras")
     )

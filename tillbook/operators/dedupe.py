@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 SURVIVOR_ORDER = ("fecha_transaccion", "moneda_origen", "monto_original", "ciudad")
 
 
-def least_row(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """The first row of each key in ``order``, and as ``copies`` how many rows the key has.
+def least_row(
+    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], **aggregates: Column
+) -> DataFrame:
+    """The first row of each key in ``order``, with the named aggregates over all the key's rows.
 
     Columns that ``order`` does not name break ties.
     """
@@ -22,15 +24,15 @@ def least_row(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]
     row = F.struct(*order, *[name for name in rows.columns if name not in named])
     # This aggregate sorts by its keys. Ids share long prefixes, and a leading hash sorts faster.
     groups = rows.groupBy(F.hash(*key), *key).agg(
-        F.min(row).alias("least"), F.count("*").alias("copies")
+        F.min(row).alias("least"), *[value.alias(name) for name, value in aggregates.items()]
     )
     columns = [name if name in key else f"least.{name}" for name in rows.columns]
-    return groups.select(*columns, "copies")
+    return groups.select(*columns, *aggregates)
 
 
 def survivors(sales: DataFrame) -> DataFrame:
     """One valid sale per processing date and id, across feeds, with its number of ``copies``."""
-    return least_row(sales, ["proc_date", "id_transaccion"], SURVIVOR_ORDER)
+    return least_row(sales, ["proc_date", "id_transaccion"], SURVIVOR_ORDER, copies=F.count("*"))
 
 
 def newest_first(date_column: str) -> Column:
@@ -45,4 +47,4 @@ def precedence() -> list[Column | str]:
 
 def latest_survivors(sales: DataFrame) -> DataFrame:
     """Per id, the survivor of the last date that delivered it; one shuffle does both steps."""
-    return least_row(sales, ["id_transaccion"], precedence()).drop("copies")
+    return least_row(sales, ["id_transaccion"], precedence())

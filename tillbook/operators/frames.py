@@ -57,6 +57,15 @@ def skew_join(
     return joined.drop("key_hash")
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out distinct rows that are about to be expanded manyfold over all shuffle partitions.
+
+    Adaptive execution sizes tasks by their input, and would leave such small rows to a few.
+    """
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(n_partitions, *rows.columns)
+
+
 def calendar(rows: DataFrame, name: str) -> DataFrame:
     """Every day from the least to the greatest ``proc_date`` of the rows, as column ``name``."""
     span = rows.agg(F.sequence(F.min("proc_date"), F.max("proc_date")).alias("days"))

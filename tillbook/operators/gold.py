@@ -59,11 +59,12 @@ def versions(gold: DataFrame) -> DataFrame:
     ``valid_to`` is exclusive and null for the last version. Gold has at most one row per id and
     date, so the calendar bounds every window here, also that of a placeholder id.
     """
-    history = Window.partitionBy("id_transaccion").orderBy("proc_date")
+    history = Window.partitionBy("id_hash", "id_transaccion").orderBy("proc_date")
     values = F.struct(*PUBLISHED_VALUES)
     changed = ~values.eqNullSafe(F.lag(values).over(history))
     return (
-        gold.withColumn("changed", changed)
+        gold.withColumn("id_hash", F.hash("id_transaccion"))
+        .withColumn("changed", changed)
         .where("changed")
         .select(
             "id_transaccion",

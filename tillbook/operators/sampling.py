@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.draws import Draws
+from tillbook.operators.frames import spread
 
 COPIES_PER_TASK = 100_000
 
@@ -26,7 +27,7 @@ def number_copies(rows: DataFrame, copies_per_task: int = COPIES_PER_TASK) -> Da
     many = counted.where(F.col("copies") > copies_per_task).withColumn(
         "start", F.explode(F.sequence(F.lit(0), last_copy, F.lit(copies_per_task)))
     )
-    runs = few.union(many.repartition(*rows.columns, "start"))
+    runs = few.union(spread(many))
     run = F.sequence("start", F.least(F.col("start") + copies_per_task - 1, last_copy))
     return runs.select(*rows.columns, F.explode(run).alias("copy_no"))
 

@@ -4,14 +4,16 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.branches import BUENOS_AIRES, LIMA, SANTIAGO, Branch
+from tillbook.functions.dates import date_literal
 from tillbook.functions.draws import Draws
 from tillbook.operators.contract import STANDARD, Contract
-from tillbook.operators.frames import evaluate_once
+from tillbook.operators.frames import evaluate_once, spread, union_all
 from tillbook.operators.sampling import number_copies
+from tillbook.session import materialize
 
 
 @dataclass(frozen=True)
@@ -55,25 +57,61 @@ PROFILES = {
 MAX_DAYS_LATE = 30
 
 # The rate file that goes with made-up sales: line, currency, country and dollars per unit.
-SAMPLE_RATES = ((2, "CLP", "Chile", 0.0011), (3, "PEN", "Peru", 0.27), (4, "ARS", "Argentina", 0.001))
+SAMPLE_RATES = (
+    (2, "CLP", "Chile", 0.0011),
+    (3, "PEN", "Peru", 0.27),
+    (4, "ARS", "Argentina", 0.001),
+)
 
+RECEIPTS_PER_TASK = 100_000
 
-def generate_sales(
-    spark: SparkSession, branch: Branch, n_sales: int, proc_date: date, seed: int = 0
-) -> DataFrame:
-    """Clean sales in staging's layout, numbered from 1 and dated up to 30 days back."""
-    if n_sales < 0:
-        raise ValueError(f"cannot generate {n_sales} sales")
+
+def _sales_for(receipts: DataFrame, branch: Branch, seed: int) -> DataFrame:
+    """A clean sale in staging's layout for each row of (proc_date, receipt_no)."""
     profile = PROFILES[branch]
-    draws = Draws.seeded(seed, F.lit(branch.feed), F.lit(proc_date), "id")
+    draws = Draws.seeded(seed, F.lit(branch.feed), "proc_date", "receipt_no")
     days_late = draws.integer("day", 0, MAX_DAYS_LATE).cast("int")
-    return spark.range(1, n_sales + 1).select(
-        F.lit(proc_date).alias("proc_date"),
-        F.format_string(f"{profile.series}-%06d", "id").alias("id_transaccion"),
+    return receipts.select(
+        "proc_date",
+        F.format_string(f"{profile.series}-%06d", "receipt_no").alias("id_transaccion"),
         F.lit(branch.city).alias("ciudad"),
         profile.draw_amount(draws, profile.amounts).alias("monto_original"),
         F.lit(branch.currency).alias("moneda_origen"),
-        F.date_sub(F.lit(proc_date), days_late).cast("string").alias("fecha_transaccion"),
+        F.date_sub("proc_date", days_late).cast("string").alias("fecha_transaccion"),
+    )
+
+
+def generate_sales(
+    spark: SparkSession, branch: Branch, n_sales: int, proc_date: date, seed: int = 0
+) -> DataFrame:
+    """Clean sales of one delivery, numbered from 1 and dated up to 30 days back."""
+    if n_sales < 0:
+        raise ValueError(f"cannot generate {n_sales} sales")
+    receipts = spark.range(1, n_sales + 1).toDF("receipt_no")
+    return _sales_for(receipts.withColumn("proc_date", date_literal(proc_date)), branch, seed)
+
+
+def generate_like(
+    staged: DataFrame, seed: int = 0, receipts_per_task: int = RECEIPTS_PER_TASK
+) -> DataFrame:
+    """As many clean sales per date and branch as were staged, numbered on from date to date.
+
+    The result has the real load and none of the real values, so it can be handed out for tests.
+    """
+    last = F.sum("count").over(Window.partitionBy("moneda_origen").orderBy("proc_date"))
+    starts = F.sequence(F.col("last") - F.col("count") + 1, "last", F.lit(receipts_per_task))
+    runs = materialize(
+        staged.groupBy("proc_date", "moneda_origen")
+        .count()
+        .withColumn("last", last)
+        .withColumn("start", F.explode(starts))
+        .transform(spread)
+    )
+    numbers = F.sequence("start", F.least(F.col("start") + receipts_per_task - 1, "last"))
+    receipts = runs.withColumn("receipt_no", F.explode(numbers))
+    return union_all(
+        _sales_for(receipts.where(F.col("moneda_origen") == branch.currency), branch, seed)
+        for branch in PROFILES
     )
 
 

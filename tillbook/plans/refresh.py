@@ -9,9 +9,8 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillbook.functions.dates import as_date
+from tillbook.functions.dates import as_date, date_literal
 from tillbook.operators.contract import STANDARD, Contract
 from tillbook.plans.ingest import ingest
 from tillbook.plans.transform import transform
@@ -122,5 +121,5 @@ def rerun_day(
     The rows may well be derived from that date's own staging partition.
     """
     day = as_date(proc_date)
-    lake.staging.rewrite(corrected.withColumn("proc_date", F.lit(day)), [day])
+    lake.staging.rewrite(corrected.withColumn("proc_date", date_literal(day)), [day])
     transform(lake, rates, [day], contract)

@@ -2,11 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.dedupe import least_row, newest_first
-from tillbook.operators.gold import PUBLISHED_VALUES, countable, uncountable, versions
+from tillbook.operators.gold import countable, uncountable, versions
 from tillbook.schemas import GOLD
 from tillbook.session import materialize
 from tillbook.sources.storage import Location
@@ -15,6 +15,15 @@ from tillbook.sources.tables import DatedTable
 _KEY = ["id_transaccion"]
 
 
+def _arrivals(gold: DataFrame) -> DataFrame:
+    return gold.select("proc_date", *GOLD, F.lit(False).alias("is_stored"))
+
+
+def _latest(candidates: DataFrame, **aggregates: Column) -> DataFrame:
+    """Per id the newest row. On the same date an arrival wins, since it is a correction."""
+    return least_row(candidates, _KEY, [newest_first("proc_date"), "is_stored"], **aggregates)
+
+
 @dataclass(frozen=True)
 class CurrentGold:
     """One row per transaction, with the values of the last date that delivered it.
@@ -36,29 +45,24 @@ class CurrentGold:
 
         An older date never overwrites a newer one, so merges may be repeated or reordered.
         """
-        arrivals = gold.select(
-            *GOLD,
-            F.col("proc_date").alias("first_proc_date"),
-            F.col("proc_date").alias("last_proc_date"),
-            F.lit(True).alias("is_arrival"),
-        )
+        arrivals = _arrivals(gold).withColumn("first_seen", F.col("proc_date"))
         if self.table.is_new():
-            self.table.replace(_current_rows(arrivals))
+            self.table.replace(self._current_rows(arrivals))
             return
         arrivals = materialize(arrivals)
         stored = self.table.lookup(arrivals.select(*_KEY))
-        candidates = arrivals.unionByName(stored.withColumn("is_arrival", F.lit(False)))
-        self.table.update(_KEY, stored, _current_rows(candidates))
-
+        rivals = stored.selectExpr(
+            *GOLD,
+            "last_proc_date AS proc_date",
+            "first_proc_date AS first_seen",
+            "true AS is_stored",
+        )
+        self.table.update(_KEY, stored, self._current_rows(arrivals.unionByName(rivals)))
 
-def _current_rows(candidates: DataFrame) -> DataFrame:
-    """Per id the newest values. On the same date an arrival wins, since it is a correction."""
-    newest = F.max(F.struct("last_proc_date", "is_arrival", *PUBLISHED_VALUES))
-    return (
-        candidates.groupBy(*_KEY)
-        .agg(F.min("first_proc_date").alias("first_proc_date"), newest.alias("newest"))
-        .select(*_KEY, "first_proc_date", "newest.*")
-    )
+    @staticmethod
+    def _current_rows(candidates: DataFrame) -> DataFrame:
+        latest = _latest(candidates, first_proc_date=F.min("first_seen"))
+        return latest.withColumnRenamed("proc_date", "last_proc_date")
 
 
 @dataclass(frozen=True)
@@ -82,14 +86,16 @@ class SalesByDay:
 
     def apply(self, gold: DataFrame) -> None:
         """Apply Gold rows of any dates, in any order, changing only the days that they affect."""
-        arrivals = gold.select("proc_date", *GOLD, F.lit(False).alias("is_stored"))
-        arrivals = materialize(arrivals)
+        arrivals = materialize(_latest(_arrivals(gold)))
+        if self.table.is_new() and self.set_aside.is_new():
+            self.table.replace(countable(arrivals))
+            self.set_aside.replace(uncountable(arrivals))
+            return
         ids = arrivals.select(*_KEY)
         counted, aside = self.table.lookup(ids), self.set_aside.lookup(ids)
         as_gold = counted.withColumn("fecha_compras", F.col("sale_date").cast("string"))
-        stored = aside.unionByName(as_gold.drop("sale_date")).withColumn("is_stored", F.lit(True))
-        order = [newest_first("proc_date"), "is_stored"]
-        latest = materialize(least_row(arrivals.unionByName(stored), _KEY, order))
+        rivals = aside.unionByName(as_gold.drop("sale_date")).withColumn("is_stored", F.lit(True))
+        latest = materialize(_latest(arrivals.unionByName(rivals)))
         self.table.update(_KEY, counted, countable(latest))
         self.set_aside.update(_KEY, aside, uncountable(latest))
 

@@ -47,7 +47,7 @@ def transform_day(
 ) -> None:
     """Transform one date, or raise ``NotStaged``."""
     day = as_date(proc_date)
-    if day not in lake.staging.dates():
+    if not lake.staging.has(day):
         raise NotStaged(f"nothing is staged for {day}")
     transform(lake, rates, [day], contract, dedupe)
 

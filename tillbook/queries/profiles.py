@@ -9,6 +9,7 @@ from tillbook.queries.snapshot import Snapshot
 from tillbook.reports import describe, feeds, sketches
 
 _PER_FEED = ["moneda_origen"]
+_DELIVERED = ["id_transaccion", "ciudad", "monto_original", "fecha_transaccion"]
 
 
 def preview_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +22,11 @@ def profile_feed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.profile_feeds(Snapshot(spark, data_dir).archive)
 
 
+def explore_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns, inferred types and fill of the delivered files, read without a schema."""
+    return feeds.profile_files(Snapshot(spark, data_dir).inbox())
+
+
 def infer_feed_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each field of the text feeds, and the values that stand in its way."""
     return feeds.infer_types(Snapshot(spark, data_dir).archive)
@@ -45,8 +51,12 @@ def describe_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, distinct count and most frequent value of each staged column, per feed."""
-    columns = ["id_transaccion", "ciudad", "monto_original", "fecha_transaccion"]
-    return describe.describe_text(Snapshot(spark, data_dir).staged(), _PER_FEED, columns)
+    return describe.describe_text(Snapshot(spark, data_dir).staged(), _PER_FEED, _DELIVERED)
+
+
+def value_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The formats in which each feed writes its ids, cities, amounts and days, with examples."""
+    return describe.value_shapes(Snapshot(spark, data_dir).staged(), _PER_FEED, _DELIVERED)
 
 
 def approx_amount_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.contract import FINITE_ONLY, STANDARD
 from tillbook.operators.dedupe import survivors
+from tillbook.operators.gold import gold_rows
 from tillbook.plans import transform
 from tillbook.plans.refresh import refresh
 from tillbook.plans.replay import replay_dead_letters
 from tillbook.queries.snapshot import Snapshot
-from tillbook.reports.audit import reconcile
+from tillbook.reports.audit import gold_changes, reconcile
 
 
 def check_contract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +83,13 @@ def gold_reject_non_finite(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.gold.read()
 
 
+def gold_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Gold rows that rejecting NaN and infinite amounts would remove or change."""
+    snapshot = Snapshot(spark, data_dir)
+    staged, rates = snapshot.staged(), snapshot.rates()
+    return gold_changes(gold_rows(staged, rates), gold_rows(staged, rates, FINITE_ONLY))
+
+
 def gold_at_historic_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after a backfill at the rates in force on each processing date, with those rates."""
     snapshot = Snapshot(spark, data_dir)

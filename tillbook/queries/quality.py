@@ -6,9 +6,9 @@ from tillbook.branches import BRANCHES
 from tillbook.models.amount_limits import clipped_limits
 from tillbook.models.city_from_spelling import label_unknown_cities
 from tillbook.models.currency_from_amount import currency_confusion
-from tillbook.operators.synthetic import fault_drill
+from tillbook.operators.synthetic import fault_drill, generate_like
 from tillbook.queries.snapshot import Snapshot
-from tillbook.reports import amounts, arrivals, quality, spellings
+from tillbook.reports import amounts, arrivals, duplicates, quality, spellings
 
 
 def dead_letter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,9 +36,20 @@ def inject_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     return fault_drill(Snapshot(spark, data_dir).staged(), dict.fromkeys(BRANCHES, 0.1))
 
 
+def generate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A made-up twin of the staging history: the same volume per date and branch, for tests."""
+    return generate_like(Snapshot(spark, data_dir).staged())
+
+
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions whose valid copies disagree within one date."""
-    return quality.duplicate_conflicts(Snapshot(spark, data_dir).staged())
+    return duplicates.conflicts(Snapshot(spark, data_dir).staged())
+
+
+def dedupe_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and dollars that removing duplicates drops, by whether they really are copies."""
+    snapshot = Snapshot(spark, data_dir)
+    return duplicates.losses(snapshot.staged(), snapshot.rates())
 
 
 def delivery_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

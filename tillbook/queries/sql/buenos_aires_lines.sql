@@ -14,7 +14,8 @@ SELECT
         WHEN doc IS NULL THEN 'not_object'
         WHEN NOT list_has_all(json_keys(doc), ['tx_id', 'sucursal', 'total', 'timestamp'])
             THEN 'missing_key'
-        WHEN NOT list_has_all(['VARCHAR', 'NULL'], json_type(doc, ['tx_id', 'sucursal', 'timestamp']))
-            THEN 'wrong_type'
+        WHEN NOT list_has_all(
+            ['VARCHAR', 'NULL'], json_type(doc, ['tx_id', 'sucursal', 'timestamp'])
+        ) THEN 'wrong_type'
     END AS cause
 FROM buenos_aires_objects

@@ -1,6 +1,8 @@
 -- The contract's verdict on the staging history and, marked as pending, on new deliveries.
 WITH stripped AS (
-    SELECT *, lower(regexp_replace(monto_original, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g')) AS text
+    SELECT
+        *,
+        lower(regexp_replace(monto_original, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g')) AS text
     FROM (
         SELECT *, false AS pending FROM psa_ventas
         UNION ALL BY NAME

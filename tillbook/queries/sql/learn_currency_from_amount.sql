@@ -7,7 +7,8 @@ WITH model AS (
 ), scored AS (
     SELECT proc_date, moneda_origen, (
         SELECT first(code ORDER BY
-            pow(ln(monto) - mean, 2) / (2 * variance) + ln(2 * pi() * variance) / 2 - ln(prior), code
+            pow(ln(monto) - mean, 2) / (2 * variance) + ln(2 * pi() * variance) / 2 - ln(prior),
+            code
         )
         FROM model
     ) AS predicted

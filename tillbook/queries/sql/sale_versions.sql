@@ -6,6 +6,7 @@ SELECT
 FROM (
     FROM surviving_sales
     QUALIFY (ciudad, monto_usd, fecha_compras) IS DISTINCT FROM
-        lag((ciudad, monto_usd, fecha_compras)) OVER (PARTITION BY id_transaccion ORDER BY proc_date)
+        lag((ciudad, monto_usd, fecha_compras))
+        OVER (PARTITION BY id_transaccion ORDER BY proc_date)
 )
 WINDOW history AS (PARTITION BY id_transaccion ORDER BY proc_date)

@@ -1,5 +1,5 @@
 -- How often each value occurs in each staged text column, per feed.
-SELECT moneda_origen, column_name, cell, count(cell) AS n
+SELECT moneda_origen, column_name, cell, count(cell) AS n, count(*) AS n_cells
 FROM (
     SELECT
         moneda_origen,

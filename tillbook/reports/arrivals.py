@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.branches import BRANCHES
 from tillbook.functions.dates import parse_day
 from tillbook.operators.contract import STANDARD, Contract
-from tillbook.operators.frames import calendar, evaluate_once
+from tillbook.operators.frames import calendar, evaluate_once, spread
 from tillbook.operators.ordered import gaps
 from tillbook.session import materialize
 
@@ -41,6 +41,7 @@ def feed_completeness(staged: DataFrame) -> DataFrame:
 def late_arrivals(staged: DataFrame) -> DataFrame:
     """Per feed, how many rows arrive how many days after the sale, and the share in by then."""
     lag = F.datediff("proc_date", parse_day(F.col("fecha_transaccion")))
+    # One row per distinct lag, so the calendar bounds this window.
     feed = Window.partitionBy("moneda_origen")
     arrived = F.sum("n_rows").over(feed.orderBy("lag_days")) / F.sum("n_rows").over(feed)
     return (
@@ -79,7 +80,8 @@ def delivery_overlap(staged: DataFrame, contract: Contract = STANDARD) -> DataFr
     # A date is paired with itself too, which counts all its ids.
     up_to_later = F.slice("dates", 1, F.col("nth") + 1)
     shared = (
-        patterns.select("*", F.posexplode("dates").alias("nth", "later_date"))
+        spread(patterns)
+        .select("*", F.posexplode("dates").alias("nth", "later_date"))
         .select(F.explode(up_to_later).alias("earlier_date"), "later_date", "count")
         .groupBy("earlier_date", "later_date")
         .agg(F.sum("count").alias("shared_ids"))

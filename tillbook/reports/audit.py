@@ -1,13 +1,14 @@
-"""Audits that measure the lake from its stored files."""
+"""Audits that check the published layers, before and after a run."""
 
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.numbers import is_finite, round_to_mills
+from tillbook.functions.numbers import is_finite
 from tillbook.operators.contract import STANDARD, Contract
-from tillbook.operators.currency import attach_rate
+from tillbook.operators.currency import attach_rate, usd_amount
+from tillbook.operators.gold import PUBLISHED_VALUES
 from tillbook.sources.lake import Lake
 
 
@@ -48,13 +49,12 @@ def reconcile(lake: Lake, rates: DataFrame, contract: Contract = STANDARD) -> Da
     Duplicates are recounted from staging, so ``balanced`` turns false if a layer lost or gained
     rows. ``valid_usd`` less ``gold_usd`` is what the dropped duplicates were worth.
     """
-    usd = round_to_mills(F.col("monto_original") * F.col("factor_usd"))
     expected = (
         attach_rate(contract.valid_sales(lake.staging.read()), rates)
         .groupBy("proc_date")
         .agg(
             (F.count("*") - F.count_distinct("id_transaccion")).alias("duplicate_rows"),
-            _finite_sum(usd).alias("valid_usd"),
+            _finite_sum(usd_amount()).alias("valid_usd"),
         )
     )
     return side_by_side([*_stored_measures(lake), expected]).selectExpr(
@@ -67,3 +67,22 @@ def reconcile(lake: Lake, rates: DataFrame, contract: Contract = STANDARD) -> Da
         "valid_usd",
         "usd_total AS gold_usd",
     )
+
+
+def gold_changes(published: DataFrame, proposed: DataFrame) -> DataFrame:
+    """The Gold rows that publishing ``proposed`` would add, remove or change, old beside new."""
+    key = ["proc_date", "id_transaccion"]
+    values = F.struct(*PUBLISHED_VALUES)
+    old, new = F.col("old"), F.col("new")
+    change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
+    return (
+        published.select(*key, values.alias("old"))
+        .join(proposed.select(*key, values.alias("new")), key, "full")
+        .where(~old.eqNullSafe(new))
+        .select(
+            *key,
+            change.alias("change"),
+            *[old[name].alias(f"old_{name}") for name in PUBLISHED_VALUES],
+            *[new[name].alias(f"new_{name}") for name in PUBLISHED_VALUES],
+        )
+    )

@@ -7,8 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, FloatType, NumericType, StringType
 
 from tillbook.functions.numbers import is_finite
+from tillbook.functions.text import column
 from tillbook.operators.ordered import quantile, running_totals
 
+COLUMN_PROFILE = {
+    "column_name": "string",
+    "column_no": "int",
+    "data_type": "string",
+    "n_rows": "bigint",
+    "non_null": "bigint",
+}
+
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """One row per column, with its type, the table's row count and how many values are present.
@@ -17,20 +26,14 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     """
     entries = []
     for number, field in enumerate(rows.schema, start=1):
-        value = rows[f"`{field.name}`"]
+        value = column(field.name)
         present = value.isNotNull()
         if isinstance(field.dataType, DoubleType | FloatType):
             present &= ~F.isnan(value)
-        entries.append(
-            F.struct(
-                F.lit(field.name).alias("column_name"),
-                F.lit(number).alias("column_no"),
-                F.lit(field.dataType.simpleString()).alias("data_type"),
-                F.count("*").alias("n_rows"),
-                F.count_if(present).alias("non_null"),
-            )
-        )
-    return rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+        facts = map(F.lit, (field.name, number, field.dataType.simpleString()))
+        entries.append(F.struct(*facts, F.count("*"), F.count_if(present)))
+    profile = rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+    return profile.toDF(*COLUMN_PROFILE)
 
 
 def describe_numbers(rows: DataFrame, group: Sequence[str], number: Column) -> DataFrame:
@@ -71,9 +74,13 @@ def describe_days(rows: DataFrame, group: Sequence[str], day: Column) -> DataFra
     )
 
 
+def _cells(rows: DataFrame, group: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    return rows.unpivot(list(group), list(map(column, columns)), "column_name", "value")
+
+
 def describe_text(rows: DataFrame, group: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per group and column: the non-null values, the distinct ones, and the most frequent one."""
-    cells = rows.unpivot(list(group), [f"`{name}`" for name in columns], "column_name", "value")
+    cells = _cells(rows, group, columns)
     counts = cells.groupBy(*group, "column_name", "value").agg(F.count("value").alias("n"))
     return counts.groupBy(*group, "column_name").agg(
         F.sum("n").alias("n_values"),
@@ -83,6 +90,24 @@ def describe_text(rows: DataFrame, group: Sequence[str], columns: Sequence[str])
     )
 
 
+def value_shapes(rows: DataFrame, group: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per group and column, how many values have each shape, and the least of them as an example.
+
+    In a shape every run of digits is ``9`` and every run of letters ``A``, so that formats such
+    as ``9,9``, ``$ 9`` or ``9/9/9`` stand out however rare they are.
+    """
+    letters_as_a = F.regexp_replace("value", r"[\p{L}\p{M}]++", "A")
+    shape = F.regexp_replace(letters_as_a, r"\p{Nd}++", "9").alias("shape")
+    # Counting equal values first leaves the patterns far less to do.
+    return (
+        _cells(rows, group, columns)
+        .groupBy(*group, "column_name", "value")
+        .count()
+        .groupBy(*group, "column_name", shape)
+        .agg(F.sum("count").alias("n_rows"), F.min("value").alias("example"))
+    )
+
+
 def describe_table(rows: DataFrame) -> dict[str, DataFrame]:
     """The fitting description of the table's ``numbers``, ``dates`` and ``text``, if it has any."""
 
@@ -90,7 +115,7 @@ def describe_table(rows: DataFrame) -> dict[str, DataFrame]:
         return [field.name for field in rows.schema if isinstance(field.dataType, kind)]
 
     def cells(names: list[str], data_type: str) -> DataFrame:
-        values = [rows[f"`{name}`"].cast(data_type).alias(name) for name in names]
+        values = [column(name).cast(data_type).alias(name) for name in names]
         return rows.select(*values).unpivot([], None, "column_name", "cell")
 
     by_column, cell = ["column_name"], F.col("cell")

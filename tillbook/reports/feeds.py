@@ -12,10 +12,13 @@ from tillbook.functions.dates import parse_day
 from tillbook.functions.numbers import parse_amount
 from tillbook.functions.text import MISSING
 from tillbook.operators.conform import conform, read_fields, well_formed
-from tillbook.operators.frames import evaluate_once, union_all
-from tillbook.reports.describe import profile_columns
+from tillbook.operators.frames import evaluate_once, lookup_table, union_all
+from tillbook.reports.describe import COLUMN_PROFILE, profile_columns
 from tillbook.schemas import SALE_COLUMNS
-from tillbook.sources.deliveries import Deliveries
+from tillbook.session import materialize
+from tillbook.sources.deliveries import Deliveries, Inbox
+from tillbook.sources.inferred import read_inferred
+from tillbook.sources.tables import empty
 
 _VALUE_CLASSES = ("n_missing", "n_integer", "n_decimal", "n_date", "n_text")
 
@@ -76,6 +79,20 @@ def profile_feeds(deliveries: Deliveries) -> DataFrame:
     return union_all(map(profile, BRANCHES))
 
 
+def profile_files(inbox: Inbox) -> DataFrame:
+    """The columns that each feed's files turn out to have when read without any schema.
+
+    Unlike ``profile_feeds`` it shows inferred types, and columns that the jobs ignore.
+    """
+    profiles = [empty(inbox.location.spark, {"feed": "string", **COLUMN_PROFILE})]
+    for branch in BRANCHES:
+        feed = inbox.feed(branch)
+        if feed.dates():
+            profile = materialize(profile_columns(read_inferred(feed.location, branch.file_format)))
+            profiles.append(profile.withColumn("feed", F.lit(branch.feed)))
+    return union_all(profiles)
+
+
 def _value_class(text: Column) -> Column:
     return (
         F.when(text.isNull() | text.isin("", MISSING), "n_missing")
@@ -120,23 +137,30 @@ def infer_types(deliveries: Deliveries) -> DataFrame:
 def json_key_census(deliveries: Deliveries, branch: Branch = BUENOS_AIRES) -> DataFrame:
     """Which top-level keys a JSON feed really has, of which types, how often and since when."""
     parsed = F.col("parsed")
-    lines = evaluate_once(deliveries.raw(branch), "parsed", json_lines.parse_line(F.col("raw_line")))
     members = (
-        lines.where(json_lines.is_object(parsed))
+        evaluate_once(deliveries.raw(branch), "parsed", json_lines.parse_line(F.col("raw_line")))
+        .where(json_lines.is_object(parsed))
         .select("proc_date", F.posexplode_outer(json_lines.key_types(parsed)).alias("nth", "key"))
-        .select("proc_date", "nth", "key.*")
     )
     # Each object is counted at its first key, or at the null row that stands for an empty one.
-    counts = members.groupBy("proc_date", "json_key", "value_type").agg(
-        F.count("*").alias("n_lines"), F.expr("count_if(coalesce(nth, 0) = 0)").alias("n_objects")
+    opens_object = F.coalesce("nth", F.lit(0)) == 0
+    counts = materialize(
+        members.groupBy("proc_date", "key.json_key", "key.value_type").agg(
+            F.count("*").alias("n_lines"), F.count_if(opens_object).alias("n_opened")
+        )
+    )
+    objects = counts.groupBy("proc_date").agg(F.sum("n_opened").alias("n_objects"))
+    first_seen = F.min("proc_date").over(Window.partitionBy("json_key", "value_type"))
+    return (
+        counts.where(F.col("json_key").isNotNull())
+        .join(lookup_table(objects), "proc_date")
+        .select(
+            "proc_date",
+            "json_key",
+            "value_type",
+            "n_lines",
+            (F.col("n_lines") / F.col("n_objects")).alias("share"),
+            first_seen.alias("first_seen"),
+            F.col("json_key").isin(*branch.fields).alias("required"),
+        )
     )
-    objects_of_date = F.sum("n_objects").over(Window.partitionBy("proc_date"))
-    return counts.select(
-        "proc_date",
-        "json_key",
-        "value_type",
-        "n_lines",
-        (F.col("n_lines") / objects_of_date).alias("share"),
-        F.min("proc_date").over(Window.partitionBy("json_key", "value_type")).alias("first_seen"),
-        F.col("json_key").isin(*branch.fields).alias("required"),
-    ).where(F.col("json_key").isNotNull())

@@ -55,6 +55,7 @@ def distinct_transactions(staged: DataFrame, contract: Contract = STANDARD) -> D
         united = F.theta_union_agg("sketch", DISTINCT_LOG2_ENTRIES).over(days)
         return F.theta_sketch_estimate(united)
 
+    # One row per date, so the calendar bounds this window.
     to_date = Window.orderBy(F.unix_date("proc_date"))
     return daily.select(
         "proc_date",

@@ -1,16 +1,16 @@
 """The many ways in which branches spell their city."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.branches import CITIES
 from tillbook.functions.text import fold
 from tillbook.operators.components import with_component
-from tillbook.operators.frames import skew_join
+from tillbook.operators.frames import skew_join, spread
 from tillbook.session import materialize
 
 MAX_TYPOS = 2
-_MIN_STRETCH = 32
+_STRETCH = 32
 
 
 def suggestions(staged: DataFrame) -> DataFrame:
@@ -30,39 +30,37 @@ def suggestions(staged: DataFrame) -> DataFrame:
     return matched.select(*unknown.columns, "best.suggestion", "best.distance")
 
 
-def single_typo_links(spellings: DataFrame) -> DataFrame:
-    """Edges (a, b) that connect the same ``node`` s as single typos in their ``spelling`` do.
+def _frames(spellings: DataFrame) -> DataFrame:
+    """A digest of each way to read a spelling as ``head + at most one character + tail``.
 
-    Two texts are one typo apart exactly if both are ``head + at most one character + tail``. So
-    each text lists its (head, tail) frames, and all texts of one frame are tied to its least
-    node: a star, where comparing them would take all pairs.
+    A text is taken in stretches. What lies outside a stretch is digested once for all the frames
+    inside it, so a long text is not copied for each of its characters.
     """
-    text, length = F.col("spelling"), F.length("spelling")
-    # A long text is taken in stretches. What lies outside a stretch is digested once for all the
-    # frames inside it, rather than copied for each.
-    stretches = spellings.select(
-        "node", text, F.explode(F.sequence(F.lit(0), length, F.lit(_MIN_STRETCH))).alias("start")
-    )
-    start = F.col("start")
-    views = stretches.select("*", F.explode(F.lit([0, 1])).alias("hole"))
-    hole = F.col("hole")
-    width = F.lit(_MIN_STRETCH - 1) + hole
+    text, start, hole, cut = map(F.col, ("spelling", "start", "hole", "cut"))
+    width = hole + _STRETCH - 1
     outside = F.concat(F.left(text, start), F.substr(text, start + width + 1))
-    parts = views.select(
-        "node",
-        "hole",
-        F.concat_ws(":", start, F.sha2(outside, 256)).alias("outside"),
-        F.substr(text, start + 1, width).alias("inside"),
-    ).where(F.length("inside") >= hole)
-    cut = F.col("cut")
-    frame = F.concat_ws(
-        ":", "outside", cut, F.left(F.col("inside"), cut), F.substr("inside", cut + hole + 1)
+    stretches = (
+        spellings.withColumn("hole", F.explode(F.lit([0, 1])))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.length(text), F.lit(_STRETCH))))
+        .withColumn("outside", F.sha2(outside, 256))
+        .withColumn("inside", F.substr(text, start + 1, width))
+        .where(F.length("inside") >= hole)
     )
-    frames = parts.select(
-        "*", F.explode(F.sequence(F.lit(0), F.length("inside") - hole)).alias("cut")
-    ).select(F.unhex(F.sha2(frame, 256)).alias("frame"), F.col("node").alias("a"))
-    # A frame has at most one text per character of the alphabet, so this window stays small.
-    return frames.select("a", F.expr("min(a) OVER (PARTITION BY frame)").alias("b"))
+    head, tail = F.left("inside", cut), F.substr("inside", cut + hole + 1)
+    frame = F.unhex(F.sha2(F.concat_ws(":", start, cut, "outside", head, tail), 256))
+    cuts = stretches.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length("inside") - hole)))
+    return cuts.select("node", frame.alias("frame"))
+
+
+def single_typo_links(spellings: DataFrame) -> DataFrame:
+    """Edges (a, b) that connect rows of (node, spelling) just as single typos do.
+
+    Two texts are one typo apart exactly if they share a frame. All texts of a frame are tied to
+    its least node: a star, where comparing them would take all pairs. A frame has at most one
+    text per character of the alphabet, so its window stays small.
+    """
+    least = F.min("node").over(Window.partitionBy("frame"))
+    return _frames(spread(spellings)).select(F.col("node").alias("a"), least.alias("b"))
 
 
 def spelling_groups(staged: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ from collections.abc import Sequence
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tillbook.functions.text import column
 from tillbook.sources.storage import Location
 
 _OPTIONS = {
@@ -20,10 +20,16 @@ def read_inferred(
 ) -> DataFrame:
     """Read CSV, JSON Lines or Parquet, by default as the name's extension says.
 
-    Types are inferred from all rows. In ``date_columns``, what is no date becomes null.
+    A folder stands for all files below it, and types are inferred from all their rows.
+    In ``date_columns``, what is no date becomes null.
     """
     file_format = file_format or PurePosixPath(file.path).suffix.lstrip(".")
     if file_format not in _OPTIONS:
         raise ValueError(f"the format of {file.path} must be one of: {', '.join(_OPTIONS)}")
-    rows = file.spark.read.format(file_format).options(**_OPTIONS[file_format]).load(file.path)
-    return rows.withColumns({name: F.col(name).try_cast("date") for name in date_columns})
+    # In a session of its own, so that keys such as "total" and "Total" can be two columns.
+    session = file.spark.newSession()
+    session.conf.set("spark.sql.caseSensitive", "true")
+    reader = session.read.options(recursiveFileLookup="true", **_OPTIONS[file_format])
+    rows = reader.load(file.path, file_format)
+    dates = {name: column(name).try_cast("date").alias(name) for name in date_columns}
+    return rows.select(*[dates.get(name, column(name)) for name in rows.columns])

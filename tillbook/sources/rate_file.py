@@ -38,6 +38,6 @@ def read_rate_file(file: Location, *, by_name: bool = False) -> DataFrame:
 
 
 def write_rate_file(rate_lines: DataFrame, file: Location) -> None:
-    """Write rate lines in ``line_no`` order, as a folder of CSV parts whose names sort likewise."""
+    """Write rate lines in ``line_no`` order, as a new folder of CSV parts that sort likewise."""
     ordered = rate_lines.orderBy("line_no").select(*RATE_FIELDS)
-    ordered.write.options(**EXACT_CSV).mode("overwrite").csv(file.path)
+    ordered.write.options(**EXACT_CSV).csv(file.path)

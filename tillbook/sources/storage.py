@@ -18,7 +18,7 @@ class Location:
 
     @cached_property
     def _hadoop_path(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _file_system(self):
@@ -37,6 +37,8 @@ class Location:
 
     def any_data_file(self) -> "Location | None":
         """One entry of this folder that Spark's readers would not skip as hidden."""
+        if not self.exists():
+            return None
         entries = self._file_system.listStatusIterator(self._hadoop_path)
         while entries.hasNext():
             name = entries.next().getPath().getName()

@@ -51,6 +51,10 @@ class FlatTable:
         """The dates that have rows, in order."""
         return dates_in(self.read())
 
+    def has(self, day: date) -> bool:
+        """Whether the date has rows."""
+        return not self.read([day]).isEmpty()
+
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """The rows of these dates, or of all."""
         rows = self.location.spark.read.schema(self._ddl).parquet(self.location.path)
@@ -96,8 +100,14 @@ class DatedTable:
         names = [name for name in self.location.names() if name.startswith(prefix)]
         return sorted(date.fromisoformat(name.removeprefix(prefix)) for name in names)
 
+    def has(self, day: date) -> bool:
+        """Whether the date has a folder."""
+        return self.folder(day).exists()
+
     def folders(self, dates: Collection[date] | None = None) -> list[Location]:
         """The folders that exist for these dates, or for all."""
+        if dates is not None and len(dates) <= 1:
+            return [self.folder(day) for day in dates if self.has(day)]
         return [self.folder(day) for day in self.dates() if dates is None or day in dates]
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
@@ -164,7 +174,7 @@ class DatedTable:
     def is_new(self) -> bool:
         """Whether nothing has been stored yet, once any stopped rewrite is finished."""
         self.recover()
-        return not self.dates()
+        return self.location.any_data_file() is None
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The stored rows that match a row of ``keys`` in all its columns, ready for ``update``.
@@ -218,15 +228,14 @@ class DatedTable:
         return rows.select(*self.columns).hint("rebalance", self.date_column)
 
     def _replace(self, rows: DataFrame, dates: Collection[date]) -> None:
-        stored = set(self.dates())
-        old_files = {day: self.folder(day).any_data_file() for day in dates if day in stored}
+        old_files = {folder: folder.any_data_file() for folder in self.folders(dates)}
         writer = self._writer(self._typed(rows)).partitionBy(self.date_column)
-        writer.option("partitionOverwriteMode", "dynamic").save(self.location.path, mode="overwrite")
+        writer.save(self.location.path, mode="overwrite", partitionOverwriteMode="dynamic")
         # A dynamic overwrite skips dates without rows. Those still have their old files.
-        rowless = {day for day, file in old_files.items() if file and file.exists()}
+        rowless = {folder for folder, file in old_files.items() if file and file.exists()}
         if self.marks_empty_dates:
-            rowless |= set(dates) - set(self.dates())
-        run_together(self.spark, [partial(self._write_no_rows, day) for day in rowless])
+            rowless |= {self.folder(day) for day in dates if not self.has(day)}
+        run_together(self.spark, [partial(self._write_no_rows, folder) for folder in rowless])
 
-    def _write_no_rows(self, day: date) -> None:
-        self._writer(empty(self.spark, self.schema)).save(self.folder(day).path, mode="overwrite")
+    def _write_no_rows(self, folder: Location) -> None:
+        self._writer(empty(self.spark, self.schema)).save(folder.path, mode="overwrite")

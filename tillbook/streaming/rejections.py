@@ -59,7 +59,7 @@ class RejectRates:
             )
         )
         writer = counts.writeStream.outputMode("update").foreachBatch(self.absorb)
-        return [runner.start("reject_rates", writer)]
+        return [runner.start("reject_rates", writer, state_partitions=4)]
 
     def absorb(self, counts: DataFrame, _batch_id: int) -> None:
         """Store the windows that changed. They carry whole counts, so a replay does no harm."""

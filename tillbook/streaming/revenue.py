@@ -10,9 +10,9 @@ from tillbook.operators.contract import STANDARD
 from tillbook.operators.currency import convert_to_usd
 from tillbook.operators.dedupe import latest_survivors, precedence
 from tillbook.operators.gold import countable
-from tillbook.schemas import GOLD, VALID_SALES, ddl
+from tillbook.schemas import GOLD, VALID_SALES
 from tillbook.sources.storage import Location
-from tillbook.sources.tables import empty
+from tillbook.sources.tables import DatedTable
 from tillbook.streaming.batch_log import FOLD_EVERY, BatchLog
 from tillbook.streaming.runner import Runner
 
@@ -39,16 +39,18 @@ class LiveRevenue:
     rates: DataFrame
     fold_every: int = FOLD_EVERY
 
-    def start(self, staged: DataFrame, runner: Runner) -> list[StreamingQuery]:
-        """Follow a stream of staged rows."""
-        return [runner.start("revenue", staged.writeStream.foreachBatch(self.absorb))]
+    @property
+    def table(self) -> DatedTable:
+        """The stored totals, partitioned by the first day of their month."""
+        return DatedTable(self.location / "totals", _TOTALS, date_column="sale_month")
 
     def read(self) -> DataFrame:
         """The totals as last stored."""
-        spark, totals = self.location.spark, self.location / "totals"
-        if not totals.exists():
-            return empty(spark, _TOTALS)
-        return spark.read.schema(ddl(_TOTALS)).parquet(totals.path)
+        return self.table.read().select(*_TOTALS)
+
+    def start(self, staged: DataFrame, runner: Runner) -> list[StreamingQuery]:
+        """Follow a stream of staged rows."""
+        return [runner.start("revenue", staged.writeStream.foreachBatch(self.absorb))]
 
     def absorb(self, staged: DataFrame, batch_id: int) -> None:
         """Take in one micro-batch: add each sale that wins, and withdraw the one it replaces."""
@@ -59,17 +61,16 @@ class LiveRevenue:
         arrivals = sales.record(batch_id, latest)
         rivals = sales.before(batch_id).join(arrivals, "id_transaccion", "left_semi")
         balances.record(batch_id, _net(_entries(_movements(arrivals, latest_survivors(rivals)))))
+        self.table.replace(_totals(_net(balances.through(batch_id))), self.table.dates())
 
-        outsized = F.coalesce(F.sum(F.col("outsized_usd") * F.col("n_sales")), F.lit(0.0))
-        totals = (
-            _net(balances.through(batch_id))
-            .groupBy("sale_date", "ciudad")
-            .agg(
-                F.sum("n_sales").alias("n_sales"),
-                (F.sum("exact_usd").cast("double") + outsized).alias("revenue_usd"),
-            )
-        )
-        totals.write.mode("overwrite").parquet((self.location / "totals").path)
+
+def _totals(balances: DataFrame) -> DataFrame:
+    outsized = F.coalesce(F.sum(F.col("outsized_usd") * F.col("n_sales")), F.lit(0.0))
+    return balances.groupBy("sale_date", "ciudad").agg(
+        F.trunc("sale_date", "month").alias("sale_month"),
+        F.sum("n_sales").alias("n_sales"),
+        (F.sum("exact_usd").cast("double") + outsized).alias("revenue_usd"),
+    )
 
 
 def _movements(arrivals: DataFrame, holders: DataFrame) -> DataFrame:

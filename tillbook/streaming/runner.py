@@ -7,6 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillbook.sources.storage import Location
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Runner:
@@ -19,11 +21,27 @@ class Runner:
     state: Location
     every: str | None = None
 
-    def start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
-        """Start or resume the stream of this name."""
+    def start(
+        self, name: str, writer: DataStreamWriter, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Start or resume the stream of this name.
+
+        Every partition of its state commits files on every batch, so a stream with little state
+        should ask for fewer than the session's shuffle partitions.
+        """
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         checkpoint = self.state / name / "checkpoint"
-        return writer.option("checkpointLocation", checkpoint.path).trigger(**trigger).start()
+        writer = writer.option("checkpointLocation", checkpoint.path).trigger(**trigger)
+        if state_partitions is None:
+            return writer.start()
+        # A stream copies the session's settings when it starts.
+        settings = self.state.spark.conf
+        usual = settings.get(_SHUFFLE_PARTITIONS)
+        settings.set(_SHUFFLE_PARTITIONS, state_partitions)
+        try:
+            return writer.start()
+        finally:
+            settings.set(_SHUFFLE_PARTITIONS, usual)
 
 
 def await_all(streams: Sequence[StreamingQuery]) -> None:
