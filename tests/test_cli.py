@@ -4,7 +4,7 @@ import shlex
 
 import pytest
 
-from tests.support import DAY, day
+from tests.support import DAY, assert_same_rows, data_files, day
 from tillbook.cli import main
 
 
@@ -53,6 +53,33 @@ def test_failures_end_with_a_status(run, delivered, tmp_path):
     assert run(f"reconcile {LAKE} {RATES}") == 0
 
 
+def test_a_mistyped_path_or_date_fails_and_changes_no_file(run, delivered, folder):
+    assert run(f"refresh --inbox HERE/in {LAKE} {RATES} --proc-date {DAY}") == 0
+    before = data_files(folder)
+    for command in (
+        f"refresh --inbox HERE/typo {LAKE} {RATES} --proc-date {DAY} --retries 0",
+        f"ingest --inbox HERE/typo {LAKE} --proc-date {DAY} --mode quarantine",
+        f"ingest --drop-folder HERE/typo {LAKE} --proc-date {DAY}",
+        f"ingest --inbox HERE/in {LAKE} --proc-date {day(1)}",
+        f"transform {LAKE} --rates HERE/typo.csv --proc-date {DAY}",
+        f"backfill --lake HERE/typo {RATES}",
+        f"reconcile --lake HERE/typo {RATES}",
+        f"export --lake HERE/typo --to HERE/in --proc-date {DAY}",
+        f"generate --to HERE/in --proc-date {DAY}",
+        "gate --inbox HERE/typo",
+        "query dead_letter_summary --data HERE/typo",
+    ):
+        assert run(command) == 1, command
+    assert data_files(folder) == before
+
+
+def test_queries_run_on_a_lake(run, delivered, spark, tmp_path):
+    assert run(f"refresh --inbox HERE/in --lake HERE/in {RATES} --proc-date {DAY}") == 0
+    assert run("query staging_to_gold --data HERE/in --output HERE/dry-run") == 0
+    published, dry_run = (spark.read.parquet(str(tmp_path / p)) for p in ("in/gold", "dry-run"))
+    assert_same_rows(dry_run.select(*published.columns), published)
+
+
 def test_a_date_that_could_name_another_folder_is_refused(run):
     with pytest.raises(SystemExit):
         run(f"ingest --inbox HERE {LAKE} --proc-date ../x")

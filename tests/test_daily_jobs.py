@@ -16,7 +16,7 @@ from tillbook.plans import ingest, transform
 from tillbook.plans.refresh import Retry, refresh_day, rerun_day
 from tillbook.plans.replay import replay_dead_letters
 from tillbook.reports.audit import layer_sizes, reconcile
-from tillbook.sources.deliveries import DropFolder
+from tillbook.sources.deliveries import DropFolder, Inbox
 from tillbook.sources.lake import Lake
 from tillbook.sources.tables import DatedTable
 
@@ -91,6 +91,17 @@ def test_a_malformed_line_fails_its_date_and_changes_nothing(delivery, lake, rat
     assert data_files(lake.root) == before
 
 
+def test_a_delivery_without_records_is_staged_as_an_empty_date(folder, lake, rates, tmp_path):
+    dated = tmp_path / "ventas_santiago" / f"proc_date={DAY}"
+    dated.mkdir(parents=True)
+    (dated / "sales.csv").write_text("id_transaccion,ciudad,monto,fecha\n")
+    ingest.ingest_day(Inbox(folder), lake, DAY)
+    transform.transform_day(lake, rates, DAY)
+    assert (lake.staging.dates(), gold_of(lake)) == ([DAY], [])
+    with pytest.raises(ingest.NotDelivered):
+        ingest.ingest_day(Inbox(folder), lake, day(1))
+
+
 def test_a_mended_delivery_empties_its_quarantine(delivery, lake, tmp_path):
     sound = (tmp_path / "ventas_santiago.csv").read_text()
     add_line(tmp_path, "S-3;Santiago;1;x")

@@ -49,6 +49,7 @@ def any_doubles(n):
 
 
 def test_amounts_parse_as_in_python(spark):
+    # Garbled amounts, made up for the test.
     rng = random.Random(2)
     pieces = [*"0019..__+-eE", "inf", "INFINITY", "nAn", "d", "x", "İnf"]
     pieces += ["٣", "７", "𝟡", "²", "\x1c"]

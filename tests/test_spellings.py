@@ -1,4 +1,4 @@
-"""Suggestions and spelling families against brute-force edit distances."""
+"""Suggestions and spelling families against brute force. The typos are made up for the tests."""
 
 import random
 from collections import Counter

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward import awkward_sales, write_tables
-from tests.support import Sale, assert_same_rows, run_sql, staged
+from tests.support import DAY, Sale, assert_same_rows, run_sql, staged
 from tillbook.branches import BRANCHES
 from tillbook.operators.gold import gold_rows
 from tillbook.queries.cross_check import sql
@@ -118,3 +118,17 @@ def test_a_missing_rate_stops_all_streams(spark, lake, rates, runner):
     with pytest.raises(Exception, match="no exchange rate for currency XXX"):
         await_all(stream_transform(lake, rates, replace(runner, every="1 second")))
     assert spark.streams.active == []
+
+
+def test_a_stream_started_before_the_first_ingest_picks_it_up(spark, lake, rates, runner):
+    Path(lake.staging.location.path).mkdir(parents=True)
+    streams = stream_transform(lake, rates, replace(runner, every="1 second"))
+    try:
+        lake.staging.append(staged(spark, [Sale(), Sale("B", "-1")]))
+        for stream in streams:
+            stream.processAllAvailable()
+    finally:
+        for stream in streams:
+            stream.stop()
+    assert_same_rows(lake.gold.read(), [(DAY, "A-1", "Buenos Aires", 1.0, "2026-06-10")])
+    assert lake.dead_letters.read().count() == 1

@@ -5,10 +5,12 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
+
 from tillbook import commands
 from tillbook.branches import BRANCHES
 from tillbook.functions.dates import as_date
-from tillbook.plans.ingest import MalformedDelivery
+from tillbook.plans.ingest import MalformedDelivery, NotDelivered
 from tillbook.plans.transform import NotStaged
 from tillbook.queries.catalog import QUERIES
 from tillbook.session import open_session
@@ -17,6 +19,15 @@ log = logging.getLogger(__name__)
 
 Parser = argparse.ArgumentParser
 
+# Failures whose message says it all, such as a path that does not exist.
+_EXPECTED_FAILURES = (
+    commands.CommandFailed,
+    MalformedDelivery,
+    NotDelivered,
+    NotStaged,
+    AnalysisException,
+)
+
 
 def _lake(parser: Parser) -> None:
     parser.add_argument("--lake", required=True, help="root folder of the layers")
@@ -121,7 +132,7 @@ def build_parser() -> Parser:
 
     sub = command(commands.query, _output)
     sub.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s")
-    sub.add_argument("--data", required=True, help="folder of Parquet tables")
+    sub.add_argument("--data", required=True, help="folder of Parquet tables, or a lake")
     return parser
 
 
@@ -132,7 +143,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tillbook").setLevel(logging.INFO)
     try:
         options.run(commands.Call(open_session(), options))
-    except (commands.CommandFailed, MalformedDelivery, NotStaged) as failure:
+    except _EXPECTED_FAILURES as failure:
         log.error("%s", failure)
         return 1
     return 0

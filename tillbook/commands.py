@@ -65,6 +65,13 @@ class Call:
         """The lake under ``--lake``."""
         return Lake.at(self.location("lake"))
 
+    @property
+    def staged_lake(self) -> Lake:
+        """The lake, for a command that would take a mistyped path for an empty history."""
+        if not self.lake.staging.location.exists():
+            raise CommandFailed(f"there is no staging layer under {self.options.lake}")
+        return self.lake
+
     @property
     def dates(self) -> list[date] | None:
         """The one date that was given, or None for all."""
@@ -139,20 +146,20 @@ def backfill(call: Call) -> None:
     span = (call.options.first, call.options.last)
     if call.options.rate_versions:
         versions = call.spark.read.parquet(call.options.rate_versions)
-        transform_jobs.backfill_at_historic_rates(call.lake, versions, *span, call.contract)
+        transform_jobs.backfill_at_historic_rates(call.staged_lake, versions, *span, call.contract)
     else:
-        transform_jobs.backfill(call.lake, call.rates(), *span, call.contract)
+        transform_jobs.backfill(call.staged_lake, call.rates(), *span, call.contract)
 
 
 def replay(call: Call) -> None:
     """Move dead letters whose city is only wrong in case or padding into Gold."""
-    added = replay_dead_letters(call.lake, call.rates(), call.dates, call.contract)
+    added = replay_dead_letters(call.staged_lake, call.rates(), call.dates, call.contract)
     log.info("%d rows were added to Gold", added.count())
 
 
 def consolidate(call: Call) -> None:
     """Bring the current, by-day-of-sale and history tables up to date with one date, or all."""
-    lake = call.lake
+    lake = call.staged_lake
     CurrentGold(lake.root / "current").merge(lake.gold.read(call.dates))
     SalesByDay(lake.root / "by_sale_date").apply(lake.gold.read(call.dates))
     publish_history(lake.gold.read(), lake.root / "history")
@@ -160,6 +167,8 @@ def consolidate(call: Call) -> None:
 
 def _emit_check(call: Call, report: DataFrame, passed: str) -> None:
     report = materialize(report)
+    if report.isEmpty():
+        raise CommandFailed("there is nothing to check")
     call.emit(report.orderBy(*report.columns))
     if not report.where(f"NOT {passed}").isEmpty():
         raise CommandFailed(f"not every date is {passed}")
@@ -177,12 +186,17 @@ def reconcile(call: Call) -> None:
 
 def export(call: Call) -> None:
     """Write staged sales out again in each branch's own file layout."""
-    export_feeds(call.lake.staging.read(call.dates), Inbox(call.location("to")), call.dates or ())
+    staging, day = call.staged_lake.staging, call.options.proc_date
+    if day and not staging.has(day):
+        raise transform_jobs.NotStaged(f"nothing is staged for {day}")
+    export_feeds(staging.read(call.dates), Inbox(call.location("to")), call.dates or ())
 
 
 def generate(call: Call) -> None:
     """Write a made-up delivery with faults, and a rate file if the folder has none."""
     options, inbox = call.options, Inbox(call.location("to"))
+    if options.proc_date in inbox.dates():
+        raise CommandFailed(f"{options.to} already holds a delivery for {options.proc_date}")
     sizes = {branch: getattr(options, f"{branch.feed}_sales") for branch in BRANCHES}
     fault_rates = {branch: getattr(options, f"{branch.feed}_faults") for branch in BRANCHES}
     generate_delivery(inbox, options.proc_date, sizes, fault_rates, options.seed)
@@ -219,5 +233,5 @@ def stream(call: Call) -> None:
 
 
 def query(call: Call) -> None:
-    """Run a report, or a job as a dry run, on a folder of Parquet tables."""
+    """Run a report, or a job as a dry run, on a folder of Parquet tables or on a lake."""
     call.emit(QUERIES[call.options.name](call.spark, call.options.data))

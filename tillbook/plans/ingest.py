@@ -25,6 +25,10 @@ class MalformedDelivery(ValueError):
     """A delivery has lines that cannot be read, so none of it was staged."""
 
 
+class NotDelivered(LookupError):
+    """No branch delivered anything for a date, so there is nothing to replace it with."""
+
+
 @dataclass(frozen=True)
 class IngestReport:
     """The dates that were staged, and the number of malformed lines of each date that had any."""
@@ -41,6 +45,14 @@ def count_malformed(records: DataFrame) -> dict[date, int]:
     return counts
 
 
+def _delivered(deliveries: Deliveries, dates: Collection[date] | None) -> list[date]:
+    """The dates to ingest. An absent delivery must not pass for an empty one and clear its date."""
+    available = deliveries.dates()
+    if absent := sorted(set(dates or ()) - set(available)):
+        raise NotDelivered(f"nothing was delivered for {', '.join(map(str, absent))}")
+    return available if dates is None else sorted(dates)
+
+
 def _records(deliveries: Deliveries, dates: Collection[date] | None) -> DataFrame:
     return conform_feeds(partial(deliveries.raw, dates=dates))
 
@@ -59,7 +71,7 @@ def ingest(
 
     A delivery with a malformed line is refused whole, and what was staged for its date stays.
     """
-    dates = deliveries.dates() if dates is None else sorted(dates)
+    dates = _delivered(deliveries, dates)
     with cached(_contents(deliveries, dates)) as records:
         refused = count_malformed(records)
         accepted = [day for day in dates if day not in refused]
@@ -72,7 +84,7 @@ def ingest(
 def ingest_day(
     deliveries: Deliveries, lake: Lake, proc_date: date | str, at: datetime | None = None
 ) -> None:
-    """Stage one date's delivery, or raise ``MalformedDelivery``."""
+    """Stage one date's delivery, or raise ``NotDelivered`` or ``MalformedDelivery``."""
     day = as_date(proc_date)
     if lines := ingest(deliveries, lake, [day], at).malformed_lines.get(day):
         raise MalformedDelivery(f"the delivery of {day} has {lines} malformed lines")
@@ -85,7 +97,7 @@ def ingest_with_quarantine(
     at: datetime | None = None,
 ) -> IngestReport:
     """Stage every readable record, and quarantine each malformed line with its place and cause."""
-    dates = deliveries.dates() if dates is None else sorted(dates)
+    dates = _delivered(deliveries, dates)
     damaged_line = F.when(F.col("cause").isNotNull(), F.col("raw_line"))
     with cached(_records(deliveries, dates).withColumn("raw_line", damaged_line)) as records:
         lake.quarantine.replace(malformed(records), dates)
@@ -123,7 +135,7 @@ def ingest_changes(
 
     Malformed lines are skipped and logged. Running it again adds nothing.
     """
-    with cached(_contents(deliveries, dates)) as records:
+    with cached(_contents(deliveries, _delivered(deliveries, dates))) as records:
         count_malformed(records)
         added = materialize(unseen_records(well_formed(records), lake.staging.read()))
     lake.staging.append(stamp_ingestion(added, at))

@@ -10,7 +10,7 @@ from tillbook.schemas import RATE_LINES, STAGING, Schema, ddl
 from tillbook.session import scratch_folder
 from tillbook.sources.deliveries import Archive, Inbox
 from tillbook.sources.lake import Lake
-from tillbook.sources.rate_file import read_rate_file, write_rate_file
+from tillbook.sources.rate_file import RATE_FILE_NAME, read_rate_file, write_rate_file
 from tillbook.sources.storage import Location
 from tillbook.sources.tables import FlatTable
 
@@ -18,12 +18,19 @@ CITY_LABELS = {"etiqueta_id": "bigint", "ciudad": "string", "etiqueta": "string"
 
 
 class Snapshot:
-    """Staging history, archived deliveries, rates and labels, each as ``NAME.parquet``."""
+    """Staging history, archived deliveries, rates and labels, each as ``NAME.parquet``.
+
+    If the folder is the root of a lake, its staging layer is the history; and a rate file
+    ``tipo_cambio.csv`` is used in place of that table.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.location = Location(spark, str(data_dir))
-        self.staging = FlatTable(self.location / "psa_ventas.parquet", STAGING)
+        layer = Lake.at(self.location).staging
+        history = FlatTable(self.location / "psa_ventas.parquet", STAGING)
+        self.staging = layer if layer.location.exists() else history
+        self._rate_file = self.location / RATE_FILE_NAME
         self.archive = Archive(self.location)
 
     def _table(self, name: str, schema: Schema) -> DataFrame:
@@ -35,6 +42,8 @@ class Snapshot:
 
     def rate_lines(self) -> DataFrame:
         """The lines of the current rate file."""
+        if self._rate_file.exists():
+            return read_rate_file(self._rate_file)
         return self._table("tipo_cambio", RATE_LINES)
 
     def rate_versions(self) -> DataFrame:
@@ -50,9 +59,11 @@ class Snapshot:
         return current_rates(self.rate_lines())
 
     def rates_from_file(self, by_name: bool = False) -> DataFrame:
-        """The current rates as the daily jobs get them: read from a restored CSV file."""
-        file = scratch_folder(self.spark) / "tipo_cambio.csv"
-        write_rate_file(self.rate_lines(), file)
+        """The current rates as the daily jobs get them: from a CSV file, restored if need be."""
+        file = self._rate_file
+        if not file.exists():
+            file = scratch_folder(self.spark) / RATE_FILE_NAME
+            write_rate_file(self.rate_lines(), file)
         return current_rates(read_rate_file(file, by_name=by_name))
 
     def inbox(self, *branches: Branch) -> Inbox:

@@ -17,6 +17,7 @@ from tillbook.branches import BRANCHES, Branch
 from tillbook.functions.dates import date_literal
 from tillbook.session import run_together
 from tillbook.sources.feed_files import record_schema, scan
+from tillbook.sources.rate_file import RATE_FILE_NAME
 from tillbook.sources.storage import Location
 from tillbook.sources.tables import DatedTable, FlatTable, dates_in, empty
 
@@ -88,7 +89,7 @@ class Inbox:
     @property
     def rate_file(self) -> Location:
         """Where the exchange rates that go with the deliveries lie."""
-        return self.location / "tipo_cambio.csv"
+        return self.location / RATE_FILE_NAME
 
     def feed(self, branch: Branch) -> DatedTable:
         """The dated folders of one branch."""

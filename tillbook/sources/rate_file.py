@@ -8,6 +8,7 @@ from tillbook.operators.frames import require
 from tillbook.schemas import ddl
 from tillbook.sources.storage import Location
 
+RATE_FILE_NAME = "tipo_cambio.csv"
 RATE_FIELDS = ("codigo_moneda", "pais", "factor_usd")
 
 # Standard CSV: quotes are doubled, and white space belongs to the value.

@@ -126,7 +126,9 @@ class DatedTable:
     def stream(self) -> DataFrame:
         """The rows as a stream that follows new files."""
         reader = self.spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
-        return reader.format(self.file_format).schema(ddl(self.columns)).load(self.location.path)
+        # Spark puts a partition column last, but only knows it for one once there are folders.
+        schema = ddl({**self.schema, self.date_column: "date"})
+        return reader.format(self.file_format).schema(schema).load(self.location.path)
 
     def sink(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream exactly once. Batch jobs must not write here too."""
