@@ -5,7 +5,7 @@ import pytest
 from tests.awkward import awkward_sales
 from tests.support import DAY, Sale, assert_same_rows, data_files, day, rows_of, staged
 from tillbook.operators.gold import gold_rows
-from tillbook.plans.serving import CurrentGold, SalesByDay, publish_history
+from tillbook.plans.serving import CurrentGold, SalesByDay, VersionHistory
 from tillbook.session import materialize
 from tillbook.sources.tables import on_dates
 
@@ -57,6 +57,20 @@ def test_a_corrected_sale_moves_and_other_days_keep_their_files(spark, folder, r
 def test_only_a_change_starts_a_version(spark, folder, rates):
     amounts = ["1000", "1000.0", "NaN", "nan", "1000"]
     sales = [Sale(amount=amount, proc_date=day(n)) for n, amount in enumerate(amounts)]
-    history = publish_history(gold_rows(staged(spark, sales), rates), folder)
-    periods = rows_of(history.read(), "version_no", "valid_from", "valid_to")
+    history = VersionHistory(folder)
+    history.rebuild(gold_rows(staged(spark, sales), rates))
+    periods = rows_of(history.table.read(), "version_no", "valid_from", "valid_to")
     assert periods == [(1, DAY, day(2)), (2, day(2), day(4)), (3, day(4), None)]
+
+
+def test_a_history_revised_date_by_date_equals_a_rebuilt_one(folder, lake, gold):
+    revised, rebuilt = VersionHistory(folder / "a"), VersionHistory(folder / "b")
+    for offsets in OUT_OF_ORDER:
+        dates = list(map(day, offsets))
+        lake.gold.replace(gold.where(on_dates(dates)), dates)
+        revised.revise(lake.gold, dates)
+    corrected = gold.where(on_dates([day(3)])).where("ciudad = 'Lima'")
+    lake.gold.replace(corrected, [day(3)])
+    revised.revise(lake.gold, [day(3)])
+    rebuilt.rebuild(lake.gold.read())
+    assert_same_rows(revised.table.read(), rebuilt.table.read(), tolerance=0)

@@ -16,7 +16,7 @@ from tillbook.plans import transform as transform_jobs
 from tillbook.plans.export import export_feeds, generate_delivery
 from tillbook.plans.refresh import Retry, refresh_day
 from tillbook.plans.replay import replay_dead_letters
-from tillbook.plans.serving import CurrentGold, SalesByDay, publish_history
+from tillbook.plans.serving import CurrentGold, SalesByDay, VersionHistory
 from tillbook.queries.catalog import QUERIES
 from tillbook.reports import audit
 from tillbook.reports.describe import describe_table, profile_columns
@@ -162,7 +162,11 @@ def consolidate(call: Call) -> None:
     lake = call.staged_lake
     CurrentGold(lake.root / "current").merge(lake.gold.read(call.dates))
     SalesByDay(lake.root / "by_sale_date").apply(lake.gold.read(call.dates))
-    publish_history(lake.gold.read(), lake.root / "history")
+    history = VersionHistory(lake.root / "history")
+    if call.dates:
+        history.revise(lake.gold, call.dates)
+    else:
+        history.rebuild(lake.gold.read())
 
 
 def _emit_check(call: Call, report: DataFrame, passed: str) -> None:

@@ -12,6 +12,7 @@ from tillbook.branches import BRANCHES, Branch
 from tillbook.functions import csv_lines, json_lines
 from tillbook.functions.dates import instant_text
 from tillbook.functions.numbers import number_text
+from tillbook.functions.reuse import built_once
 from tillbook.functions.text import or_missing
 from tillbook.operators.frames import evaluate_once, union_all
 from tillbook.schemas import SALE_COLUMNS
@@ -35,35 +36,55 @@ def _unless_blank(cause: str) -> Column:
 
 
 def _csv_fields(branch: Branch, raw: DataFrame) -> DataFrame:
+    split = evaluate_once(raw, "parts", csv_lines.split_fields(F.col("raw_line")))
+    return split.select(*_ORIGIN, *_csv_record(branch))
+
+
+@built_once
+def _csv_record(branch: Branch) -> tuple[Column, ...]:
+    """The fields and ``cause`` of a line that was split into ``parts``."""
     parts = F.col("parts")
     fields = [csv_lines.unquote(F.get(parts, i)).alias(n) for i, n in enumerate(branch.fields)]
     short = F.size(parts) < len(fields)
     cause = F.when(F.col("line_no") == 1, "header").when(short, _unless_blank("short_row"))
-    split = evaluate_once(raw, "parts", csv_lines.split_fields(F.col("raw_line")))
-    return split.select(*_ORIGIN, *fields, cause.alias("cause"))
+    return (*fields, cause.alias("cause"))
 
 
 def _json_fields(branch: Branch, raw: DataFrame) -> DataFrame:
     """Also gives ``amount_type``, since the amount may be of any JSON type."""
-    id_key, city_key, amount_key, day_key = keys = branch.fields
-    text_keys = (id_key, city_key, day_key)
+    plain, parsed, values = _json_readings(branch)
+    lines = raw.withColumn("plain", plain).withColumn("parsed", parsed)
+    return evaluate_once(lines, "values", values).select(*_ORIGIN, *_json_record(branch))
+
+
+@built_once
+def _json_readings(branch: Branch) -> tuple[Column, Column, Column]:
+    """A line as read by pattern (``plain``), or else ``parsed``, and the ``values`` from either."""
+    _, _, amount_key, _ = keys = branch.fields
     line, plain, parsed = F.col("raw_line"), F.col("plain"), F.col("parsed")
-    parsed_values = F.array(*[json_lines.value_of(parsed, key) for key in keys])
-    rows = raw.withColumn("plain", json_lines.plain_values(line, keys, amount_key))
-    rows = rows.withColumn("parsed", F.when(plain.isNull(), json_lines.parse_line(line)))
-    rows = evaluate_once(rows, "values", F.coalesce(plain, parsed_values))
+    return (
+        json_lines.plain_values(line, keys, amount_key),
+        F.when(plain.isNull(), json_lines.parse_line(line)),
+        F.coalesce(plain, F.array(*[json_lines.value_of(parsed, key) for key in keys])),
+    )
+
 
+@built_once
+def _json_record(branch: Branch) -> tuple[Column, ...]:
+    """The fields, ``amount_type`` and ``cause`` of a line that has its readings."""
+    id_key, city_key, amount_key, day_key = keys = branch.fields
+    text_keys = (id_key, city_key, day_key)
+    parsed = F.col("parsed")
     value = {key: F.get("values", i) for i, key in enumerate(keys)}
     complete = reduce(and_, [json_lines.has_key(parsed, key) for key in keys])
     typed = reduce(and_, [json_lines.is_string_or_null(value[key]) for key in text_keys])
     cause = (
-        F.when(plain.isNotNull(), None)
+        F.when(F.col("plain").isNotNull(), None)
         .when(~json_lines.is_object(parsed), _unless_blank("not_object"))
         .when(~complete, "missing_key")
         .when(~typed, "wrong_type")
     )
-    return rows.select(
-        *_ORIGIN,
+    return (
         *[json_lines.string_content(value[key]).alias(key) for key in text_keys],
         json_lines.value_text(value[amount_key]).alias(amount_key),
         json_lines.value_type(value[amount_key]).alias("amount_type"),
@@ -85,17 +106,18 @@ def conform(branch: Branch, raw: DataFrame) -> DataFrame:
 
     The currency follows the feed, never the city. Nothing is trimmed, recased or validated.
     """
+    feed = F.lit(branch.feed).alias("feed")
+    return read_fields(branch, raw).select(feed, *_ORIGIN, *_staging_columns(branch), "cause")
+
+
+@built_once
+def _staging_columns(branch: Branch) -> tuple[Column, ...]:
     sale_id, city, amount, day = map(F.col, branch.fields)
     if branch.file_format == "parquet":
         sale_id, city, day = map(or_missing, (sale_id, city, day))
         amount = number_text(amount)
     values = (sale_id, city, or_missing(amount), F.lit(branch.currency), day)
-    return read_fields(branch, raw).select(
-        F.lit(branch.feed).alias("feed"),
-        *_ORIGIN,
-        *[value.alias(name) for value, name in zip(values, SALE_COLUMNS, strict=True)],
-        "cause",
-    )
+    return tuple(value.alias(name) for value, name in zip(values, SALE_COLUMNS, strict=True))
 
 
 def conform_feeds(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.branches import CITIES
 from tillbook.functions.numbers import is_finite, parse_amount
+from tillbook.functions.reuse import built_once
 from tillbook.functions.text import or_missing
 from tillbook.operators.frames import evaluate_once
 from tillbook.schemas import STAGING
@@ -47,9 +48,33 @@ NOT_POSITIVE = Rule("not_positive", "monto IS NULL OR monto > 0", NOT_POSITIVE_R
 BAD_CITY = Rule("bad_city", f"ciudad IN {CITIES}", BAD_CITY_REASON)
 
 
+@built_once
+def _amount() -> Column:
+    return parse_amount(F.col("monto_original"))
+
+
+@built_once
+def _sale_columns() -> tuple[Column | str, ...]:
+    return (
+        "proc_date",
+        or_missing("id_transaccion").alias("id_transaccion"),
+        "ciudad",
+        F.col("monto").alias("monto_original"),
+        or_missing("moneda_origen").alias("moneda_origen"),
+        or_missing("fecha_transaccion").alias("fecha_transaccion"),
+    )
+
+
+@built_once
+def _verdict(rules: tuple[Rule, ...]) -> tuple[Column, Column]:
+    rejected = reduce(or_, [rule.broken for rule in rules])
+    reasons = F.concat_ws(REASON_SEPARATOR, *[F.when(rule.broken, rule.reason) for rule in rules])
+    return (~rejected).alias("is_valid"), F.when(rejected, reasons).alias("motivo_rechazo")
+
+
 def with_amount(staged: DataFrame) -> DataFrame:
     """Add ``monto``: the staged amount as a double, null if it is no number."""
-    return evaluate_once(staged, "monto", parse_amount(F.col("monto_original")))
+    return evaluate_once(staged, "monto", _amount())
 
 
 @dataclass(frozen=True)
@@ -71,13 +96,7 @@ class Contract:
 
     def check(self, staged: DataFrame) -> DataFrame:
         """Every staged row with ``monto``, ``is_valid`` and all reasons in ``motivo_rechazo``."""
-        rejected = reduce(or_, [rule.broken for rule in self.rules])
-        reasons = [F.when(rule.broken, rule.reason) for rule in self.rules]
-        return self._parsed(staged).select(
-            "*",
-            (~rejected).alias("is_valid"),
-            F.when(rejected, F.concat_ws(REASON_SEPARATOR, *reasons)).alias("motivo_rechazo"),
-        )
+        return self._parsed(staged).select("*", *_verdict(tuple(self.rules)))
 
     def accepted(self, staged: DataFrame) -> DataFrame:
         """The rows that break no rule, as staged, with ``monto``."""
@@ -89,14 +108,7 @@ class Contract:
 
     def valid_sales(self, staged: DataFrame) -> DataFrame:
         """The accepted rows ready to publish: the amount is a double and nothing is null."""
-        return self.accepted(staged).select(
-            "proc_date",
-            or_missing("id_transaccion").alias("id_transaccion"),
-            "ciudad",
-            F.col("monto").alias("monto_original"),
-            or_missing("moneda_origen").alias("moneda_origen"),
-            or_missing("fecha_transaccion").alias("fecha_transaccion"),
-        )
+        return self.accepted(staged).select(*_sale_columns())
 
     def dead_letters(self, staged: DataFrame) -> DataFrame:
         """The rejected rows, each nested untouched as ``raw_record`` beside its reasons."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import date_literal
 from tillbook.functions.numbers import round_to_mills
+from tillbook.functions.reuse import built_once
 from tillbook.operators.frames import lookup_table, require
 
 
@@ -44,12 +45,21 @@ def historic_rates(versions: DataFrame, first: date, last: date) -> DataFrame:
     return lookup_table(days)
 
 
+def _rate_key(rates: DataFrame) -> list[str]:
+    return [name for name in ("moneda_origen", "proc_date") if name in rates.columns]
+
+
 def attach_rate(sales: DataFrame, rates: DataFrame) -> DataFrame:
     """Add each sale's current or historic rate; ``factor_usd`` is null where there is none."""
-    key = [name for name in ("moneda_origen", "proc_date") if name in rates.columns]
-    return sales.join(rates, key, "left")
+    return sales.join(rates, _rate_key(rates), "left")
+
+
+def all_have_rates(rows: DataFrame, rates: DataFrame) -> bool:
+    """Whether there is a rate for every row. Only the currency and date columns are read."""
+    return rows.join(rates, _rate_key(rates), "left_anti").count() == 0
 
 
+@built_once
 def usd_amount() -> Column:
     """The dollar amount of a valid sale that has its rate attached."""
     return round_to_mills(F.col("monto_original") * F.col("factor_usd"))

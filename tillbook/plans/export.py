@@ -53,7 +53,7 @@ def _write_feed(branch: Branch, sales: DataFrame, inbox: Inbox, dates: Collectio
     schema = dict(rows.drop("proc_date").dtypes)
     options = _WRITE_OPTIONS[branch.file_format]
     files = DatedTable(inbox.feed(branch).location, schema, branch.file_format, options=options)
-    files.replace(rows, dates)
+    files.replace(rows, dates, regroup=False)
 
 
 def export_feeds(sales: DataFrame, inbox: Inbox, dates: Collection[date] = ()) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import as_date
 from tillbook.operators.conform import conform_feeds, malformed, stamp_ingestion, well_formed
-from tillbook.operators.frames import skew_join
+from tillbook.operators.frames import lookup_table, skew_join
 from tillbook.schemas import SALE_COLUMNS
 from tillbook.session import cached, materialize
 from tillbook.sources.deliveries import Deliveries
@@ -110,7 +110,10 @@ def unseen_records(records: DataFrame, staged: DataFrame) -> DataFrame:
 
     ``known_id`` tells a changed transaction from a new one.
     """
-    history = staged.select(*SALE_COLUMNS, "proc_date", F.lit(True).alias("is_staged"))
+    # Deliveries span weeks and the history years, and a row of any other day cannot match.
+    day = F.xxhash64("fecha_transaccion").alias("day")
+    nearby = staged.select("*", day).join(lookup_table(records.select(day).distinct()), "day")
+    history = nearby.select(*SALE_COLUMNS, "proc_date", F.lit(True).alias("is_staged"))
     arrivals = records.select(*SALE_COLUMNS, "proc_date", F.lit(False))
     # Grouping, unlike a join, matches null with null and reduces repeated rows before the shuffle.
     unseen = (

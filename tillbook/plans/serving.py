@@ -1,6 +1,9 @@
 """Tables for readers who want each transaction once, kept up to date from Gold."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +11,7 @@ from pyspark.sql import functions as F
 from tillbook.operators.dedupe import least_row, newest_first
 from tillbook.operators.gold import countable, uncountable, versions
 from tillbook.schemas import GOLD
-from tillbook.session import materialize
+from tillbook.session import materialized, run_together
 from tillbook.sources.storage import Location
 from tillbook.sources.tables import DatedTable
 
@@ -45,19 +48,21 @@ class CurrentGold:
 
         An older date never overwrites a newer one, so merges may be repeated or reordered.
         """
-        arrivals = _arrivals(gold).withColumn("first_seen", F.col("proc_date"))
+        delivered = _arrivals(gold).withColumn("first_seen", F.col("proc_date"))
         if self.table.is_new():
-            self.table.replace(self._current_rows(arrivals))
+            self.table.replace(self._current_rows(delivered))
             return
-        arrivals = materialize(arrivals)
-        stored = self.table.lookup(arrivals.select(*_KEY))
-        rivals = stored.selectExpr(
-            *GOLD,
-            "last_proc_date AS proc_date",
-            "first_proc_date AS first_seen",
-            "true AS is_stored",
-        )
-        self.table.update(_KEY, stored, self._current_rows(arrivals.unionByName(rivals)))
+        with (
+            materialized(delivered) as arrivals,
+            materialized(self.table.lookup(arrivals.select(*_KEY))) as stored,
+        ):
+            rivals = stored.selectExpr(
+                *GOLD,
+                "last_proc_date AS proc_date",
+                "first_proc_date AS first_seen",
+                "true AS is_stored",
+            )
+            self.table.update(_KEY, stored, self._current_rows(arrivals.unionByName(rivals)))
 
     @staticmethod
     def _current_rows(candidates: DataFrame) -> DataFrame:
@@ -86,23 +91,56 @@ class SalesByDay:
 
     def apply(self, gold: DataFrame) -> None:
         """Apply Gold rows of any dates, in any order, changing only the days that they affect."""
-        arrivals = materialize(_latest(_arrivals(gold)))
         if self.table.is_new() and self.set_aside.is_new():
-            self.table.replace(countable(arrivals))
-            self.set_aside.replace(uncountable(arrivals))
+            with materialized(_latest(_arrivals(gold))) as latest:
+                self._update(latest.limit(0), latest)
             return
-        ids = arrivals.select(*_KEY)
-        counted, aside = self.table.lookup(ids), self.set_aside.lookup(ids)
+        with (
+            materialized(_arrivals(gold)) as arrivals,
+            materialized(self._stored(arrivals.select(*_KEY))) as stored,
+        ):
+            self._update(stored, _latest(arrivals.unionByName(stored)))
+
+    def _stored(self, ids: DataFrame) -> DataFrame:
+        """What either table holds for these ids, as the Gold rows that it came from."""
+        lookups = [partial(table.lookup, ids) for table in (self.table, self.set_aside)]
+        counted, aside = run_together(self.location.spark, lookups)
         as_gold = counted.withColumn("fecha_compras", F.col("sale_date").cast("string"))
-        rivals = aside.unionByName(as_gold.drop("sale_date")).withColumn("is_stored", F.lit(True))
-        latest = materialize(_latest(arrivals.unionByName(rivals)))
-        self.table.update(_KEY, counted, countable(latest))
-        self.set_aside.update(_KEY, aside, uncountable(latest))
-
-
-def publish_history(gold: DataFrame, location: Location) -> DatedTable:
-    """Rebuild the table of every transaction's versions from all of Gold, and return it."""
-    schema = {**GOLD, "version_no": "int", "valid_to": "date"}
-    history = DatedTable(location, schema, date_column="valid_from")
-    history.replace(versions(gold), history.dates())
-    return history
+        return aside.unionByName(as_gold.drop("sale_date")).withColumn("is_stored", F.lit(True))
+
+    def _update(self, before: DataFrame, after: DataFrame) -> None:
+        updates = [
+            partial(self.table.update, _KEY, countable(before), countable(after)),
+            partial(self.set_aside.update, _KEY, uncountable(before), uncountable(after)),
+        ]
+        run_together(self.location.spark, updates)
+
+
+@dataclass(frozen=True)
+class VersionHistory:
+    """Every transaction's successive values, partitioned by the date each took effect."""
+
+    location: Location
+
+    @property
+    def table(self) -> DatedTable:
+        """The stored versions."""
+        schema = {**GOLD, "version_no": "int", "valid_to": "date"}
+        return DatedTable(self.location, schema, date_column="valid_from")
+
+    def rebuild(self, gold: DataFrame) -> None:
+        """Replace the whole history with that of these Gold rows."""
+        self.table.replace(versions(gold), self.table.dates())
+
+    def revise(self, gold: DatedTable, dates: Collection[date]) -> None:
+        """Take in dates that Gold gained or republished, in any order.
+
+        Only the ids that these dates have, or had, are traced through Gold again.
+        """
+        if self.table.is_new():
+            self.rebuild(gold.read())
+            return
+        touched = gold.read(dates).select(*_KEY).union(self.table.read(dates).select(*_KEY))
+        with materialized(touched) as ids:
+            key = [*_KEY, "valid_from"]
+            self.table.update(key, self.table.lookup(ids), versions(gold.lookup(ids)))

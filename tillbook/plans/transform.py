@@ -3,14 +3,16 @@
 from collections.abc import Collection
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tillbook.functions.dates import as_date, today_utc
 from tillbook.operators.contract import STANDARD, Contract
-from tillbook.operators.currency import historic_rates
+from tillbook.operators.currency import all_have_rates, historic_rates
 from tillbook.operators.gold import gold_rows
 from tillbook.schemas import GOLD
+from tillbook.session import run_together
 from tillbook.sources.lake import Lake
 from tillbook.sources.tables import DatedTable
 
@@ -30,12 +32,26 @@ def transform(
 ) -> None:
     """Replace Gold and the dead letters of these dates, even with nothing.
 
-    All dates go through one plan, with the same result as a run for each. Gold is written first,
-    so a missing rate fails the job before either layer has changed.
+    All dates go through one plan, with the same result as a run for each. The layers are written
+    side by side, unless a rate may be missing: that has to fail the job before either changes.
     """
     staged = lake.staging.read(dates)
-    lake.gold.replace(gold_rows(staged, rates, contract, dedupe), dates)
-    lake.dead_letters.replace(contract.dead_letters(staged), dates)
+    gold = gold_rows(staged, rates, contract, dedupe)
+    # Staging is read date by date, and only deduplication mixes the dates up.
+    write_gold = partial(lake.gold.replace, gold, dates, regroup=dedupe)
+    write_letters = partial(publish_dead_letters, lake, staged, dates, contract)
+    if all_have_rates(staged, rates):
+        run_together(lake.root.spark, [write_gold, write_letters])
+    else:
+        write_gold()
+        write_letters()
+
+
+def publish_dead_letters(
+    lake: Lake, staged: DataFrame, dates: Collection[date] = (), contract: Contract = STANDARD
+) -> None:
+    """Store the rejected ones among the staged rows in the place of their dates' dead letters."""
+    lake.dead_letters.replace(contract.dead_letters(staged), dates, regroup=False)
 
 
 def transform_day(

@@ -34,7 +34,7 @@ def staging_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_to_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dead letters of every staged date, read back from their JSON Lines files."""
     lake = Snapshot(spark, data_dir).lake()
-    lake.dead_letters.replace(STANDARD.dead_letters(lake.staging.read()))
+    transform.publish_dead_letters(lake, lake.staging.read())
     return lake.dead_letters.read().select("proc_date", "raw_record.*", "motivo_rechazo")
 
 

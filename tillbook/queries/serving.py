@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.gold import PUBLISHED_VALUES, gold_rows
-from tillbook.plans.serving import CurrentGold, SalesByDay, publish_history
+from tillbook.plans.serving import CurrentGold, SalesByDay, VersionHistory
 from tillbook.queries.snapshot import Snapshot
 from tillbook.schemas import GOLD
 from tillbook.session import scratch_folder
@@ -37,7 +37,8 @@ def gold_by_sale_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history of each transaction's values, with the dates over which they held."""
     snapshot = Snapshot(spark, data_dir)
-    history = publish_history(gold_rows(snapshot.staged(), snapshot.rates()), scratch_folder(spark))
-    return history.read().select(
+    history = VersionHistory(scratch_folder(spark))
+    history.rebuild(gold_rows(snapshot.staged(), snapshot.rates()))
+    return history.table.read().select(
         "id_transaccion", "version_no", *PUBLISHED_VALUES, "valid_from", "valid_to"
     )

@@ -1,7 +1,6 @@
 """The Spark session, and the shared folder in which jobs keep intermediate results."""
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -9,7 +8,7 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.sources.storage import Location
+from tillbook.sources.storage import Location, ScratchFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 4
@@ -19,7 +18,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -32,27 +30,42 @@ def open_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``, which every executor can reach."""
+    """The folder that ``spark.checkpoint.dir`` names, which every executor can reach.
+
+    Only a local session may leave it unset, and then gets a temporary one.
+    """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_DIR, None)
-        if not configured and not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tillbook-"))
+    if named := spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir():
+        return named
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillbook-"))
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession) -> Location:
+def scratch_folder(spark: SparkSession) -> ScratchFolder:
     """Make a new, empty folder on shared storage that lasts as long as the application."""
-    folder = Location(spark, shared_folder(spark)) / f"tillbook-{uuid.uuid4().hex}"
-    folder.make_temporary()
-    return folder
+    return ScratchFolder(Location(spark, shared_folder(spark)))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once onto shared storage, where the loss of an executor cannot hurt."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once onto shared storage, where the loss of an executor cannot hurt.
+
+    They are kept as Parquet, so later steps read only their own columns and know the true size.
+    """
+    return _stored(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the space is given back when the block ends."""
+    with scratch_folder(rows.sparkSession) as folder:
+        yield _stored(rows, folder)
+
+
+def _stored(rows: DataFrame, folder: Location) -> DataFrame:
+    rows.write.mode("append").parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 @contextmanager
@@ -64,9 +77,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def run_together(spark: SparkSession, jobs: Iterable[Callable[[], None]]) -> None:
-    """Submit independent jobs side by side, wait for all, and raise the first failure."""
+def run_together[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
+    """Submit independent jobs side by side, and give their results or raise the first failure."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-    for job in running:
-        job.result()
+    return [job.result() for job in running]

@@ -118,7 +118,7 @@ class Inbox:
     def _restore(self, archive: Archive, branch: Branch, lines_per_part: int) -> None:
         feed = self.feed(branch)
         if branch.file_format == "parquet":
-            feed.replace(archive.raw(branch))
+            feed.replace(archive.raw(branch), regroup=False)
             return
         part = F.concat_ws("-", "file_id", F.floor((F.col("line_no") - 1) / lines_per_part))
         lines = archive.raw(branch).select("proc_date", part.alias("part"), "line_no", "raw_line")

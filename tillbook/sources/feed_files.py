@@ -74,6 +74,7 @@ def _pin_file_splits(spark: SparkSession) -> None:
 
 
 def _most_splits(places: Sequence[Location]) -> int:
-    """An upper bound on the number of splits, given that Spark cuts none below 4 MB."""
+    """An upper bound on the number of splits. Spark cuts below 4 MB only to give each core one."""
     sizes = [place.files_and_bytes() for place in places]
-    return sum(files + size // (4 * 2**20) for files, size in sizes)
+    n_cores = int(places[0].spark.conf.get(_MIN_SCAN_TASKS))
+    return n_cores + sum(files + size // (4 * 2**20) for files, size in sizes)

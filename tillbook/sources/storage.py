@@ -1,7 +1,9 @@
 """Folders and marker files on whatever file system Spark is configured for."""
 
+import uuid
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import SparkSession
 
@@ -69,9 +71,18 @@ class Location:
         finally:
             stream.close()
 
-    def make_temporary(self) -> None:
-        """Create this folder, which must be new, to be removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.path)
+
+class ScratchFolder(Location):
+    """A newly made folder. It is removed after its ``with`` block, or with the application."""
+
+    def __init__(self, parent: Location):
+        super().__init__(parent.spark, (parent / f"tillbook-{uuid.uuid4().hex}").path)
         self._file_system.mkdirs(self._hadoop_path)
         self._file_system.deleteOnExit(self._hadoop_path)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_failure) -> None:
+        self._file_system.delete(self._hadoop_path, True)
+        self._file_system.cancelDeleteOnExit(self._hadoop_path)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillbook.schemas import Schema, ddl
-from tillbook.session import materialize, run_together
+from tillbook.session import materialized, run_together
 from tillbook.sources.storage import Location
 
 # The most that one micro-batch of a stream takes on; the rest waits for the next.
@@ -21,8 +21,8 @@ _END_OF_JOURNAL = "end"
 
 def empty(spark: SparkSession, schema: Schema) -> DataFrame:
     """A table with these columns and no rows."""
-    columns = [F.lit(None).cast(data_type).alias(name) for name, data_type in schema.items()]
-    return spark.range(1).select(*columns).limit(0)
+    columns = [f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in schema.items()]
+    return spark.range(1).selectExpr(*columns).limit(0)
 
 
 def dates_in(rows: DataFrame, column: str = "proc_date") -> list[date]:
@@ -38,7 +38,10 @@ def on_dates(dates: Collection[date], column: str = "proc_date") -> Column:
 
 @dataclass(frozen=True)
 class FlatTable:
-    """A read-only Parquet file or folder that has ``proc_date`` as an ordinary column."""
+    """A read-only Parquet file or folder that has ``proc_date`` as an ordinary column.
+
+    Rows may be in any order, but jobs write the fewest files if they were added date by date.
+    """
 
     location: Location
     schema: Schema
@@ -112,15 +115,15 @@ class DatedTable:
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """The rows of these dates, or of all. The files of other dates are not even listed."""
-        paths = [folder.path for folder in self.folders(dates)]
-        if not paths:
-            return empty(self.spark, self.columns)
-        if (self.location / "_spark_metadata").exists():
-            # A stream feeds the table, and only its log at the root knows which files count.
+        if dates is None and self.location.any_data_file():
             rows = self._reader().load(self.location.path)
-            rows = rows if dates is None else rows.where(on_dates(dates, self.date_column))
-        else:
+        elif dates and (self.location / "_spark_metadata").exists():
+            # A stream feeds the table, and only its log at the root knows which files count.
+            rows = self.read().where(on_dates(dates, self.date_column))
+        elif paths := [folder.path for folder in self.folders(dates)]:
             rows = self._reader().option("basePath", self.location.path).load(paths)
+        else:
+            rows = empty(self.spark, self.columns)
         return rows.select(*self.columns)
 
     def stream(self) -> DataFrame:
@@ -138,7 +141,7 @@ class DatedTable:
     def append(self, rows: DataFrame) -> None:
         """Add rows under their dates, leaving existing files as they are."""
         self.recover()
-        writer = self._writer(self._typed(self._regrouped(rows))).partitionBy(self.date_column)
+        writer = self._writer(self._typed(self.regrouped(rows))).partitionBy(self.date_column)
         writer.mode("append").save(self.location.path)
 
     def replace(
@@ -150,7 +153,12 @@ class DatedTable:
         Pass ``regroup=False`` to save a shuffle if each task holds few dates already.
         """
         self.recover()
-        self._replace(self._regrouped(rows) if regroup and len(dates) != 1 else rows, dates)
+        self._replace(self.regrouped(rows, dates) if regroup else rows, dates)
+
+    def regrouped(self, rows: DataFrame, dates: Collection[date] = ()) -> DataFrame:
+        """Bring each date together, split by size, so that not every task writes to every date."""
+        rows = rows.select(*self.columns)
+        return rows if len(dates) == 1 else rows.hint("rebalance", self.date_column)
 
     def rewrite(self, rows: DataFrame, dates: Collection[date]) -> None:
         """Like ``replace``, for rows that are computed from the very dates they replace.
@@ -170,7 +178,8 @@ class DatedTable:
         if words[-1:] != [_END_OF_JOURNAL]:
             return
         rows = self.spark.read.schema(ddl(self.columns)).parquet(self._journal_rows.path)
-        self._replace(self._regrouped(rows), [date.fromisoformat(word) for word in words[:-1]])
+        dates = [date.fromisoformat(word) for word in words[:-1]]
+        self._replace(self.regrouped(rows, dates), dates)
         self._journal_dates.write_marker()
 
     def is_new(self) -> bool:
@@ -201,10 +210,10 @@ class DatedTable:
         leaving = before.select(*self.columns, F.lit(-1).alias("change"))
         arriving = after.select(*self.columns, F.lit(1).alias("change"))
         net = leaving.union(arriving).groupBy(*self.columns).agg(F.sum("change").alias("change"))
-        changes = materialize(net.where("change != 0"))
-        dates = dates_in(changes, self.date_column)
-        kept = self.read(dates).join(changes.where("change < 0"), list(key), "left_anti")
-        self.rewrite(kept.unionByName(changes.where("change > 0").drop("change")), dates)
+        with materialized(net.where("change != 0")) as changes:
+            dates = dates_in(changes, self.date_column)
+            kept = self.read(dates).join(changes.where("change < 0"), list(key), "left_anti")
+            self.rewrite(kept.unionByName(changes.where("change > 0").drop("change")), dates)
 
     @property
     def _journal_rows(self) -> Location:
@@ -225,10 +234,6 @@ class DatedTable:
         casts = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items()]
         return rows.selectExpr(*casts)
 
-    def _regrouped(self, rows: DataFrame) -> DataFrame:
-        """Bring each date together, split by size, so that not every task writes to every date."""
-        return rows.select(*self.columns).hint("rebalance", self.date_column)
-
     def _replace(self, rows: DataFrame, dates: Collection[date]) -> None:
         old_files = {folder: folder.any_data_file() for folder in self.folders(dates)}
         writer = self._writer(self._typed(rows)).partitionBy(self.date_column)

@@ -30,16 +30,19 @@ def stream_transform(
 ) -> list[StreamingQuery]:
     """Follow staging, and keep Gold and dead letters equal to those of the batch transform.
 
-    A copy that arrives at any later time may displace a published row, so valid sales are
-    remembered in a dated table, where past dates cost nothing, and each micro-batch republishes
-    only the dates that it touches. A replayed batch merely adds copies, which change no survivor.
+    A copy that arrives at any later time may displace a published row. So each micro-batch adds
+    its survivors to a dated table, where past dates cost nothing, and republishes only the dates
+    that it touches. A replayed batch merely adds copies, which change no survivor.
     """
     seen = DatedTable(runner.state / "gold" / "valid_sales", VALID_SALES)
 
     def publish(staged: DataFrame, _batch_id: int) -> None:
-        dates = dates_in(staged)
-        seen.append(contract.valid_sales(staged))
-        lake.gold.replace(convert_to_usd(survivors(seen.read(dates)), rates), dates)
+        dates = set(dates_in(staged))
+        contested = dates & set(seen.dates())
+        seen.append(survivors(contract.valid_sales(staged)))
+        settled = seen.regrouped(survivors(seen.read(contested)), contested)
+        sales = seen.read(dates - contested).union(settled)
+        lake.gold.replace(convert_to_usd(sales, rates), dates, regroup=False)
 
     letters = contract.dead_letters(lake.staging.stream())
     return [
