@@ -5,8 +5,11 @@ import json
 import random
 from datetime import UTC, datetime
 
+from pyspark.sql import functions as F
+
 from tests.support import DAY, assert_same_rows, frame, rows_of
 from tillbook.branches import BUENOS_AIRES, SANTIAGO
+from tillbook.functions import json_lines
 from tillbook.operators.conform import conform, malformed, stamp_ingestion, well_formed
 
 LINES = {"proc_date": "date", "file_id": "bigint", "line_no": "bigint", "raw_line": "string"}
@@ -95,7 +98,7 @@ def test_a_json_line_is_exactly_one_object(spark):
     assert_read_like(spark, BUENOS_AIRES, lines, read_json_line)
 
 
-def test_mangled_json_lines_are_judged_as_in_python(spark):
+def mangled_json_lines():
     rng = random.Random(4)
     extended = [f'{PLAIN_LINE[:-1]}, "{key}": "web"}}' for key in ("canal", "total", "tx_id")]
     originals = [PLAIN_LINE, *extended, json_line(10.5, ', "x": [{"y": "z"}]')]
@@ -107,7 +110,25 @@ def test_mangled_json_lines_are_judged_as_in_python(spark):
             line[place : place + rng.randint(0, 1)] = rng.choice(["", *'"\\{}[]:,0-e. \t'])
         return "".join(line)
 
-    assert_read_like(spark, BUENOS_AIRES, [mangled() for _ in range(20_000)], read_json_line)
+    return [mangled() for _ in range(20_000)]
+
+
+def test_mangled_json_lines_are_judged_as_in_python(spark):
+    assert_read_like(spark, BUENOS_AIRES, mangled_json_lines(), read_json_line)
+
+
+def test_an_outline_has_the_keys_and_types_of_its_line(spark):
+    def keys_and_types(text):
+        parsed = json_lines.parse_line(text)
+        return F.when(json_lines.is_object(parsed), json_lines.key_types(parsed))
+
+    lines = frame(spark, [(line,) for line in set(mangled_json_lines())], {"line": "string"})
+    lines = lines.withColumn("outline", json_lines.outline(F.col("line")))
+    same = keys_and_types(lines.line).eqNullSafe(keys_and_types(lines.outline))
+    assert rows_of(lines.where(~same)) == []
+    assert rows_of(lines.where(lines.line == PLAIN_LINE), "outline") == [
+        ('{"tx_id": "", "sucursal": "", "total": 1, "timestamp": ""}',)
+    ]
 
 
 def test_the_time_of_ingest_can_be_pinned(spark):

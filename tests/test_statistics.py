@@ -47,11 +47,13 @@ def test_descriptions_match_pandas_across_many_ranges(spark, configure):
 
 
 def test_gaps_are_found_across_the_borders_of_all_blocks(spark):
-    borders = [2**21, 2**22, 5 * 2**21, 2**42, 2**43 + 2**21, 10**18 - 3]
+    borders = [64, 256, 2**21, 2**22, 5 * 2**21, 2**42, 2**43 + 2**21, 10**18 - 3]
     series = {
         "touching": [0, *[border + step for border in borders for step in (-1, 0)]],
         "apart": [border + step for border in borders for step in (-2, 1, 2)],
         "single": [7],
+        "dense": sorted(random.Random(6).sample(range(3000), 2970)),
+        "alternating": list(range(1, 300, 2)),
     }
     rows = [(name, number) for name, numbers in series.items() for number in numbers] * 2
     expected = [

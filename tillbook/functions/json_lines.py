@@ -44,6 +44,16 @@ def plain_values(line: Column, keys: Sequence[str], number_key: str) -> Column:
     return F.split(captured, "\n")
 
 
+def outline(line: Column) -> Column:
+    """The line with its plain values cut short. Its validity, keys and types stay as they are.
+
+    A feed has few outlines, so work that needs no values can be done once for each.
+    """
+    string = rf'(: ?"){_PLAIN}(")'
+    number = r"(: ?-?[1-9])[0-9]*+(?:\.[0-9]++)?(?=[,}])"
+    return F.regexp_replace(line, f'"{_STRING_REST}(?:{string}|{number})?', '"$1$2$3$4')
+
+
 def parse_line(line: Column) -> Column:
     """The parsed line, for the other functions here to read. Evaluate it once per row."""
     marked = F.regexp_replace(line, f'"{_STRING_REST}', f'"{_MARK}$1')

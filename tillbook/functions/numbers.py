@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.text import strip
 
 _PLAIN_NUMBER = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
+_PLAIN_WORD = r"(?i)\A(?![in])[a-z]"
 _DIGITS = r"[0-9]++(?:_[0-9]++)*+"
 _ANY_NUMBER = (
     rf"(?i)\A[+-]?(?:inf|infinity|nan|"
@@ -37,8 +38,11 @@ def parse_amount(text: Column) -> Column:
     """
     tidy = F.translate(strip(text), *_other_digits())
     castable = F.regexp_replace(tidy, r"(?i)_|[+-](?=nan)", "")
-    number = F.when(text.rlike(_PLAIN_NUMBER), text).when(tidy.rlike(_ANY_NUMBER), castable)
-    return number.cast("double")
+    return (
+        F.when(text.rlike(_PLAIN_NUMBER), text)
+        .when(~text.rlike(_PLAIN_WORD) & tidy.rlike(_ANY_NUMBER), castable)
+        .cast("double")
+    )
 
 
 def is_finite(number: Column | str) -> Column:

@@ -15,7 +15,7 @@ def clipped_limits(staged: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Discard logs more than ``sigmas`` deviations from the mean until none is left to discard.
 
     What is kept is always one interval, so a pass carries only its two ends per currency forward,
-    and reads the checkpointed counts of distinct amounts rather than the sales.
+    and reads the stored counts of distinct amounts rather than the sales.
     """
     counts = materialize(amount_counts(staged).withColumn("x", F.log("monto")).drop("monto"))
     fit = lookup_table(

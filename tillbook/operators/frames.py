@@ -34,7 +34,7 @@ def require(rows: DataFrame, condition: Column, complaint: Column) -> DataFrame:
 def lookup_table(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Fix the content of a table that is about to be joined, and broadcast it if it is small.
 
-    Its size is measured, not assumed. A large one is checkpointed and joined by shuffle.
+    Its size is measured, not assumed. A large one is materialized and joined by shuffle.
     """
     head = rows.limit(max_rows + 1).toArrow()
     if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
@@ -57,13 +57,17 @@ def skew_join(
     return joined.drop("key_hash")
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Into how many partitions the rows' session shuffles."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out distinct rows that are about to be expanded manyfold over all shuffle partitions.
 
     Adaptive execution sizes tasks by their input, and would leave such small rows to a few.
     """
-    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(n_partitions, *rows.columns)
+    return rows.repartition(shuffle_partitions(rows), *rows.columns)
 
 
 def calendar(rows: DataFrame, name: str) -> DataFrame:

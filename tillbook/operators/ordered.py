@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.frames import union_all
+from tillbook.operators.frames import lookup_table, shuffle_partitions, union_all
 from tillbook.session import materialize
 
 # Numbers are compared within blocks of 2**21, then blocks within such blocks, and so on.
@@ -37,10 +37,15 @@ def running_totals(
         )
     )
     in_range = Window.partitionBy(*piece).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    return ranged.join(offsets, piece).select(
-        *rows.columns,
-        *[f"{w}_total" for w in weights],
-        *[(F.col(f"{w}_before") + F.sum(w).over(in_range)).alias(f"{w}_so_far") for w in weights],
+    return (
+        ranged.repartitionById(shuffle_partitions(rows), "range_no")
+        .withColumns({f"{w}_within": F.sum(w).over(in_range) for w in weights})
+        .join(lookup_table(offsets), piece)
+        .selectExpr(
+            *rows.columns,
+            *[f"{w}_total" for w in weights],
+            *[f"{w}_before + {w}_within AS {w}_so_far" for w in weights],
+        )
     )
 
 
@@ -55,14 +60,31 @@ def quantile(value: str, weight: str, share: float) -> Column:
     return below + (above - below) * F.max(position - F.floor(position))
 
 
+def _runs(numbers: DataFrame, group: str, number: str) -> DataFrame:
+    """Runs (``low``, ``high``) that cover the present numbers, none longer than 64.
+
+    Neighbouring numbers are first packed into the bits of one word, so that a dense series
+    shuffles a sixty-fourth of its rows.
+    """
+    words = numbers.groupBy(group, F.expr(f"{number} & -64 AS base")).agg(
+        F.expr(f"bit_or(shiftleft(1L, int({number} & 63))) AS bits")
+    )
+
+    def lacking(neighbours: str) -> Column:
+        kept = f"bit_get(bits & ~{neighbours}, int(n - base)) = 1"
+        return F.expr(f"filter(sequence(base, base + 63), n -> {kept})")
+
+    lows, highs = lacking("shiftleft(bits, 1)"), lacking("shiftrightunsigned(bits, 1)")
+    return words.select(group, F.inline(F.arrays_zip(lows, highs)).alias("low", "high"))
+
+
 def gaps(numbers: DataFrame, group: str, number: str) -> DataFrame:
     """The maximal runs of absent numbers between present ones, which must not be negative.
 
     Each level finds the gaps inside its blocks and hands one span per block up to the next, so no
     window holds more than about two million rows, however long a group is.
     """
-    spans = numbers.select(group, F.col(number).alias("low")).distinct()
-    spans = spans.withColumn("high", F.col("low"))
+    spans = materialize(_runs(numbers, group, number))
     found = []
     for bits in _BLOCK_BITS:
         blocks = spans.withColumn("block", F.shiftright("low", bits))

@@ -1,6 +1,6 @@
 """Looking at deliveries before they are ingested."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +20,7 @@ from tillbook.sources.deliveries import Deliveries, Inbox
 from tillbook.sources.inferred import read_inferred
 from tillbook.sources.tables import empty
 
+_PLACE = ("proc_date", "file_id", "line_no")
 _VALUE_CLASSES = ("n_missing", "n_integer", "n_decimal", "n_date", "n_text")
 
 
@@ -53,14 +54,23 @@ def delivery_gate(deliveries: Deliveries, dates: Collection[date] | None = None)
 
 def preview(deliveries: Deliveries, n_records: int = 10) -> DataFrame:
     """Each feed's first well-formed records in staging form, to check the mapping."""
-    place = ("proc_date", "file_id", "line_no")
-    record_no = F.row_number().over(Window.partitionBy("feed").orderBy(*place)).alias("record_no")
+    dates = deliveries.dates()
+    first = union_all(_first_records(deliveries, branch, dates, n_records) for branch in BRANCHES)
+    record_no = F.row_number().over(Window.partitionBy("feed").orderBy(*_PLACE))
+    return first.select("feed", record_no.alias("record_no"), *SALE_COLUMNS)
 
-    def first_records(branch: Branch) -> DataFrame:
-        records = well_formed(conform(branch, deliveries.raw(branch)))
-        return records.orderBy(*place).limit(n_records)
 
-    return union_all(map(first_records, BRANCHES)).select("feed", record_no, *SALE_COLUMNS)
+def _first_records(
+    deliveries: Deliveries, branch: Branch, dates: Sequence[date], n_records: int
+) -> DataFrame:
+    """Read the earliest delivery, and twice as many each time that these hold too few records."""
+    n_dates = 1
+    while True:
+        records = well_formed(conform(branch, deliveries.raw(branch, dates[:n_dates])))
+        first = records.orderBy(*_PLACE).limit(n_records).toArrow()
+        if first.num_rows == n_records or n_dates >= len(dates):
+            return records.sparkSession.createDataFrame(first, records.schema)
+        n_dates *= 2
 
 
 def _records(deliveries: Deliveries, branch: Branch) -> DataFrame:
@@ -136,17 +146,19 @@ def infer_types(deliveries: Deliveries) -> DataFrame:
 
 def json_key_census(deliveries: Deliveries, branch: Branch = BUENOS_AIRES) -> DataFrame:
     """Which top-level keys a JSON feed really has, of which types, how often and since when."""
+    outlines = deliveries.raw(branch).groupBy(
+        "proc_date", json_lines.outline(F.col("raw_line")).alias("outline")
+    )
     parsed = F.col("parsed")
     members = (
-        evaluate_once(deliveries.raw(branch), "parsed", json_lines.parse_line(F.col("raw_line")))
+        evaluate_once(outlines.count(), "parsed", json_lines.parse_line(F.col("outline")))
         .where(json_lines.is_object(parsed))
-        .select("proc_date", F.posexplode_outer(json_lines.key_types(parsed)).alias("nth", "key"))
+        .select("*", F.posexplode_outer(json_lines.key_types(parsed)).alias("nth", "key"))
     )
     # Each object is counted at its first key, or at the null row that stands for an empty one.
-    opens_object = F.coalesce("nth", F.lit(0)) == 0
     counts = materialize(
         members.groupBy("proc_date", "key.json_key", "key.value_type").agg(
-            F.count("*").alias("n_lines"), F.count_if(opens_object).alias("n_opened")
+            F.sum("count").alias("n_lines"), F.expr("sum(if(nth > 0, 0, count)) AS n_opened")
         )
     )
     objects = counts.groupBy("proc_date").agg(F.sum("n_opened").alias("n_objects"))
