@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import DAY, assert_same_rows, data_files, day
 from tillbook.cli import main
+from tillbook.sources.deliveries import Inbox
 
 
 @pytest.fixture
@@ -100,3 +101,15 @@ def test_exploring_prints_types_and_statistics(run, delivered, capsys):
 def test_a_query_result_can_be_stored(run, spark, test_data, tmp_path):
     assert run(f"query preview_feeds --data {test_data / 'sf0.001'} --output HERE/result") == 0
     assert spark.read.parquet(str(tmp_path / "result")).count() == 30
+
+
+def test_an_archive_is_restored_and_published_under_a_lenient_contract(run, test_data, folder):
+    restore = f"restore --archive {test_data / 'sf0.001'} --to HERE/in"
+    assert [run(restore), run(restore)] == [0, 1]
+    assert run(f"generate --to HERE/in --proc-date {DAY}") == 0
+    first_date = Inbox(folder / "in").dates()[0]
+    assert run(f"ingest --inbox HERE/in {LAKE} --proc-date {first_date} --mode quarantine") == 0
+    contract = "--mend cities amounts --repeats keep-unnumbered"
+    assert run(f"backfill {LAKE} {RATES} {contract}") == 0
+    assert run(f"reconcile {LAKE} {RATES} {contract}") == 0
+    assert run(f"reconcile {LAKE} {RATES}") == 1

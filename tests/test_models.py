@@ -12,6 +12,9 @@ from tillbook.models.amount_limits import clipped_limits
 from tillbook.models.city_from_spelling import CityModel, label_unknown_cities, split_labels
 from tillbook.models.currency_from_amount import currency_confusion
 from tillbook.models.forecast import forecast_week
+from tillbook.models.nowcast import nowcast
+from tillbook.operators.frames import calendar
+from tillbook.operators.gold import current_sales
 from tillbook.queries.cross_check import sql
 from tillbook.queries.snapshot import CITY_LABELS, Snapshot
 
@@ -73,6 +76,21 @@ def test_the_forecast_is_least_squares(spark, n_days):
     assert_same_rows(forecast_week(known), expected)
 
 
+def test_the_nowcast_foresees_the_late_sales_that_were_held_out(spark, rates):
+    delays = [0] * 5 + [1] * 3 + [2, 4]
+    sales = [
+        Sale(f"T{sold}-{n}", sold=str(day(sold)), proc_date=day(sold + delay))
+        for sold in range(8)
+        for n, delay in enumerate(delays * (sold + 1))
+    ]
+    known = staged(spark, [sale for sale in sales if sale.proc_date <= day(7)])
+    result = nowcast(current_sales(known, rates), calendar(known, "sale_date"))
+    result = result.where("ciudad = 'Buenos Aires'")
+    completeness = [1.0, 1.0, 1.0, 1.0, 0.9, 0.9, 0.8, 0.5]
+    expected = [(day(sold), share, 10.0 * (sold + 1)) for sold, share in enumerate(completeness)]
+    assert_same_rows(result.select("sale_date", "completeness", "expected_usd"), expected)
+
+
 def test_the_city_model_is_right_on_nine_in_ten_held_out_labels(snapshot):
     training, held_out = split_labels(snapshot.city_labels())
     assert CityModel.train(training).accuracy(held_out) >= 0.9

@@ -10,6 +10,8 @@ from pyspark.errors import AnalysisException
 from tillbook import commands
 from tillbook.branches import BRANCHES
 from tillbook.functions.dates import as_date
+from tillbook.operators.dedupe import Repeats
+from tillbook.operators.mend import MENDS
 from tillbook.plans.ingest import MalformedDelivery, NotDelivered
 from tillbook.plans.transform import NotStaged
 from tillbook.queries.catalog import QUERIES
@@ -41,6 +43,16 @@ def _contract(parser: Parser) -> None:
     parser.add_argument(
         "--reject-non-finite", action="store_true", help="treat NaN and infinity as no number"
     )
+    parser.add_argument(
+        "--mend", nargs="+", choices=MENDS, default=[], help="repair miswritten values first"
+    )
+    parser.set_defaults(repeats=Repeats.DROP)
+
+
+def _repeats(parser: Parser) -> None:
+    parser.add_argument(
+        "--repeats", type=Repeats, choices=list(Repeats), help="of an id within one date"
+    )
 
 
 def _deliveries(parser: Parser) -> None:
@@ -83,7 +95,7 @@ def build_parser() -> Parser:
             add_options(sub)
         return sub
 
-    sub = command(commands.refresh, _deliveries, _lake, _rates, _date, _contract)
+    sub = command(commands.refresh, _deliveries, _lake, _rates, _date, _contract, _repeats)
     sub.add_argument("--run-id", help="give the id of a stopped run to resume it")
     sub.add_argument("--retries", type=int, default=3, help="further attempts per step")
     sub.add_argument("--retry-pause", type=float, default=300, help="seconds between attempts")
@@ -91,26 +103,30 @@ def build_parser() -> Parser:
     sub = command(commands.ingest, _deliveries, _lake, _date)
     sub.add_argument("--mode", choices=["strict", "quarantine", "changes"], default="strict")
 
-    sub = command(commands.transform, _lake, _rates, _optional_date, _contract)
+    sub = command(commands.transform, _lake, _rates, _optional_date, _contract, _repeats)
     sub.add_argument(
         "--keep-duplicates",
         action="store_true",
         help="publish repeats too; reads rates by header name, and the date defaults to today",
     )
 
-    sub = command(commands.backfill, _lake, _contract)
+    sub = command(commands.backfill, _lake, _contract, _repeats)
     sub.add_argument("--first", type=as_date, default=date.min)
     sub.add_argument("--last", type=as_date, default=date.max)
     rates = sub.add_mutually_exclusive_group(required=True)
     rates.add_argument("--rates", help="exchange-rate CSV file, for all dates")
     rates.add_argument("--rate-versions", help="Parquet table of dated copies of that file")
 
-    command(commands.replay, _lake, _rates, _optional_date, _contract)
+    command(commands.replay, _lake, _rates, _optional_date, _contract).set_defaults(mend=["cities"])
     command(commands.consolidate, _lake, _optional_date)
     command(commands.gate, _deliveries, _optional_date, _output)
-    command(commands.reconcile, _lake, _rates, _contract, _output)
+    command(commands.reconcile, _lake, _rates, _contract, _repeats, _output)
     command(commands.export, _lake, _optional_date).add_argument("--to", required=True)
 
+    sub = command(commands.restore)
+    sub.add_argument("--archive", required=True, help="folder with one table of lines per feed")
+    sub.add_argument("--to", required=True, help="inbox folder to write")
+
     sub = command(commands.generate, _date)
     sub.add_argument("--to", required=True, help="inbox folder to write")
     sub.add_argument("--seed", type=int, default=0)
@@ -124,7 +140,7 @@ def build_parser() -> Parser:
     sub.add_argument("--format", choices=["csv", "json", "parquet"])
     sub.add_argument("--date-column", action="append", default=[])
 
-    sub = command(commands.stream, _lake)
+    sub = command(commands.stream, _lake, _contract)
     sub.add_argument("name", choices=commands.STREAMS)
     sub.add_argument("--archive", help="needed by the ingest stream")
     sub.add_argument("--rates", help="needed by the transform and revenue streams")

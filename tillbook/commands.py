@@ -8,8 +8,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.branches import BRANCHES
-from tillbook.operators.contract import Contract
+from tillbook.operators.contract import STANDARD, Contract
 from tillbook.operators.currency import current_rates
+from tillbook.operators.mend import MENDS
 from tillbook.operators.synthetic import SAMPLE_RATES
 from tillbook.plans import ingest as ingest_jobs
 from tillbook.plans import transform as transform_jobs
@@ -80,7 +81,11 @@ class Call:
     @property
     def contract(self) -> Contract:
         """The contract that the options ask for."""
-        return Contract(reject_non_finite=self.options.reject_non_finite)
+        return Contract(
+            reject_non_finite=self.options.reject_non_finite,
+            mends=tuple(MENDS[name] for name in self.options.mend),
+            repeats=self.options.repeats,
+        )
 
     @property
     def deliveries(self) -> Deliveries:
@@ -152,7 +157,7 @@ def backfill(call: Call) -> None:
 
 
 def replay(call: Call) -> None:
-    """Move dead letters whose city is only wrong in case or padding into Gold."""
+    """Move the dead letters that pass once mended into Gold; by default, cities are mended."""
     added = replay_dead_letters(call.staged_lake, call.rates(), call.dates, call.contract)
     log.info("%d rows were added to Gold", added.count())
 
@@ -162,11 +167,7 @@ def consolidate(call: Call) -> None:
     lake = call.staged_lake
     CurrentGold(lake.root / "current").merge(lake.gold.read(call.dates))
     SalesByDay(lake.root / "by_sale_date").apply(lake.gold.read(call.dates))
-    history = VersionHistory(lake.root / "history")
-    if call.dates:
-        history.revise(lake.gold, call.dates)
-    else:
-        history.rebuild(lake.gold.read())
+    VersionHistory(lake.root / "history").revise(lake.gold, call.dates)
 
 
 def _emit_check(call: Call, report: DataFrame, passed: str) -> None:
@@ -196,6 +197,14 @@ def export(call: Call) -> None:
     export_feeds(staging.read(call.dates), Inbox(call.location("to")), call.dates or ())
 
 
+def restore(call: Call) -> None:
+    """Turn archived deliveries back into the files of a new inbox, damaged lines included."""
+    inbox = Inbox(call.location("to"))
+    if inbox.dates():
+        raise CommandFailed(f"{call.options.to} already holds deliveries")
+    inbox.restore(Archive(call.location("archive")))
+
+
 def generate(call: Call) -> None:
     """Write a made-up delivery with faults, and a rate file if the folder has none."""
     options, inbox = call.options, Inbox(call.location("to"))
@@ -218,13 +227,15 @@ def explore(call: Call) -> None:
 
 def stream(call: Call) -> None:
     """Run a streaming job, resuming where it last stopped."""
+    if call.options.name != "transform" and call.contract != STANDARD:
+        raise CommandFailed("only the transform stream takes options for the contract")
     lake = call.lake
     runner = Runner(lake.root / "_streams", call.options.every)
     match call.options.name:
         case "ingest":
             streams = stream_ingest(Archive(call.location("archive")), lake, runner)
         case "transform":
-            streams = stream_transform(lake, call.rates(), runner)
+            streams = stream_transform(lake, call.rates(), runner, call.contract)
         case "reject-rates":
             streams = RejectRates(lake.root / "reject_rates").start(lake.staging.stream(), runner)
         case "revenue":

@@ -11,7 +11,9 @@ from tillbook.branches import CITIES
 from tillbook.functions.numbers import is_finite, parse_amount
 from tillbook.functions.reuse import built_once
 from tillbook.functions.text import or_missing
+from tillbook.operators.dedupe import Repeats
 from tillbook.operators.frames import evaluate_once
+from tillbook.operators.mend import Mend
 from tillbook.schemas import STAGING
 
 # The rejection reasons as dead letters carry them, and the word that joins several.
@@ -79,17 +81,20 @@ def with_amount(staged: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Contract:
-    """The rules, in the order in which their reasons are reported.
+    """What gets published: rows are mended, held against the rules, and rid of repeats.
 
-    NaN and positive infinity are numbers that rank above zero, so they pass. With
-    ``reject_non_finite`` they count as no number instead.
+    Reasons are reported in the order of ``rules``. NaN and positive infinity are numbers that rank
+    above zero, so they pass; with ``reject_non_finite`` they count as no number instead. ``mends``
+    change what is judged and published, never staging or what a dead letter records.
     """
 
     rules: tuple[Rule, ...] = (NOT_NUMERIC, NOT_POSITIVE, BAD_CITY)
     reject_non_finite: bool = False
+    mends: tuple[Mend, ...] = ()
+    repeats: Repeats = Repeats.DROP
 
     def _parsed(self, staged: DataFrame) -> DataFrame:
-        rows = with_amount(staged)
+        rows = with_amount(reduce(DataFrame.transform, self.mends, staged))
         if self.reject_non_finite:
             return rows.withColumn("monto", F.when(is_finite("monto"), F.col("monto")))
         return rows
@@ -99,11 +104,11 @@ class Contract:
         return self._parsed(staged).select("*", *_verdict(tuple(self.rules)))
 
     def accepted(self, staged: DataFrame) -> DataFrame:
-        """The rows that break no rule, as staged, with ``monto``."""
+        """The rows that break no rule, with ``monto``."""
         return self._parsed(staged).where(reduce(and_, [rule.met for rule in self.rules]))
 
     def rejected(self, staged: DataFrame) -> DataFrame:
-        """The other rows, as staged, with ``motivo_rechazo``."""
+        """The other rows, with ``motivo_rechazo``."""
         return self.check(staged).where("NOT is_valid").drop("is_valid", "monto")
 
     def valid_sales(self, staged: DataFrame) -> DataFrame:
@@ -112,8 +117,13 @@ class Contract:
 
     def dead_letters(self, staged: DataFrame) -> DataFrame:
         """The rejected rows, each nested untouched as ``raw_record`` beside its reasons."""
-        record = F.struct(*STAGING).alias("raw_record")
-        return self.rejected(staged).select("proc_date", record, "motivo_rechazo")
+        recorded = staged.selectExpr("*", f"struct({', '.join(STAGING)}) AS raw_record")
+        return self.rejected(recorded).select("proc_date", "raw_record", "motivo_rechazo")
+
+    def require_unique_ids(self, job: str) -> None:
+        """Refuse a job that, when it is run again, knows the rows it has published by their ids."""
+        if self.repeats is not Repeats.DROP:
+            raise ValueError(f"{job} cannot keep repeats; use a backfill instead")
 
 
 STANDARD = Contract()

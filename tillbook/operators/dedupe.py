@@ -5,10 +5,13 @@ before the shuffle, and an id that a third of all rows carry costs no more than
 """
 
 from collections.abc import Sequence
+from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.receipts import is_placeholder
+
 # Of the copies in one delivery, the least in this order survives, so that reruns agree.
 SURVIVOR_ORDER = ("fecha_transaccion", "moneda_origen", "monto_original", "ciudad")
 
@@ -35,6 +38,28 @@ def survivors(sales: DataFrame) -> DataFrame:
     return least_row(sales, ["proc_date", "id_transaccion"], SURVIVOR_ORDER, copies=F.count("*"))
 
 
+class Repeats(StrEnum):
+    """What becomes of valid sales that share an id within one processing date."""
+
+    DROP = "drop"
+    KEEP_UNNUMBERED = "keep-unnumbered"
+    KEEP = "keep"
+
+    @property
+    def exempt(self) -> Column:
+        """Whether a sale is published whatever other sales have its id."""
+        if self is Repeats.KEEP_UNNUMBERED:
+            return is_placeholder("id_transaccion")
+        return F.lit(self is Repeats.KEEP)
+
+    def apply(self, sales: DataFrame) -> DataFrame:
+        """The exempt sales, and the survivors of the others."""
+        if self is Repeats.KEEP:
+            return sales
+        kept = survivors(sales.where(~self.exempt)).drop("copies")
+        return kept if self is Repeats.DROP else kept.union(sales.where(self.exempt))
+
+
 def newest_first(date_column: str) -> Column:
     """An ordering term under which later dates come first."""
     return (-F.unix_date(date_column)).alias("age")
@@ -45,6 +70,6 @@ def precedence() -> list[Column | str]:
     return [newest_first("proc_date"), *SURVIVOR_ORDER]
 
 
-def latest_survivors(sales: DataFrame) -> DataFrame:
+def latest_survivors(sales: DataFrame, **aggregates: Column) -> DataFrame:
     """Per id, the survivor of the last date that delivered it; one shuffle does both steps."""
-    return least_row(sales, ["id_transaccion"], precedence())
+    return least_row(sales, ["id_transaccion"], precedence(), **aggregates)

@@ -7,28 +7,25 @@ from tillbook.functions.dates import parse_day
 from tillbook.functions.numbers import is_finite
 from tillbook.operators.contract import STANDARD, Contract
 from tillbook.operators.currency import convert_to_usd
-from tillbook.operators.dedupe import latest_survivors, survivors
+from tillbook.operators.dedupe import latest_survivors
 from tillbook.operators.frames import evaluate_once
 from tillbook.schemas import GOLD
 
 PUBLISHED_VALUES = ("ciudad", "monto_usd", "fecha_compras")
 
 
-def gold_rows(
-    staged: DataFrame, rates: DataFrame, contract: Contract = STANDARD, dedupe: bool = True
-) -> DataFrame:
+def gold_rows(staged: DataFrame, rates: DataFrame, contract: Contract = STANDARD) -> DataFrame:
     """Validate, deduplicate and convert staged rows; the local amount and the rate stay attached.
 
     Validation comes first, so that a bad copy never displaces a good one.
     """
-    sales = contract.valid_sales(staged)
-    return convert_to_usd(survivors(sales) if dedupe else sales, rates)
+    return convert_to_usd(contract.repeats.apply(contract.valid_sales(staged)), rates)
 
 
 def latest_gold_rows(staged: DataFrame, rates: DataFrame) -> DataFrame:
-    """Each transaction's Gold row of the last date that delivered it validly."""
-    latest = latest_survivors(STANDARD.valid_sales(staged))
-    return convert_to_usd(latest, rates).select("proc_date", *GOLD)
+    """Each transaction's Gold row of the last date that delivered it, and its ``first_seen``."""
+    latest = latest_survivors(STANDARD.valid_sales(staged), first_seen=F.min("proc_date"))
+    return convert_to_usd(latest, rates).select("proc_date", *GOLD, "first_seen")
 
 
 def _sale_date() -> Column:

@@ -60,15 +60,17 @@ def quantile(value: str, weight: str, share: float) -> Column:
     return below + (above - below) * F.max(position - F.floor(position))
 
 
-def _runs(numbers: DataFrame, group: str, number: str) -> DataFrame:
-    """Runs (``low``, ``high``) that cover the present numbers, none longer than 64.
+def pack_numbers(rows: DataFrame, group: str, number: str, *aggregates: Column) -> DataFrame:
+    """Per group, which of the 64 numbers from each ``base`` on are present, as ``bits``.
 
-    Neighbouring numbers are first packed into the bits of one word, so that a dense series
-    shuffles a sixty-fourth of its rows.
+    Unlike ``distinct``, this leaves a dense series with a sixty-fourth of its rows to shuffle.
     """
-    words = numbers.groupBy(group, F.expr(f"{number} & -64 AS base")).agg(
-        F.expr(f"bit_or(shiftleft(1L, int({number} & 63))) AS bits")
-    )
+    bits = F.expr(f"bit_or(shiftleft(1L, int({number} & 63))) AS bits")
+    return rows.groupBy(group, F.expr(f"{number} & -64 AS base")).agg(bits, *aggregates)
+
+
+def _runs(words: DataFrame, group: str) -> DataFrame:
+    """The runs (``low``, ``high``) of present numbers within each word of ``pack_numbers``."""
 
     def lacking(neighbours: str) -> Column:
         kept = f"bit_get(bits & ~{neighbours}, int(n - base)) = 1"
@@ -84,7 +86,7 @@ def gaps(numbers: DataFrame, group: str, number: str) -> DataFrame:
     Each level finds the gaps inside its blocks and hands one span per block up to the next, so no
     window holds more than about two million rows, however long a group is.
     """
-    spans = materialize(_runs(numbers, group, number))
+    spans = materialize(_runs(pack_numbers(numbers, group, number), group))
     found = []
     for bits in _BLOCK_BITS:
         blocks = spans.withColumn("block", F.shiftright("low", bits))

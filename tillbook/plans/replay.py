@@ -1,4 +1,4 @@
-"""Recovering dead letters whose only fault is the case or padding of their city."""
+"""Giving dead letters a second chance under a contract that mends them, without a backfill."""
 
 from collections.abc import Collection
 from datetime import date
@@ -6,46 +6,43 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.branches import CITIES
-from tillbook.functions.text import fold, recode
-from tillbook.operators.contract import STANDARD, Contract
+from tillbook.operators.contract import Contract
 from tillbook.operators.currency import convert_to_usd
 from tillbook.operators.dedupe import survivors
-from tillbook.session import materialize
+from tillbook.operators.mend import mend_cities
+from tillbook.session import materialize, materialized
 from tillbook.sources.lake import Lake
 from tillbook.sources.tables import dates_in
 
+MENDING_CITIES = Contract(mends=(mend_cities,))
 
-def repair_cities(letters: DataFrame) -> DataFrame:
-    """Each dead letter with its record spread out beside it, and there the city mended."""
-    allowed = recode(fold("ciudad"), {city.lower(): city for city in CITIES})
-    return letters.select("*", "raw_record.*").withColumn("ciudad", F.coalesce(allowed, "ciudad"))
+
+def _as_staged(letters: DataFrame) -> DataFrame:
+    """Each dead letter with its record spread out beside it, ready to be judged again."""
+    return letters.withColumnRenamed("motivo_rechazo", "first_reason").select("*", "raw_record.*")
 
 
 def replay_dead_letters(
     lake: Lake,
     rates: DataFrame,
     dates: Collection[date] | None = None,
-    contract: Contract = STANDARD,
+    contract: Contract = MENDING_CITIES,
 ) -> DataFrame:
-    """Move the dead letters that pass once repaired into their dates' Gold; return the new rows.
+    """Move the dead letters that ``contract`` accepts into their dates' Gold; return the new rows.
 
     A transaction that Gold already has on that date keeps its row. Gold grows before the dead
     letters shrink, so a replay that stops in between loses nothing and can simply be run again.
     """
+    contract.require_unique_ids("a replay")
     lake.dead_letters.recover()
-
-    def repaired(days: Collection[date] | None) -> DataFrame:
-        letters = lake.dead_letters.read(days).withColumnRenamed("motivo_rechazo", "first_reason")
-        return repair_cities(letters)
-
-    recovered = materialize(survivors(contract.valid_sales(repaired(dates))))
-    affected = dates_in(recovered)
-    new = recovered.join(lake.gold.read(affected), ["proc_date", "id_transaccion"], "left_anti")
-    added = materialize(convert_to_usd(new, rates).select(*lake.gold.columns))
+    accepted = contract.valid_sales(_as_staged(lake.dead_letters.read(dates)))
+    with materialized(survivors(accepted)) as recovered:
+        affected = dates_in(recovered)
+        new = recovered.join(lake.gold.read(affected), ["proc_date", "id_transaccion"], "left_anti")
+        added = materialize(convert_to_usd(new, rates).select(*lake.gold.columns))
     lake.gold.append(added)
 
-    still_failing = contract.check(repaired(affected)).where("NOT is_valid")
+    still_failing = contract.rejected(_as_staged(lake.dead_letters.read(affected)))
     lake.dead_letters.rewrite(
         still_failing.withColumn("motivo_rechazo", F.col("first_reason")), affected
     )

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.dedupe import least_row, newest_first
-from tillbook.operators.gold import countable, uncountable, versions
+from tillbook.operators.gold import PUBLISHED_VALUES, countable, uncountable, versions
 from tillbook.schemas import GOLD
 from tillbook.session import materialized, run_together
 from tillbook.sources.storage import Location
@@ -129,18 +129,23 @@ class VersionHistory:
         return DatedTable(self.location, schema, date_column="valid_from")
 
     def rebuild(self, gold: DataFrame) -> None:
-        """Replace the whole history with that of these Gold rows."""
+        """Replace the whole history with that of Gold rows that are unique by date and id."""
         self.table.replace(versions(gold), self.table.dates())
 
-    def revise(self, gold: DatedTable, dates: Collection[date]) -> None:
-        """Take in dates that Gold gained or republished, in any order.
+    def revise(self, gold: DatedTable, dates: Collection[date] | None = None) -> None:
+        """Take in dates that Gold gained or republished, in any order, or else all its dates.
 
         Only the ids that these dates have, or had, are traced through Gold again.
         """
-        if self.table.is_new():
-            self.rebuild(gold.read())
+        if dates is None or self.table.is_new():
+            self.rebuild(_one_per_date(gold.read()))
             return
         touched = gold.read(dates).select(*_KEY).union(self.table.read(dates).select(*_KEY))
-        with materialized(touched) as ids:
-            key = [*_KEY, "valid_from"]
-            self.table.update(key, self.table.lookup(ids), versions(gold.lookup(ids)))
+        with materialized(touched.distinct()) as ids:
+            traced = versions(_one_per_date(gold.lookup(ids)))
+            self.table.update([*_KEY, "valid_from"], self.table.lookup(ids), traced)
+
+
+def _one_per_date(gold: DataFrame) -> DataFrame:
+    """A stored Gold layer may have been published with its repeats."""
+    return least_row(gold, ["proc_date", *_KEY], PUBLISHED_VALUES)

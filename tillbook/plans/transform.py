@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from tillbook.functions.dates import as_date, today_utc
 from tillbook.operators.contract import STANDARD, Contract
 from tillbook.operators.currency import all_have_rates, historic_rates
+from tillbook.operators.dedupe import Repeats
 from tillbook.operators.gold import gold_rows
 from tillbook.schemas import GOLD
 from tillbook.session import run_together
@@ -24,11 +25,7 @@ class NotStaged(LookupError):
 
 
 def transform(
-    lake: Lake,
-    rates: DataFrame,
-    dates: Collection[date],
-    contract: Contract = STANDARD,
-    dedupe: bool = True,
+    lake: Lake, rates: DataFrame, dates: Collection[date], contract: Contract = STANDARD
 ) -> None:
     """Replace Gold and the dead letters of these dates, even with nothing.
 
@@ -36,9 +33,10 @@ def transform(
     side by side, unless a rate may be missing: that has to fail the job before either changes.
     """
     staged = lake.staging.read(dates)
-    gold = gold_rows(staged, rates, contract, dedupe)
+    gold = gold_rows(staged, rates, contract)
     # Staging is read date by date, and only deduplication mixes the dates up.
-    write_gold = partial(lake.gold.replace, gold, dates, regroup=dedupe)
+    mixed = contract.repeats is not Repeats.KEEP
+    write_gold = partial(lake.gold.replace, gold, dates, regroup=mixed)
     write_letters = partial(publish_dead_letters, lake, staged, dates, contract)
     if all_have_rates(staged, rates):
         run_together(lake.root.spark, [write_gold, write_letters])
@@ -55,24 +53,20 @@ def publish_dead_letters(
 
 
 def transform_day(
-    lake: Lake,
-    rates: DataFrame,
-    proc_date: date | str,
-    contract: Contract = STANDARD,
-    dedupe: bool = True,
+    lake: Lake, rates: DataFrame, proc_date: date | str, contract: Contract = STANDARD
 ) -> None:
     """Transform one date, or raise ``NotStaged``."""
     day = as_date(proc_date)
     if not lake.staging.has(day):
         raise NotStaged(f"nothing is staged for {day}")
-    transform(lake, rates, [day], contract, dedupe)
+    transform(lake, rates, [day], contract)
 
 
 def transform_keeping_duplicates(
     lake: Lake, rates: DataFrame, proc_date: date | str | None = None, contract: Contract = STANDARD
 ) -> None:
     """Publish every valid sale of one date, by default today in UTC, repeats included."""
-    transform_day(lake, rates, proc_date or today_utc(), contract, dedupe=False)
+    transform_day(lake, rates, proc_date or today_utc(), replace(contract, repeats=Repeats.KEEP))
 
 
 def _staged_between(lake: Lake, first: date | str, last: date | str) -> list[date]:
@@ -86,11 +80,10 @@ def backfill(
     first: date | str = date.min,
     last: date | str = date.max,
     contract: Contract = STANDARD,
-    dedupe: bool = True,
 ) -> list[date]:
     """Transform every staged date from ``first`` to ``last``, and return those dates."""
     dates = _staged_between(lake, first, last)
-    transform(lake, rates, dates, contract, dedupe)
+    transform(lake, rates, dates, contract)
     return dates
 
 

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators.contract import FINITE_ONLY, STANDARD
-from tillbook.operators.dedupe import survivors
+from tillbook.operators.contract import FINITE_ONLY, STANDARD, Contract
+from tillbook.operators.dedupe import Repeats, survivors
 from tillbook.operators.gold import gold_rows
+from tillbook.operators.mend import MENDS
 from tillbook.plans import transform
 from tillbook.plans.refresh import refresh
 from tillbook.plans.replay import replay_dead_letters
@@ -59,27 +60,37 @@ def refresh_day(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def gold_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold after reprocessing the whole staging history at the current rates."""
-    snapshot = Snapshot(spark, data_dir)
+def _backfilled_gold(snapshot: Snapshot, contract: Contract) -> DataFrame:
     lake = snapshot.lake()
-    transform.backfill(lake, snapshot.rates())
+    transform.backfill(lake, snapshot.rates(), contract=contract)
     return lake.gold.read()
 
 
-def gold_keep_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold after a backfill that publishes every valid sale, repeats included."""
-    snapshot = Snapshot(spark, data_dir)
-    lake = snapshot.lake()
-    transform.backfill(lake, snapshot.rates_from_file(by_name=True), dedupe=False)
-    return lake.gold.read()
+def gold_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold after reprocessing the whole staging history at the current rates."""
+    return _backfilled_gold(Snapshot(spark, data_dir), STANDARD)
 
 
 def gold_reject_non_finite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after a backfill that sends NaN and infinite amounts to the dead letters."""
+    return _backfilled_gold(Snapshot(spark, data_dir), FINITE_ONLY)
+
+
+def gold_mended(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold after a backfill that first mends miswritten ids, cities, amounts and days."""
+    return _backfilled_gold(Snapshot(spark, data_dir), Contract(mends=tuple(MENDS.values())))
+
+
+def gold_keep_unnumbered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold after a backfill that does not take sales without a number for copies of each other."""
+    return _backfilled_gold(Snapshot(spark, data_dir), Contract(repeats=Repeats.KEEP_UNNUMBERED))
+
+
+def gold_keep_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold after a backfill that publishes every valid sale, repeats included."""
     snapshot = Snapshot(spark, data_dir)
-    lake = snapshot.lake()
-    transform.backfill(lake, snapshot.rates(), contract=FINITE_ONLY)
+    lake, rates = snapshot.lake(), snapshot.rates_from_file(by_name=True)
+    transform.backfill(lake, rates, contract=Contract(repeats=Repeats.KEEP))
     return lake.gold.read()
 
 

@@ -8,7 +8,7 @@ from tillbook.models.city_from_spelling import label_unknown_cities
 from tillbook.models.currency_from_amount import currency_confusion
 from tillbook.operators.synthetic import fault_drill, generate_like
 from tillbook.queries.snapshot import Snapshot
-from tillbook.reports import amounts, arrivals, duplicates, quality, spellings
+from tillbook.reports import amounts, arrivals, duplicates, quality, recoverable, spellings, tills
 
 
 def dead_letter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +26,12 @@ def dead_letter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.rejection_sample(Snapshot(spark, data_dir).staged())
 
 
+def dead_letter_amount_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dead letters whose amount only has a currency sign or local separators, in dollars."""
+    snapshot = Snapshot(spark, data_dir)
+    return recoverable.repairable_amounts(snapshot.staged(), snapshot.rates())
+
+
 def strict_contract_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many accepted rows each candidate for a stricter contract would reject."""
     return quality.stricter_rules_impact(Snapshot(spark, data_dir).staged())
@@ -52,6 +58,12 @@ def dedupe_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.losses(snapshot.staged(), snapshot.rates())
 
 
+def id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receipts that count more than once because their id came again recased or padded."""
+    snapshot = Snapshot(spark, data_dir)
+    return duplicates.id_variants(snapshot.staged(), snapshot.rates())
+
+
 def delivery_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many transactions each two processing dates share."""
     return arrivals.delivery_overlap(Snapshot(spark, data_dir).staged())
@@ -69,7 +81,12 @@ def feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def id_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of receipt numbers that never reached staging."""
-    return arrivals.receipt_gaps(Snapshot(spark, data_dir).staged())
+    return tills.receipt_gaps(Snapshot(spark, data_dir).staged())
+
+
+def till_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each till's rejected, late and missing receipts, and for how long it has been silent."""
+    return tills.scorecard(Snapshot(spark, data_dir).staged())
 
 
 def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.models.forecast import forecast_week
+from tillbook.models.nowcast import nowcast
 from tillbook.operators.currency import historic_rates
 from tillbook.operators.frames import calendar
-from tillbook.operators.gold import current_sales, gold_rows, versions
+from tillbook.operators.gold import current_sales, gold_rows, latest_gold_rows, versions
 from tillbook.queries.snapshot import Snapshot
-from tillbook.reports import rates, revenue
+from tillbook.reports import rates, recoverable, revenue
 
 
 def _sales(snapshot: Snapshot) -> DataFrame:
@@ -40,6 +41,18 @@ def forecast_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_week(_revenue_on_staged_days(Snapshot(spark, data_dir)))
 
 
+def revenue_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each city's days are, and their revenue once the late sales have arrived."""
+    snapshot = Snapshot(spark, data_dir)
+    return nowcast(_sales(snapshot), calendar(snapshot.staged(), "sale_date"))
+
+
+def undated_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales that revenue leaves out for want of a day, with the day where it can be read."""
+    snapshot = Snapshot(spark, data_dir)
+    return recoverable.undated_sales(latest_gold_rows(snapshot.staged(), snapshot.rates()))
+
+
 def revenue_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each run changed the revenue already reported for each day of sale."""
     snapshot = Snapshot(spark, data_dir)

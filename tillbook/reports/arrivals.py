@@ -1,4 +1,4 @@
-"""Whether everything arrived: skipped runs, missing receipts, late rows and resends."""
+"""Whether everything arrived: skipped runs, late rows and resends."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,7 +7,6 @@ from tillbook.branches import BRANCHES
 from tillbook.functions.dates import parse_day
 from tillbook.operators.contract import STANDARD, Contract
 from tillbook.operators.frames import calendar, evaluate_once, spread
-from tillbook.operators.ordered import gaps
 from tillbook.session import materialize
 
 USUAL_VOLUME_DAYS = 7
@@ -53,17 +52,6 @@ def late_arrivals(staged: DataFrame) -> DataFrame:
     )
 
 
-def receipt_gaps(staged: DataFrame) -> DataFrame:
-    """The runs of receipt numbers that never arrived, per till series."""
-    sale_id = F.col("id_transaccion")
-    receipts = staged.where(sale_id.rlike(r"\A[A-Z0-9]++-[0-9]{1,18}\z")).select(
-        F.substring_index(sale_id, "-", 1).alias("series"),
-        F.substring_index(sale_id, "-", -1).try_cast("bigint").alias("number"),
-    )
-    n_missing = F.col("last_missing") - F.col("first_missing") + 1
-    return gaps(receipts, "series", "number").withColumn("n_missing", n_missing)
-
-
 def delivery_overlap(staged: DataFrame, contract: Contract = STANDARD) -> DataFrame:
     """For each two dates, how many ids both publish, which a sum across Gold would count twice.
 

@@ -47,13 +47,15 @@ def reconcile(lake: Lake, rates: DataFrame, contract: Contract = STANDARD) -> Da
     """Account, per date, for each staged row as a dead letter, a dropped duplicate or a Gold row.
 
     Duplicates are recounted from staging, so ``balanced`` turns false if a layer lost or gained
-    rows. ``valid_usd`` less ``gold_usd`` is what the dropped duplicates were worth.
+    rows. ``valid_usd`` less ``gold_usd`` is what the dropped duplicates were worth. ``contract``
+    has to be the one under which the layers were last published or replayed.
     """
+    unique_id = F.when(~contract.repeats.exempt, F.col("id_transaccion"))
     expected = (
         attach_rate(contract.valid_sales(lake.staging.read()), rates)
         .groupBy("proc_date")
         .agg(
-            (F.count("*") - F.count_distinct("id_transaccion")).alias("duplicate_rows"),
+            (F.count(unique_id) - F.count_distinct(unique_id)).alias("duplicate_rows"),
             _finite_sum(usd_amount()).alias("valid_usd"),
         )
     )

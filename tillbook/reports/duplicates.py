@@ -1,15 +1,16 @@
-"""What removing duplicates costs: copies that disagree, and sales that merely share an id."""
+"""Where removing duplicates errs: copies that disagree, shared ids, and resends that it misses."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import is_finite
+from tillbook.functions.receipts import is_placeholder
+from tillbook.functions.repairs import repair_id
 from tillbook.functions.text import or_missing
 from tillbook.operators.contract import STANDARD, Contract
 from tillbook.operators.currency import attach_rate, usd_amount
-from tillbook.operators.dedupe import SURVIVOR_ORDER
-from tillbook.operators.frames import skew_join
-from tillbook.reports.quality import PLACEHOLDER_IDS
+from tillbook.operators.dedupe import SURVIVOR_ORDER, latest_survivors, precedence
+from tillbook.operators.frames import evaluate_once, skew_join
 from tillbook.session import materialize
 
 _KEY = ["proc_date", "id_transaccion"]
@@ -57,7 +58,7 @@ def losses(staged: DataFrame, rates: DataFrame, contract: Contract = STANDARD) -
     kept = variants.groupBy(*_KEY).agg(F.min(variant).alias("kept"))
     is_kept = variant == F.col("kept")
     cause = (
-        F.when(F.col("id_transaccion").isin(*PLACEHOLDER_IDS), "placeholder_id")
+        F.when(is_placeholder("id_transaccion"), "placeholder_id")
         .when(is_kept, "exact_copy")
         .when(F.col("moneda_origen") != F.col("kept.moneda_origen"), "other_feed")
         .otherwise("conflicting")
@@ -70,3 +71,27 @@ def losses(staged: DataFrame, rates: DataFrame, contract: Contract = STANDARD) -
         .groupBy("proc_date", "moneda_origen", cause.alias("cause"))
         .agg(F.sum("dropped").alias("dropped_rows"), F.sum(usd).alias("dropped_usd"))
     )
+
+
+def id_variants(staged: DataFrame, rates: DataFrame, contract: Contract = STANDARD) -> DataFrame:
+    """The receipts that count several times because their id came in other case or with padding.
+
+    ``counted_usd`` sums the finite current amounts of all spellings, and ``surplus_usd`` is how
+    much less that would be if the receipt counted once, as last delivered.
+    """
+    receipt = repair_id(F.col("id_transaccion"))
+    named = evaluate_once(staged, "receipt", receipt).where("receipt IS NOT NULL")
+    suspects = materialize(named.where("receipt != id_transaccion").select("receipt").distinct())
+    sales = contract.valid_sales(skew_join(named, suspects, ["receipt"], "left_semi"))
+    usd = F.when(is_finite("usd"), F.col("usd")).otherwise(0)
+    return (
+        attach_rate(latest_survivors(sales), rates)
+        .withColumn("usd", usd_amount())
+        .groupBy(receipt.alias("receipt"))
+        .agg(
+            F.count("*").alias("n_spellings"),
+            F.sum(usd).alias("counted_usd"),
+            (F.sum(usd) - F.min_by(usd, F.struct(*precedence()))).alias("surplus_usd"),
+        )
+        .where("n_spellings > 1")
+    )

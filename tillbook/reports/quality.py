@@ -1,6 +1,5 @@
 """What the contract rejects, what becomes of it, and what the contract lets through."""
 
-from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -10,15 +9,13 @@ from pyspark.sql import functions as F
 from tillbook.branches import BRANCHES
 from tillbook.functions.dates import parse_day
 from tillbook.functions.numbers import is_finite
-from tillbook.functions.text import MISSING, or_missing, recode
+from tillbook.functions.receipts import is_placeholder
+from tillbook.functions.text import or_missing, recode
 from tillbook.operators.contract import STANDARD, Contract
 from tillbook.operators.frames import evaluate_once
 from tillbook.operators.sampling import sample_per_group
 from tillbook.schemas import SALE_COLUMNS
 
-# Ids that branches send for a sale without a number.
-PLACEHOLDER_IDS = ("", MISSING, "S/N")
-
 
 def rejection_summary(staged: DataFrame, contract: Contract = STANDARD) -> DataFrame:
     """Per date and feed, how many rows broke each rule, more than one, and any."""
@@ -88,14 +85,12 @@ def city_currency(city: Column) -> Column:
     return recode(city, {branch.city: branch.currency for branch in BRANCHES})
 
 
-def stricter_rules_impact(
-    staged: DataFrame, placeholder_ids: Sequence[str] = PLACEHOLDER_IDS
-) -> DataFrame:
+def stricter_rules_impact(staged: DataFrame) -> DataFrame:
     """Per date and feed, how many of the rows now accepted each further rule would reject."""
     sale_date = F.col("sale_date")
     breaches = {
         "non_finite": ~is_finite("monto"),
-        "missing_id": or_missing("id_transaccion").isin(*placeholder_ids),
+        "missing_id": is_placeholder("id_transaccion"),
         "bad_date": sale_date.isNull(),
         "future_date": sale_date > F.col("proc_date"),
         "wrong_city": city_currency(F.col("ciudad")) != F.col("moneda_origen"),

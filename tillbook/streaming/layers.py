@@ -34,6 +34,7 @@ def stream_transform(
     its survivors to a dated table, where past dates cost nothing, and republishes only the dates
     that it touches. A replayed batch merely adds copies, which change no survivor.
     """
+    contract.require_unique_ids("a stream")
     seen = DatedTable(runner.state / "gold" / "valid_sales", VALID_SALES)
 
     def publish(staged: DataFrame, _batch_id: int) -> None:
