@@ -17,6 +17,7 @@ from tillbook.plans.refresh import Retry, refresh_day, rerun_day
 from tillbook.plans.replay import replay_dead_letters
 from tillbook.reports.audit import layer_sizes, reconcile
 from tillbook.sources.deliveries import DropFolder, Inbox
+from tillbook.sources.feed_files import WrongLayout
 from tillbook.sources.lake import Lake
 from tillbook.sources.tables import DatedTable
 
@@ -115,6 +116,24 @@ def test_a_mended_delivery_empties_its_quarantine(delivery, lake, tmp_path):
     assert (lake.staging.read().count(), lake.quarantine.read().count()) == (7, 0)
 
 
+def test_lines_in_another_encoding_are_malformed(delivery, lake, tmp_path):
+    json_file = tmp_path / "ventas_buenos_aires.json"
+    json_file.write_bytes(json_file.read_text().replace("\\u00f3", "ó").encode("latin-1"))
+    (tmp_path / "ventas_santiago.csv").write_bytes("año\r\nS-1,Maipú,1,x\r\n".encode("latin-1"))
+    assert ingest.ingest_with_quarantine(delivery, lake).malformed_lines == {DAY: 2}
+    quarantined = rows_of(lake.quarantine.read(), "line_no", "cause", "raw_line")
+    assert [row[:2] for row in quarantined] == [(2, "not_utf8")] * 2
+    assert quarantined[0][2] == "S-1,Maip\N{REPLACEMENT CHARACTER},1,x"
+
+
+def test_a_renamed_parquet_field_fails_the_ingest(delivery, lake, tmp_path):
+    file = tmp_path / "ventas_lima.parquet"
+    pq.write_table(pq.read_table(file).rename_columns({"transaction_id": "folio"}), file)
+    with pytest.raises(WrongLayout, match="lacks the fields transaction_id"):
+        ingest.ingest_day(delivery, lake, DAY)
+    assert not lake.root.exists()
+
+
 def test_merging_a_delivery_adds_only_what_is_new(delivery, lake, tmp_path):
     ingest.ingest_day(delivery, lake, DAY)
     before = data_files(lake.staging.folder(DAY))

@@ -11,7 +11,8 @@ from tillbook.operators.frames import lookup_table, skew_join
 from tillbook.operators.gold import gold_rows
 from tillbook.queries.catalog import QUERIES
 from tillbook.queries.snapshot import Snapshot
-from tillbook.session import scratch_folder, shared_folder
+from tillbook.session import materialized, overridden, scratch_folder, shared_folder
+from tillbook.sources.storage import Location
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -80,6 +81,23 @@ def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     assert first.path.startswith(spark.sparkContext.getCheckpointDir())
 
 
+def test_an_intermediate_result_gives_back_its_own_space_and_no_other(spark):
+    scratch_folder(spark)
+    shared = Location(spark, shared_folder(spark))
+    before = set(shared.names())
+    with materialized(spark.range(5)) as rows:
+        assert rows.count() == 5
+        assert len(set(shared.names()) - before) == 1
+    assert set(shared.names()) == before
+
+
+def test_overridden_settings_are_put_back(spark):
+    before = spark.conf.getAll
+    with overridden(spark, {"spark.sql.shuffle.partitions": "3", **NO_AUTOMATIC_BROADCAST}):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert spark.conf.getAll == before
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

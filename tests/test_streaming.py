@@ -99,7 +99,7 @@ def test_revenue_withdraws_replaced_sales(whole, growing, runner, folder):
 
 
 def test_open_dead_letters_close_and_reopen(whole, growing, runner, folder):
-    letters = OpenDeadLetters(folder / "letters", fold_every=2)
+    letters = OpenDeadLetters(folder / "letters")
     run_in_waves(whole, growing, runner, lambda: letters.start(growing.staging.stream(), runner))
     still_open = expected(whole, "stream_open_dead_letters")
     assert_same_rows(letters.table.read().select(*still_open.column_names), still_open)

@@ -16,6 +16,7 @@ from tillbook.plans.ingest import MalformedDelivery, NotDelivered
 from tillbook.plans.transform import NotStaged
 from tillbook.queries.catalog import QUERIES
 from tillbook.session import open_session
+from tillbook.sources.feed_files import WrongLayout
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +28,7 @@ _EXPECTED_FAILURES = (
     MalformedDelivery,
     NotDelivered,
     NotStaged,
+    WrongLayout,
     AnalysisException,
 )
 
@@ -146,9 +148,11 @@ def build_parser() -> Parser:
     sub.add_argument("--rates", help="needed by the transform and revenue streams")
     sub.add_argument("--every", help="keep polling, e.g. '10 minutes'; else end when caught up")
 
-    sub = command(commands.query, _output)
-    sub.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s")
-    sub.add_argument("--data", required=True, help="folder of Parquet tables, or a lake")
+    names = command(commands.query).add_subparsers(dest="name", required=True, metavar="NAME")
+    for name, query in sorted(QUERIES.items()):
+        sub = names.add_parser(name, help=query.__doc__, description=query.__doc__)
+        sub.add_argument("--data", required=True, help="folder of Parquet tables, or a lake")
+        _output(sub)
     return parser
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillbook.functions.text import MISSING, or_missing, strip
+from tillbook.functions.text import MISSING, or_missing
 
 # Ids that branches send for a sale without a number.
 PLACEHOLDER_IDS = ("", MISSING, "S/N")

@@ -45,8 +45,11 @@ def _csv_record(branch: Branch) -> tuple[Column, ...]:
     """The fields and ``cause`` of a line that was split into ``parts``."""
     parts = F.col("parts")
     fields = [csv_lines.unquote(F.get(parts, i)).alias(n) for i, n in enumerate(branch.fields)]
-    short = F.size(parts) < len(fields)
-    cause = F.when(F.col("line_no") == 1, "header").when(short, _unless_blank("short_row"))
+    cause = (
+        F.when(F.col("line_no") == 1, "header")
+        .when(~F.is_valid_utf8("raw_line"), "not_utf8")
+        .when(F.size(parts) < len(fields), _unless_blank("short_row"))
+    )
     return (*fields, cause.alias("cause"))
 
 
@@ -79,7 +82,8 @@ def _json_record(branch: Branch) -> tuple[Column, ...]:
     complete = reduce(and_, [json_lines.has_key(parsed, key) for key in keys])
     typed = reduce(and_, [json_lines.is_string_or_null(value[key]) for key in text_keys])
     cause = (
-        F.when(F.col("plain").isNotNull(), None)
+        F.when(~F.is_valid_utf8("raw_line"), "not_utf8")
+        .when(F.col("plain").isNotNull(), None)
         .when(~json_lines.is_object(parsed), _unless_blank("not_object"))
         .when(~complete, "missing_key")
         .when(~typed, "wrong_type")
@@ -137,6 +141,11 @@ def malformed(records: DataFrame) -> DataFrame:
     return records.where(F.col("cause").isNotNull())
 
 
+def for_quarantine(records: DataFrame) -> DataFrame:
+    """The malformed lines, with a replacement character for any bytes that are no text."""
+    return malformed(records).withColumn("raw_line", F.make_valid_utf8("raw_line"))
+
+
 def stamp_ingestion(records: DataFrame, at: datetime | None = None) -> DataFrame:
     """Staging rows for the records. ``ingestado_at`` is one instant per run, by default now."""
     instant = F.current_timestamp() if at is None else F.lit(at)

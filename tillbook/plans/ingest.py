@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import as_date
-from tillbook.operators.conform import conform_feeds, malformed, stamp_ingestion, well_formed
+from tillbook.operators.conform import (
+    conform_feeds,
+    for_quarantine,
+    malformed,
+    stamp_ingestion,
+    well_formed,
+)
 from tillbook.operators.frames import lookup_table, skew_join
 from tillbook.schemas import SALE_COLUMNS
 from tillbook.session import cached, materialize
@@ -100,7 +106,7 @@ def ingest_with_quarantine(
     dates = _delivered(deliveries, dates)
     damaged_line = F.when(F.col("cause").isNotNull(), F.col("raw_line"))
     with cached(_records(deliveries, dates).withColumn("raw_line", damaged_line)) as records:
-        lake.quarantine.replace(malformed(records), dates)
+        lake.quarantine.replace(for_quarantine(records), dates)
         lake.staging.replace(stamp_ingestion(well_formed(records), at), dates, regroup=False)
         return IngestReport(dates, count_malformed(records))
 

@@ -43,7 +43,7 @@ def rejection_sample(
     return sample.select(*group, "sample_no", "group_rows", *SALE_COLUMNS)
 
 
-def daily_outcomes(staged: DataFrame, contract: Contract = STANDARD) -> DataFrame:
+def _daily_outcomes(staged: DataFrame, contract: Contract) -> DataFrame:
     """Per id and date, its ``rejected_rows`` and whether it ``has_valid`` ones.
 
     This leaves even a placeholder id with no more rows than there are dates.
@@ -66,7 +66,7 @@ def rejection_resolution(staged: DataFrame, contract: Contract = STANDARD) -> Da
     resolves = F.col("has_valid") & (day >= F.col("first_rejected"))
     last_date = staged.agg(F.max(day)).scalar()
     return (
-        daily_outcomes(staged, contract)
+        _daily_outcomes(staged, contract)
         .withColumn("first_rejected", first_rejected)
         .where(F.col("first_rejected").isNotNull())
         .groupBy("id_transaccion")

@@ -29,6 +29,22 @@ def open_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session while the block runs."""
+    former = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in former.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach."""
     context = spark.sparkContext

@@ -15,6 +15,10 @@ MAX_BROADCAST_SPLITS = 500_000
 _MIN_SCAN_TASKS = "spark.sql.files.minPartitionNum"
 
 
+class WrongLayout(ValueError):
+    """A delivered Parquet file lacks fields of its feed."""
+
+
 def record_schema(branch: Branch) -> Schema:
     """One raw record of the feed: a line of text, or the typed fields of a Parquet row."""
     if branch.file_format == "parquet":
@@ -34,8 +38,9 @@ def scan(branch: Branch, places: Sequence[Location], base: Location | None = Non
     paths = [place.path for place in places]
     file_id = F.col("_metadata.file_path").alias("file_id")
     if branch.file_format == "parquet":
-        row_no = F.col("_metadata.row_index") + 1
-        return reader.parquet(*paths).select("*", file_id, row_no.alias("line_no"))
+        records = reader.parquet(*paths)
+        _check_layout(branch, records)
+        return records.select("*", file_id, (F.col("_metadata.row_index") + 1).alias("line_no"))
 
     _pin_file_splits(spark)
     lines = reader.text(paths, lineSep="\n").select(
@@ -50,6 +55,17 @@ def scan(branch: Branch, places: Sequence[Location], base: Location | None = Non
     return numbered.withColumn("raw_line", without_return)
 
 
+def _check_layout(branch: Branch, records: DataFrame) -> None:
+    """Spark reads an absent column as nulls, so a field that was renamed would go unnoticed.
+
+    One file stands for all, since a branch writes them with one program.
+    """
+    for file in sorted(records.inputFiles())[-1:]:
+        present = {name.lower() for name in records.sparkSession.read.parquet(file).columns}
+        if absent := [name for name in branch.fields if name not in present]:
+            raise WrongLayout(f"{file} lacks the fields {', '.join(absent)}")
+
+
 def _number_lines(lines: DataFrame, broadcast: bool) -> DataFrame:
     """Turn positions within splits into line numbers without sorting or gathering a file.
 

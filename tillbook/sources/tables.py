@@ -196,8 +196,9 @@ class DatedTable:
             return empty(self.spark, self.columns)
         key_hash = F.xxhash64(*keys.columns).alias("key_hash")
         index = self.read().select(self.date_column, key_hash)
-        hits = index.join(keys.select(key_hash), "key_hash", "left_semi")
-        return self.read(dates_in(hits, self.date_column)).join(keys, keys.columns, "left_semi")
+        hits = index.join(keys.select(key_hash).distinct(), "key_hash", "left_semi")
+        candidates = self.read(dates_in(hits, self.date_column))
+        return candidates.join(keys.distinct(), keys.columns, "left_semi")
 
     def update(self, key: Sequence[str], before: DataFrame, after: DataFrame) -> None:
         """Put ``after`` in the place of the stored rows ``before``; both are unique by ``key``.
@@ -241,7 +242,7 @@ class DatedTable:
         # A dynamic overwrite skips dates without rows. Those still have their old files.
         rowless = {folder for folder, file in old_files.items() if file and file.exists()}
         if self.marks_empty_dates:
-            rowless |= {self.folder(day) for day in dates if not self.has(day)}
+            rowless |= {self.folder(day) for day in set(dates) - set(self.dates())}
         run_together(self.spark, [partial(self._write_no_rows, folder) for folder in rowless])
 
     def _write_no_rows(self, folder: Location) -> None:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.branches import TEXT_BRANCHES
-from tillbook.operators.conform import conform_feeds, malformed, stamp_ingestion, well_formed
+from tillbook.operators.conform import conform_feeds, for_quarantine, stamp_ingestion, well_formed
 from tillbook.operators.contract import STANDARD, Contract
 from tillbook.operators.currency import convert_to_usd
 from tillbook.operators.dedupe import survivors
@@ -18,7 +18,7 @@ from tillbook.streaming.runner import Runner
 def stream_ingest(archive: Archive, lake: Lake, runner: Runner) -> list[StreamingQuery]:
     """Stage each arriving record exactly once; a malformed line is quarantined instead."""
     staged = stamp_ingestion(well_formed(conform_feeds(archive.stream)))
-    damaged = malformed(conform_feeds(archive.stream, TEXT_BRANCHES))
+    damaged = for_quarantine(conform_feeds(archive.stream, TEXT_BRANCHES))
     return [
         runner.start("staging", lake.staging.sink(staged)),
         runner.start("quarantine", lake.quarantine.sink(damaged)),
@@ -37,16 +37,17 @@ def stream_transform(
     contract.require_unique_ids("a stream")
     seen = DatedTable(runner.state / "gold" / "valid_sales", VALID_SALES)
 
-    def publish(staged: DataFrame, _batch_id: int) -> None:
-        dates = set(dates_in(staged))
+    def publish(arrivals: DataFrame, _batch_id: int) -> None:
+        dates = set(dates_in(arrivals))
         contested = dates & set(seen.dates())
-        seen.append(survivors(contract.valid_sales(staged)))
+        seen.append(survivors(arrivals))
         settled = seen.regrouped(survivors(seen.read(contested)), contested)
         sales = seen.read(dates - contested).union(settled)
         lake.gold.replace(convert_to_usd(sales, rates), dates, regroup=False)
 
+    valid = contract.valid_sales(lake.staging.stream())
     letters = contract.dead_letters(lake.staging.stream())
     return [
-        runner.start("gold", lake.staging.stream().writeStream.foreachBatch(publish)),
+        runner.start("gold", valid.writeStream.foreachBatch(publish)),
         runner.start("dead_letters", lake.dead_letters.sink(letters)),
     ]

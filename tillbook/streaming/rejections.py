@@ -2,26 +2,18 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.dates import parse_instant, utc_clock
+from tillbook.functions.text import or_missing
 from tillbook.operators.contract import STANDARD
 from tillbook.operators.frames import evaluate_once
-from tillbook.reports.quality import daily_outcomes
-from tillbook.session import cached
+from tillbook.session import materialized
 from tillbook.sources.storage import Location
 from tillbook.sources.tables import DatedTable
-from tillbook.streaming.batch_log import FOLD_EVERY, BatchLog
-from tillbook.streaming.runner import Runner
-
-_OUTCOMES = {
-    "id_transaccion": "string",
-    "proc_date": "date",
-    "rejected_rows": "bigint",
-    "has_valid": "boolean",
-}
+from tillbook.streaming.runner import LITTLE_STATE, MUCH_STATE, Runner
 
 
 @dataclass(frozen=True)
@@ -59,12 +51,12 @@ class RejectRates:
             )
         )
         writer = counts.writeStream.outputMode("update").foreachBatch(self.absorb)
-        return [runner.start("reject_rates", writer, state_partitions=4)]
+        return [runner.start("reject_rates", writer, LITTLE_STATE)]
 
     def absorb(self, counts: DataFrame, _batch_id: int) -> None:
         """Store the windows that changed. They carry whole counts, so a replay does no harm."""
         key = ["window_start", "moneda_origen"]
-        with cached(counts) as changed:
+        with materialized(counts) as changed:
             self.table.update(key, self.table.lookup(changed.select(*key)), changed)
 
 
@@ -73,7 +65,6 @@ class OpenDeadLetters:
     """The transactions whose latest delivery is still rejected, and the stream that lists them."""
 
     location: Location
-    fold_every: int = FOLD_EVERY
 
     @property
     def table(self) -> DatedTable:
@@ -83,46 +74,50 @@ class OpenDeadLetters:
             "open_rows": "bigint",
             "last_rejected": "date",
             "has_older_valid": "boolean",
+            "open_dates": "array<struct<rejected_on: date, n_rows: bigint>>",
         }
-        return DatedTable(self.location / "open", schema, date_column="open_since")
+        return DatedTable(self.location, schema, date_column="open_since")
 
     def start(self, staged: DataFrame, runner: Runner) -> list[StreamingQuery]:
-        """Follow a stream of staged rows."""
-        return [runner.start("open_dead_letters", staged.writeStream.foreachBatch(self.absorb))]
+        """Follow a stream of staged rows.
+
+        Every row is tallied under its id, and a rejected one also under its id and date. So
+        whenever an id comes up, the stream's state tells the last date on which it was valid.
+        """
+        scopes = F.expr("if(is_valid, array(NULL), array(NULL, proc_date))")
+        valid_on = F.when(F.col("is_valid"), F.col("proc_date"))
+        tallies = (
+            STANDARD.check(staged)
+            .withColumn("rejected_on", F.explode(scopes))
+            .groupBy(or_missing("id_transaccion").alias("id_transaccion"), "rejected_on")
+            .agg(F.count("*").alias("n_rows"), F.max(valid_on).alias("last_valid"))
+        )
+        writer = tallies.writeStream.outputMode("update").foreachBatch(self.absorb)
+        return [runner.start("open_dead_letters", writer, MUCH_STATE)]
 
-    def absorb(self, staged: DataFrame, batch_id: int) -> None:
-        """Take in one micro-batch: open, extend or close the ids that it mentions."""
+    def absorb(self, tallies: DataFrame, _batch_id: int) -> None:
+        """Open, extend or close the ids that came up. Whole tallies make a replay harmless."""
         key = ["id_transaccion"]
-        log = BatchLog(self.location / "outcomes", _OUTCOMES, _since_last_valid, self.fold_every)
-        arrivals = log.record(batch_id, daily_outcomes(staged))
-        listed = self.table.lookup(arrivals.select(*key))
-        # A valid row of an id that is not on the list cannot put it there.
-        at_stake = arrivals.where("rejected_rows > 0").select(*key).union(listed.select(*key))
-        outcomes = log.through(batch_id).join(at_stake, key, "left_semi")
-        self.table.update(key, listed, _open_ids(outcomes))
-
-
-def _since_last_valid(outcomes: DataFrame) -> DataFrame:
-    """One row per id and date from its last valid date on; earlier ones can never matter again."""
-    valid_on = F.when(F.col("has_valid"), F.col("proc_date"))
-    return (
-        outcomes.withColumn("since", F.max(valid_on).over(Window.partitionBy("id_transaccion")))
-        .where("since IS NULL OR proc_date >= since")
-        .groupBy("id_transaccion", "proc_date")
-        .agg(F.expr("sum(rejected_rows) AS rejected_rows"), F.expr("any(has_valid) AS has_valid"))
-    )
+        with materialized(tallies) as changed:
+            ids = changed.where("rejected_on IS NULL").select(*key, "last_valid")
+            listed = self.table.lookup(ids.select(*key))
+            rejections = changed.where("rejected_on IS NOT NULL").drop("last_valid")
+            known = rejections.unionByName(listed.select(*key, F.inline("open_dates")))
+            self.table.update(key, listed, _still_open(known.join(ids, key)))
 
 
-def _open_ids(outcomes: DataFrame) -> DataFrame:
-    is_open = ~F.col("has_valid")
+def _still_open(rejections: DataFrame) -> DataFrame:
+    """The list's row for each id that was rejected after its ``last_valid`` date."""
     return (
-        _since_last_valid(outcomes)
-        .groupBy("id_transaccion")
+        rejections.where("last_valid IS NULL OR rejected_on > last_valid")
+        .groupBy("id_transaccion", "last_valid", "rejected_on")
+        .agg(F.max("n_rows").alias("n_rows"))
+        .groupBy("id_transaccion", F.col("last_valid").isNotNull().alias("has_older_valid"))
         .agg(
-            F.sum(F.when(is_open, F.col("rejected_rows"))).alias("open_rows"),
-            F.min(F.when(is_open, F.col("proc_date"))).alias("open_since"),
-            F.max("proc_date").alias("last_rejected"),
-            F.bool_or("has_valid").alias("has_older_valid"),
+            F.sum("n_rows").alias("open_rows"),
+            F.min("rejected_on").alias("open_since"),
+            F.max("rejected_on").alias("last_rejected"),
+            # One entry per date, so the calendar bounds this list.
+            F.sort_array(F.collect_list(F.struct("rejected_on", "n_rows"))).alias("open_dates"),
         )
-        .where("open_rows > 0")
     )

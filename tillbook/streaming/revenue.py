@@ -50,7 +50,9 @@ class LiveRevenue:
 
     def start(self, staged: DataFrame, runner: Runner) -> list[StreamingQuery]:
         """Follow a stream of staged rows."""
-        return [runner.start("revenue", staged.writeStream.foreachBatch(self.absorb))]
+        # What a micro-batch leaves unused is still read, unless the stream itself drops it.
+        writer = staged.drop("ingestado_at").writeStream.foreachBatch(self.absorb)
+        return [runner.start("revenue", writer)]
 
     def absorb(self, staged: DataFrame, batch_id: int) -> None:
         """Take in one micro-batch: add each sale that wins, and withdraw the one it replaces."""

@@ -1,13 +1,24 @@
 """Starting streams and waiting for them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillbook.session import overridden
 from tillbook.sources.storage import Location
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# Every partition of a stream's state commits files on every batch, so little state wants few.
+LITTLE_STATE = {"spark.sql.shuffle.partitions": "4"}
+
+# State per transaction outgrows any heap. RocksDB keeps it on disk and uploads only its changes.
+MUCH_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -22,26 +33,14 @@ class Runner:
     every: str | None = None
 
     def start(
-        self, name: str, writer: DataStreamWriter, state_partitions: int | None = None
+        self, name: str, writer: DataStreamWriter, settings: Mapping[str, str] | None = None
     ) -> StreamingQuery:
-        """Start or resume the stream of this name.
-
-        Every partition of its state commits files on every batch, so a stream with little state
-        should ask for fewer than the session's shuffle partitions.
-        """
+        """Start or resume the stream of this name, with ``settings`` that hold for it alone."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         checkpoint = self.state / name / "checkpoint"
-        writer = writer.option("checkpointLocation", checkpoint.path).trigger(**trigger)
-        if state_partitions is None:
-            return writer.start()
         # A stream copies the session's settings when it starts.
-        settings = self.state.spark.conf
-        usual = settings.get(_SHUFFLE_PARTITIONS)
-        settings.set(_SHUFFLE_PARTITIONS, state_partitions)
-        try:
-            return writer.start()
-        finally:
-            settings.set(_SHUFFLE_PARTITIONS, usual)
+        with overridden(self.state.spark, settings or {}):
+            return writer.option("checkpointLocation", checkpoint.path).trigger(**trigger).start()
 
 
 def await_all(streams: Sequence[StreamingQuery]) -> None:
