@@ -4,8 +4,10 @@ import shlex
 
 import pytest
 
-from tests.support import DAY, assert_same_rows, data_files, day
+from tests.support import DAY, assert_same_rows, data_files, day, rows_of
 from tillbook.cli import main
+from tillbook.operators.contract import STANDARD
+from tillbook.reports.audit import layer_sizes
 from tillbook.sources.deliveries import Inbox
 
 
@@ -29,6 +31,7 @@ def test_a_day_from_delivery_to_serving_tables(run, delivered, lake, spark):
         "gate --inbox HERE/in",
         f"refresh --inbox HERE/in {LAKE} {RATES} --proc_date {DAY}",
         f"reconcile {LAKE} {RATES}",
+        f"reconcile {LAKE} {RATES} --proc-date {DAY}",
         f"replay {LAKE} {RATES}",
         f"consolidate {LAKE} --proc-date {DAY}",
         f"export {LAKE} --to HERE/out",
@@ -113,3 +116,12 @@ def test_an_archive_is_restored_and_published_under_a_lenient_contract(run, test
     assert run(f"backfill {LAKE} {RATES} {contract}") == 0
     assert run(f"reconcile {LAKE} {RATES} {contract}") == 0
     assert run(f"reconcile {LAKE} {RATES}") == 1
+
+
+def test_a_date_is_rerun_with_corrected_rows(run, delivered, lake, tmp_path):
+    assert run(f"refresh --inbox HERE/in {LAKE} {RATES} --proc-date {DAY}") == 0
+    published = lake.gold.read().count()
+    STANDARD.accepted(lake.staging.read()).write.parquet(str(tmp_path / "corrected"))
+    assert run(f"rerun {LAKE} {RATES} --proc-date {DAY} --corrected HERE/corrected") == 0
+    sizes = rows_of(layer_sizes(lake), "staged_rows", "gold_rows", "dead_letter_rows")
+    assert sizes == [(published, published, 0)]

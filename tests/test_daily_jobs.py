@@ -195,7 +195,17 @@ def test_keeping_duplicates_defaults_to_today(spark, lake, rates):
     assert gold_of(lake) == [("A-1", 1.0)] * 2
 
 
-def test_a_backfill_equals_the_daily_runs_of_its_range(spark, folder, lake, rates):
+def test_small_dates_share_a_wave_and_a_large_one_goes_alone():
+    sizes = {day(offset): size for offset, size in enumerate([4, 6, 1, 99, 0, 3])}
+    offsets = [[0, 1], [2], [3], [4, 5]]
+    assert list(transform.waves(sizes, 10)) == [list(map(day, wave)) for wave in offsets]
+
+
+@pytest.mark.parametrize("wave", [transform.ROWS_PER_WAVE, 1])
+def test_a_backfill_equals_the_daily_runs_of_its_range(
+    spark, folder, lake, rates, monkeypatch, wave
+):
+    monkeypatch.setattr(transform, "ROWS_PER_WAVE", wave)
     lake.staging.replace(staged(spark, awkward_sales(300)))
     daily = replace(Lake.at(folder / "daily"), staging=lake.staging)
     dates = transform.backfill(lake, rates, day(2), day(6))

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import executed_plan
+from tests.support import DAY, data_files, executed_plan
 from tillbook.operators.conform import conform_feeds, stamp_ingestion, well_formed
 from tillbook.operators.frames import lookup_table, skew_join
 from tillbook.operators.gold import gold_rows
@@ -13,6 +13,7 @@ from tillbook.queries.catalog import QUERIES
 from tillbook.queries.snapshot import Snapshot
 from tillbook.session import materialized, overridden, scratch_folder, shared_folder
 from tillbook.sources.storage import Location
+from tillbook.sources.tables import DatedTable
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -75,6 +76,15 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark, configu
     assert "skew=true" in executed_plan(joined)
 
 
+def test_a_hot_date_is_written_by_several_tasks(spark, folder, configure):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k"})
+    offset = F.expr("int(if(id % 100 = 0, 1, 0))")
+    rows = spark.range(0, 90_000, 1, 8).withColumn("proc_date", F.date_add(F.lit(DAY), offset))
+    table = DatedTable(folder, {"id": "bigint"})
+    table.replace(rows)
+    assert len(data_files(table.folder(DAY))) > 4
+
+
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = scratch_folder(spark), scratch_folder(spark)
     assert first.path != second.path

@@ -1,11 +1,13 @@
 """The serving tables end up the same however Gold reaches them."""
 
+from dataclasses import replace
+
 import pytest
 
 from tests.awkward import awkward_sales
 from tests.support import DAY, Sale, assert_same_rows, data_files, day, rows_of, staged
 from tillbook.operators.gold import gold_rows
-from tillbook.plans.serving import CurrentGold, SalesByDay, VersionHistory
+from tillbook.plans.serving import CurrentGold, SalesByDay, VersionHistory, consolidate
 from tillbook.session import materialize
 from tillbook.sources.tables import on_dates
 
@@ -74,3 +76,25 @@ def test_a_history_revised_date_by_date_equals_a_rebuilt_one(folder, lake, gold)
     revised.revise(lake.gold, [day(3)])
     rebuilt.rebuild(lake.gold.read())
     assert_same_rows(revised.table.read(), rebuilt.table.read(), tolerance=0)
+
+
+def serving_tables(root):
+    by_day = SalesByDay(root / "by_sale_date")
+    current, history = CurrentGold(root / "current"), VersionHistory(root / "history")
+    return [current.table, by_day.table, by_day.set_aside, history.table]
+
+
+def test_ids_that_a_corrected_date_withdraws_fall_back_or_vanish(spark, folder, lake, rates):
+    def publish(proc_date, *sales):
+        rows = staged(spark, [sale._replace(proc_date=proc_date) for sale in sales])
+        lake.gold.replace(gold_rows(rows, rates), [proc_date])
+        consolidate(lake, [proc_date])
+
+    publish(DAY, Sale("resent"))
+    publish(day(1), Sale("resent", "NaN"), Sale("mistake"), Sale("kept", "2000"))
+    publish(day(1), Sale("kept", "3000"))
+    revised = serving_tables(lake.root)
+    assert rows_of(revised[0].read(), "id_transaccion", "monto_usd") == [("kept", 3), ("resent", 1)]
+    consolidate(replace(lake, root=folder / "afresh"))
+    for table, afresh in zip(revised, serving_tables(folder / "afresh"), strict=True):
+        assert_same_rows(table.read(), afresh.read())

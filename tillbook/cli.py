@@ -119,10 +119,13 @@ def build_parser() -> Parser:
     rates.add_argument("--rates", help="exchange-rate CSV file, for all dates")
     rates.add_argument("--rate-versions", help="Parquet table of dated copies of that file")
 
+    sub = command(commands.rerun, _lake, _rates, _date, _contract, _repeats)
+    sub.add_argument("--corrected", required=True, help="Parquet table with staging's columns")
+
     command(commands.replay, _lake, _rates, _optional_date, _contract).set_defaults(mend=["cities"])
     command(commands.consolidate, _lake, _optional_date)
     command(commands.gate, _deliveries, _optional_date, _output)
-    command(commands.reconcile, _lake, _rates, _contract, _repeats, _output)
+    command(commands.reconcile, _lake, _rates, _optional_date, _contract, _repeats, _output)
     command(commands.export, _lake, _optional_date).add_argument("--to", required=True)
 
     sub = command(commands.restore)

@@ -13,11 +13,11 @@ from tillbook.operators.currency import current_rates
 from tillbook.operators.mend import MENDS
 from tillbook.operators.synthetic import SAMPLE_RATES
 from tillbook.plans import ingest as ingest_jobs
+from tillbook.plans import serving
 from tillbook.plans import transform as transform_jobs
 from tillbook.plans.export import export_feeds, generate_delivery
-from tillbook.plans.refresh import Retry, refresh_day
+from tillbook.plans.refresh import Retry, refresh_day, rerun_day
 from tillbook.plans.replay import replay_dead_letters
-from tillbook.plans.serving import CurrentGold, SalesByDay, VersionHistory
 from tillbook.queries.catalog import QUERIES
 from tillbook.reports import audit
 from tillbook.reports.describe import describe_table, profile_columns
@@ -122,6 +122,7 @@ def refresh(call: Call) -> None:
     )
     if report.failed:
         raise CommandFailed(f"the delivery of {options.proc_date} was refused")
+    audit.layer_sizes(call.lake, report.done).show()
 
 
 def ingest(call: Call) -> None:
@@ -156,6 +157,12 @@ def backfill(call: Call) -> None:
         transform_jobs.backfill(call.staged_lake, call.rates(), *span, call.contract)
 
 
+def rerun(call: Call) -> None:
+    """Replace one date's staging rows with corrected ones, and publish that date again."""
+    corrected = call.spark.read.parquet(call.options.corrected)
+    rerun_day(call.staged_lake, call.rates(), call.options.proc_date, corrected, call.contract)
+
+
 def replay(call: Call) -> None:
     """Move the dead letters that pass once mended into Gold; by default, cities are mended."""
     added = replay_dead_letters(call.staged_lake, call.rates(), call.dates, call.contract)
@@ -164,10 +171,7 @@ def replay(call: Call) -> None:
 
 def consolidate(call: Call) -> None:
     """Bring the current, by-day-of-sale and history tables up to date with one date, or all."""
-    lake = call.staged_lake
-    CurrentGold(lake.root / "current").merge(lake.gold.read(call.dates))
-    SalesByDay(lake.root / "by_sale_date").apply(lake.gold.read(call.dates))
-    VersionHistory(lake.root / "history").revise(lake.gold, call.dates)
+    serving.consolidate(call.staged_lake, call.dates)
 
 
 def _emit_check(call: Call, report: DataFrame, passed: str) -> None:
@@ -186,7 +190,8 @@ def gate(call: Call) -> None:
 
 def reconcile(call: Call) -> None:
     """Account for every staged row in the published layers; fails if a date does not balance."""
-    _emit_check(call, audit.reconcile(call.lake, call.rates(), call.contract), "balanced")
+    report = audit.reconcile(call.lake, call.rates(), call.contract, call.dates)
+    _emit_check(call, report, "balanced")
 
 
 def export(call: Call) -> None:

@@ -6,17 +6,21 @@ from pyspark.sql import functions as F
 from tillbook.operators.frames import skew_join
 from tillbook.session import materialize
 
+# Under one order a hub takes in all its neighbours within two passes; a new order only halves them.
+PASSES_PER_ORDER = 3
+
 
 def with_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add ``component`` to rows with a ``node``: one label for all that ``edges`` (a, b) connect.
 
-    In each pass every node merges into the neighbour that a fresh hash ranks first. That shrinks
-    any graph, long chains included, by a constant factor, so the passes are logarithmic in number.
+    In each pass every node merges into the neighbour that a random order ranks first. Each new
+    order shrinks any graph, long chains included, by a constant factor, so the passes are
+    logarithmic in number.
     """
     merges: list[DataFrame] = []
     edges = _simplified(edges)
     while not edges.isEmpty():
-        merges.append(_leaders(edges, seed=len(merges)))
+        merges.append(_leaders(edges, seed=len(merges) // PASSES_PER_ORDER))
         edges = _simplified(_relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1]))
 
     labelled = nodes.withColumn("component", F.col("node"))

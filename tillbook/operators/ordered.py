@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.frames import lookup_table, shuffle_partitions, union_all
+from tillbook.operators.frames import lookup_table, shuffle_partitions, spread, union_all
 from tillbook.session import materialize
 
 # Numbers are compared within blocks of 2**21, then blocks within such blocks, and so on.
@@ -77,7 +77,7 @@ def _runs(words: DataFrame, group: str) -> DataFrame:
         return F.expr(f"filter(sequence(base, base + 63), n -> {kept})")
 
     lows, highs = lacking("shiftleft(bits, 1)"), lacking("shiftrightunsigned(bits, 1)")
-    return words.select(group, F.inline(F.arrays_zip(lows, highs)).alias("low", "high"))
+    return spread(words).select(group, F.inline(F.arrays_zip(lows, highs)).alias("low", "high"))
 
 
 def gaps(numbers: DataFrame, group: str, number: str) -> DataFrame:

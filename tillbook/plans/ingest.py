@@ -22,7 +22,7 @@ from tillbook.schemas import SALE_COLUMNS
 from tillbook.session import cached, materialize
 from tillbook.sources.deliveries import Deliveries
 from tillbook.sources.lake import Lake
-from tillbook.sources.tables import on_dates
+from tillbook.sources.tables import count_by_date, on_dates
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +45,7 @@ class IngestReport:
 
 def count_malformed(records: DataFrame) -> dict[date, int]:
     """Count and log the malformed lines of each delivery that has any."""
-    counts = dict(sorted(malformed(records).groupBy("proc_date").count().collect()))
+    counts = count_by_date(malformed(records))
     for day, lines in counts.items():
         log.warning("the delivery of %s has %d malformed lines", day, lines)
     return counts

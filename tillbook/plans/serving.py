@@ -12,8 +12,9 @@ from tillbook.operators.dedupe import least_row, newest_first
 from tillbook.operators.gold import PUBLISHED_VALUES, countable, uncountable, versions
 from tillbook.schemas import GOLD
 from tillbook.session import materialized, run_together
+from tillbook.sources.lake import Lake
 from tillbook.sources.storage import Location
-from tillbook.sources.tables import DatedTable
+from tillbook.sources.tables import DatedTable, on_dates
 
 _KEY = ["id_transaccion"]
 
@@ -27,6 +28,11 @@ def _latest(candidates: DataFrame, **aggregates: Column) -> DataFrame:
     return least_row(candidates, _KEY, [newest_first("proc_date"), "is_stored"], **aggregates)
 
 
+def _one_per_date(gold: DataFrame) -> DataFrame:
+    """A stored Gold layer may have been published with its repeats."""
+    return least_row(gold, ["proc_date", *_KEY], PUBLISHED_VALUES)
+
+
 @dataclass(frozen=True)
 class CurrentGold:
     """One row per transaction, with the values of the last date that delivered it.
@@ -48,7 +54,7 @@ class CurrentGold:
 
         An older date never overwrites a newer one, so merges may be repeated or reordered.
         """
-        delivered = _arrivals(gold).withColumn("first_seen", F.col("proc_date"))
+        delivered = self._candidates(gold)
         if self.table.is_new():
             self.table.replace(self._current_rows(delivered))
             return
@@ -64,6 +70,20 @@ class CurrentGold:
             )
             self.table.update(_KEY, stored, self._current_rows(arrivals.unionByName(rivals)))
 
+    def restate(self, ids: DataFrame, gold: DataFrame) -> None:
+        """Forget what is stored for these ids, and take it from all their Gold rows instead."""
+        self.table.update(_KEY, self.table.lookup(ids), self._current_rows(self._candidates(gold)))
+
+    def ids_resting_on(self, dates: Collection[date]) -> DataFrame:
+        """The ids that were first or last delivered on one of the dates."""
+        self.table.recover()
+        rests = on_dates(dates, "first_proc_date") | on_dates(dates, "last_proc_date")
+        return self.table.read().where(rests).select(*_KEY)
+
+    @staticmethod
+    def _candidates(gold: DataFrame) -> DataFrame:
+        return _arrivals(gold).withColumn("first_seen", F.col("proc_date"))
+
     @staticmethod
     def _current_rows(candidates: DataFrame) -> DataFrame:
         latest = _latest(candidates, first_proc_date=F.min("first_seen"))
@@ -101,6 +121,11 @@ class SalesByDay:
         ):
             self._update(stored, _latest(arrivals.unionByName(stored)))
 
+    def restate(self, ids: DataFrame, gold: DataFrame) -> None:
+        """Forget what is stored for these ids, and take it from all their Gold rows instead."""
+        with materialized(self._stored(ids)) as stored:
+            self._update(stored, _latest(_arrivals(gold)))
+
     def _stored(self, ids: DataFrame) -> DataFrame:
         """What either table holds for these ids, as the Gold rows that it came from."""
         lookups = [partial(table.lookup, ids) for table in (self.table, self.set_aside)]
@@ -132,12 +157,12 @@ class VersionHistory:
         """Replace the whole history with that of Gold rows that are unique by date and id."""
         self.table.replace(versions(gold), self.table.dates())
 
-    def revise(self, gold: DatedTable, dates: Collection[date] | None = None) -> None:
-        """Take in dates that Gold gained or republished, in any order, or else all its dates.
+    def revise(self, gold: DatedTable, dates: Collection[date]) -> None:
+        """Take in dates that Gold gained or republished, in any order.
 
         Only the ids that these dates have, or had, are traced through Gold again.
         """
-        if dates is None or self.table.is_new():
+        if self.table.is_new():
             self.rebuild(_one_per_date(gold.read()))
             return
         touched = gold.read(dates).select(*_KEY).union(self.table.read(dates).select(*_KEY))
@@ -146,6 +171,24 @@ class VersionHistory:
             self.table.update([*_KEY, "valid_from"], self.table.lookup(ids), traced)
 
 
-def _one_per_date(gold: DataFrame) -> DataFrame:
-    """A stored Gold layer may have been published with its repeats."""
-    return least_row(gold, ["proc_date", *_KEY], PUBLISHED_VALUES)
+def consolidate(lake: Lake, dates: Collection[date] | None = None) -> None:
+    """Bring the three tables in line with these dates of Gold, or with all.
+
+    A merge alone would never notice an id that a corrected date has withdrawn. So the ids of a
+    date that was taken in before are traced through Gold again.
+    """
+    dates = lake.gold.dates() if dates is None else dates
+    current, by_day = CurrentGold(lake.root / "current"), SalesByDay(lake.root / "by_sale_date")
+    delivered, taken_in = lake.gold.read(dates), current.ids_resting_on(dates)
+    # The current table goes last, so that after a stop it still tells what has to be done.
+    if taken_in.isEmpty():
+        by_day.apply(delivered)
+        current.merge(delivered)
+    else:
+        with (
+            materialized(taken_in.union(delivered.select(*_KEY))) as ids,
+            materialized(lake.gold.lookup(ids)) as traced,
+        ):
+            by_day.restate(ids, traced)
+            current.restate(ids, traced)
+    VersionHistory(lake.root / "history").revise(lake.gold, dates)

@@ -1,6 +1,7 @@
 """Transform: from the staging layer to Gold and dead letters."""
 
-from collections.abc import Collection
+import logging
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import replace
 from datetime import date
 from functools import partial
@@ -17,8 +18,13 @@ from tillbook.session import run_together
 from tillbook.sources.lake import Lake
 from tillbook.sources.tables import DatedTable
 
+log = logging.getLogger(__name__)
+
 GOLD_WITH_RATE = {**GOLD, "rate_date": "date", "factor_usd": "double"}
 
+# A backfill takes on dates together only up to this many staged rows.
+ROWS_PER_WAVE = 5_000_000_000
+
 
 class NotStaged(LookupError):
     """The date to be transformed has no staging partition."""
@@ -69,9 +75,29 @@ def transform_keeping_duplicates(
     transform_day(lake, rates, proc_date or today_utc(), replace(contract, repeats=Repeats.KEEP))
 
 
-def _staged_between(lake: Lake, first: date | str, last: date | str) -> list[date]:
-    first, last = as_date(first), as_date(last)
-    return [day for day in lake.staging.dates() if first <= day <= last]
+def waves(sizes: Mapping[date, int], most_rows: int) -> Iterator[list[date]]:
+    """Runs of dates that have at most so many rows together; a larger date goes alone."""
+    wave, n_rows = [], 0
+    for day, size in sizes.items():
+        if wave and n_rows + size > most_rows:
+            yield wave
+            wave, n_rows = [], 0
+        wave.append(day)
+        n_rows += size
+    if wave:
+        yield wave
+
+
+def _transform_in_waves(
+    lake: Lake, rates: DataFrame, sizes: Mapping[date, int], contract: Contract
+) -> None:
+    """Waves bound the shuffle space and the work that a failure loses.
+
+    A large date, being alone, also needs no second shuffle to be told apart from the others.
+    """
+    for dates in waves(sizes, ROWS_PER_WAVE):
+        transform(lake, rates, dates, contract)
+        log.info("published the dates from %s to %s", dates[0], dates[-1])
 
 
 def backfill(
@@ -82,9 +108,9 @@ def backfill(
     contract: Contract = STANDARD,
 ) -> list[date]:
     """Transform every staged date from ``first`` to ``last``, and return those dates."""
-    dates = _staged_between(lake, first, last)
-    transform(lake, rates, dates, contract)
-    return dates
+    sizes = lake.staging.sizes(as_date(first), as_date(last))
+    _transform_in_waves(lake, rates, sizes, contract)
+    return list(sizes)
 
 
 def backfill_at_historic_rates(
@@ -99,7 +125,7 @@ def backfill_at_historic_rates(
     Gold then also stores the rate used and its date; the table returned reads these too.
     """
     gold = replace(lake.gold, schema=GOLD_WITH_RATE)
-    if dates := _staged_between(lake, first, last):
-        rates = historic_rates(rate_versions, dates[0], dates[-1])
-        transform(replace(lake, gold=gold), rates, dates, contract)
+    if sizes := lake.staging.sizes(as_date(first), as_date(last)):
+        rates = historic_rates(rate_versions, min(sizes), max(sizes))
+        _transform_in_waves(replace(lake, gold=gold), rates, sizes, contract)
     return gold

@@ -1,6 +1,7 @@
 """Audits that check the published layers, before and after a run."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,23 +28,31 @@ def side_by_side(measures: Iterable[DataFrame]) -> DataFrame:
     )
 
 
-def _stored_measures(lake: Lake) -> list[DataFrame]:
+def _stored_measures(lake: Lake, dates: Collection[date] | None) -> list[DataFrame]:
+    staged, gold, letters = (
+        layer.read(dates).groupBy("proc_date")
+        for layer in (lake.staging, lake.gold, lake.dead_letters)
+    )
+    n_rows = F.count("*")
     return [
-        lake.staging.read().groupBy("proc_date").agg(F.count("*").alias("staged_rows")),
-        lake.gold.read()
-        .groupBy("proc_date")
-        .agg(F.count("*").alias("gold_rows"), _finite_sum(F.col("monto_usd")).alias("usd_total")),
-        lake.dead_letters.read().groupBy("proc_date").agg(F.count("*").alias("dead_letter_rows")),
+        staged.agg(n_rows.alias("staged_rows")),
+        gold.agg(n_rows.alias("gold_rows"), _finite_sum(F.col("monto_usd")).alias("usd_total")),
+        letters.agg(n_rows.alias("dead_letter_rows")),
     ]
 
 
-def layer_sizes(lake: Lake) -> DataFrame:
+def layer_sizes(lake: Lake, dates: Collection[date] | None = None) -> DataFrame:
     """Per date, the rows in each layer and the sum of Gold's finite dollar amounts."""
-    sizes = side_by_side(_stored_measures(lake))
+    sizes = side_by_side(_stored_measures(lake, dates))
     return sizes.select("proc_date", "staged_rows", "gold_rows", "dead_letter_rows", "usd_total")
 
 
-def reconcile(lake: Lake, rates: DataFrame, contract: Contract = STANDARD) -> DataFrame:
+def reconcile(
+    lake: Lake,
+    rates: DataFrame,
+    contract: Contract = STANDARD,
+    dates: Collection[date] | None = None,
+) -> DataFrame:
     """Account, per date, for each staged row as a dead letter, a dropped duplicate or a Gold row.
 
     Duplicates are recounted from staging, so ``balanced`` turns false if a layer lost or gained
@@ -52,14 +61,14 @@ def reconcile(lake: Lake, rates: DataFrame, contract: Contract = STANDARD) -> Da
     """
     unique_id = F.when(~contract.repeats.exempt, F.col("id_transaccion"))
     expected = (
-        attach_rate(contract.valid_sales(lake.staging.read()), rates)
+        attach_rate(contract.valid_sales(lake.staging.read(dates)), rates)
         .groupBy("proc_date")
         .agg(
             (F.count(unique_id) - F.count_distinct(unique_id)).alias("duplicate_rows"),
             _finite_sum(usd_amount()).alias("valid_usd"),
         )
     )
-    return side_by_side([*_stored_measures(lake), expected]).selectExpr(
+    return side_by_side([*_stored_measures(lake, dates), expected]).selectExpr(
         "proc_date",
         "staged_rows",
         "dead_letter_rows",

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, FloatType, NumericType, StringType
+from pyspark.sql import types
 
 from tillbook.functions.numbers import is_finite
 from tillbook.functions.text import column
@@ -28,7 +28,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     for number, field in enumerate(rows.schema, start=1):
         value = column(field.name)
         present = value.isNotNull()
-        if isinstance(field.dataType, DoubleType | FloatType):
+        if isinstance(field.dataType, types.DoubleType | types.FloatType):
             present &= ~F.isnan(value)
         facts = map(F.lit, (field.name, number, field.dataType.simpleString()))
         entries.append(F.struct(*facts, F.count("*"), F.count_if(present)))
@@ -109,10 +109,13 @@ def value_shapes(rows: DataFrame, group: Sequence[str], columns: Sequence[str])
 
 
 def describe_table(rows: DataFrame) -> dict[str, DataFrame]:
-    """The fitting description of the table's ``numbers``, ``dates`` and ``text``, if it has any."""
+    """The fitting description of the table's ``numbers``, ``dates`` and ``text``, if it has any.
 
-    def named(kind: type) -> list[str]:
-        return [field.name for field in rows.schema if isinstance(field.dataType, kind)]
+    A timestamp counts as its day.
+    """
+
+    def named(*kinds: type) -> list[str]:
+        return [field.name for field in rows.schema if isinstance(field.dataType, kinds)]
 
     def cells(names: list[str], data_type: str) -> DataFrame:
         values = [column(name).cast(data_type).alias(name) for name in names]
@@ -120,10 +123,10 @@ def describe_table(rows: DataFrame) -> dict[str, DataFrame]:
 
     by_column, cell = ["column_name"], F.col("cell")
     descriptions = {}
-    if names := named(NumericType):
+    if names := named(types.NumericType):
         descriptions["numbers"] = describe_numbers(cells(names, "double"), by_column, cell)
-    if names := named(DateType):
+    if names := named(types.DateType, types.TimestampType, types.TimestampNTZType):
         descriptions["dates"] = describe_days(cells(names, "date"), by_column, cell)
-    if names := named(StringType):
+    if names := named(types.StringType):
         descriptions["text"] = describe_text(rows, [], names)
     return descriptions

@@ -36,6 +36,11 @@ def on_dates(dates: Collection[date], column: str = "proc_date") -> Column:
     return F.expr(f"{column} IN ({literals})") if dates else F.lit(False)
 
 
+def count_by_date(rows: DataFrame, column: str = "proc_date") -> dict[date, int]:
+    """The number of rows of each date that has any, in order of date."""
+    return dict(sorted(rows.groupBy(column).count().collect()))
+
+
 @dataclass(frozen=True)
 class FlatTable:
     """A read-only Parquet file or folder that has ``proc_date`` as an ordinary column.
@@ -54,6 +59,10 @@ class FlatTable:
         """The dates that have rows, in order."""
         return dates_in(self.read())
 
+    def sizes(self, first: date, last: date) -> dict[date, int]:
+        """The number of rows of each of ``dates`` from ``first`` to ``last``."""
+        return {day: n for day, n in count_by_date(self.read()).items() if first <= day <= last}
+
     def has(self, day: date) -> bool:
         """Whether the date has rows."""
         return not self.read([day]).isEmpty()
@@ -103,6 +112,11 @@ class DatedTable:
         names = [name for name in self.location.names() if name.startswith(prefix)]
         return sorted(date.fromisoformat(name.removeprefix(prefix)) for name in names)
 
+    def sizes(self, first: date, last: date) -> dict[date, int]:
+        """The number of rows of each of ``dates`` from ``first`` to ``last``."""
+        dates = [day for day in self.dates() if first <= day <= last]
+        return dict.fromkeys(dates, 0) | count_by_date(self.read(dates), self.date_column)
+
     def has(self, day: date) -> bool:
         """Whether the date has a folder."""
         return self.folder(day).exists()
