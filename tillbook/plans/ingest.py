@@ -17,12 +17,12 @@ from tillbook.operators.conform import (
     stamp_ingestion,
     well_formed,
 )
-from tillbook.operators.frames import lookup_table, skew_join
+from tillbook.operators.frames import lookup_table, require, skew_join
 from tillbook.schemas import SALE_COLUMNS
-from tillbook.session import cached, materialize
+from tillbook.session import materialize, materialized, run_together
 from tillbook.sources.deliveries import Deliveries
 from tillbook.sources.lake import Lake
-from tillbook.sources.tables import count_by_date, on_dates
+from tillbook.sources.tables import count_by_date
 
 log = logging.getLogger(__name__)
 
@@ -63,10 +63,6 @@ def _records(deliveries: Deliveries, dates: Collection[date] | None) -> DataFram
     return conform_feeds(partial(deliveries.raw, dates=dates))
 
 
-def _contents(deliveries: Deliveries, dates: Collection[date] | None) -> DataFrame:
-    return _records(deliveries, dates).select("proc_date", *SALE_COLUMNS, "cause")
-
-
 def ingest(
     deliveries: Deliveries,
     lake: Lake,
@@ -76,14 +72,22 @@ def ingest(
     """Stage the deliveries of these dates, or all, each replacing its own date only.
 
     A delivery with a malformed line is refused whole, and what was staged for its date stays.
+    Several deliveries are checked first, so that one cannot hold up the others. A single one is
+    read only once: a malformed line aborts its write before anything is replaced.
     """
     dates = _delivered(deliveries, dates)
-    with cached(_contents(deliveries, dates)) as records:
-        refused = count_malformed(records)
-        accepted = [day for day in dates if day not in refused]
-        if accepted:
-            staged = stamp_ingestion(records.where(on_dates(accepted)), at)
-            lake.staging.replace(staged, accepted, regroup=False)
+    refused = count_malformed(_records(deliveries, dates)) if len(dates) > 1 else {}
+    accepted = [day for day in dates if day not in refused]
+    if not accepted:
+        return IngestReport([], refused)
+    records = _records(deliveries, accepted)
+    sound = require(records, F.col("cause").isNull(), F.lit("a delivered line is malformed"))
+    try:
+        lake.staging.replace(stamp_ingestion(sound, at), accepted, regroup=False)
+    except Exception:
+        if len(dates) == 1 and (refused := count_malformed(records)):
+            return IngestReport([], refused)
+        raise
     return IngestReport(accepted, refused)
 
 
@@ -104,11 +108,15 @@ def ingest_with_quarantine(
 ) -> IngestReport:
     """Stage every readable record, and quarantine each malformed line with its place and cause."""
     dates = _delivered(deliveries, dates)
-    damaged_line = F.when(F.col("cause").isNotNull(), F.col("raw_line"))
-    with cached(_records(deliveries, dates).withColumn("raw_line", damaged_line)) as records:
-        lake.quarantine.replace(for_quarantine(records), dates)
-        lake.staging.replace(stamp_ingestion(well_formed(records), at), dates, regroup=False)
-        return IngestReport(dates, count_malformed(records))
+    records = _records(deliveries, dates)
+    staged = stamp_ingestion(well_formed(records), at)
+    # Reading the lines twice costs less than caching them.
+    writes = [
+        partial(lake.quarantine.replace, for_quarantine(records), dates),
+        partial(lake.staging.replace, staged, dates, regroup=False),
+    ]
+    run_together(lake.root.spark, writes)
+    return IngestReport(dates, count_malformed(lake.quarantine.read(dates)))
 
 
 def unseen_records(records: DataFrame, staged: DataFrame) -> DataFrame:
@@ -144,7 +152,8 @@ def ingest_changes(
 
     Malformed lines are skipped and logged. Running it again adds nothing.
     """
-    with cached(_contents(deliveries, _delivered(deliveries, dates))) as records:
+    delivered = _records(deliveries, _delivered(deliveries, dates))
+    with materialized(delivered.select("proc_date", *SALE_COLUMNS, "cause")) as records:
         count_malformed(records)
         added = materialize(unseen_records(well_formed(records), lake.staging.read()))
     lake.staging.append(stamp_ingestion(added, at))
