@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward import awkward_sales
-from tests.support import DAY, Sale, assert_same_rows, data_files, day, rows_of, staged
+from tests.support import DAY, Sale, assert_same_rows, data_files, day, frame, rows_of, staged
 from tillbook.branches import BUENOS_AIRES, LIMA
 from tillbook.functions.dates import today_utc
 from tillbook.operators.contract import BAD_CITY_REASON, NOT_NUMERIC_REASON, NOT_POSITIVE_REASON
@@ -16,6 +16,7 @@ from tillbook.plans import ingest, transform
 from tillbook.plans.refresh import Retry, refresh_day, rerun_day
 from tillbook.plans.replay import replay_dead_letters
 from tillbook.reports.audit import layer_sizes, reconcile
+from tillbook.schemas import RATE_LINES
 from tillbook.sources.deliveries import DropFolder, Inbox
 from tillbook.sources.feed_files import WrongLayout
 from tillbook.sources.lake import Lake
@@ -189,6 +190,15 @@ def test_a_missing_rate_leaves_the_published_layers(spark, delivery, lake, rates
     assert (gold_of(lake), lake.dead_letters.read().count()) == (GOLD, 2)
 
 
+def test_a_rate_that_was_not_yet_in_force_fails_before_any_write(spark, lake):
+    sales = [Sale(), Sale("B", "-1"), Sale(proc_date=day(1))]
+    lake.staging.replace(staged(spark, sales))
+    copies = frame(spark, [(day(1), 2, "ARS", None, 1.0)], {"valid_from": "date", **RATE_LINES})
+    with pytest.raises(Exception, match="no exchange rate for currency ARS"):
+        transform.backfill_at_historic_rates(lake, copies)
+    assert lake.gold.dates() == lake.dead_letters.dates() == []
+
+
 def test_keeping_duplicates_defaults_to_today(spark, lake, rates):
     lake.staging.replace(staged(spark, [Sale(proc_date=today_utc())] * 2 + [Sale("B")]))
     transform.transform_keeping_duplicates(lake, rates)

@@ -7,16 +7,17 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.functions.dates import as_date, today_utc
 from tillbook.operators.contract import STANDARD, Contract
-from tillbook.operators.currency import all_have_rates, historic_rates
+from tillbook.operators.currency import historic_rates
 from tillbook.operators.dedupe import Repeats
 from tillbook.operators.gold import gold_rows
 from tillbook.schemas import GOLD
 from tillbook.session import run_together
 from tillbook.sources.lake import Lake
-from tillbook.sources.tables import DatedTable
+from tillbook.sources.tables import DatedTable, on_dates
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +26,8 @@ GOLD_WITH_RATE = {**GOLD, "rate_date": "date", "factor_usd": "double"}
 # A backfill takes on dates together only up to this many staged rows.
 ROWS_PER_WAVE = 5_000_000_000
 
+_CODES_IN_FILTER = 1_000
+
 
 class NotStaged(LookupError):
     """The date to be transformed has no staging partition."""
@@ -44,13 +47,23 @@ def transform(
     mixed = contract.repeats is not Repeats.KEEP
     write_gold = partial(lake.gold.replace, gold, dates, regroup=mixed)
     write_letters = partial(publish_dead_letters, lake, staged, dates, contract)
-    if all_have_rates(staged, rates):
+    if _surely_rated(staged, rates, dates):
         run_together(lake.root.spark, [write_gold, write_letters])
     else:
         write_gold()
         write_letters()
 
 
+def _surely_rated(staged: DataFrame, rates: DataFrame, dates: Collection[date]) -> bool:
+    """Whether a scan of the currency column alone rules out a missing rate."""
+    if "proc_date" in rates.columns:
+        rated_days = rates.where(on_dates(dates)).groupBy("moneda_origen").count()
+        rates = rated_days.where(F.col("count") == len(dates))
+    codes = [row.moneda_origen for row in rates.take(_CODES_IN_FILTER)]
+    currency = F.col("moneda_origen")
+    return staged.where(currency.isNull() | ~currency.isin(codes)).count() == 0
+
+
 def publish_dead_letters(
     lake: Lake, staged: DataFrame, dates: Collection[date] = (), contract: Contract = STANDARD
 ) -> None:
