@@ -1,12 +1,14 @@
 """Replacing and updating dates of a table, also when the writer dies midway."""
 
 from dataclasses import replace
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import DAY, assert_same_rows, data_files, day, frame
-from tillbook.sources.tables import DatedTable
+from tillbook.sources.tables import DatedTable, MixedWriters
+from tillbook.streaming.runner import Runner, await_all
 
 SCHEMA = {"key": "string", "value": "bigint"}
 STORED = [(DAY, "a", 1), (DAY, "b", 2), (day(1), "c", 3), (day(2), "d", 4)]
@@ -79,3 +81,22 @@ def test_a_finished_rewrite_is_not_applied_again(table, rows):
     table.replace(rows([(DAY, "z", 9)]), [DAY])
     table.recover()
     assert_same_rows(table.read([DAY]), [(DAY, "z", 9)])
+
+
+def test_an_append_leaves_out_the_tasks_that_a_killed_one_had_finished(table, rows):
+    added = [(day(5), "e", 5)]
+    finished_task = table.location / "_temporary/0/task_202606100500_0001_m_000000"
+    replace(table, location=finished_task).replace(rows(added))
+    table.append(rows(added))
+    assert_same_rows(table.read(), STORED + added)
+
+
+def test_batch_jobs_and_a_stream_cannot_feed_the_same_table(table, folder, rows):
+    with pytest.raises(MixedWriters):
+        table.sink(table.stream())
+    streamed = replace(table, location=folder / "streamed")
+    await_all([Runner(folder / "state").start("copy", streamed.sink(table.stream()))])
+    for write in (streamed.append, streamed.replace, partial(streamed.rewrite, dates=[DAY])):
+        with pytest.raises(MixedWriters):
+            write(rows(STORED[:1]))
+    assert_same_rows(streamed.read(), STORED)

@@ -17,6 +17,7 @@ from tillbook.plans.transform import NotStaged
 from tillbook.queries.catalog import QUERIES
 from tillbook.session import open_session
 from tillbook.sources.feed_files import WrongLayout
+from tillbook.sources.tables import MixedWriters
 
 log = logging.getLogger(__name__)
 
@@ -26,6 +27,7 @@ Parser = argparse.ArgumentParser
 _EXPECTED_FAILURES = (
     commands.CommandFailed,
     MalformedDelivery,
+    MixedWriters,
     NotDelivered,
     NotStaged,
     WrongLayout,

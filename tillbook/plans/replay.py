@@ -34,7 +34,7 @@ def replay_dead_letters(
     letters shrink, so a replay that stops in between loses nothing and can simply be run again.
     """
     contract.require_unique_ids("a replay")
-    lake.dead_letters.recover()
+    lake.dead_letters.prepare_write()
     accepted = contract.valid_sales(_as_staged(lake.dead_letters.read(dates)))
     with materialized(survivors(accepted)) as recovered:
         affected = dates_in(recovered)

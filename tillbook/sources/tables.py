@@ -1,5 +1,6 @@
 """Tables kept as one folder per date, such as ``gold/proc_date=2026-06-10``."""
 
+import secrets
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
@@ -17,6 +18,11 @@ from tillbook.sources.storage import Location
 BYTES_PER_BATCH = 256 * 2**30
 
 _END_OF_JOURNAL = "end"
+_ATTEMPT_ID = "mapreduce.job.application.attempt.id"
+
+
+class MixedWriters(RuntimeError):
+    """A stream's readers see only the files in its log, so batch jobs cannot share its table."""
 
 
 def empty(spark: SparkSession, schema: Schema) -> DataFrame:
@@ -131,8 +137,8 @@ class DatedTable:
         """The rows of these dates, or of all. The files of other dates are not even listed."""
         if dates is None and self.location.any_data_file():
             rows = self._reader().load(self.location.path)
-        elif dates and (self.location / "_spark_metadata").exists():
-            # A stream feeds the table, and only its log at the root knows which files count.
+        elif dates and self._fed_by_stream():
+            # Only the stream's log at the root knows which files count.
             rows = self.read().where(on_dates(dates, self.date_column))
         elif paths := [folder.path for folder in self.folders(dates)]:
             rows = self._reader().option("basePath", self.location.path).load(paths)
@@ -148,15 +154,18 @@ class DatedTable:
         return reader.format(self.file_format).schema(schema).load(self.location.path)
 
     def sink(self, rows: DataFrame) -> DataStreamWriter:
-        """A writer that appends a stream exactly once. Batch jobs must not write here too."""
+        """A writer that appends a stream exactly once."""
+        if self.dates() and not self._fed_by_stream():
+            raise MixedWriters(f"{self.location.path} is written by batch jobs")
         writer = self._typed(rows).writeStream.format(self.file_format)
         return writer.options(path=self.location.path, **self.options).partitionBy(self.date_column)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows under their dates, leaving existing files as they are."""
-        self.recover()
+        self.prepare_write()
         writer = self._writer(self._typed(self.regrouped(rows))).partitionBy(self.date_column)
-        writer.mode("append").save(self.location.path)
+        # Under the usual attempt id, the commit would also pick up the tasks of a killed append.
+        writer.option(_ATTEMPT_ID, secrets.randbits(31)).mode("append").save(self.location.path)
 
     def replace(
         self, rows: DataFrame, dates: Collection[date] = (), *, regroup: bool = True
@@ -166,7 +175,7 @@ class DatedTable:
         Old files stay in place until the new ones are complete, so a failed job changes nothing.
         Pass ``regroup=False`` to save a shuffle if each task holds few dates already.
         """
-        self.recover()
+        self.prepare_write()
         self._replace(self.regrouped(rows, dates) if regroup else rows, dates)
 
     def regrouped(self, rows: DataFrame, dates: Collection[date] = ()) -> DataFrame:
@@ -182,10 +191,17 @@ class DatedTable:
         """
         if not dates:
             return
+        self.prepare_write()
         self._typed(rows).write.mode("overwrite").parquet(self._journal_rows.path)
         self._journal_dates.write_marker(" ".join([*map(str, dates), _END_OF_JOURNAL]))
         self.recover()
 
+    def prepare_write(self) -> None:
+        """Refuse a table that a stream feeds, and finish what a stopped writer has left."""
+        if self._fed_by_stream():
+            raise MixedWriters(f"{self.location.path} is written by a stream")
+        self.recover()
+
     def recover(self) -> None:
         """Finish a rewrite that stopped midway, if there is one."""
         words = self._journal_dates.read_marker().split()
@@ -238,6 +254,9 @@ class DatedTable:
     def _journal_dates(self) -> Location:
         return self.location / "_journal" / "dates"
 
+    def _fed_by_stream(self) -> bool:
+        return (self.location / "_spark_metadata").exists()
+
     def _reader(self) -> DataFrameReader:
         reader = self.spark.read.format(self.file_format).schema(ddl(self.columns))
         return reader.options(**self.options)
