@@ -70,15 +70,19 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, but the space is given back when the block ends."""
-    with scratch_folder(rows.sparkSession) as folder:
+def materialized(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the space is given back when the block ends.
+
+    The rows come back in the session ``spark``, if given. That takes a micro-batch out of the
+    session of its stateful stream, in which adaptive execution is off.
+    """
+    with scratch_folder(spark or rows.sparkSession) as folder:
         yield _stored(rows, folder)
 
 
 def _stored(rows: DataFrame, folder: Location) -> DataFrame:
     rows.write.mode("append").parquet(folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    return folder.spark.read.schema(rows.schema).parquet(folder.path)
 
 
 def run_together[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:

@@ -56,7 +56,7 @@ class RejectRates:
     def absorb(self, counts: DataFrame, _batch_id: int) -> None:
         """Store the windows that changed. They carry whole counts, so a replay does no harm."""
         key = ["window_start", "moneda_origen"]
-        with materialized(counts) as changed:
+        with materialized(counts, self.location.spark) as changed:
             self.table.update(key, self.table.lookup(changed.select(*key)), changed)
 
 
@@ -98,7 +98,7 @@ class OpenDeadLetters:
     def absorb(self, tallies: DataFrame, _batch_id: int) -> None:
         """Open, extend or close the ids that came up. Whole tallies make a replay harmless."""
         key = ["id_transaccion"]
-        with materialized(tallies) as changed:
+        with materialized(tallies, self.location.spark) as changed:
             ids = changed.where("rejected_on IS NULL").select(*key, "last_valid")
             listed = self.table.lookup(ids.select(*key))
             rejections = changed.where("rejected_on IS NOT NULL").drop("last_valid")
