@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.session import materialize
@@ -39,7 +39,8 @@ def lookup_table(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFra
     head = rows.limit(max_rows + 1).toArrow()
     if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
         return materialize(rows)
-    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+    # Creating a table makes its session the active one, and the rows may be from a side session.
+    return F.broadcast(SparkSession.active().createDataFrame(head, rows.schema))
 
 
 def skew_join(
