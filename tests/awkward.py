@@ -99,6 +99,8 @@ def write_tables(folder: Path, sales: list[Sale], with_deliveries: bool = True)
         for n, amount in enumerate(_LIMA_AMOUNTS, start=1)
     ]
     headless_file = [(205, 4, day(20), "C-9,Santiago,4,"), (205, 9, day(20), "C-8,Santiago,9,")]
+    headless_file += [(-1, line_no, day(20), "C-7,Santiago,3,") for line_no in (-1, 0)]
+    marked_midway = [(250, 4, day(25), "\N{ZERO WIDTH NO-BREAK SPACE}" + _json_line())]
     rates = [*RATE_LINES, (7, "ARS", "", 0.002)]
     versions = [(day(-9), *line) for line in rates] + [
         (day(2), 2, "CLP", "Chile", 0.5),
@@ -109,7 +111,7 @@ def write_tables(folder: Path, sales: list[Sale], with_deliveries: bool = True)
     tables = {
         "psa_ventas": ([sale.row for sale in sales], STAGED),
         "ventas_santiago": (_lines(_SANTIAGO) + headless_file, line_schema),
-        "ventas_buenos_aires": (_lines(_BUENOS_AIRES), line_schema),
+        "ventas_buenos_aires": (_lines(_BUENOS_AIRES) + marked_midway, line_schema),
         "ventas_lima": (lima, {**lima_schema, **record_schema(LIMA)}),
         "tipo_cambio": (rates, schemas.RATE_LINES),
         "tipo_cambio_versiones": (versions, {"valid_from": "date", **schemas.RATE_LINES}),

@@ -10,7 +10,7 @@ from datetime import date
 from functools import partial, reduce
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.branches import BRANCHES, Branch
@@ -122,12 +122,11 @@ class Inbox:
             return
         part = F.concat_ws("-", "file_id", F.floor((F.col("line_no") - 1) / lines_per_part))
         lines = archive.raw(branch).select("proc_date", part.alias("part"), "line_no", "raw_line")
-        if branch.file_format == "csv":
-            lines = lines.union(_missing_headers(lines, branch))
+        in_part = Window.partitionBy("proc_date", "part").orderBy("line_no")
         (
-            lines.repartition("proc_date", "part")
+            lines.withColumn("opens_part", F.row_number().over(in_part) == 1)
             .sortWithinPartitions("proc_date", "part", "line_no")
-            .select("proc_date", "part", _line_as_written(lines_per_part))
+            .select("proc_date", "part", _line_as_written(branch))
             .write.partitionBy("proc_date", "part")
             .option("partitionOverwriteMode", "dynamic")
             .mode("overwrite")
@@ -135,22 +134,17 @@ class Inbox:
         )
 
 
-def _line_as_written(lines_per_part: int) -> Column:
+def _line_as_written(branch: Branch) -> Column:
     """The line such that it reads back unchanged.
 
-    Readers drop a byte order mark that opens a file and a carriage return that ends a line, so
-    where these belong to the line they are doubled.
+    A CSV part that does not begin with its file's header gets one. Readers drop a byte order mark
+    that opens a file and a carriage return that ends a line, so where these belong to the line
+    they are doubled.
     """
     line = F.col("raw_line")
-    opens_part = (F.col("line_no") - 1) % lines_per_part == 0
-    before = F.when(opens_part & line.startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
+    opening = F.when(line.startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
+    if branch.file_format == "csv":
+        opening = F.when(F.col("line_no") != 1, ",".join(branch.fields) + "\n").otherwise(opening)
     not_a_line = F.raise_error(F.lit("an archived line holds a line feed"))
-    after = F.when(line.contains("\n"), not_a_line).when(line.endswith("\r"), "\r")
-    return F.concat_ws("", before, line, after).alias("raw_line")
-
-
-def _missing_headers(lines: DataFrame, branch: Branch) -> DataFrame:
-    """A header for each part that does not begin with its file's own."""
-    starts = lines.groupBy("proc_date", "part").agg(F.min("line_no").alias("first_line"))
-    header = F.lit(",".join(branch.fields))
-    return starts.where("first_line > 1").select("proc_date", "part", F.lit(1), header)
+    ending = F.when(line.contains("\n"), not_a_line).when(line.endswith("\r"), "\r")
+    return F.concat_ws("", F.when(F.col("opens_part"), opening), line, ending).alias("raw_line")
