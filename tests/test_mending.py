@@ -11,12 +11,14 @@ from tillbook.branches import BRANCHES
 from tillbook.operators.contract import BAD_CITY_REASON, Contract
 from tillbook.operators.dedupe import Repeats
 from tillbook.operators.mend import MENDS, mend_amounts, mend_days, mend_ids
+from tillbook.plans.ingest import ingest_with_salvage
 from tillbook.plans.replay import replay_dead_letters
 from tillbook.plans.transform import backfill
 from tillbook.queries.cross_check import sql
 from tillbook.queries.publish import gold_mended
 from tillbook.reports.audit import reconcile
 from tillbook.reports.duplicates import id_variants
+from tillbook.sources.deliveries import Inbox
 
 MENDING_ALL = Contract(mends=tuple(MENDS.values()))
 SWAP_MARKS = str.maketrans(",.", ".,")
@@ -122,3 +124,30 @@ def test_a_receipt_counted_under_several_spellings_shows_its_surplus(spark, rate
     sales = [Sale("A-1"), Sale("a-1", "2000"), Sale(" A-1", "4000", proc_date=day(1))]
     sales += [Sale("b-1"), Sale("S/N"), Sale("s/n")]
     assert rows_of(id_variants(staged(spark, sales), rates)) == [("A-1", 3, 7.0, 3.0)]
+
+
+def test_lines_are_salvaged_only_where_their_meaning_is_clear(folder, lake, tmp_path):
+    rest = '"sucursal": "Total", "timestamp": null'
+    feeds = {
+        "santiago": ["header", "S-1,Lima,1,x", "S-2;Lima;2,50;x", 'S-3;"a;b";3;x', "S-4;Lima", ""],
+        "buenos_aires": [
+            f'{{"TX_ID": 5, "Total" : 6, {rest}}}',
+            f'{{"tx_id": 7, "total": 8, "Total": 0, {rest}}}',
+            f'{{"tx_id": 1.5, "total": 9, {rest}}}',
+            f'{{"tx_id": "B-4", "Total": 9, {rest}',
+        ],
+    }
+    for feed, lines in feeds.items():
+        dated = tmp_path / f"ventas_{feed}" / f"proc_date={DAY}"
+        dated.mkdir(parents=True)
+        (dated / "sales").write_text("\n".join(lines) + "\n")
+    for _ in range(2):
+        assert ingest_with_salvage(Inbox(folder), lake).count() == 3
+    assert rows_of(lake.staging.read(), "id_transaccion", "ciudad", "monto_original") == [
+        ("5", "Total", "6"),
+        ("7", "Total", "8"),
+        ("S-1", "Lima", "1"),
+        ("S-2", "Lima", "2,50"),
+    ]
+    left = [*feeds["santiago"][3:], *feeds["buenos_aires"][2:]]
+    assert_same_rows(lake.quarantine.read().select("raw_line"), [(line,) for line in left])

@@ -105,7 +105,12 @@ def build_parser() -> Parser:
     sub.add_argument("--retry-pause", type=float, default=300, help="seconds between attempts")
 
     sub = command(commands.ingest, _deliveries, _lake, _date)
-    sub.add_argument("--mode", choices=["strict", "quarantine", "changes"], default="strict")
+    sub.add_argument(
+        "--mode",
+        choices=["strict", "quarantine", "salvage", "changes"],
+        default="strict",
+        help="salvage quarantines only the malformed lines that it cannot repair",
+    )
 
     sub = command(commands.transform, _lake, _rates, _optional_date, _contract, _repeats)
     sub.add_argument(

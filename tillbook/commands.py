@@ -132,6 +132,9 @@ def ingest(call: Call) -> None:
             ingest_jobs.ingest_day(call.deliveries, call.lake, call.options.proc_date)
         case "quarantine":
             ingest_jobs.ingest_with_quarantine(call.deliveries, call.lake, call.dates)
+        case "salvage":
+            added = ingest_jobs.ingest_with_salvage(call.deliveries, call.lake, call.dates)
+            log.info("%d malformed lines were repaired", added.count())
         case "changes":
             added = ingest_jobs.ingest_changes(call.deliveries, call.lake, call.dates)
             log.info("%d records were added", added.count())

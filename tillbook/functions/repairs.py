@@ -3,6 +3,8 @@
 Each gives null where the text does not have one clear meaning.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,3 +54,19 @@ def repair_day(text: Column) -> Column:
     day = F.regexp_replace(day, r"\A([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z", "$3-$2-$1")
     day = F.regexp_replace(day, r"\A([0-9]{4})([0-9]{2})([0-9]{2})\z", "$1-$2-$3")
     return F.when(day.rlike(r"\A(?!0000)[0-9]{4}(?:-[0-9]{1,2}){2}\z"), day.try_cast("date"))
+
+
+def repair_csv_line(line: Column) -> Column:
+    """A line with semicolons between unquoted fields as CSV. Commas stay inside their fields."""
+    quoted = F.concat(F.lit('"'), F.replace(line, F.lit(";"), F.lit('","')), F.lit('"'))
+    return F.when(line.contains(";") & ~line.contains('"'), quoted)
+
+
+def repair_json_line(line: Column, keys: Sequence[str], id_key: str) -> Column:
+    """A line with keys in other case, or a whole number for an id, as the feed should send it."""
+    mended = line
+    for key in keys:
+        only_recased = rf'\A(?!.*"{key}")(.*?)"(?i:{key})"(?=\s*:)'
+        mended = F.regexp_replace(mended, only_recased, f'$1"{key}"')
+    mended = F.regexp_replace(mended, rf'("{id_key}"\s*:\s*)([0-9]++)(?=\s*[,}}])', '$1"$2"')
+    return F.nullif(mended, line)

@@ -8,10 +8,11 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.branches import BRANCHES, Branch
+from tillbook.branches import BRANCHES, TEXT_BRANCHES, Branch
 from tillbook.functions import csv_lines, json_lines
 from tillbook.functions.dates import instant_text
 from tillbook.functions.numbers import number_text
+from tillbook.functions.repairs import repair_csv_line, repair_json_line
 from tillbook.functions.reuse import built_once
 from tillbook.functions.text import or_missing
 from tillbook.operators.frames import evaluate_once, union_all
@@ -146,6 +147,21 @@ def for_quarantine(records: DataFrame) -> DataFrame:
     return malformed(records).withColumn("raw_line", F.make_valid_utf8("raw_line"))
 
 
+def salvage(quarantined: DataFrame) -> DataFrame:
+    """The conformed records of the quarantined lines that can be read once repaired."""
+
+    def repaired(branch: Branch) -> DataFrame:
+        line = F.col("raw_line")
+        if branch.file_format == "csv":
+            mended = repair_csv_line(line)
+        else:
+            mended = repair_json_line(line, branch.fields, id_key=branch.fields[0])
+        lines = quarantined.where(F.col("feed") == branch.feed).where("cause != 'not_utf8'")
+        return lines.withColumn("raw_line", mended).where("raw_line IS NOT NULL")
+
+    return well_formed(conform_feeds(repaired, TEXT_BRANCHES))
+
+
 def stamp_ingestion(records: DataFrame, at: datetime | None = None) -> DataFrame:
     """Staging rows for the records. ``ingestado_at`` is one instant per run, by default now."""
     instant = F.current_timestamp() if at is None else F.lit(at)

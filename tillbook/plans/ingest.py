@@ -14,6 +14,7 @@ from tillbook.operators.conform import (
     conform_feeds,
     for_quarantine,
     malformed,
+    salvage,
     stamp_ingestion,
     well_formed,
 )
@@ -119,6 +120,25 @@ def ingest_with_quarantine(
     return IngestReport(dates, count_malformed(lake.quarantine.read(dates)))
 
 
+def ingest_with_salvage(
+    deliveries: Deliveries,
+    lake: Lake,
+    dates: Collection[date] | None = None,
+    at: datetime | None = None,
+) -> DataFrame:
+    """Ingest with a quarantine, then stage the lines of it that can be repaired, and return them.
+
+    A rerun starts by replacing both tables' dates, so it stages no line twice.
+    """
+    dates = ingest_with_quarantine(deliveries, lake, dates, at).staged
+    quarantined = lake.quarantine.read(dates)
+    salvaged = materialize(salvage(quarantined).drop("raw_line", "cause"))
+    lake.staging.append(stamp_ingestion(salvaged, at))
+    place = ["feed", "proc_date", "file_id", "line_no"]
+    lake.quarantine.rewrite(quarantined.join(salvaged, place, "left_anti"), dates)
+    return salvaged
+
+
 def unseen_records(records: DataFrame, staged: DataFrame) -> DataFrame:
     """Each distinct record that ``staged`` lacks on every date, under its earliest delivery.
 

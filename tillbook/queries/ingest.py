@@ -59,6 +59,12 @@ def ingest_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records staged from malformed lines with semicolons, recased keys or a numeric id."""
+    snapshot = Snapshot(spark, data_dir)
+    return ingest.ingest_with_salvage(snapshot.archive, snapshot.empty_lake())
+
+
 def ingest_only_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that merging the deliveries into the staging history adds to it."""
     snapshot = Snapshot(spark, data_dir)
