@@ -1,6 +1,7 @@
 """One Spark session for all tests, and the places that they read and write."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from tests.support import RATE_LINES, frame
 from tillbook import schemas
 from tillbook.operators.currency import current_rates
-from tillbook.session import open_session
+from tillbook.session import open_session, overridden
 from tillbook.sources.lake import Lake
 from tillbook.sources.storage import Location
 
@@ -52,16 +53,5 @@ def rates(spark):
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
-    former = {}
-
-    def change(settings):
-        for key, value in settings.items():
-            former.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in former.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(overridden(spark, settings))
