@@ -5,13 +5,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import DAY, data_files, executed_plan
+from tests.support import DAY, data_files, day, executed_plan
 from tillbook.operators.conform import conform_feeds, stamp_ingestion, well_formed
 from tillbook.operators.frames import lookup_table, skew_join
 from tillbook.operators.gold import gold_rows
 from tillbook.queries.catalog import QUERIES
 from tillbook.queries.snapshot import Snapshot
+from tillbook.reports.feeds import preview
 from tillbook.session import materialized, overridden, scratch_folder, shared_folder
+from tillbook.sources.deliveries import Inbox
 from tillbook.sources.storage import Location
 from tillbook.sources.tables import DatedTable
 
@@ -112,3 +114,11 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_preview_reads_no_later_delivery_than_it_needs(folder, tmp_path):
+    for proc_date, name in ((DAY, "sales.csv"), (day(1), "unreadable.csv.gz")):
+        dated = tmp_path / "ventas_santiago" / f"proc_date={proc_date}"
+        dated.mkdir(parents=True)
+        (dated / name).write_text("header\n" + "S-1,Santiago,1,x\n" * 10)
+    assert preview(Inbox(folder)).count() == 10

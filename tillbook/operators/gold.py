@@ -22,9 +22,11 @@ def gold_rows(staged: DataFrame, rates: DataFrame, contract: Contract = STANDARD
     return convert_to_usd(contract.repeats.apply(contract.valid_sales(staged)), rates)
 
 
-def latest_gold_rows(staged: DataFrame, rates: DataFrame) -> DataFrame:
+def latest_gold_rows(
+    staged: DataFrame, rates: DataFrame, contract: Contract = STANDARD
+) -> DataFrame:
     """Each transaction's Gold row of the last date that delivered it, and its ``first_seen``."""
-    latest = latest_survivors(STANDARD.valid_sales(staged), first_seen=F.min("proc_date"))
+    latest = latest_survivors(contract.valid_sales(staged), first_seen=F.min("proc_date"))
     return convert_to_usd(latest, rates).select("proc_date", *GOLD, "first_seen")
 
 
@@ -42,12 +44,12 @@ def uncountable(gold: DataFrame) -> DataFrame:
     return gold.where(_sale_date().isNull())
 
 
-def current_sales(staged: DataFrame, rates: DataFrame) -> DataFrame:
+def current_sales(staged: DataFrame, rates: DataFrame, contract: Contract = STANDARD) -> DataFrame:
     """The sales that revenue is made of: each transaction once, as last delivered.
 
     If that last version is uncountable, the sale does not count; an older one never stands in.
     """
-    return countable(latest_gold_rows(staged, rates))
+    return countable(latest_gold_rows(staged, rates, contract))
 
 
 def versions(gold: DataFrame) -> DataFrame:

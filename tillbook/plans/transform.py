@@ -26,6 +26,7 @@ GOLD_WITH_RATE = {**GOLD, "rate_date": "date", "factor_usd": "double"}
 # A backfill takes on dates together only up to this many staged rows.
 ROWS_PER_WAVE = 5_000_000_000
 
+# Sales in any further currency only make the layers be written one after the other.
 _CODES_IN_FILTER = 1_000
 
 

@@ -1,4 +1,3 @@
 SELECT id_transaccion, sale_date, ciudad, monto_usd, proc_date
-FROM surviving_sales
-QUALIFY proc_date = max(proc_date) OVER (PARTITION BY id_transaccion)
-    AND isfinite(monto_usd) AND sale_date IS NOT NULL
+FROM latest_sales
+WHERE isfinite(monto_usd) AND sale_date IS NOT NULL

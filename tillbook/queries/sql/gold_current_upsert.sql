@@ -1,6 +1,4 @@
 SELECT
     id_transaccion, ciudad, monto_usd, fecha_compras,
-    min(proc_date) OVER (PARTITION BY id_transaccion) AS first_proc_date,
-    proc_date AS last_proc_date
-FROM gold_backfill
-QUALIFY proc_date = max(proc_date) OVER (PARTITION BY id_transaccion)
+    first_seen AS first_proc_date, proc_date AS last_proc_date
+FROM latest_sales
