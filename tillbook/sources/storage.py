@@ -26,6 +26,10 @@ class Location:
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         """Whether a file or folder is here."""
         return self._file_system.exists(self._hadoop_path)
@@ -55,9 +59,13 @@ class Location:
 
     def write_marker(self, text: str = "") -> None:
         """Create or overwrite a small text file."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create or overwrite a small file."""
         stream = self._file_system.create(self._hadoop_path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
