@@ -12,7 +12,6 @@ A stretch is a run of ``min_words`` words, and its tokens are its word shingles.
 So no stretch survives intact in two documents, and no step lists the pairs of a popular passage.
 """
 
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -45,9 +44,10 @@ _IS_SPACE = np.isin(np.arange(256), list(WHITESPACE.encode()))
 class PassageSearch:
     """What counts as a repeated passage, and how it is searched for.
 
-    A stretch repeats another if, lined up to within ``drift`` words, their shingles have a Jaccard
-    similarity of at least ``threshold``; A-Z are lower-cased. It is a candidate if they agree under
-    ``min_hashes`` of the ``hashes``, which by default misses 1 in 600 right at the threshold.
+    A passage of at least ``min_words`` repeats another if, lined up to within ``drift`` words,
+    their shingles have a Jaccard similarity of at least ``threshold``, and never more than
+    ``max_gap`` in a row differ; A-Z are lower-cased. Two stretches are candidates if they agree
+    under ``min_hashes`` of the ``hashes``, which by default misses 1 in 600 right at the threshold.
     """
 
     min_words: int = 50
@@ -56,21 +56,17 @@ class PassageSearch:
     hashes: int = 6
     min_hashes: int = 2
     drift: int = 2
+    max_gap: int = 15
 
     def __post_init__(self):
-        if not (1 <= self.shingle_words <= self.min_words and 1 <= self.min_hashes <= self.hashes):
-            raise ValueError("a shingle must fit into min_words, and min_hashes into hashes")
+        if not (1 <= self.shingle_words <= self.min_words and 1 <= self.min_hashes <= self.hashes <= 256):
+            raise ValueError("a shingle must fit into min_words, and min_hashes into at most 256 hashes")
 
     @property
     def width(self) -> int:
         """The shingles of a stretch."""
         return self.min_words - self.shingle_words + 1
 
-    @property
-    def min_shared(self) -> int:
-        """How many of them two stretches share at the threshold."""
-        return math.ceil(round(2 * self.width * self.threshold / (1 + self.threshold), 9))
-
 
 def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """Add ``passages``, ``n_removed_words``, ``is_source`` and ``clean_text`` to every row.
@@ -118,15 +114,19 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
 
 
 def _windows(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
-    """The compact windows under every hash. Of a hot key, all but the earliest get a ``salt``."""
+    """The compact windows under every hash, whose number is the last byte of their ``key``.
+
+    Of a hot key, all but the earliest in the slice get a ``salt``.
+    """
+    factors = mix(np.arange(1, search.hashes + 1, dtype=np.uint64) * GOLDEN_GAMMA) | 1
     for batch in batches:
         for part in slices(batch["text"]):
             rows = batch[part].sort_by("doc_id")
             tokens = shingles(rows["text"], search.shingle_words)
-            for factor in mix(np.arange(1, search.hashes + 1, dtype=np.uint64) * GOLDEN_GAMMA) | 1:
+            for number, factor in enumerate(factors):
                 hashes = tokens.values * factor
                 first, centre, last = compact_windows(hashes, tokens, search.width)
-                keys, row = hashes[centre], tokens.rows[centre]
+                keys, row = (hashes[centre] << 8) | number, tokens.rows[centre]
                 doc_ids = rows["doc_id"].to_numpy()[row]
                 _, earliest, which, counts = np.unique(keys, True, True, True)
                 hot = counts[which] > _HOT_IN_SLICE
@@ -155,7 +155,7 @@ def _collisions(texts: DataFrame, search: PassageSearch) -> DataFrame:
     return (
         windows.withColumns({**earliest, "last_id": F.last("doc_id").over(group)})
         .where("hot OR source_doc_id < last_id")
-        .select(F.when(F.col("hot"), F.col("key")).alias("hot_key"), "salt", *window, *earliest)
+        .selectExpr("if(hot, key, NULL) AS hot_key", "key & 255 AS hash", "salt", *window, *earliest)
     )
 
 
@@ -271,7 +271,7 @@ def _verify(texts: pa.Array, excerpts: pa.Array, borders: pa.Array, search: Pass
 
 
 def _repeated_words(ours: np.ndarray, theirs: np.ndarray, search: PassageSearch) -> np.ndarray:
-    """The words from the first to the last matching shingle of each stretch with enough of them."""
+    """The words of each long enough run, from one matching shingle to another, dense in them."""
     ours = ours[: len(theirs) + search.drift]
     matches = np.zeros(len(ours), bool)
     padded = np.zeros(len(theirs) + 3 * search.drift, np.uint64)
@@ -279,11 +279,15 @@ def _repeated_words(ours: np.ndarray, theirs: np.ndarray, search: PassageSearch)
     for offset in range(2 * search.drift + 1):
         matches |= ours == padded[offset : offset + len(ours)]
     found = np.flatnonzero(matches)
-    last = found[search.min_shared - 1 :]
-    first = found[: len(last)]
-    fits = last - first < search.width
+    # Equally large sets reach the threshold when they have this share of their members in common.
+    density = 2 * search.threshold / (1 + search.threshold)
+    breaks = np.cumsum(np.diff(found, prepend=0) > search.max_gap + 1)
+    surplus = np.arange(len(found)) - density * found - len(ours) * breaks
+    best_ahead = np.maximum.accumulate(surplus[::-1])[::-1]
+    last = found[np.searchsorted(-best_ahead, 1 - density - surplus + 1e-6) - 1]
+    fits = last - found >= search.width - 1
     words = len(ours) + search.shingle_words
-    return np.flatnonzero(covered(words, first[fits], last[fits] + search.shingle_words))
+    return np.flatnonzero(covered(words, found[fits], last[fits] + search.shingle_words))
 
 
 def _runs(ascending: np.ndarray) -> list[tuple[int, int]]:
