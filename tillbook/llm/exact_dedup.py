@@ -91,7 +91,7 @@ def suspect_ids(hashes: DataFrame, spare_bits: int) -> DataFrame:
     replies = outbox.select("owner", "message", "code").groupBy("owner").applyInArrow(_reply, _REPLY)
     marked = F.expr("filter(doc_ids, (id, i) -> bit_get(bitmap[shiftright(i, 3)], i & 7) = 1)")
     return outbox.join(replies, "message").select(
-        F.explode(F.concat(marked, "local_copies")).alias("doc_id")
+        F.explode(F.array_union(marked, "local_copies")).alias("doc_id")
     )
 
 
