@@ -29,7 +29,7 @@ def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
     each encoded. Only the submitting machine needs the file.
     """
     ranks = read_file(rank_file)
-    ids = in_slices(lambda texts: _encoder(ranks).encode(texts).to_lists(), "array<int>", "text")
+    ids = in_slices(lambda texts: text_encoder(ranks).encode(texts).to_lists(), "array<int>", "text")
     return docs.withColumn("token_ids", ids)
 
 
@@ -89,7 +89,7 @@ class TokenDecoder:
 
 
 @lru_cache(1)
-def _encoder(ranks: bytes) -> WordCache:
+def text_encoder(ranks: bytes) -> WordCache:
     """A worker keeps its transducer, with the states built so far, from one task to the next."""
     encode, pieces = MergeTransducer(parse_ranks(ranks)).encode, regex.compile(SPLIT_PATTERN).findall
 

@@ -105,7 +105,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the pages, large repeats as revisits, and read each one's size and digest back."""
     folder = scratch_folder(spark)
     write_warc(table(spark, data_dir, "pages"), folder)
-    return index_payloads(read_warc(folder)).drop("file", "offset")
+    return index_payloads(read_warc(folder)).drop("url", "file", "offset")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
