@@ -91,13 +91,22 @@ def value_of(parsed: Column, key: str) -> Column:
     return _last_value(parsed, F.lit(_MARK + key))
 
 
-def key_types(parsed: Column) -> Column:
-    """An array of (``json_key``, ``value_type``) with one entry per distinct key."""
+def members(parsed: Column) -> Column:
+    """An array of (``json_key``, ``value``) with one entry per distinct key."""
     return F.transform(
         F.array_distinct(F.map_keys(_members(parsed))),
         lambda key: F.struct(
-            _unmarked(key).alias("json_key"),
-            value_type(_last_value(parsed, key)).alias("value_type"),
+            _unmarked(key).alias("json_key"), _last_value(parsed, key).alias("value")
+        ),
+    )
+
+
+def key_types(parsed: Column) -> Column:
+    """An array of (``json_key``, ``value_type``) with one entry per distinct key."""
+    return F.transform(
+        members(parsed),
+        lambda member: F.struct(
+            member["json_key"].alias("json_key"), value_type(member["value"]).alias("value_type")
         ),
     )
 

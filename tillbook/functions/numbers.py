@@ -12,6 +12,7 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillbook.functions.dates import instant_text
 from tillbook.functions.text import strip
 
 _PLAIN_NUMBER = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
@@ -69,6 +70,15 @@ def number_text(number: Column) -> Column:
     )
 
 
+def value_as_text(value: Column, data_type: str) -> Column:
+    """A value of any type as text. A float is spelt as the double of equal value."""
+    if data_type in ("float", "double"):
+        return number_text(value.cast("double"))
+    if data_type == "boolean":
+        return F.initcap(value.cast("string"))
+    return instant_text(value) if data_type == "timestamp" else value.cast("string")
+
+
 def _place_point(java_text: Column) -> Column:
     """Respell Java's ``1.5E7``: plain from 0.0001 to below 1e16, else with a two-digit exponent."""
     exponent = F.substring_index(java_text, "E", -1).try_cast("int")

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # What staging and Gold hold in place of a missing value.
 MISSING = "None"
 
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
 # The characters with the Unicode White_Space property.
 WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680"

@@ -1,7 +1,7 @@
 """Small building blocks that keep plans cheap and safe on large, skewed tables."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +11,13 @@ from tillbook.session import materialize
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 
+# A Bloom filter has at most 2**19 words of 64 bits, however many keys it is built from.
+_BLOOM_WORD_BITS = 19
 
-def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all parts, repeats included, with columns matched by name."""
-    return reduce(DataFrame.unionByName, parts)
+
+def union_all(parts: Iterable[DataFrame], *, fill_missing: bool = False) -> DataFrame:
+    """All rows of all parts, repeats included, with columns matched by name or filled with null."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=fill_missing), parts)
 
 
 def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -58,6 +61,20 @@ def skew_join(
     return joined.drop("key_hash")
 
 
+def possibly_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Without shuffling them, all rows that match one of ``keys`` in its columns, and a few more.
+
+    The keys are broadcast as a Bloom filter of fixed greatest size. It lets through about one other
+    row in 300 for a million keys and one in five for ten million; an exact join has to follow.
+    """
+    key_hash = f"xxhash64({', '.join(keys.columns)})"
+    word = F.expr(f"shiftrightunsigned({key_hash}, {64 - _BLOOM_WORD_BITS}) AS bloom_word")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {n}) & 63))" for n in (0, 6, 12))
+    bloom = materialize(keys.groupBy(word).agg(F.expr(f"bit_or({bits}) AS bloom_bits")))
+    probed = rows.select("*", word).join(F.broadcast(bloom), "bloom_word")
+    return probed.where(f"({bits}) & ~bloom_bits = 0").select(*rows.columns)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """Into how many partitions the rows' session shuffles."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
