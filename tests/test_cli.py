@@ -43,6 +43,20 @@ def test_a_day_from_delivery_to_serving_tables(run, delivered, lake, spark):
     assert spark.read.parquet((lake.root / "current").path).count() == published
 
 
+def test_a_lake_is_kept_up(run, delivered, lake):
+    for command in (
+        f"ingest --inbox HERE/in {LAKE} --proc-date {DAY}",
+        f"trace --inbox HERE/in {LAKE} {RATES}",
+        f"repair {LAKE} {RATES}",
+        f"compact {LAKE} --first {DAY} --target-mb 1",
+        f"withdraw {LAKE} {RATES} --proc-date {DAY} --currency PEN",
+        f"reconcile {LAKE} {RATES}",
+    ):
+        assert run(command) == 0, command
+    counts = [table.read().count() for table in (lake.staging, lake.withdrawn)]
+    assert (counts, lake.trail.read().where("fate != 'header'").count()) == ([2000, 50], 2050)
+
+
 def test_failures_end_with_a_status(run, delivered, tmp_path):
     assert run(f"transform {LAKE} {RATES}") == 1
     assert run(f"transform {LAKE} {RATES} --proc-date {day(1)}") == 1

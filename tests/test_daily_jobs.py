@@ -12,6 +12,7 @@ from tests.support import DAY, Sale, assert_same_rows, data_files, day, frame, r
 from tillbook.branches import BUENOS_AIRES, LIMA
 from tillbook.functions.dates import today_utc
 from tillbook.operators.contract import BAD_CITY_REASON, NOT_NUMERIC_REASON, NOT_POSITIVE_REASON
+from tillbook.operators.currency import MissingRate
 from tillbook.plans import ingest, transform
 from tillbook.plans.refresh import Retry, refresh_day, rerun_day
 from tillbook.plans.replay import replay_dead_letters
@@ -104,7 +105,8 @@ def test_a_delivery_without_records_is_staged_as_an_empty_date(folder, lake, rat
         ingest.ingest_day(Inbox(folder), lake, day(1))
 
 
-def test_a_mended_delivery_empties_its_quarantine(delivery, lake, tmp_path):
+@pytest.mark.parametrize("ingest_again", [ingest.ingest, ingest.ingest_with_quarantine])
+def test_a_mended_delivery_empties_its_quarantine(delivery, lake, tmp_path, ingest_again):
     sound = (tmp_path / "ventas_santiago.csv").read_text()
     add_line(tmp_path, "S-3;Santiago;1;x")
     assert ingest.ingest_with_quarantine(delivery, lake).malformed_lines == {DAY: 1}
@@ -113,7 +115,7 @@ def test_a_mended_delivery_empties_its_quarantine(delivery, lake, tmp_path):
     assert rest == [4, "S-3;Santiago;1;x", "short_row"]
 
     (tmp_path / "ventas_santiago.csv").write_text(sound)
-    ingest.ingest_with_quarantine(delivery, lake)
+    ingest_again(delivery, lake)
     assert (lake.staging.read().count(), lake.quarantine.read().count()) == (7, 0)
 
 
@@ -190,6 +192,17 @@ def test_a_missing_rate_leaves_the_published_layers(spark, delivery, lake, rates
     assert (gold_of(lake), lake.dead_letters.read().count()) == (GOLD, 2)
 
 
+@pytest.mark.parametrize("wave", [transform.ROWS_PER_WAVE, 1])
+def test_a_missing_rate_on_a_later_date_fails_before_the_first_wave(spark, lake, rates, monkeypatch, wave):
+    monkeypatch.setattr(transform, "ROWS_PER_WAVE", wave)
+    loser, winner = (Sale(currency="XXX", proc_date=on) for on in (DAY, day(1)))
+    lake.staging.replace(staged(spark, [Sale(), Sale("B", "-1"), loser, winner]))
+    with pytest.raises(MissingRate, match="XXX"):
+        transform.backfill(lake, rates)
+    assert lake.gold.dates() == lake.dead_letters.dates() == []
+    assert transform.backfill(lake, rates, last=DAY) == [DAY]
+
+
 def test_a_rate_that_was_not_yet_in_force_fails_before_any_write(spark, lake):
     sales = [Sale(), Sale("B", "-1"), Sale(proc_date=day(1))]
     lake.staging.replace(staged(spark, sales))

@@ -16,7 +16,7 @@ from tillbook.plans.replay import replay_dead_letters
 from tillbook.plans.transform import backfill
 from tillbook.queries.cross_check import sql
 from tillbook.queries.publish import gold_mended
-from tillbook.reports.audit import reconcile
+from tillbook.reports.audit import gold_changes, reconcile
 from tillbook.reports.duplicates import id_variants
 from tillbook.sources.deliveries import Inbox
 
@@ -151,3 +151,12 @@ def test_lines_are_salvaged_only_where_their_meaning_is_clear(folder, lake, tmp_
     ]
     left = [*feeds["santiago"][3:], *feeds["buenos_aires"][2:]]
     assert_same_rows(lake.quarantine.read().select("raw_line"), [(line,) for line in left])
+
+
+def test_a_preview_follows_an_id_that_the_new_contract_respells(spark, rates):
+    sales = staged(spark, [Sale("a-1"), Sale("b-1", "500"), Sale("B-1"), Sale("C-1")])
+    changes = gold_changes(sales, rates, Contract(mends=(MENDS["ids"],)))
+    assert rows_of(changes, "id_transaccion", "change", "new_monto_usd") == [
+        *[("A-1", "added", 1.0), ("B-1", "changed", 0.5)],
+        *[("a-1", "removed", None), ("b-1", "removed", None)],
+    ]

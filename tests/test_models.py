@@ -104,6 +104,13 @@ def test_held_out_labels_do_not_shape_the_city_model(snapshot):
     assert results[0].where("NOT confidence BETWEEN 0 AND 1").isEmpty()
 
 
+def test_the_held_out_accuracy_is_logged_and_comes_with_the_labels(spark, caplog):
+    reviews = [(1, "Lma", "Lima"), (2, "Cusco", "otra"), (5, "Lma", "Lima"), (10, "Lma", "otra")]
+    labelled = label_unknown_cities(staged(spark, []), frame(spark, reviews, CITY_LABELS))
+    assert labelled.schema["predicted"].metadata == {"held_out_accuracy": 0.5}
+    assert "held-out labels is 0.5" in caplog.text
+
+
 def test_city_labels_ignore_case_and_padding_and_cover_odd_texts(spark, snapshot):
     cities = ["limaa", " LIMAA\t", "", "\n", "nota " * 2000, None, "Lima"]
     rows = staged(spark, [Sale(city=city) for city in cities])

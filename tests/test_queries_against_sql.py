@@ -3,7 +3,7 @@
 import pytest
 
 from tests.awkward import awkward_sales, write_tables
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, day, run_sql
 from tillbook.queries.catalog import QUERIES
 from tillbook.queries.cross_check import has_sql, sql
 
@@ -46,3 +46,12 @@ def test_staging_matches_sql_apart_from_the_time_of_ingest(spark, data_dir, name
 def test_query_runs_on_empty_tables(spark, empty_dir, name):
     n_rows = 12 if name == "profile_feed_columns" else 0
     assert len(QUERIES[name](spark, empty_dir).collect()) == n_rows
+
+
+@pytest.mark.parametrize(
+    ("name", "n_lines"),
+    [("read_santiago_csv", 3), ("read_buenos_aires_jsonl", 5), ("ingest_only_changes", 8)],
+)
+def test_skipped_lines_are_counted_in_the_log(spark, tmp_path, caplog, name, n_lines):
+    QUERIES[name](spark, write_tables(tmp_path, []))
+    assert f"the delivery of {day(22)} has {n_lines} malformed lines" in caplog.messages

@@ -5,10 +5,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import DAY, data_files, day, executed_plan
+from tests.support import DAY, data_files, day, executed_plan, rows_of
 from tillbook.operators.conform import conform_feeds, stamp_ingestion, well_formed
-from tillbook.operators.frames import lookup_table, skew_join
+from tillbook.operators.frames import lookup_table, possibly_matching, skew_join
 from tillbook.operators.gold import gold_rows
+from tillbook.plans.ingest import unseen_records
+from tillbook.plans.transform import publish_dead_letters
 from tillbook.queries.catalog import QUERIES
 from tillbook.queries.snapshot import Snapshot
 from tillbook.reports.feeds import preview
@@ -32,11 +34,36 @@ def test_conforming_needs_no_shuffle_and_no_python(snapshot):
     assert plan.count("from_json") == 1
 
 
-def test_only_the_feed_with_headers_is_scanned_for_line_numbers(snapshot):
+def test_delivered_files_are_scanned_once_and_not_shuffled(spark, snapshot):
     plan = executed_plan(stamp_ingestion(well_formed(conform_feeds(snapshot.inbox().raw))))
-    assert plan.count("FileScan text") == 3
-    assert plan.count("BroadcastHashJoin") == 1
-    assert "SortMergeJoin" not in plan
+    assert plan.count("FileScan text") == 2
+    assert "Exchange" not in plan
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
+def test_a_change_of_contract_is_previewed_in_one_scan_and_one_shuffle(spark, snapshot):
+    plan = executed_plan(QUERIES["gold_change_preview"](spark, snapshot.location.path))
+    assert (plan.count("FileScan"), plan.count("Exchange hashpartitioning")) == (1, 1)
+
+
+def test_history_ids_are_filtered_before_any_shuffle(snapshot, configure):
+    configure(NO_AUTOMATIC_BROADCAST)
+    records = well_formed(conform_feeds(snapshot.archive.raw))
+    plan = executed_plan(unseen_records(records, snapshot.staged()))
+    assert plan.rindex("Exchange hashpartitioning") < plan.index("BroadcastHashJoin [bloom_word")
+
+
+def test_a_bloom_filter_passes_all_matches_and_hardly_any_other_row(spark):
+    passed = possibly_matching(spark.range(300_000), spark.range(0, 300_000, 3))
+    assert passed.where("id % 3 = 0").count() == 100_000
+    assert passed.count() < 100_200
+
+
+def test_dead_letters_of_a_mixed_flat_table_get_one_file_per_date(spark, snapshot, tmp_path):
+    snapshot.staged().repartition(16).write.parquet(str(tmp_path / "psa_ventas.parquet"))
+    lake = Snapshot(spark, tmp_path).lake()
+    publish_dead_letters(lake, lake.staging.read())
+    assert rows_of(lake.dead_letters.file_sizes().select("files").distinct()) == [(1,)]
 
 
 def test_the_transform_shuffles_once_after_reducing_and_parses_once(snapshot, configure):

@@ -29,9 +29,9 @@ def test_merges_may_be_repeated_and_reordered(folder, gold):
 
 def test_dates_may_be_applied_repeatedly_and_in_any_order(folder, gold):
     at_once, stepwise = SalesByDay(folder / "a"), SalesByDay(folder / "b")
-    at_once.apply(gold)
+    at_once.merge(gold)
     for offsets in OUT_OF_ORDER:
-        stepwise.apply(gold.where(on_dates(list(map(day, offsets)))))
+        stepwise.merge(gold.where(on_dates(list(map(day, offsets)))))
     assert_same_rows(stepwise.table.read(), at_once.table.read(), tolerance=0)
     assert_same_rows(stepwise.set_aside.read(), at_once.set_aside.read(), tolerance=0)
 
@@ -46,10 +46,10 @@ def test_merging_a_corrected_date_updates_its_values(spark, folder, rates):
 def test_a_corrected_sale_moves_and_other_days_keep_their_files(spark, folder, rates):
     sales = SalesByDay(folder)
     first = [Sale("moved"), Sale("spoilt"), Sale("still", sold=str(day(-3)))]
-    sales.apply(gold_rows(staged(spark, first), rates))
+    sales.merge(gold_rows(staged(spark, first), rates))
     untouched = data_files(sales.table.folder(day(-3)))
     second = [Sale("moved", sold=str(day(-1))), Sale("spoilt", "NaN")]
-    sales.apply(gold_rows(staged(spark, [s._replace(proc_date=day(1)) for s in second]), rates))
+    sales.merge(gold_rows(staged(spark, [s._replace(proc_date=day(1)) for s in second]), rates))
     stored = rows_of(sales.table.read(), "id_transaccion", "sale_date")
     assert stored == [("moved", day(-1)), ("still", day(-3))]
     assert rows_of(sales.set_aside.read(), "id_transaccion") == [("spoilt",)]

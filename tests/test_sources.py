@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tests.awkward import write_tables
 from tests.support import DAY, assert_same_rows, day, frame, rows_of
@@ -13,10 +14,11 @@ from tillbook.branches import BRANCHES, SANTIAGO
 from tillbook.operators.conform import conform
 from tillbook.operators.currency import current_rates
 from tillbook.reports.describe import describe_table, profile_columns
-from tillbook.reports.feeds import profile_files
+from tillbook.reports.feeds import describe_files, profile_files
 from tillbook.sources.deliveries import Archive, Inbox
 from tillbook.sources.inferred import read_inferred
 from tillbook.sources.rate_file import read_rate_file, write_rate_file
+from tillbook.sources.text_files import with_line_numbers
 
 
 def deliver(root, proc_date, name, content: bytes):
@@ -25,12 +27,10 @@ def deliver(root, proc_date, name, content: bytes):
     path.write_bytes(content)
 
 
-@pytest.mark.parametrize("max_broadcast_splits", [0, 1000])
-def test_lines_are_numbered_across_splits(
-    folder, tmp_path, configure, monkeypatch, max_broadcast_splits
-):
+@pytest.mark.parametrize("lines_per_batch", ["7", "10000"])
+def test_lines_are_numbered_across_splits(folder, tmp_path, configure, lines_per_batch):
     configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"})
-    monkeypatch.setattr("tillbook.sources.feed_files.MAX_BROADCAST_SPLITS", max_broadcast_splits)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": lines_per_batch})
     sizes = {"a.csv": 900, "b.csv": 3, "c.csv": 2, "d.csv.gz": 400}
     expected = []
     for name, size in sizes.items():
@@ -38,7 +38,10 @@ def test_lines_are_numbered_across_splits(
         content = "\r\n".join(lines).encode()
         deliver(tmp_path, DAY, name, gzip.compress(content) if name.endswith(".gz") else content)
         expected += enumerate(lines, start=1)
-    assert_same_rows(Inbox(folder).raw(SANTIAGO).select("line_no", "raw_line"), expected)
+    raw = Inbox(folder).raw(SANTIAGO)
+    assert_same_rows(with_line_numbers(raw, F.lit(True)).select("line_no", "raw_line"), expected)
+    blank = with_line_numbers(raw, F.col("raw_line") == "").select("line_no", "raw_line")
+    assert_same_rows(blank, [line for line in expected if not line[1]])
 
 
 def test_only_the_wanted_dates_are_read(folder, tmp_path):
@@ -118,7 +121,7 @@ def test_profiling_files_finds_the_columns_that_the_jobs_ignore(folder, tmp_path
     deliver(tmp_path, DAY, "a.csv", b"folio,ciudad,monto,fecha,caja\nA,Lima,1,2026-06-10,7\n")
     deliver(tmp_path, day(1), "a.csv", b"folio,ciudad,monto,fecha,caja\nB,,2.5,2026-06-11,\n")
     assert_same_rows(
-        profile_files(Inbox(folder)),
+        profile_files(Inbox(folder)).drop("n_unreadable"),
         [
             ("santiago", "folio", 1, "string", 2, 2),
             ("santiago", "ciudad", 2, "string", 2, 1),
@@ -127,3 +130,43 @@ def test_profiling_files_finds_the_columns_that_the_jobs_ignore(folder, tmp_path
             ("santiago", "caja", 5, "int", 2, 1),
         ],
     )
+
+
+@pytest.fixture
+def uneven(folder, tmp_path):
+    """Made-up files with differing headers, extra fields and unreadable lines."""
+    deliver(tmp_path, DAY, "a.csv", b"id,monto\nA,1\nB,2,,x\n\nC\n")
+    deliver(tmp_path, DAY, "b.csv", '\ufeffFOLIO,monto,,monto\nD,"4",y,no\n'.encode())
+    dated = tmp_path / "ventas_buenos_aires" / f"proc_date={DAY}"
+    dated.mkdir(parents=True)
+    (dated / "a.json").write_text('{"total": 1.50, "x": null}\n{"total": "e"}\n{"cut": \n\n[{"in_array": 1}]')
+    return Inbox(folder)
+
+
+def test_profiling_files_takes_every_header_and_counts_unreadable_lines(uneven):
+    assert_same_rows(
+        profile_files(uneven).select("column_name", "n_rows", "non_null", "n_unreadable"),
+        [
+            *[("id", 5, 3, 0), ("FOLIO", 5, 1, 0), ("monto", 5, 3, 0), ("monto_4", 5, 1, 0)],
+            *[("field_3", 5, 1, 0), ("field_4", 5, 1, 0), ("total", 2, 2, 3), ("x", 2, 0, 3)],
+        ],
+    )
+
+
+def test_a_column_is_described_as_what_over_half_of_it_is(uneven):
+    assert_same_rows(
+        describe_files(uneven).select("column_name", "kind", "n_values", "n_typed", "q3"),
+        [
+            *[("id", "text", 3, 0, None), ("FOLIO", "text", 1, 0, None)],
+            *[("field_3", "text", 1, 0, None), ("field_4", "text", 1, 0, None)],
+            *[("monto", "number", 4, 3, 3.0), ("total", "text", 2, 0, None)],
+        ],
+    )
+
+
+def test_restored_parts_keep_the_header_of_their_file(folder, tmp_path):
+    write_tables(tmp_path, [])
+    whole, parts = Inbox(folder / "whole"), Inbox(folder / "parts")
+    whole.restore(Archive(folder), [SANTIAGO])
+    parts.restore(Archive(folder), [SANTIAGO], lines_per_part=2)
+    assert_same_rows(describe_files(parts), describe_files(whole))

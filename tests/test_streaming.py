@@ -8,8 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward import awkward_sales, write_tables
-from tests.support import DAY, Sale, assert_same_rows, run_sql, staged
+from tests.support import DAY, Sale, assert_same_rows, data_files, rows_of, run_sql, staged
 from tillbook.branches import BRANCHES
+from tillbook.operators.currency import MissingRate
 from tillbook.operators.gold import gold_rows
 from tillbook.queries.cross_check import sql
 from tillbook.queries.snapshot import Snapshot
@@ -93,7 +94,7 @@ def test_reject_rates_count_every_row_once(whole, growing, runner, folder):
 
 
 def test_revenue_withdraws_replaced_sales(whole, growing, runner, folder):
-    revenue = LiveRevenue(folder / "revenue", whole.rates(), fold_every=2)
+    revenue = LiveRevenue(folder / "revenue", whole.rates())
     run_in_waves(whole, growing, runner, lambda: revenue.start(growing.staging.stream(), runner))
     assert_same_rows(revenue.read(), expected(whole, "stream_daily_revenue"))
 
@@ -105,12 +106,57 @@ def test_open_dead_letters_close_and_reopen(whole, growing, runner, folder):
     assert_same_rows(letters.table.read().select(*still_open.column_names), still_open)
 
 
-def test_withdrawing_huge_amounts_leaves_no_residue(spark, folder, rates):
-    revenue = LiveRevenue(folder, rates)
-    first = [Sale("A", "1e300"), Sale("B", "3e22"), Sale("C", "1"), Sale("D", sold="2026-06-11")]
-    revenue.absorb(staged(spark, first), 0)
-    revenue.absorb(staged(spark, [Sale("A", "2"), Sale("B", "4"), Sale("D", "1")]), 1)
-    assert_same_rows(revenue.read().select("n_sales", "revenue_usd"), [(4, 0.008)], tolerance=0)
+@pytest.fixture
+def arrive(spark, lake, runner, rates, configure):
+    """Stage some sales, and let a stream catch up."""
+    configure({"spark.sql.shuffle.partitions": "2"})
+
+    def run(job, *sales, rates=rates):
+        lake.staging.append(staged(spark, sales))
+        if job == "gold":
+            await_all(stream_transform(lake, rates, runner))
+            return rows_of(lake.gold.read().selectExpr("count(*)", "sum(monto_usd)"))
+        revenue = LiveRevenue(lake.root / "revenue", rates)
+        await_all(revenue.start(lake.staging.stream(), runner))
+        return rows_of(revenue.read(), "n_sales", "revenue_usd")
+
+    return run
+
+
+def test_withdrawing_huge_amounts_leaves_no_residue(arrive):
+    arrive("revenue", Sale("A", "1e300"), Sale("B", "3e22"), Sale("C", "1"), Sale("D", sold="2026-06-11"))
+    assert arrive("revenue", Sale("A", "2"), Sale("B", "4"), Sale("D", "1")) == [(4, 0.008)]
+
+
+def test_a_batch_of_new_ids_reads_no_earlier_sale(arrive, lake):
+    arrive("revenue", Sale("A"))
+    for file in Path(lake.root.path).glob("revenue/counted/*/*.parquet"):
+        file.write_text("made unreadable for the test")
+    assert arrive("revenue", Sale("B")) == [(2, 2.0)]
+
+
+def test_a_new_id_and_a_losing_copy_leave_the_files_of_their_date(arrive, lake):
+    arrive("gold", Sale("A"))
+    before = data_files(lake.gold.location)
+    assert arrive("gold", Sale("B"), Sale("A", "9000")) == [(2, 2.0)]
+    assert before.items() < data_files(lake.gold.location).items()
+
+
+@pytest.mark.parametrize("job", ["gold", "revenue"])
+def test_a_stream_fails_only_while_a_winner_lacks_its_rate(arrive, job):
+    for sales in ([Sale("A", currency="XXX"), Sale("B")], []):
+        with pytest.raises(MissingRate, match="XXX"):
+            arrive(job, *sales)
+    assert arrive(job, Sale("A"), Sale("B", currency="XXX")) == [(2, 2.0)]
+
+
+@pytest.mark.parametrize("job", ["gold", "revenue"])
+def test_a_sale_counts_once_its_rate_is_there_and_can_still_be_displaced(spark, arrive, rates, job):
+    with pytest.raises(MissingRate):
+        arrive(job, Sale(currency="XXX"))
+    extended = rates.union(spark.sql("SELECT 'XXX', 0.5D"))
+    assert arrive(job, rates=extended) == [(1, 500.0)]
+    assert arrive(job, Sale(), rates=extended) == [(1, 1.0)]
 
 
 def test_a_missing_rate_stops_all_streams(spark, lake, rates, runner):
@@ -124,11 +170,12 @@ def test_a_stream_started_before_the_first_ingest_picks_it_up(spark, lake, rates
     Path(lake.staging.location.path).mkdir(parents=True)
     streams = stream_transform(lake, rates, replace(runner, every="1 second"))
     try:
-        lake.staging.append(staged(spark, [Sale(), Sale("B", "-1")]))
-        for stream in streams:
-            stream.processAllAvailable()
+        for sales in ([Sale(amount="9000"), Sale("B", "-1")], [Sale()]):
+            lake.staging.append(staged(spark, sales))
+            for stream in streams:
+                stream.query.processAllAvailable()
     finally:
         for stream in streams:
-            stream.stop()
+            stream.query.stop()
     assert_same_rows(lake.gold.read(), [(DAY, "A-1", "Buenos Aires", 1.0, "2026-06-10")])
     assert lake.dead_letters.read().count() == 1

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import DAY, assert_same_rows, data_files, day, frame
+from tillbook.sources.storage import Location
 from tillbook.sources.tables import DatedTable, MixedWriters
 from tillbook.streaming.runner import Runner, await_all
 
@@ -63,14 +64,26 @@ def test_an_update_rewrites_only_the_dates_that_change(table, rows):
     assert data_files(table.folder(day(2))) == untouched
 
 
-def test_a_rewrite_that_dies_while_swapping_folders_loses_nothing(table, monkeypatch):
-    def lose_a_folder_and_die(self, *_):
-        self._write_no_rows(self.folder(DAY))
-        raise ConnectionError
+def test_a_date_that_only_gains_rows_keeps_its_files_and_no_copy_remains(table, rows):
+    before = data_files(table.folder(DAY))
+    table.update(["key"], rows(STORED[2:3]), rows([(DAY, "c", 3), (DAY, "x", 0)]))
+    assert_same_rows(table.read(), [*STORED[:2], (DAY, "c", 3), (DAY, "x", 0), STORED[3]])
+    assert before.items() < data_files(table.folder(DAY)).items()
+    assert data_files(table.location / "_journal/rows") == {}
 
-    doubled = table.read([DAY]).withColumn("value", F.col("value") * 2)
+
+@pytest.mark.parametrize("n_moved", [0, 1])
+def test_a_rewrite_that_dies_while_swapping_files_loses_nothing(table, monkeypatch, n_moved):
+    move, moved = Location.move_to, []
+
+    def move_some_and_die(file, target):
+        if len(moved) == n_moved:
+            raise ConnectionError
+        moved.append(move(file, target))
+
+    doubled = table.read([DAY]).repartitionByRange(2, "key").withColumn("value", F.col("value") * 2)
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(DatedTable, "_replace", lose_a_folder_and_die)
+        patch.setattr(Location, "move_to", move_some_and_die)
         table.rewrite(doubled, [DAY])
     table.recover()
     assert_same_rows(table.read(), [(DAY, "a", 2), (DAY, "b", 4), *STORED[2:]])

@@ -10,8 +10,10 @@ from pyspark.errors import AnalysisException
 from tillbook import commands
 from tillbook.branches import BRANCHES
 from tillbook.functions.dates import as_date
+from tillbook.operators.currency import MissingRate
 from tillbook.operators.dedupe import Repeats
 from tillbook.operators.mend import MENDS
+from tillbook.plans.compact import TARGET_BYTES
 from tillbook.plans.ingest import MalformedDelivery, NotDelivered
 from tillbook.plans.transform import NotStaged
 from tillbook.queries.catalog import QUERIES
@@ -27,6 +29,7 @@ Parser = argparse.ArgumentParser
 _EXPECTED_FAILURES = (
     commands.CommandFailed,
     MalformedDelivery,
+    MissingRate,
     MixedWriters,
     NotDelivered,
     NotStaged,
@@ -76,6 +79,11 @@ def _optional_date(parser: Parser) -> None:
     _date(parser, required=False)
 
 
+def _span(parser: Parser) -> None:
+    parser.add_argument("--first", type=as_date, default=date.min)
+    parser.add_argument("--last", type=as_date, default=date.max)
+
+
 def _output(parser: Parser) -> None:
     parser.add_argument("--output", help="write the result to this new Parquet folder")
     parser.add_argument("--show", type=int, default=40, help="rows to print without --output")
@@ -119,9 +127,7 @@ def build_parser() -> Parser:
         help="publish repeats too; reads rates by header name, and the date defaults to today",
     )
 
-    sub = command(commands.backfill, _lake, _contract, _repeats)
-    sub.add_argument("--first", type=as_date, default=date.min)
-    sub.add_argument("--last", type=as_date, default=date.max)
+    sub = command(commands.backfill, _lake, _span, _contract, _repeats)
     rates = sub.add_mutually_exclusive_group(required=True)
     rates.add_argument("--rates", help="exchange-rate CSV file, for all dates")
     rates.add_argument("--rate-versions", help="Parquet table of dated copies of that file")
@@ -129,6 +135,14 @@ def build_parser() -> Parser:
     sub = command(commands.rerun, _lake, _rates, _date, _contract, _repeats)
     sub.add_argument("--corrected", required=True, help="Parquet table with staging's columns")
 
+    sub = command(commands.withdraw, _lake, _rates, _date, _contract, _repeats)
+    sub.add_argument("--currency", required=True, help="of the feed, such as PEN")
+
+    sub = command(commands.compact, _lake, _span, _output)
+    sub.add_argument("--target-mb", type=int, default=TARGET_BYTES // 2**20, help="size of a file")
+
+    command(commands.repair, _lake, _rates, _span, _contract, _repeats, _output)
+    command(commands.trace, _deliveries, _lake, _rates, _optional_date, _contract)
     command(commands.replay, _lake, _rates, _optional_date, _contract).set_defaults(mend=["cities"])
     command(commands.consolidate, _lake, _optional_date)
     command(commands.gate, _deliveries, _optional_date, _output)

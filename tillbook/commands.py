@@ -15,9 +15,13 @@ from tillbook.operators.synthetic import SAMPLE_RATES
 from tillbook.plans import ingest as ingest_jobs
 from tillbook.plans import serving
 from tillbook.plans import transform as transform_jobs
+from tillbook.plans.compact import compact_layers
 from tillbook.plans.export import export_feeds, generate_delivery
 from tillbook.plans.refresh import Retry, refresh_day, rerun_day
+from tillbook.plans.repair import repair_layers
 from tillbook.plans.replay import replay_dead_letters
+from tillbook.plans.trail import trace_lines
+from tillbook.plans.withdraw import withdraw_delivery
 from tillbook.queries.catalog import QUERIES
 from tillbook.reports import audit
 from tillbook.reports.describe import describe_table, profile_columns
@@ -25,7 +29,7 @@ from tillbook.reports.feeds import delivery_gate
 from tillbook.schemas import RATE_LINES, ddl
 from tillbook.session import materialize
 from tillbook.sources.deliveries import Archive, Deliveries, DropFolder, Inbox
-from tillbook.sources.inferred import read_inferred
+from tillbook.sources.inferred import count_unreadable, read_inferred
 from tillbook.sources.lake import Lake
 from tillbook.sources.rate_file import read_rate_file, write_rate_file
 from tillbook.sources.storage import Location
@@ -177,6 +181,30 @@ def consolidate(call: Call) -> None:
     serving.consolidate(call.staged_lake, call.dates)
 
 
+def withdraw(call: Call) -> None:
+    """Take one feed's delivery back out of all tables, and restore the sales that it displaced."""
+    day, currency = call.options.proc_date, call.options.currency
+    withdraw_delivery(call.staged_lake, call.rates(), day, currency, call.contract)
+
+
+def repair(call: Call) -> None:
+    """Rebuild the partitions of Gold and dead letters that no longer follow from staging."""
+    span = (call.options.first, call.options.last)
+    report = repair_layers(call.staged_lake, call.rates(), *span, call.contract)
+    call.emit(report.orderBy(~report.rebuilt, "proc_date", "layer"))
+
+
+def compact(call: Call) -> None:
+    """Merge the small files of staging and the dead letters."""
+    span, target = (call.options.first, call.options.last), call.options.target_mb * 2**20
+    call.emit(compact_layers(call.staged_lake, *span, target).orderBy("layer", "proc_date"))
+
+
+def trace(call: Call) -> None:
+    """Record what the daily run makes of each line of one delivery, or of all."""
+    trace_lines(call.deliveries, call.lake, call.rates(), call.dates, call.contract)
+
+
 def _emit_check(call: Call, report: DataFrame, passed: str) -> None:
     report = materialize(report)
     if report.isEmpty():
@@ -202,7 +230,8 @@ def export(call: Call) -> None:
     staging, day = call.staged_lake.staging, call.options.proc_date
     if day and not staging.has(day):
         raise transform_jobs.NotStaged(f"nothing is staged for {day}")
-    export_feeds(staging.read(call.dates), Inbox(call.location("to")), call.dates or ())
+    outbox = Inbox(call.location("to"))
+    export_feeds(staging.read(call.dates), outbox, call.dates or (), regroup=False)
 
 
 def restore(call: Call) -> None:
@@ -231,6 +260,8 @@ def explore(call: Call) -> None:
     for table in (profile_columns(rows), *describe_table(rows).values()):
         table.show(len(rows.columns), truncate=60)
     rows.show(10, truncate=60)
+    if lines := count_unreadable(call.location("path"), call.options.format):
+        log.warning("%d lines could not be read", lines)
 
 
 def stream(call: Call) -> None:

@@ -70,10 +70,15 @@ class CityModel:
 
 
 def label_unknown_cities(staged: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Train a model, log its held-out accuracy, and label every unknown spelling of both tables."""
+    """Train a model and label every unknown spelling of both tables.
+
+    The accuracy on the held-out labels is logged. It is also returned, and stored along with the
+    rows, as ``held_out_accuracy`` in the metadata of the column ``predicted``.
+    """
     training, held_out = split_labels(labelled)
     model = CityModel.train(training)
-    log.info("accuracy on the held-out labels: %s", model.accuracy(held_out))
+    accuracy = model.accuracy(held_out)
+    log.warning("the accuracy on the held-out labels is %s", accuracy)
     spellings = (
         staged.select("ciudad", F.lit(1).alias("n_rows"))
         .union(labelled.select("ciudad", F.lit(0)))
@@ -81,4 +86,4 @@ def label_unknown_cities(staged: DataFrame, labelled: DataFrame) -> DataFrame:
         .groupBy("ciudad")
         .agg(F.sum("n_rows").alias("n_rows"))
     )
-    return model.predict(spellings)
+    return model.predict(spellings).withMetadata("predicted", {"held_out_accuracy": accuracy})

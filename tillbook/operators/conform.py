@@ -11,24 +11,32 @@ from pyspark.sql import functions as F
 from tillbook.branches import BRANCHES, TEXT_BRANCHES, Branch
 from tillbook.functions import csv_lines, json_lines
 from tillbook.functions.dates import instant_text
-from tillbook.functions.numbers import number_text
+from tillbook.functions.numbers import value_as_text
 from tillbook.functions.repairs import repair_csv_line, repair_json_line
 from tillbook.functions.reuse import built_once
 from tillbook.functions.text import or_missing
 from tillbook.operators.frames import evaluate_once, union_all
 from tillbook.schemas import SALE_COLUMNS
+from tillbook.sources.text_files import SPLIT_COLUMNS, with_line_numbers
 
-_ORIGIN = ("proc_date", "file_id", "line_no", "raw_line")
+MISSING_FIELD = "missing_field"
+
+
+def _origin(raw: DataFrame) -> list[str]:
+    """The columns that say where a record came from."""
+    in_split = [name for name in SPLIT_COLUMNS if name in raw.columns]
+    return ["proc_date", "file_id", "line_no", "raw_line", *in_split]
 
 
 def read_fields(branch: Branch, raw: DataFrame, keep_headers: bool = False) -> DataFrame:
     """One row per record: where it came from, its four fields, and ``cause``.
 
     ``cause`` says why a line is malformed, in which case its fields mean nothing. It is null for
-    a well-formed record. Header lines give no row, or if kept have the cause ``header``.
+    a well-formed record. Header lines give no row, or if kept have the cause ``header``. A Parquet
+    file that lacks a field counts as one malformed line, whose text names the field.
     """
     if branch.file_format == "csv" and not keep_headers:
-        raw = raw.where(F.col("line_no") != 1)
+        raw = raw.where(~F.col("line_no").eqNullSafe(1))
     return _FIELD_READERS[branch.file_format](branch, raw)
 
 
@@ -38,7 +46,7 @@ def _unless_blank(cause: str) -> Column:
 
 def _csv_fields(branch: Branch, raw: DataFrame) -> DataFrame:
     split = evaluate_once(raw, "parts", csv_lines.split_fields(F.col("raw_line")))
-    return split.select(*_ORIGIN, *_csv_record(branch))
+    return split.select(*_origin(raw), *_csv_record(branch))
 
 
 @built_once
@@ -58,7 +66,7 @@ def _json_fields(branch: Branch, raw: DataFrame) -> DataFrame:
     """Also gives ``amount_type``, since the amount may be of any JSON type."""
     plain, parsed, values = _json_readings(branch)
     lines = raw.withColumn("plain", plain).withColumn("parsed", parsed)
-    return evaluate_once(lines, "values", values).select(*_ORIGIN, *_json_record(branch))
+    return evaluate_once(lines, "values", values).select(*_origin(raw), *_json_record(branch))
 
 
 @built_once
@@ -98,38 +106,43 @@ def _json_record(branch: Branch) -> tuple[Column, ...]:
 
 
 def _parquet_fields(branch: Branch, raw: DataFrame) -> DataFrame:
-    nothing = F.lit(None).cast("string")
-    records = raw.withColumns({"raw_line": nothing, "cause": nothing})
-    return records.select(*_ORIGIN, *branch.fields, "cause")
+    fault = F.col("fault") if "fault" in raw.columns else F.lit(None).cast("string")
+    cause = F.when(fault.isNotNull(), MISSING_FIELD)
+    records = raw.withColumns({"raw_line": fault, "cause": cause})
+    return records.select(*_origin(raw), *branch.fields, "cause")
 
 
 _FIELD_READERS = {"csv": _csv_fields, "json": _json_fields, "parquet": _parquet_fields}
 
 
-def conform(branch: Branch, raw: DataFrame) -> DataFrame:
+def conform(branch: Branch, raw: DataFrame, keep_headers: bool = False) -> DataFrame:
     """Like ``read_fields``, with the feed's name and the fields as staging's text columns.
 
     The currency follows the feed, never the city. Nothing is trimmed, recased or validated.
     """
-    feed = F.lit(branch.feed).alias("feed")
-    return read_fields(branch, raw).select(feed, *_ORIGIN, *_staging_columns(branch), "cause")
+    records = read_fields(branch, raw, keep_headers)
+    values = _staging_columns(branch, dict(records.dtypes)[branch.fields[2]])
+    return records.select(F.lit(branch.feed).alias("feed"), *_origin(raw), *values, "cause")
 
 
 @built_once
-def _staging_columns(branch: Branch) -> tuple[Column, ...]:
+def _staging_columns(branch: Branch, amount_type: str) -> tuple[Column, ...]:
     sale_id, city, amount, day = map(F.col, branch.fields)
     if branch.file_format == "parquet":
         sale_id, city, day = map(or_missing, (sale_id, city, day))
-        amount = number_text(amount)
+        amount = value_as_text(amount, amount_type)
     values = (sale_id, city, or_missing(amount), F.lit(branch.currency), day)
     return tuple(value.alias(name) for value, name in zip(values, SALE_COLUMNS, strict=True))
 
 
 def conform_feeds(
-    raw_of: Callable[[Branch], DataFrame], branches: Sequence[Branch] = BRANCHES
+    raw_of: Callable[[Branch], DataFrame],
+    branches: Sequence[Branch] = BRANCHES,
+    keep_headers: bool = False,
 ) -> DataFrame:
     """The conformed records of several branches together; repeats stay."""
-    return union_all(conform(branch, raw_of(branch)) for branch in branches)
+    feeds = [conform(branch, raw_of(branch), keep_headers) for branch in branches]
+    return union_all(feeds, fill_missing=True)
 
 
 def well_formed(records: DataFrame) -> DataFrame:
@@ -143,8 +156,12 @@ def malformed(records: DataFrame) -> DataFrame:
 
 
 def for_quarantine(records: DataFrame) -> DataFrame:
-    """The malformed lines, with a replacement character for any bytes that are no text."""
-    return malformed(records).withColumn("raw_line", F.make_valid_utf8("raw_line"))
+    """The malformed lines, with a replacement character for any bytes that are no text.
+
+    For true line numbers, records from files must be placed and have their headers among them.
+    """
+    lines = with_line_numbers(records, F.col("cause") != "header")
+    return lines.withColumn("raw_line", F.make_valid_utf8("raw_line"))
 
 
 def salvage(quarantined: DataFrame) -> DataFrame:

@@ -115,6 +115,12 @@ class Contract:
         """The accepted rows ready to publish: the amount is a double and nothing is null."""
         return self.accepted(staged).select(*_sale_columns())
 
+    def with_sale(self, staged: DataFrame, name: str) -> DataFrame:
+        """Every staged row as it is, and in a struct what ``valid_sales`` makes of it, or null."""
+        recorded = self.check(staged.selectExpr("*", "struct(*) AS as_staged"))
+        sale = F.when(F.col("is_valid"), F.struct(*_sale_columns()))
+        return recorded.select("as_staged.*", sale.alias(name))
+
     def dead_letters(self, staged: DataFrame) -> DataFrame:
         """The rejected rows, each nested untouched as ``raw_record`` beside its reasons."""
         recorded = staged.selectExpr("*", f"struct({', '.join(STAGING)}) AS raw_record")

@@ -10,6 +10,15 @@ from tillbook.functions.numbers import round_to_mills
 from tillbook.functions.reuse import built_once
 from tillbook.operators.frames import lookup_table, require
 
+_NO_RATE = "no exchange rate for currency "
+
+
+class MissingRate(LookupError):
+    """A sale that counts is in a currency that has no rate."""
+
+    def __init__(self, currency: str):
+        super().__init__(_NO_RATE + currency)
+
 
 def _last_listed(rate_lines: DataFrame, *copy: str) -> DataFrame:
     """Corrections are appended to a rate file, so a currency's last line counts."""
@@ -51,6 +60,12 @@ def attach_rate(sales: DataFrame, rates: DataFrame) -> DataFrame:
     return sales.join(rates, key, "left")
 
 
+def unrated_currency(sales: DataFrame, rates: DataFrame) -> str | None:
+    """The least currency of these sales that has no rate, if there is one."""
+    unrated = attach_rate(sales, rates).where("factor_usd IS NULL")
+    return unrated.agg(F.min("moneda_origen")).first()[0]
+
+
 @built_once
 def usd_amount() -> Column:
     """The dollar amount of a valid sale that has its rate attached."""
@@ -62,8 +77,9 @@ def convert_to_usd(sales: DataFrame, rates: DataFrame) -> DataFrame:
 
     A sale without a rate fails the job rather than going missing from the totals.
     """
-    complaint = F.concat(F.lit("no exchange rate for currency "), "moneda_origen")
-    rated = require(attach_rate(sales, rates), F.col("factor_usd").isNotNull(), complaint)
+    complaint = F.concat(F.lit(_NO_RATE), "moneda_origen")
+    is_covered = F.isnotnull("factor_usd") | F.isnull("monto_original")
+    rated = require(attach_rate(sales, rates), is_covered, complaint)
     return rated.select(
         "*", usd_amount().alias("monto_usd"), F.col("fecha_transaccion").alias("fecha_compras")
     )

@@ -57,7 +57,10 @@ def quantile(value: str, weight: str, share: float) -> Column:
         return F.min(F.when(F.col(f"{weight}_so_far") > rank, F.col(value)))
 
     below, above = value_at(F.floor(position)), value_at(F.ceil(position))
-    return below + (above - below) * F.max(position - F.floor(position))
+    part = F.max(position - F.floor(position))
+    # The distance between huge values of opposite signs would overflow.
+    across_zero = below * (1 - part) + above * part
+    return F.when((below < 0) & (above > 0), across_zero).otherwise(below + (above - below) * part)
 
 
 def pack_numbers(rows: DataFrame, group: str, number: str, *aggregates: Column) -> DataFrame:

@@ -48,20 +48,25 @@ def _json_amount() -> Column:
     )
 
 
-def _write_feed(branch: Branch, sales: DataFrame, inbox: Inbox, dates: Collection[date]) -> None:
+def _write_feed(
+    branch: Branch, sales: DataFrame, inbox: Inbox, dates: Collection[date], regroup: bool
+) -> None:
     rows = in_feed_layout(branch, sales)
     schema = dict(rows.drop("proc_date").dtypes)
     options = _WRITE_OPTIONS[branch.file_format]
     files = DatedTable(inbox.feed(branch).location, schema, branch.file_format, options=options)
-    files.replace(rows, dates, regroup=False)
+    files.replace(rows, dates, regroup=regroup)
 
 
-def export_feeds(sales: DataFrame, inbox: Inbox, dates: Collection[date] = ()) -> None:
+def export_feeds(
+    sales: DataFrame, inbox: Inbox, dates: Collection[date] = (), *, regroup: bool = True
+) -> None:
     """Write sales as deliveries that can be ingested; other currencies than theirs are left out.
 
-    On ``dates``, a branch without sales loses the files of an earlier export.
+    On ``dates``, a branch without sales loses the files of an earlier export. ``regroup=False``
+    saves a shuffle if the sales are read date by date.
     """
-    jobs = [partial(_write_feed, branch, sales, inbox, dates) for branch in BRANCHES]
+    jobs = [partial(_write_feed, branch, sales, inbox, dates, regroup) for branch in BRANCHES]
     run_together(sales.sparkSession, jobs)
 
 

@@ -2,15 +2,17 @@
 
 import logging
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.branches import TEXT_BRANCHES
 from tillbook.functions.dates import as_date
 from tillbook.operators.conform import (
+    MISSING_FIELD,
     conform_feeds,
     for_quarantine,
     malformed,
@@ -18,12 +20,13 @@ from tillbook.operators.conform import (
     stamp_ingestion,
     well_formed,
 )
-from tillbook.operators.frames import lookup_table, require, skew_join
+from tillbook.operators.frames import lookup_table, possibly_matching, require, skew_join
 from tillbook.schemas import SALE_COLUMNS
 from tillbook.session import materialize, materialized, run_together
 from tillbook.sources.deliveries import Deliveries
+from tillbook.sources.feed_files import WrongLayout
 from tillbook.sources.lake import Lake
-from tillbook.sources.tables import count_by_date
+from tillbook.sources.tables import on_dates
 
 log = logging.getLogger(__name__)
 
@@ -38,21 +41,31 @@ class NotDelivered(LookupError):
 
 @dataclass(frozen=True)
 class IngestReport:
-    """The dates that were staged, and the number of malformed lines of each date that had any."""
+    """The dates that were staged, and the number of malformed lines of each date that had any.
+
+    A Parquet file that lacks a field counts as one, and ``wrong_files`` names the first per date.
+    """
 
     staged: list[date]
     malformed_lines: dict[date, int]
+    wrong_files: dict[date, str] = field(default_factory=dict)
 
 
-def count_malformed(records: DataFrame) -> dict[date, int]:
+def report_damage(records: DataFrame) -> IngestReport:
     """Count and log the malformed lines of each delivery that has any."""
-    counts = count_by_date(malformed(records))
-    for day, lines in counts.items():
+    complaint = F.when(F.col("cause") == MISSING_FIELD, F.concat_ws(" ", "file_id", "raw_line"))
+    damage = malformed(records).groupBy("proc_date").agg(F.count("*"), F.min(complaint))
+    report = IngestReport([], {})
+    for day, lines, wrong_file in sorted(damage.collect()):
+        report.malformed_lines[day] = lines
         log.warning("the delivery of %s has %d malformed lines", day, lines)
-    return counts
+        if wrong_file:
+            report.wrong_files[day] = wrong_file
+            log.warning("in the delivery of %s, %s", day, wrong_file)
+    return report
 
 
-def _delivered(deliveries: Deliveries, dates: Collection[date] | None) -> list[date]:
+def delivered_dates(deliveries: Deliveries, dates: Collection[date] | None) -> list[date]:
     """The dates to ingest. An absent delivery must not pass for an empty one and clear its date."""
     available = deliveries.dates()
     if absent := sorted(set(dates or ()) - set(available)):
@@ -74,30 +87,39 @@ def ingest(
 
     A delivery with a malformed line is refused whole, and what was staged for its date stays.
     Several deliveries are checked first, so that one cannot hold up the others. A single one is
-    read only once: a malformed line aborts its write before anything is replaced.
+    read only once: a malformed line aborts its write before anything is replaced. A date that is
+    staged whole no longer has anything in quarantine.
     """
-    dates = _delivered(deliveries, dates)
-    refused = count_malformed(_records(deliveries, dates)) if len(dates) > 1 else {}
-    accepted = [day for day in dates if day not in refused]
+    dates = delivered_dates(deliveries, dates)
+    records = _records(deliveries, dates)
+    # The layout of Parquet files is known from their footers, so checking it reads no record.
+    is_parquet = ~F.col("feed").isin(*[branch.feed for branch in TEXT_BRANCHES])
+    damage = report_damage(records if len(dates) > 1 else records.where(is_parquet))
+    accepted = [day for day in dates if day not in damage.malformed_lines]
     if not accepted:
-        return IngestReport([], refused)
-    records = _records(deliveries, accepted)
-    sound = require(records, F.col("cause").isNull(), F.lit("a delivered line is malformed"))
+        return damage
+    is_refused = on_dates(damage.malformed_lines)
+    sound = require(records, is_refused | F.isnull("cause"), F.lit("a delivered line is malformed"))
+    staged = stamp_ingestion(sound.where(~is_refused), at)
     try:
-        lake.staging.replace(stamp_ingestion(sound, at), accepted, regroup=False)
+        lake.staging.replace(staged, accepted, regroup=deliveries.mixes_dates)
     except Exception:
-        if len(dates) == 1 and (refused := count_malformed(records)):
-            return IngestReport([], refused)
+        if len(dates) == 1 and (damage := report_damage(records)).malformed_lines:
+            return damage
         raise
-    return IngestReport(accepted, refused)
+    lake.quarantine.clear(accepted)
+    return replace(damage, staged=accepted)
 
 
 def ingest_day(
     deliveries: Deliveries, lake: Lake, proc_date: date | str, at: datetime | None = None
 ) -> None:
-    """Stage one date's delivery, or raise ``NotDelivered`` or ``MalformedDelivery``."""
+    """Stage one date's delivery, or raise ``NotDelivered``, ``WrongLayout``, ``MalformedDelivery``."""
     day = as_date(proc_date)
-    if lines := ingest(deliveries, lake, [day], at).malformed_lines.get(day):
+    report = ingest(deliveries, lake, [day], at)
+    if report.wrong_files:
+        raise WrongLayout(report.wrong_files[day])
+    if lines := report.malformed_lines.get(day):
         raise MalformedDelivery(f"the delivery of {day} has {lines} malformed lines")
 
 
@@ -108,16 +130,16 @@ def ingest_with_quarantine(
     at: datetime | None = None,
 ) -> IngestReport:
     """Stage every readable record, and quarantine each malformed line with its place and cause."""
-    dates = _delivered(deliveries, dates)
-    records = _records(deliveries, dates)
+    dates = delivered_dates(deliveries, dates)
+    records = conform_feeds(partial(deliveries.raw, dates=dates, placed=True), keep_headers=True)
     staged = stamp_ingestion(well_formed(records), at)
     # Reading the lines twice costs less than caching them.
     writes = [
-        partial(lake.quarantine.replace, for_quarantine(records), dates),
-        partial(lake.staging.replace, staged, dates, regroup=False),
+        lambda: lake.quarantine.replace(for_quarantine(records), dates),
+        partial(lake.staging.replace, staged, dates, regroup=deliveries.mixes_dates),
     ]
     run_together(lake.root.spark, writes)
-    return IngestReport(dates, count_malformed(lake.quarantine.read(dates)))
+    return replace(report_damage(lake.quarantine.read(dates)), staged=dates)
 
 
 def ingest_with_salvage(
@@ -147,16 +169,20 @@ def unseen_records(records: DataFrame, staged: DataFrame) -> DataFrame:
     # Deliveries span weeks and the history years, and a row of any other day cannot match.
     day = F.xxhash64("fecha_transaccion").alias("day")
     nearby = staged.select("*", day).join(lookup_table(records.select(day).distinct()), "day")
-    history = nearby.select(*SALE_COLUMNS, "proc_date", F.lit(True).alias("is_staged"))
+    history = possibly_matching(
+        nearby.select(*SALE_COLUMNS, "proc_date", F.lit(True).alias("is_staged")),
+        records.select(*SALE_COLUMNS),
+    )
     arrivals = records.select(*SALE_COLUMNS, "proc_date", F.lit(False))
     # Grouping, unlike a join, matches null with null and reduces repeated rows before the shuffle.
-    unseen = (
+    unseen = materialize(
         history.union(arrivals)
         .groupBy(*SALE_COLUMNS)
         .agg(F.min("proc_date").alias("proc_date"), F.bool_or("is_staged").alias("is_staged"))
         .where("NOT is_staged")
     )
-    known = staged.select("id_transaccion").distinct().withColumn("known", F.lit(True))
+    ids = possibly_matching(staged.select("id_transaccion"), unseen.select("id_transaccion"))
+    known = ids.distinct().withColumn("known", F.lit(True))
     return skew_join(unseen, known, ["id_transaccion"], "left").select(
         "proc_date", *SALE_COLUMNS, F.col("known").isNotNull().alias("known_id")
     )
@@ -172,9 +198,11 @@ def ingest_changes(
 
     Malformed lines are skipped and logged. Running it again adds nothing.
     """
-    delivered = _records(deliveries, _delivered(deliveries, dates))
-    with materialized(delivered.select("proc_date", *SALE_COLUMNS, "cause")) as records:
-        count_malformed(records)
+    delivered = _records(deliveries, delivered_dates(deliveries, dates))
+    if_damaged = [f"nvl2(cause, {name}, NULL) AS {name}" for name in ("file_id", "raw_line")]
+    needed = delivered.selectExpr("proc_date", *SALE_COLUMNS, "cause", *if_damaged)
+    with materialized(needed) as records:
+        report_damage(records)
         added = materialize(unseen_records(well_formed(records), lake.staging.read()))
     lake.staging.append(stamp_ingestion(added, at))
     return added

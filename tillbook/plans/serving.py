@@ -109,8 +109,8 @@ class SalesByDay:
         """The current Gold rows that have no usable day or amount."""
         return DatedTable(self.location / "set_aside", GOLD)
 
-    def apply(self, gold: DataFrame) -> None:
-        """Apply Gold rows of any dates, in any order, changing only the days that they affect."""
+    def merge(self, gold: DataFrame) -> None:
+        """Merge in Gold rows of any dates, in any order, changing only the days that they affect."""
         if self.table.is_new() and self.set_aside.is_new():
             with materialized(_latest(_arrivals(gold))) as latest:
                 self._update(latest.limit(0), latest)
@@ -171,24 +171,27 @@ class VersionHistory:
             self.table.update([*_KEY, "valid_from"], self.table.lookup(ids), traced)
 
 
-def consolidate(lake: Lake, dates: Collection[date] | None = None) -> None:
-    """Bring the three tables in line with these dates of Gold, or with all.
+def consolidate(lake: Lake, dates: Collection[date] | None = None, *, create: bool = True) -> None:
+    """Bring the three tables, or without ``create`` those that exist, in line with dates of Gold.
 
     A merge alone would never notice an id that a corrected date has withdrawn. So the ids of a
     date that was taken in before are traced through Gold again.
     """
     dates = lake.gold.dates() if dates is None else dates
     current, by_day = CurrentGold(lake.root / "current"), SalesByDay(lake.root / "by_sale_date")
+    history = VersionHistory(lake.root / "history")
     delivered, taken_in = lake.gold.read(dates), current.ids_resting_on(dates)
     # The current table goes last, so that after a stop it still tells what has to be done.
+    tables = [table for table in (by_day, current) if create or table.location.exists()]
     if taken_in.isEmpty():
-        by_day.apply(delivered)
-        current.merge(delivered)
+        for table in tables:
+            table.merge(delivered)
     else:
         with (
             materialized(taken_in.union(delivered.select(*_KEY))) as ids,
             materialized(lake.gold.lookup(ids)) as traced,
         ):
-            by_day.restate(ids, traced)
-            current.restate(ids, traced)
-    VersionHistory(lake.root / "history").revise(lake.gold, dates)
+            for table in tables:
+                table.restate(ids, traced)
+    if create or history.location.exists():
+        history.revise(lake.gold, dates)

@@ -10,25 +10,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import as_date, today_utc
+from tillbook.functions.text import or_missing
 from tillbook.operators.contract import STANDARD, Contract
-from tillbook.operators.currency import historic_rates
+from tillbook.operators.currency import MissingRate, attach_rate, historic_rates, unrated_currency
 from tillbook.operators.dedupe import Repeats
 from tillbook.operators.gold import gold_rows
 from tillbook.schemas import GOLD
 from tillbook.session import run_together
 from tillbook.sources.lake import Lake
-from tillbook.sources.tables import DatedTable, on_dates
+from tillbook.sources.tables import DatedTable, FlatTable
 
 log = logging.getLogger(__name__)
 
 GOLD_WITH_RATE = {**GOLD, "rate_date": "date", "factor_usd": "double"}
 
-# A backfill takes on dates together only up to this many staged rows.
+# Dates are taken on together only up to this many staged rows.
 ROWS_PER_WAVE = 5_000_000_000
 
-# Sales in any further currency only make the layers be written one after the other.
-_CODES_IN_FILTER = 1_000
-
 
 class NotStaged(LookupError):
     """The date to be transformed has no staging partition."""
@@ -39,37 +37,56 @@ def transform(
 ) -> None:
     """Replace Gold and the dead letters of these dates, even with nothing.
 
-    All dates go through one plan, with the same result as a run for each. The layers are written
-    side by side, unless a rate may be missing: that has to fail the job before either changes.
+    Dates go through one plan together, with the same result as a run for each. A missing rate on
+    any of them fails the job before anything is written. Waves bound the shuffle space and the work
+    that another failure loses; a large date, being alone, also needs no second shuffle.
+    """
+    for wave in waves(check_rates(lake, rates, dates, contract), ROWS_PER_WAVE):
+        staged = lake.staging.read(wave)
+        writes = [
+            partial(publish_gold, lake, staged, rates, wave, contract),
+            partial(publish_dead_letters, lake, staged, wave, contract),
+        ]
+        run_together(lake.root.spark, writes)
+        log.info("published the dates from %s to %s", wave[0], wave[-1])
+
+
+def check_rates(
+    lake: Lake, rates: DataFrame, dates: Collection[date], contract: Contract = STANDARD
+) -> dict[date, int]:
+    """Fail if a sale that these dates would publish lacks a rate; else give each one's staged rows.
+
+    A scan of the currency column clears nearly all dates. Only the others are deduplicated.
     """
-    staged = lake.staging.read(dates)
-    gold = gold_rows(staged, rates, contract)
-    # Staging is read date by date, and only deduplication mixes the dates up.
-    mixed = contract.repeats is not Repeats.KEEP
-    write_gold = partial(lake.gold.replace, gold, dates, regroup=mixed)
-    write_letters = partial(publish_dead_letters, lake, staged, dates, contract)
-    if _surely_rated(staged, rates, dates):
-        run_together(lake.root.spark, [write_gold, write_letters])
-    else:
-        write_gold()
-        write_letters()
-
-
-def _surely_rated(staged: DataFrame, rates: DataFrame, dates: Collection[date]) -> bool:
-    """Whether a scan of the currency column alone rules out a missing rate."""
-    if "proc_date" in rates.columns:
-        rated_days = rates.where(on_dates(dates)).groupBy("moneda_origen").count()
-        rates = rated_days.where(F.col("count") == len(dates))
-    codes = [row.moneda_origen for row in rates.take(_CODES_IN_FILTER)]
-    currency = F.col("moneda_origen")
-    return staged.where(currency.isNull() | ~currency.isin(codes)).count() == 0
+    currency = or_missing("moneda_origen").alias("moneda_origen")
+    counts = attach_rate(lake.staging.read(dates).groupBy("proc_date", currency).count(), rates)
+    by_date = counts.groupBy("proc_date").agg(F.sum("count"), F.bool_or(F.isnull("factor_usd")))
+    sizes, doubtful = dict.fromkeys(sorted(dates), 0), {}
+    for day, n_rows, has_unrated in sorted(by_date.collect()):
+        sizes[day] = n_rows
+        if has_unrated:
+            doubtful[day] = n_rows
+    for wave in waves(doubtful, ROWS_PER_WAVE):
+        sales = contract.repeats.apply(contract.valid_sales(lake.staging.read(wave)))
+        if (unrated := unrated_currency(sales, rates)) is not None:
+            raise MissingRate(unrated)
+    return sizes
+
+
+def publish_gold(
+    lake: Lake, staged: DataFrame, rates: DataFrame, dates: Collection[date], contract: Contract
+) -> None:
+    """Store the valid ones among the staged rows, in dollars, in the place of their dates' Gold."""
+    # Deduplication mixes the dates up, even if they were read one by one.
+    mixed = lake.staging.mixes_dates or contract.repeats is not Repeats.KEEP
+    lake.gold.replace(gold_rows(staged, rates, contract), dates, regroup=mixed)
 
 
 def publish_dead_letters(
     lake: Lake, staged: DataFrame, dates: Collection[date] = (), contract: Contract = STANDARD
 ) -> None:
     """Store the rejected ones among the staged rows in the place of their dates' dead letters."""
-    lake.dead_letters.replace(contract.dead_letters(staged), dates, regroup=False)
+    lake.dead_letters.replace(contract.dead_letters(staged), dates, regroup=lake.staging.mixes_dates)
 
 
 def transform_day(
@@ -102,16 +119,10 @@ def waves(sizes: Mapping[date, int], most_rows: int) -> Iterator[list[date]]:
         yield wave
 
 
-def _transform_in_waves(
-    lake: Lake, rates: DataFrame, sizes: Mapping[date, int], contract: Contract
-) -> None:
-    """Waves bound the shuffle space and the work that a failure loses.
-
-    A large date, being alone, also needs no second shuffle to be told apart from the others.
-    """
-    for dates in waves(sizes, ROWS_PER_WAVE):
-        transform(lake, rates, dates, contract)
-        log.info("published the dates from %s to %s", dates[0], dates[-1])
+def dates_between(table: DatedTable | FlatTable, first: date | str, last: date | str) -> list[date]:
+    """The table's dates from ``first`` to ``last``."""
+    first, last = as_date(first), as_date(last)
+    return [day for day in table.dates() if first <= day <= last]
 
 
 def backfill(
@@ -122,9 +133,9 @@ def backfill(
     contract: Contract = STANDARD,
 ) -> list[date]:
     """Transform every staged date from ``first`` to ``last``, and return those dates."""
-    sizes = lake.staging.sizes(as_date(first), as_date(last))
-    _transform_in_waves(lake, rates, sizes, contract)
-    return list(sizes)
+    dates = dates_between(lake.staging, first, last)
+    transform(lake, rates, dates, contract)
+    return dates
 
 
 def backfill_at_historic_rates(
@@ -139,7 +150,7 @@ def backfill_at_historic_rates(
     Gold then also stores the rate used and its date; the table returned reads these too.
     """
     gold = replace(lake.gold, schema=GOLD_WITH_RATE)
-    if sizes := lake.staging.sizes(as_date(first), as_date(last)):
-        rates = historic_rates(rate_versions, min(sizes), max(sizes))
-        _transform_in_waves(replace(lake, gold=gold), rates, sizes, contract)
+    if dates := dates_between(lake.staging, first, last):
+        rates = historic_rates(rate_versions, dates[0], dates[-1])
+        transform(replace(lake, gold=gold), rates, dates, contract)
     return gold

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.branches import BUENOS_AIRES, LIMA, SANTIAGO, Branch
 from tillbook.operators.conform import conform, well_formed
-from tillbook.plans import export, ingest
+from tillbook.plans import export, ingest, trail
 from tillbook.queries.snapshot import Snapshot
 from tillbook.reports import feeds
 from tillbook.schemas import SALE_COLUMNS
@@ -16,7 +16,7 @@ from tillbook.sources.rate_file import write_rate_file
 
 def _read_text_feed(snapshot: Snapshot, branch: Branch) -> DataFrame:
     records = conform(branch, snapshot.inbox(branch).raw(branch))
-    ingest.count_malformed(records)
+    ingest.report_damage(records)
     return well_formed(records).select("proc_date", *SALE_COLUMNS)
 
 
@@ -75,6 +75,16 @@ def export_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging history written out in the branches' own layouts, and read back from there."""
     snapshot = Snapshot(spark, data_dir)
     outbox = Inbox(scratch_folder(spark))
-    export.export_feeds(snapshot.staged(), outbox)
+    export.export_feeds(snapshot.staged(), outbox, regroup=snapshot.staging.mixes_dates)
     write_rate_file(snapshot.rate_lines(), outbox.rate_file)
     return export.exported_records(outbox)
+
+
+def trace_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored trail of what the daily run makes of each line, and which line each sale kept."""
+    snapshot = Snapshot(spark, data_dir)
+    lake = snapshot.empty_lake()
+    trail.trace_lines(snapshot.archive, lake, snapshot.rates())
+    ids = {name: F.col(name).cast("bigint") for name in ("file_id", "kept_file_id")}
+    feed, file_id, line_no, *outcome = lake.trail.schema
+    return lake.trail.read().withColumns(ids).select(feed, file_id, line_no, "proc_date", *outcome)

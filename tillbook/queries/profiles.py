@@ -27,6 +27,11 @@ def explore_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.profile_files(Snapshot(spark, data_dir).inbox())
 
 
+def describe_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary statistics of every column of the delivered files, per feed and date."""
+    return feeds.describe_files(Snapshot(spark, data_dir).inbox())
+
+
 def infer_feed_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each field of the text feeds, and the values that stand in its way."""
     return feeds.infer_types(Snapshot(spark, data_dir).archive)

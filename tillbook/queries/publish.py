@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.contract import FINITE_ONLY, STANDARD, Contract
 from tillbook.operators.dedupe import Repeats, survivors
-from tillbook.operators.gold import gold_rows
 from tillbook.operators.mend import MENDS
 from tillbook.plans import transform
 from tillbook.plans.refresh import refresh
@@ -97,8 +96,7 @@ def gold_keep_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Gold rows that rejecting NaN and infinite amounts would remove or change."""
     snapshot = Snapshot(spark, data_dir)
-    staged, rates = snapshot.staged(), snapshot.rates()
-    return gold_changes(gold_rows(staged, rates), gold_rows(staged, rates, FINITE_ONLY))
+    return gold_changes(snapshot.staged(), snapshot.rates(), FINITE_ONLY)
 
 
 def gold_at_historic_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,14 @@
 """The tables that hold each transaction once, across processing dates."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.operators.gold import PUBLISHED_VALUES, gold_rows
+from tillbook.plans import withdraw
 from tillbook.plans.serving import CurrentGold, SalesByDay, VersionHistory
+from tillbook.plans.transform import backfill
 from tillbook.queries.snapshot import Snapshot
+from tillbook.reports.quality import rejection_summary
 from tillbook.schemas import GOLD
 from tillbook.session import scratch_folder
 
@@ -28,7 +32,7 @@ def gold_by_sale_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current sales stored by day of sale, after applying the newest date to the history."""
     sales = SalesByDay(scratch_folder(spark))
     for gold in _history_then_newest(Snapshot(spark, data_dir)):
-        sales.apply(gold)
+        sales.merge(gold)
     return sales.table.read().select(
         "id_transaccion", "sale_date", "ciudad", "monto_usd", "proc_date"
     )
@@ -42,3 +46,16 @@ def gold_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.table.read().select(
         "id_transaccion", "version_no", *PUBLISHED_VALUES, "valid_from", "valid_to"
     )
+
+
+def withdraw_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current rows after withdrawing the published delivery that had the most rejected."""
+    snapshot = Snapshot(spark, data_dir)
+    lake, rates = snapshot.writable_lake(), snapshot.rates()
+    backfill(lake, rates)
+    current = CurrentGold(lake.root / "current")
+    current.merge(lake.gold.read())
+    deliveries = rejection_summary(lake.staging.read())
+    if worst := deliveries.orderBy(F.desc("reject_rate"), "proc_date", "moneda_origen").first():
+        withdraw.withdraw_delivery(lake, rates, worst.proc_date, worst.moneda_origen)
+    return current.table.read().select(*GOLD, "first_proc_date", "last_proc_date")

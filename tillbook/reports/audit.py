@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import is_finite
 from tillbook.operators.contract import STANDARD, Contract
-from tillbook.operators.currency import attach_rate, usd_amount
+from tillbook.operators.currency import attach_rate, convert_to_usd, usd_amount
+from tillbook.operators.dedupe import SURVIVOR_ORDER
 from tillbook.operators.gold import PUBLISHED_VALUES
 from tillbook.sources.lake import Lake
 
@@ -80,20 +81,37 @@ def reconcile(
     )
 
 
-def gold_changes(published: DataFrame, proposed: DataFrame) -> DataFrame:
-    """The Gold rows that publishing ``proposed`` would add, remove or change, old beside new."""
-    key = ["proc_date", "id_transaccion"]
-    values = F.struct(*PUBLISHED_VALUES)
+def gold_changes(
+    staged: DataFrame, rates: DataFrame, proposed: Contract, current: Contract = STANDARD
+) -> DataFrame:
+    """The Gold rows that a change of contract would add, remove or change, old beside new.
+
+    Both contracts judge each row in one scan, and one aggregate finds the survivors under both.
+    """
+    for contract in (current, proposed):
+        contract.require_unique_ids("a preview")
     old, new = F.col("old"), F.col("new")
+    # Where the contracts disagree on a row's id, it competes under each id for one of them.
+    entries = F.expr("""if(
+        old.id_transaccion != new.id_transaccion,
+        array(struct(old, NULL AS new), struct(NULL AS old, new)), array(struct(old, new)))""")
+    judged = proposed.with_sale(current.with_sale(staged, "old"), "new").select(F.inline(entries))
+    key = [F.coalesce(old[name], new[name]).alias(name) for name in ("proc_date", "id_transaccion")]
+
+    def survivor(side: str) -> Column:
+        ranked = F.struct(*[f"{side}.{name}" for name in SURVIVOR_ORDER])
+        return F.min(F.when(F.isnotnull(side), ranked)).alias(side)
+
+    rows = judged.groupBy(*key).agg(survivor("old"), survivor("new")).where(~old.eqNullSafe(new))
+    for side in ("old", "new"):
+        sales = convert_to_usd(rows.select("*", f"{side}.*"), rates)
+        published = F.when(F.isnotnull(side), F.struct(*PUBLISHED_VALUES))
+        rows = sales.withColumn(side, published).select(*rows.columns)
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
-    return (
-        published.select(*key, values.alias("old"))
-        .join(proposed.select(*key, values.alias("new")), key, "full")
-        .where(~old.eqNullSafe(new))
-        .select(
-            *key,
-            change.alias("change"),
-            *[old[name].alias(f"old_{name}") for name in PUBLISHED_VALUES],
-            *[new[name].alias(f"new_{name}") for name in PUBLISHED_VALUES],
-        )
+    return rows.where(~old.eqNullSafe(new)).select(
+        "proc_date",
+        "id_transaccion",
+        change.alias("change"),
+        *[old[name].alias(f"old_{name}") for name in PUBLISHED_VALUES],
+        *[new[name].alias(f"new_{name}") for name in PUBLISHED_VALUES],
     )

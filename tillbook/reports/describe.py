@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types
 
-from tillbook.functions.numbers import is_finite
+from tillbook.functions.dates import parse_day
+from tillbook.functions.numbers import is_finite, parse_amount
 from tillbook.functions.text import column
 from tillbook.operators.ordered import quantile, running_totals
+from tillbook.session import materialize
 
 COLUMN_PROFILE = {
     "column_name": "string",
@@ -18,6 +20,9 @@ COLUMN_PROFILE = {
     "non_null": "bigint",
 }
 
+# Where sums or squares would leave the range of a double, values are scaled by this, exactly.
+_SCALE = 2.0**600
+
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """One row per column, with its type, the table's row count and how many values are present.
@@ -36,24 +41,35 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     return profile.toDF(*COLUMN_PROFILE)
 
 
-def describe_numbers(rows: DataFrame, group: Sequence[str], number: Column) -> DataFrame:
+def describe_numbers(
+    rows: DataFrame, group: Sequence[str], number: Column, weight: Column | None = None
+) -> DataFrame:
     """Count, mean, sample deviation, extremes and quartiles of each group's finite numbers.
 
-    ``n_other`` counts the group's remaining rows.
+    ``n_other`` counts the group's remaining rows. With a ``weight``, a row stands for so many.
     """
     counts = rows.groupBy(*group, F.when(is_finite(number), number).alias("value")).agg(
-        F.count("*").alias("n_rows")
+        F.sum(F.lit(1) if weight is None else weight).alias("n_rows")
     )
     value, n = F.col("value"), F.col("n")
     weighted = counts.withColumn("n", F.when(value.isNotNull(), F.col("n_rows")).otherwise(0))
-    ranked = running_totals(weighted.withColumn("sum", value * n), group, "value", ["n", "sum"])
-    mean = F.try_divide("sum_total", "n_total")
-    squares = F.sum(n * (value - mean) * (value - mean))
+    sums = {"sum": value * n, "small_sum": value / _SCALE * n}
+    ranked = running_totals(weighted.withColumns(sums), group, "value", ["n", *sums])
+    plain_mean = F.try_divide("sum_total", "n_total")
+    scaled_mean = F.try_divide("small_sum_total", "n_total") * _SCALE
+    mean = F.when(is_finite(plain_mean), plain_mean).otherwise(scaled_mean)
+
+    def deviation(scale: float) -> Column:
+        offset = value * scale - mean * scale
+        return F.sqrt(F.try_divide(F.sum(n * offset * offset), F.sum(n) - 1)) / scale
+
+    size = F.max(F.abs(value))
+    std = F.when(size > 1e100, deviation(1 / _SCALE)).when(size < 1e-100, deviation(_SCALE))
     return ranked.groupBy(*group).agg(
         F.sum(n).alias("n_values"),
         F.sum(F.col("n_rows") - n).alias("n_other"),
         F.max(mean).alias("mean"),
-        F.sqrt(F.try_divide(squares, F.sum(n) - 1)).alias("std"),
+        std.otherwise(deviation(1.0)).alias("std"),
         F.min(value).alias("min_value"),
         quantile("value", "n", 0.25).alias("q1"),
         quantile("value", "n", 0.5).alias("median"),
@@ -108,6 +124,37 @@ def value_shapes(rows: DataFrame, group: Sequence[str], columns: Sequence[str])
     )
 
 
+def describe_cells(cells: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Describe each group's text ``value`` as what over half of it is: a number, a date or text.
+
+    ``n_typed`` counts those numbers or days, and dates are described in days since 1970.
+    """
+    value, n = F.col("value"), F.col("count")
+    amount, day = parse_amount(value), F.unix_date(parse_day(value))
+    counts = cells.where(value.isNotNull()).groupBy(*group, "value").count()
+    typed = counts.withColumns({"amount": amount, "day": day}).select(
+        *counts.columns,
+        F.when(is_finite("amount"), "number").when(F.isnotnull("day"), "date").alias("kind"),
+        F.coalesce("amount", "day").alias("number"),
+    )
+    typed = materialize(typed)
+
+    def prevails(kind: str) -> Column:
+        return 2 * F.sum(F.when(F.col("kind") == kind, n)) > F.sum(n)
+
+    columns = typed.groupBy(*group).agg(
+        F.when(prevails("number"), "number").when(prevails("date"), "date").otherwise("text").alias("kind"),
+        F.sum(n).alias("n_values"),
+        F.count("*").alias("n_unique"),
+        F.max(F.struct(n, value))["value"].alias("top_value"),
+        F.max(n).alias("top_count"),
+    )
+    key = [*group, "kind"]
+    numbers = describe_numbers(typed.where("kind IS NOT NULL"), key, F.col("number"), n)
+    numbers = numbers.drop("n_other").withColumnRenamed("n_values", "n_typed")
+    return columns.join(numbers, key, "left").fillna(0, "n_typed")
+
+
 def describe_table(rows: DataFrame) -> dict[str, DataFrame]:
     """The fitting description of the table's ``numbers``, ``dates`` and ``text``, if it has any.
 

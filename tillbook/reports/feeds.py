@@ -13,14 +13,15 @@ from tillbook.functions.numbers import parse_amount
 from tillbook.functions.text import MISSING
 from tillbook.operators.conform import conform, read_fields, well_formed
 from tillbook.operators.frames import evaluate_once, lookup_table, union_all
-from tillbook.reports.describe import COLUMN_PROFILE, profile_columns
+from tillbook.reports.describe import COLUMN_PROFILE, describe_cells, profile_columns
 from tillbook.schemas import SALE_COLUMNS
 from tillbook.session import materialize
+from tillbook.sources.cells import CELL_READERS, CELLS
 from tillbook.sources.deliveries import Deliveries, Inbox
-from tillbook.sources.inferred import read_inferred
+from tillbook.sources.inferred import count_unreadable, read_inferred
 from tillbook.sources.tables import empty
 
-_PLACE = ("proc_date", "file_id", "line_no")
+_PLACE = ("proc_date", "file_id", "split", "line_in_split", "line_no")
 _VALUE_CLASSES = ("n_missing", "n_integer", "n_decimal", "n_date", "n_text")
 
 
@@ -56,8 +57,7 @@ def preview(deliveries: Deliveries, n_records: int = 10) -> DataFrame:
     """Each feed's first well-formed records in staging form, to check the mapping."""
     dates = deliveries.dates()
     first = union_all(_first_records(deliveries, branch, dates, n_records) for branch in BRANCHES)
-    record_no = F.row_number().over(Window.partitionBy("feed").orderBy(*_PLACE))
-    return first.select("feed", record_no.alias("record_no"), *SALE_COLUMNS)
+    return first.select("feed", "record_no", *SALE_COLUMNS)
 
 
 def _first_records(
@@ -67,9 +67,11 @@ def _first_records(
     n_dates = 1
     while True:
         records = well_formed(conform(branch, deliveries.raw(branch, dates[:n_dates])))
-        first = records.orderBy(*_PLACE).limit(n_records).toArrow()
-        if first.num_rows == n_records or n_dates >= len(dates):
-            return records.sparkSession.createDataFrame(first, records.schema)
+        place = [name for name in _PLACE if name in records.columns]
+        record_no = F.row_number().over(Window.partitionBy("feed").orderBy(*place)).alias("record_no")
+        first = records.orderBy(*place).limit(n_records).select("feed", record_no, *SALE_COLUMNS)
+        if (found := first.toArrow()).num_rows == n_records or n_dates >= len(dates):
+            return records.sparkSession.createDataFrame(found, first.schema)
         n_dates *= 2
 
 
@@ -92,17 +94,32 @@ def profile_feeds(deliveries: Deliveries) -> DataFrame:
 def profile_files(inbox: Inbox) -> DataFrame:
     """The columns that each feed's files turn out to have when read without any schema.
 
-    Unlike ``profile_feeds`` it shows inferred types, and columns that the jobs ignore.
+    Unlike ``profile_feeds`` it shows inferred types, and columns that the jobs ignore or that only
+    some files have. ``n_unreadable`` counts the feed's lines that are not among its rows.
     """
-    profiles = [empty(inbox.location.spark, {"feed": "string", **COLUMN_PROFILE})]
-    for branch in BRANCHES:
-        feed = inbox.feed(branch)
-        if feed.dates():
-            profile = materialize(profile_columns(read_inferred(feed.location, branch.file_format)))
-            profiles.append(profile.withColumn("feed", F.lit(branch.feed)))
+    columns = {"feed": "string", **COLUMN_PROFILE, "n_unreadable": "bigint"}
+    profiles = [empty(inbox.location.spark, columns)]
+    for branch in _delivering(inbox):
+        files = inbox.feed(branch).location, branch.file_format
+        facts = {"feed": F.lit(branch.feed), "n_unreadable": F.lit(count_unreadable(*files))}
+        profiles.append(materialize(profile_columns(read_inferred(*files))).withColumns(facts))
     return union_all(profiles)
 
 
+def describe_files(inbox: Inbox) -> DataFrame:
+    """Per feed and date, summary statistics of every column that any of its files has values in."""
+    rows = [empty(inbox.location.spark, {"feed": "string", "proc_date": "date", "cells": CELLS})]
+    for branch in _delivering(inbox):
+        files = CELL_READERS[branch.file_format](inbox.feed(branch).location, basePath=inbox.feed(branch).location.path)
+        rows.append(files.select(F.lit(branch.feed).alias("feed"), "proc_date", "cells"))
+    cells = union_all(rows).select("feed", "proc_date", F.inline_outer("cells"))
+    return describe_cells(cells, ["feed", "proc_date", "column_name"])
+
+
+def _delivering(inbox: Inbox) -> list[Branch]:
+    return [branch for branch in BRANCHES if inbox.feed(branch).dates()]
+
+
 def _value_class(text: Column) -> Column:
     return (
         F.when(text.isNull() | text.isin("", MISSING), "n_missing")

@@ -12,7 +12,7 @@ from tillbook.functions.numbers import is_finite
 from tillbook.functions.receipts import is_placeholder
 from tillbook.functions.text import or_missing, recode
 from tillbook.operators.contract import STANDARD, Contract
-from tillbook.operators.frames import evaluate_once
+from tillbook.operators.frames import evaluate_once, possibly_matching
 from tillbook.operators.sampling import sample_per_group
 from tillbook.schemas import SALE_COLUMNS
 
@@ -43,18 +43,14 @@ def rejection_sample(
     return sample.select(*group, "sample_no", "group_rows", *SALE_COLUMNS)
 
 
-def _daily_outcomes(staged: DataFrame, contract: Contract) -> DataFrame:
+def _daily_outcomes(checked: DataFrame) -> DataFrame:
     """Per id and date, its ``rejected_rows`` and whether it ``has_valid`` ones.
 
     This leaves even a placeholder id with no more rows than there are dates.
     """
-    return (
-        contract.check(staged)
-        .groupBy(or_missing("id_transaccion").alias("id_transaccion"), "proc_date")
-        .agg(
-            F.count_if(~F.col("is_valid")).alias("rejected_rows"),
-            F.bool_or("is_valid").alias("has_valid"),
-        )
+    return checked.groupBy("id_transaccion", "proc_date").agg(
+        F.count_if(~F.col("is_valid")).alias("rejected_rows"),
+        F.bool_or("is_valid").alias("has_valid"),
     )
 
 
@@ -65,8 +61,10 @@ def rejection_resolution(staged: DataFrame, contract: Contract = STANDARD) -> Da
     first_rejected = F.min(rejected_on).over(Window.partitionBy("id_transaccion"))
     resolves = F.col("has_valid") & (day >= F.col("first_rejected"))
     last_date = staged.agg(F.max(day)).scalar()
+    checked = contract.check(staged).withColumn("id_transaccion", or_missing("id_transaccion"))
+    rejected_ids = checked.where("NOT is_valid").select("id_transaccion")
     return (
-        _daily_outcomes(staged, contract)
+        _daily_outcomes(possibly_matching(checked, rejected_ids))
         .withColumn("first_rejected", first_rejected)
         .where(F.col("first_rejected").isNotNull())
         .groupBy("id_transaccion")

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import is_finite
 from tillbook.operators.contract import STANDARD, Contract, with_amount
+from tillbook.session import materialize
 
-# The rank of a quantile is off by at most one part in this many.
-QUANTILE_ACCURACY = 4_000
+# With this many entries per level, the rank of a quantile is all but surely within 0.05 %.
+QUANTILE_ENTRIES = 8_192
 # Distinct counts keep the 2**14 least hashes: exact up to there, then within 0.8 % typically.
 DISTINCT_LOG2_ENTRIES = 14
 # Partial sketches are merged in this many groups before the final merge.
@@ -17,26 +18,33 @@ MERGE_GROUPS = 64
 
 
 def amount_quartiles(staged: DataFrame) -> DataFrame:
-    """Approximate quartiles of each feed's finite amounts, per date and for ``ALL`` dates."""
-    quartiles = F.percentile_approx("monto", [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
-    return (
+    """Approximate quartiles of each feed's finite amounts, per date and for ``ALL`` dates.
+
+    KLL sketches are merged in groups of tasks, then per date, and last across the dates.
+    """
+    merged = F.kll_merge_agg_double("sketch", QUANTILE_ENTRIES).alias("sketch")
+    daily = materialize(
         with_amount(staged)
         .where(is_finite("monto"))
-        .groupingSets(
-            [["moneda_origen", "proc_date"], ["moneda_origen"]], "moneda_origen", "proc_date"
-        )
-        .agg(F.count("*").alias("n_values"), quartiles.alias("quartiles"))
-        .selectExpr(
-            "moneda_origen",
-            "coalesce(string(proc_date), 'ALL') AS period",
-            "n_values",
-            "quartiles[0] AS q1",
-            "quartiles[1] AS median",
-            "quartiles[2] AS q3",
-        )
+        .groupBy("moneda_origen", "proc_date", _merge_group())
+        .agg(F.kll_sketch_agg_double("monto", QUANTILE_ENTRIES).alias("sketch"))
+        .groupBy("moneda_origen", F.col("proc_date").cast("string").alias("period"))
+        .agg(merged)
+    )
+    overall = daily.groupBy("moneda_origen", F.lit("ALL")).agg(merged)
+    shares = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+    return daily.union(overall).select(
+        "moneda_origen",
+        "period",
+        F.kll_sketch_get_n_double("sketch").alias("n_values"),
+        *[F.kll_sketch_get_quantile_double("sketch", F.lit(p)).alias(q) for q, p in shares.items()],
     )
 
 
+def _merge_group() -> Column:
+    return F.spark_partition_id() % MERGE_GROUPS
+
+
 def distinct_transactions(staged: DataFrame, contract: Contract = STANDARD) -> DataFrame:
     """Estimated distinct valid ids per date, over its last seven days and to date.
 
@@ -45,15 +53,17 @@ def distinct_transactions(staged: DataFrame, contract: Contract = STANDARD) -> D
     """
     # The sketch skips empty text, which is an ordinary id here; its hash is not skipped.
     sketch = F.theta_sketch_agg(F.xxhash64("id_transaccion"), DISTINCT_LOG2_ENTRIES)
+    united = F.theta_union_agg("sketch", DISTINCT_LOG2_ENTRIES)
     daily = (
         contract.valid_sales(staged)
-        .groupBy("proc_date")
+        .groupBy("proc_date", _merge_group())
         .agg(F.count("*").alias("valid_rows"), sketch.alias("sketch"))
+        .groupBy("proc_date")
+        .agg(F.sum("valid_rows").alias("valid_rows"), united.alias("sketch"))
     )
 
     def estimate(days: WindowSpec) -> Column:
-        united = F.theta_union_agg("sketch", DISTINCT_LOG2_ENTRIES).over(days)
-        return F.theta_sketch_estimate(united)
+        return F.theta_sketch_estimate(united.over(days))
 
     # One row per date, so the calendar bounds this window.
     to_date = Window.orderBy(F.unix_date("proc_date"))
@@ -73,7 +83,7 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.00
     sized to stay within a quarter of ``share``, and the cut is made at three quarters.
     """
     counters, wanted = round(16 / share), round(2 / share)
-    partial = rows.groupBy(F.spark_partition_id() % MERGE_GROUPS).agg(
+    partial = rows.groupBy(_merge_group()).agg(
         F.count("*").alias("n_rows"),
         *[F.expr(f"approx_top_k_accumulate(`{c}`, {counters}) AS `{c}`") for c in columns],
     )

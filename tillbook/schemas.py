@@ -26,6 +26,19 @@ QUARANTINE: Schema = {
     "cause": "string",
 }
 
+TRAIL: Schema = {
+    "feed": "string",
+    "file_id": "string",
+    "line_no": "bigint",
+    "fate": "string",
+    "id_transaccion": "string",
+    "motivo_rechazo": "string",
+    "monto_usd": "double",
+    "kept_feed": "string",
+    "kept_file_id": "string",
+    "kept_line_no": "bigint",
+}
+
 RATE_LINES: Schema = {
     "line_no": "bigint",
     "codigo_moneda": "string",

@@ -1,7 +1,8 @@
 """The places from which deliveries are read. A delivery is all files of one processing date.
 
 Every source gives the same raw records: ``proc_date``, ``file_id``, ``line_no``, and either
-``raw_line`` or, for a Parquet feed, its typed fields.
+``raw_line`` or, for a Parquet feed, its typed fields. Lines read from files may lack ``line_no``
+until ``with_line_numbers`` is applied.
 """
 
 from collections.abc import Collection, Sequence
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 
 from tillbook.branches import BRANCHES, Branch
 from tillbook.functions.dates import date_literal
+from tillbook.functions.text import BYTE_ORDER_MARK
+from tillbook.operators.frames import lookup_table, skew_join
 from tillbook.session import run_together
 from tillbook.sources.feed_files import record_schema, scan
 from tillbook.sources.rate_file import RATE_FILE_NAME
@@ -24,18 +27,22 @@ from tillbook.sources.tables import DatedTable, FlatTable, dates_in, empty
 # A longer file is restored in parts, so that no task has to write all of it.
 LINES_PER_PART = 1_000_000
 
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+type Dates = Collection[date] | None
+
 _PLACE = {"proc_date": "date", "file_id": "string", "line_no": "bigint"}
 
 
 class Deliveries(Protocol):
     """What the jobs need from a source of deliveries."""
 
+    # Whether a task that reads them may get rows of many dates.
+    mixes_dates: bool
+
     def dates(self) -> list[date]:
         """The processing dates for which any branch delivered, in order."""
 
-    def raw(self, branch: Branch, dates: Collection[date] | None = None) -> DataFrame:
-        """One branch's raw records of these dates, or of all."""
+    def raw(self, branch: Branch, dates: Dates = None, *, placed: bool = False) -> DataFrame:
+        """One branch's raw records of these dates, or of all; ``placed`` if lines need numbers."""
 
 
 @dataclass(frozen=True)
@@ -43,6 +50,7 @@ class Archive:
     """Deliveries kept as one Parquet table per feed, with a row for each delivered line."""
 
     location: Location
+    mixes_dates = True
 
     def _table(self, branch: Branch) -> FlatTable:
         number = "row_no" if branch.file_format == "parquet" else "line_no"
@@ -53,7 +61,7 @@ class Archive:
         days = [self.raw(branch).select("proc_date") for branch in BRANCHES]
         return dates_in(reduce(DataFrame.union, days))
 
-    def raw(self, branch: Branch, dates: Collection[date] | None = None) -> DataFrame:
+    def raw(self, branch: Branch, dates: Dates = None, *, placed: bool = False) -> DataFrame:
         return self._table(branch).read(dates).withColumnRenamed("row_no", "line_no")
 
     def stream(self, branch: Branch) -> DataFrame:
@@ -70,12 +78,14 @@ class DropFolder:
 
     location: Location
     proc_date: date
+    mixes_dates = False
 
     def dates(self) -> list[date]:
         return [self.proc_date]
 
-    def raw(self, branch: Branch, dates: Collection[date] | None = None) -> DataFrame:
-        records = scan(branch, [self.location / f"{branch.dataset}.{branch.file_format}"])
+    def raw(self, branch: Branch, dates: Dates = None, *, placed: bool = False) -> DataFrame:
+        file = self.location / f"{branch.dataset}.{branch.file_format}"
+        records = scan(branch, [file], placed=placed)
         wanted = dates is None or self.proc_date in dates
         return records.withColumn("proc_date", date_literal(self.proc_date)).where(F.lit(wanted))
 
@@ -85,6 +95,7 @@ class Inbox:
     """Delivered files in dated folders, such as ``ventas_lima/proc_date=2026-06-10``."""
 
     location: Location
+    mixes_dates = False
 
     @property
     def rate_file(self) -> Location:
@@ -98,12 +109,11 @@ class Inbox:
     def dates(self) -> list[date]:
         return sorted({day for branch in BRANCHES for day in self.feed(branch).dates()})
 
-    def raw(self, branch: Branch, dates: Collection[date] | None = None) -> DataFrame:
+    def raw(self, branch: Branch, dates: Dates = None, *, placed: bool = False) -> DataFrame:
         feed = self.feed(branch)
-        columns = {**_PLACE, **feed.schema}
         if folders := feed.folders(dates):
-            return scan(branch, folders, feed.location).select(*columns)
-        return empty(feed.spark, columns)
+            return scan(branch, folders, feed.location, placed)
+        return empty(feed.spark, {**_PLACE, **feed.schema})
 
     def restore(
         self,
@@ -118,10 +128,14 @@ class Inbox:
     def _restore(self, archive: Archive, branch: Branch, lines_per_part: int) -> None:
         feed = self.feed(branch)
         if branch.file_format == "parquet":
-            feed.replace(archive.raw(branch), regroup=False)
+            feed.replace(archive.raw(branch))
             return
         part = F.concat_ws("-", "file_id", F.floor((F.col("line_no") - 1) / lines_per_part))
-        lines = archive.raw(branch).select("proc_date", part.alias("part"), "line_no", "raw_line")
+        lines = archive.raw(branch).withColumn("part", part)
+        if branch.file_format == "csv":
+            file = ["proc_date", "file_id"]
+            headers = lines.where("line_no = 1").groupBy(*file).agg(F.min("raw_line").alias("header"))
+            lines = skew_join(lines, lookup_table(headers), file, "left")
         in_part = Window.partitionBy("proc_date", "part").orderBy("line_no")
         (
             lines.withColumn("opens_part", F.row_number().over(in_part) == 1)
@@ -137,14 +151,15 @@ class Inbox:
 def _line_as_written(branch: Branch) -> Column:
     """The line such that it reads back unchanged.
 
-    A CSV part that does not begin with its file's header gets one. Readers drop a byte order mark
+    A CSV part that does not begin with its file's header gets it. Readers drop a byte order mark
     that opens a file and a carriage return that ends a line, so where these belong to the line
     they are doubled.
     """
     line = F.col("raw_line")
-    opening = F.when(line.startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
+    opening = F.when(line.startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK)
     if branch.file_format == "csv":
-        opening = F.when(F.col("line_no") != 1, ",".join(branch.fields) + "\n").otherwise(opening)
+        header = F.concat_ws("", "header", F.lit("\n"))
+        opening = F.when(F.col("line_no") != 1, header).otherwise(opening)
     not_a_line = F.raise_error(F.lit("an archived line holds a line feed"))
     ending = F.when(line.contains("\n"), not_a_line).when(line.endswith("\r"), "\r")
     return F.concat_ws("", F.when(F.col("opens_part"), opening), line, ending).alias("raw_line")

@@ -1,18 +1,18 @@
-"""Scans of delivered files that know each record's file and line, however large the files are."""
+"""Scans of delivered files that know where each record came from."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.branches import Branch
-from tillbook.schemas import Schema, ddl
+from tillbook.functions.numbers import value_as_text
+from tillbook.operators.frames import union_all
+from tillbook.schemas import Schema
+from tillbook.sources.parquet_files import read_by_layout
 from tillbook.sources.storage import Location
-
-# With more file splits than this, their index is shuffled rather than broadcast.
-MAX_BROADCAST_SPLITS = 500_000
-
-_MIN_SCAN_TASKS = "spark.sql.files.minPartitionNum"
+from tillbook.sources.tables import empty
+from tillbook.sources.text_files import read_lines
 
 
 class WrongLayout(ValueError):
@@ -26,71 +26,38 @@ def record_schema(branch: Branch) -> Schema:
     return {"raw_line": "string"}
 
 
-def scan(branch: Branch, places: Sequence[Location], base: Location | None = None) -> DataFrame:
+def scan(
+    branch: Branch, places: Sequence[Location], base: Location | None = None, placed: bool = False
+) -> DataFrame:
     """The raw records in ``places``, with ``file_id`` (the path) and ``line_no`` (from 1).
 
-    Folders named ``key=value`` below ``base`` add their columns.
+    Dated folders below ``base`` add ``proc_date``. For the line numbers of text, and ``placed``,
+    see ``read_lines``; CSV is always placed, since its header has to be known.
     """
-    spark = places[0].spark
-    reader = spark.read.schema(ddl(record_schema(branch)))
-    if base:
-        reader = reader.option("basePath", base.path)
-    paths = [place.path for place in places]
-    file_id = F.col("_metadata.file_path").alias("file_id")
+    options = {"basePath": base.path} if base else {}
     if branch.file_format == "parquet":
-        records = reader.parquet(*paths)
-        _check_layout(branch, records)
-        return records.select("*", file_id, (F.col("_metadata.row_index") + 1).alias("line_no"))
-
-    _pin_file_splits(spark)
-    lines = reader.text(paths, lineSep="\n").select(
-        "*",
-        file_id,
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("position"),
-    )
-    line = F.col("raw_line")
-    without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    numbered = _number_lines(lines, broadcast=_most_splits(places) <= MAX_BROADCAST_SPLITS)
-    return numbered.withColumn("raw_line", without_return)
+        return _parquet_records(branch, places, options)
+    return read_lines(places, placed=placed or branch.file_format == "csv", **options)
 
 
-def _check_layout(branch: Branch, records: DataFrame) -> None:
-    """Spark reads an absent column as nulls, so a field that was renamed would go unnoticed.
+def _parquet_records(branch: Branch, places: Sequence[Location], options: dict) -> DataFrame:
+    """A field is given as text unless it has its usual type in every file.
 
-    One file stands for all, since a branch writes them with one program.
+    A file that lacks a field gives a single row instead of its records, whose ``fault`` says so.
     """
-    for file in sorted(records.inputFiles())[-1:]:
-        present = {name.lower() for name in records.sparkSession.read.parquet(file).columns}
-        if absent := [name for name in branch.fields if name not in present]:
-            raise WrongLayout(f"{file} lacks the fields {', '.join(absent)}")
-
-
-def _number_lines(lines: DataFrame, broadcast: bool) -> DataFrame:
-    """Turn positions within splits into line numbers without sorting or gathering a file.
-
-    A counting pass finds where each split starts. Catalyst drops it if ``line_no`` goes unused.
-    """
-    splits = lines.groupBy("file_id", "split").agg(
-        F.count("*").alias("n_lines"), F.max("position").alias("last_position")
-    )
-    last_line = F.sum("n_lines").over(Window.partitionBy("file_id").orderBy("split"))
-    index = splits.select("file_id", "split", (last_line - F.col("last_position")).alias("shift"))
-    return (
-        lines.join(F.broadcast(index) if broadcast else index, ["file_id", "split"], "left")
-        .withColumn("line_no", F.col("position") + F.col("shift"))
-        .drop("split", "position", "shift")
-    )
-
-
-def _pin_file_splits(spark: SparkSession) -> None:
-    """Make both passes split files alike. By default splits follow the number of executors."""
-    if spark.conf.get(_MIN_SCAN_TASKS, None) is None:
-        spark.conf.set(_MIN_SCAN_TASKS, spark.sparkContext.defaultParallelism)
-
-
-def _most_splits(places: Sequence[Location]) -> int:
-    """An upper bound on the number of splits. Spark cuts below 4 MB only to give each core one."""
-    sizes = [place.files_and_bytes() for place in places]
-    n_cores = int(places[0].spark.conf.get(_MIN_SCAN_TASKS))
-    return n_cores + sum(files + size // (4 * 2**20) for files, size in sizes)
+    dated = {"proc_date": "date"} if options else {}
+    usual, sound, parts = record_schema(branch), [], []
+    for records, files in read_by_layout(places, **options):
+        if absent := [name for name in usual if name not in records.columns]:
+            fault = F.lit(f"lacks the fields {', '.join(absent)}").alias("fault")
+            parts.append(files.select(*dated, F.col("path").alias("file_id"), fault))
+        else:
+            sound.append(records)
+    unusual = {name for part in sound for name, kind in part.dtypes if usual.get(name, kind) != kind}
+    place = ("_metadata.file_path AS file_id", "_metadata.row_index + 1 AS line_no")
+    for records in sound:
+        types = dict(records.dtypes)
+        as_text = {name: value_as_text(F.col(name), types[name]) for name in unusual}
+        parts.append(records.selectExpr(*dated, *place, *usual).withColumns(as_text))
+    columns = {**dated, "file_id": "string", "line_no": "bigint", **usual}
+    return union_all([empty(places[0].spark, columns | dict.fromkeys(unusual, "string")), *parts], fill_missing=True)

@@ -1,18 +1,27 @@
-"""Reading an unfamiliar file with inferred types, to explore it before it gets a schema."""
+"""Reading unfamiliar files with inferred types, to explore them before they get a schema."""
 
+import uuid
+from collections import defaultdict
 from collections.abc import Sequence
 from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tillbook.functions.dates import parse_day
+from tillbook.functions.numbers import parse_amount, value_as_text
 from tillbook.functions.text import column
+from tillbook.operators.frames import union_all
+from tillbook.session import materialize
+from tillbook.sources.cells import csv_cells, json_cells
+from tillbook.sources.parquet_files import read_by_layout
 from tillbook.sources.storage import Location
 
-_OPTIONS = {
-    "csv": {"header": "true", "inferSchema": "true", "escape": '"'},
-    "json": {},
-    "parquet": {},
-}
+# Files with more distinct column names are refused; ``describe_cells`` takes any number.
+MAX_COLUMNS = 2_000
+
+_ALL_BELOW = {"recursiveFileLookup": "true"}
 
 
 def read_inferred(
@@ -20,16 +29,98 @@ def read_inferred(
 ) -> DataFrame:
     """Read CSV, JSON Lines or Parquet, by default as the name's extension says.
 
-    A folder stands for all files below it, and types are inferred from all their rows.
-    In ``date_columns``, what is no date becomes null.
+    A folder stands for all files below it. The result has every column that any of them has, null
+    in the others, with a type that fits all its values. Unreadable lines give no row. In
+    ``date_columns``, what is no date becomes null.
     """
-    file_format = file_format or PurePosixPath(file.path).suffix.lstrip(".")
-    if file_format not in _OPTIONS:
-        raise ValueError(f"the format of {file.path} must be one of: {', '.join(_OPTIONS)}")
     # In a session of its own, so that keys such as "total" and "Total" can be two columns.
     session = file.spark.newSession()
     session.conf.set("spark.sql.caseSensitive", "true")
-    reader = session.read.options(recursiveFileLookup="true", **_OPTIONS[file_format])
-    rows = reader.load(file.path, file_format)
+    rows = _READERS[_format_of(file, file_format)](Location(session, file.path))
     dates = {name: column(name).try_cast("date").alias(name) for name in date_columns}
     return rows.select(*[dates.get(name, column(name)) for name in rows.columns])
+
+
+def count_unreadable(file: Location, file_format: str | None = None) -> int:
+    """The lines that ``read_inferred`` leaves out: those of JSON Lines that are no object."""
+    if _format_of(file, file_format) != "json":
+        return 0
+    return json_cells(file, **_ALL_BELOW).where("cells IS NULL").count()
+
+
+def _format_of(file: Location, file_format: str | None) -> str:
+    file_format = file_format or PurePosixPath(file.path).suffix.lstrip(".")
+    if file_format not in _READERS:
+        raise ValueError(f"the format of {file.path} must be one of: {', '.join(_READERS)}")
+    return file_format
+
+
+def _readings(text: Column) -> dict[str, Column]:
+    """The text as each type that a CSV column can have, narrowest first; null if it is none."""
+    return {
+        "int": text.try_cast("int"),
+        "bigint": text.try_cast("bigint"),
+        "double": parse_amount(text),
+        "date": parse_day(text),
+        "boolean": F.when(F.lower(text).isin("true", "false"), F.lower(text) == "true"),
+        "string": text,
+    }
+
+
+def _read_csv(file: Location) -> DataFrame:
+    """A name that occurs again in one header gets its position appended."""
+    named = F.expr("""transform(cells, cell -> named_struct(
+        'name', if(
+            array_position(cells.column_name, cell.column_name) = cell.column_no,
+            cell.column_name, concat(cell.column_name, '_', cell.column_no)),
+        'value', cell.value))""")
+    rows = materialize(csv_cells(file, **_ALL_BELOW).select(named.alias("cells")))
+    value = F.col("value")
+    fits = [(F.count(read) == F.count(value)).alias(kind) for kind, read in _readings(value).items()]
+    columns = (
+        rows.select(F.posexplode("cells"))
+        .groupBy("col.name", "col.value")
+        .agg(F.min("pos").alias("position"))
+        .groupBy("name")
+        .agg(F.min("position").alias("position"), *fits)
+        .orderBy("position", "name")
+        .take(MAX_COLUMNS + 1)
+    )
+    if len(columns) > MAX_COLUMNS:
+        raise ValueError(f"{file.path} has more than {MAX_COLUMNS} different columns")
+
+    def typed(name: str, kind: str) -> Column:
+        text = F.get(F.filter("cells", lambda cell: cell["name"] == name), 0)["value"]
+        return _readings(text)[kind].alias(name)
+
+    kinds = list(_readings(value))
+    return rows.select(*[typed(found.name, next(k for k in kinds if found[k])) for found in columns])
+
+
+def _read_json(file: Location) -> DataFrame:
+    damage = f"damage_{uuid.uuid4().hex}"
+    inferred = file.spark.read.load(file.path, "json", columnNameOfCorruptRecord=damage, **_ALL_BELOW)
+    objects = json_cells(file, **_ALL_BELOW).where("cells IS NOT NULL")
+    # Spark also infers columns from arrays of objects and from lines with text after an object.
+    keys = {row[0] for row in objects.select(F.explode("cells.column_name")).distinct().collect()}
+    record = F.from_json("raw_line", StructType([f for f in inferred.schema if f.name in keys]))
+    return objects.select(F.explode(F.array(record)).alias("record")).select("record.*")
+
+
+def _read_parquet(file: Location) -> DataFrame:
+    """A column whose type differs between files becomes a double if all are numbers, else text."""
+    parts, types = [rows for rows, _ in read_by_layout([file], **_ALL_BELOW)], defaultdict(set)
+    for name, kind in (pair for rows in parts for pair in rows.dtypes):
+        types[name].add(kind)
+
+    def agreed(name: str, kind: str) -> Column:
+        if len(types[name]) == 1:
+            return column(name)
+        is_number = types[name] <= {"tinyint", "smallint", "int", "bigint", "float", "double"}
+        return column(name).cast("double") if is_number else value_as_text(column(name), kind)
+
+    parts = [rows.select(*[agreed(*pair).alias(pair[0]) for pair in rows.dtypes]) for rows in parts]
+    return union_all(parts, fill_missing=True) if parts else file.spark.range(0).drop("id")
+
+
+_READERS = {"csv": _read_csv, "json": _read_json, "parquet": _read_parquet}

@@ -12,7 +12,7 @@ JSON_LINES = {"ignoreNullFields": "false", "mode": "FAILFAST"}
 
 @dataclass(frozen=True)
 class Lake:
-    """Staging, Gold, dead letters and quarantine, each partitioned by processing date.
+    """Staging, Gold, dead letters and the tables that account for them, each partitioned by processing date.
 
     Jobs that only read staging also accept a flat table in its place.
     """
@@ -22,6 +22,8 @@ class Lake:
     gold: DatedTable
     dead_letters: DatedTable
     quarantine: DatedTable
+    withdrawn: DatedTable
+    trail: DatedTable
 
     @classmethod
     def at(cls, root: Location) -> Self:
@@ -34,4 +36,6 @@ class Lake:
                 root / "errors", schemas.DEAD_LETTERS, "json", options=JSON_LINES
             ),
             quarantine=DatedTable(root / "quarantine", schemas.QUARANTINE),
+            withdrawn=DatedTable(root / "withdrawn", schemas.STAGING),
+            trail=DatedTable(root / "trail", schemas.TRAIL),
         )

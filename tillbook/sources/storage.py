@@ -18,6 +18,11 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rstrip("/").rpartition("/")[2]
+
     @cached_property
     def _hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -52,10 +57,15 @@ class Location:
                 return self / name
         return None
 
-    def files_and_bytes(self) -> tuple[int, int]:
-        """How many files lie here, at any depth, and their total size."""
-        summary = self._file_system.getContentSummary(self._hadoop_path)
-        return summary.getFileCount(), summary.getLength()
+    def data_files(self) -> list["Location"]:
+        """The entries of this folder that Spark's readers would not skip as hidden."""
+        return [self / name for name in self.names() if not name.startswith(("_", "."))]
+
+    def move_to(self, target: "Location") -> None:
+        """Give this file another path, at which there must be none yet."""
+        self._file_system.mkdirs(target._hadoop_path.getParent())
+        if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"{self.path} could not be moved to {target.path}")
 
     def write_marker(self, text: str = "") -> None:
         """Create or overwrite a small text file."""

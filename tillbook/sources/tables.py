@@ -2,7 +2,7 @@
 
 import secrets
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import partial
 
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, Spa
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillbook.operators.frames import lookup_table, possibly_matching
 from tillbook.schemas import Schema, ddl
 from tillbook.session import materialized, run_together
 from tillbook.sources.storage import Location
@@ -42,20 +43,14 @@ def on_dates(dates: Collection[date], column: str = "proc_date") -> Column:
     return F.expr(f"{column} IN ({literals})") if dates else F.lit(False)
 
 
-def count_by_date(rows: DataFrame, column: str = "proc_date") -> dict[date, int]:
-    """The number of rows of each date that has any, in order of date."""
-    return dict(sorted(rows.groupBy(column).count().collect()))
-
-
 @dataclass(frozen=True)
 class FlatTable:
-    """A read-only Parquet file or folder that has ``proc_date`` as an ordinary column.
-
-    Rows may be in any order, but jobs write the fewest files if they were added date by date.
-    """
+    """A read-only Parquet file or folder that has ``proc_date`` as an ordinary column."""
 
     location: Location
     schema: Schema
+    # Whether a task that reads the table may get rows of many dates.
+    mixes_dates = True
 
     @property
     def _ddl(self) -> str:
@@ -65,10 +60,6 @@ class FlatTable:
         """The dates that have rows, in order."""
         return dates_in(self.read())
 
-    def sizes(self, first: date, last: date) -> dict[date, int]:
-        """The number of rows of each of ``dates`` from ``first`` to ``last``."""
-        return {day: n for day, n in count_by_date(self.read()).items() if first <= day <= last}
-
     def has(self, day: date) -> bool:
         """Whether the date has rows."""
         return not self.read([day]).isEmpty()
@@ -97,6 +88,7 @@ class DatedTable:
     options: Mapping[str, str] = field(default_factory=dict)
     # Whether a date that was processed but has no rows gets a folder all the same.
     marks_empty_dates: bool = False
+    mixes_dates = False
 
     @property
     def spark(self) -> SparkSession:
@@ -118,11 +110,6 @@ class DatedTable:
         names = [name for name in self.location.names() if name.startswith(prefix)]
         return sorted(date.fromisoformat(name.removeprefix(prefix)) for name in names)
 
-    def sizes(self, first: date, last: date) -> dict[date, int]:
-        """The number of rows of each of ``dates`` from ``first`` to ``last``."""
-        dates = [day for day in self.dates() if first <= day <= last]
-        return dict.fromkeys(dates, 0) | count_by_date(self.read(dates), self.date_column)
-
     def has(self, day: date) -> bool:
         """Whether the date has a folder."""
         return self.folder(day).exists()
@@ -146,6 +133,16 @@ class DatedTable:
             rows = empty(self.spark, self.columns)
         return rows.select(*self.columns)
 
+    def file_sizes(self, dates: Collection[date] | None = None) -> DataFrame:
+        """Per date, the number of its data ``files`` and their ``bytes``."""
+        if not (paths := [folder.path for folder in self.folders(dates)]):
+            return empty(self.spark, {self.date_column: "date", "files": "bigint", "bytes": "bigint"})
+        files = self.spark.read.load(paths, "binaryFile", basePath=self.location.path)
+        day = F.regexp_extract("path", rf"/{self.date_column}=([^/]+)/[^/]+$", 1).cast("date")
+        return files.groupBy(day.alias(self.date_column)).agg(
+            F.count("*").alias("files"), F.sum("length").alias("bytes")
+        )
+
     def stream(self) -> DataFrame:
         """The rows as a stream that follows new files."""
         reader = self.spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
@@ -183,16 +180,22 @@ class DatedTable:
         rows = rows.select(*self.columns)
         return rows if len(dates) == 1 else rows.hint("rebalance", self.date_column)
 
+    def clear(self, dates: Collection[date]) -> None:
+        """Empty those of these dates that exist."""
+        if folders := self.folders(dates):
+            self.prepare_write()
+            run_together(self.spark, [partial(self._write_no_rows, folder) for folder in folders])
+
     def rewrite(self, rows: DataFrame, dates: Collection[date]) -> None:
-        """Like ``replace``, for rows that are computed from the very dates they replace.
+        """Replace these dates by ``rows``, which may be computed from them; add rows of any other.
 
-        Swapping folders is not atomic, and a stop midway would lose rows that exist nowhere else.
-        So they are first saved in a journal, from which ``recover`` can always finish the swap.
+        Swapping files is not atomic, and a stop midway would lose rows that exist nowhere else. So
+        the rows are written, once and as they are partitioned, to a journal. Its files are then
+        moved into place, which ``recover`` can always finish.
         """
-        if not dates:
-            return
         self.prepare_write()
-        self._typed(rows).write.mode("overwrite").parquet(self._journal_rows.path)
+        writer = self._writer(self._typed(rows)).partitionBy(self.date_column)
+        writer.save(self._journal.location.path, mode="overwrite", partitionOverwriteMode="static")
         self._journal_dates.write_marker(" ".join([*map(str, dates), _END_OF_JOURNAL]))
         self.recover()
 
@@ -207,9 +210,9 @@ class DatedTable:
         words = self._journal_dates.read_marker().split()
         if words[-1:] != [_END_OF_JOURNAL]:
             return
-        rows = self.spark.read.schema(ddl(self.columns)).parquet(self._journal_rows.path)
-        dates = [date.fromisoformat(word) for word in words[:-1]]
-        self._replace(self.regrouped(rows, dates), dates)
+        replaced = {date.fromisoformat(word) for word in words[:-1]}
+        dates = replaced | set(self._journal.dates())
+        run_together(self.spark, [partial(self._swap_in, day, day in replaced) for day in dates])
         self._journal_dates.write_marker()
 
     def is_new(self) -> bool:
@@ -220,20 +223,18 @@ class DatedTable:
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The stored rows that match a row of ``keys`` in all its columns, ready for ``update``.
 
-        Across the whole table only hashes of the key are compared, to learn which dates to read.
+        The whole table is scanned, but only its key, and only rows that may match are shuffled.
         """
         if self.is_new():
             return empty(self.spark, self.columns)
-        key_hash = F.xxhash64(*keys.columns).alias("key_hash")
-        index = self.read().select(self.date_column, key_hash)
-        hits = index.join(keys.select(key_hash).distinct(), "key_hash", "left_semi")
-        candidates = self.read(dates_in(hits, self.date_column))
-        return candidates.join(keys.distinct(), keys.columns, "left_semi")
+        candidates = possibly_matching(self.read(), keys)
+        on_their_dates = on_dates(dates_in(candidates, self.date_column), self.date_column)
+        return candidates.where(on_their_dates).join(keys.distinct(), keys.columns, "left_semi")
 
     def update(self, key: Sequence[str], before: DataFrame, after: DataFrame) -> None:
         """Put ``after`` in the place of the stored rows ``before``; both are unique by ``key``.
 
-        Only dates that gain or lose a row are rewritten.
+        Only dates that lose a row are rewritten. Those that just gain some keep their files.
         """
         if self.is_new():
             self.replace(after)
@@ -242,13 +243,14 @@ class DatedTable:
         arriving = after.select(*self.columns, F.lit(1).alias("change"))
         net = leaving.union(arriving).groupBy(*self.columns).agg(F.sum("change").alias("change"))
         with materialized(net.where("change != 0")) as changes:
-            dates = dates_in(changes, self.date_column)
-            kept = self.read(dates).join(changes.where("change < 0"), list(key), "left_anti")
-            self.rewrite(kept.unionByName(changes.where("change > 0").drop("change")), dates)
+            gone, added = changes.where("change < 0"), changes.where("change > 0").drop("change")
+            dates = dates_in(gone, self.date_column)
+            kept = self.read(dates).join(lookup_table(gone.select(*key)), list(key), "left_anti")
+            self.rewrite(self.regrouped(kept.unionByName(added)), dates)
 
     @property
-    def _journal_rows(self) -> Location:
-        return self.location / "_journal" / "rows"
+    def _journal(self) -> "DatedTable":
+        return replace(self, location=self.location / "_journal" / "rows")
 
     @property
     def _journal_dates(self) -> Location:
@@ -278,5 +280,19 @@ class DatedTable:
             rowless |= {self.folder(day) for day in set(dates) - set(self.dates())}
         run_together(self.spark, [partial(self._write_no_rows, folder) for folder in rowless])
 
-    def _write_no_rows(self, folder: Location) -> None:
-        self._writer(empty(self.spark, self.schema)).save(folder.path, mode="overwrite")
+    def _swap_in(self, day: date, replaces: bool) -> None:
+        """Move one date's files from the journal to the table. Doing so again does no harm."""
+        source, target = self._journal.folder(day), self.folder(day)
+        emptied = self._journal.location / f"_emptied-{day}"
+        if replaces and not emptied.exists():
+            if target.exists():
+                self._write_no_rows(target, with_file=not source.exists())
+            emptied.write_marker()
+        for file in source.data_files():
+            file.move_to(target / file.name)
+
+    def _write_no_rows(self, folder: Location, with_file: bool = True) -> None:
+        """Overwrite a date with nothing. A file without rows still tells readers the columns."""
+        writer = self._writer(empty(self.spark, self.schema if with_file else self.columns))
+        by = [] if with_file else [self.date_column]
+        writer.save(folder.path, mode="overwrite", partitionBy=by, partitionOverwriteMode="static")

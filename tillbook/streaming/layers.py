@@ -1,21 +1,26 @@
 """Feeding staging, Gold and dead letters continuously."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
 
 from tillbook.branches import TEXT_BRANCHES
 from tillbook.operators.conform import conform_feeds, for_quarantine, stamp_ingestion, well_formed
 from tillbook.operators.contract import STANDARD, Contract
-from tillbook.operators.currency import convert_to_usd
-from tillbook.operators.dedupe import survivors
+from tillbook.operators.currency import MissingRate, attach_rate, convert_to_usd, unrated_currency
+from tillbook.operators.dedupe import SURVIVOR_ORDER
+from tillbook.operators.frames import possibly_matching
 from tillbook.schemas import VALID_SALES
+from tillbook.session import materialized
 from tillbook.sources.deliveries import Archive
 from tillbook.sources.lake import Lake
 from tillbook.sources.tables import DatedTable, dates_in
-from tillbook.streaming.runner import Runner
+from tillbook.streaming.runner import MUCH_STATE, Runner, Stream
+from tillbook.streaming.winners import running_winners
 
+_KEY = ["proc_date", "id_transaccion"]
 
-def stream_ingest(archive: Archive, lake: Lake, runner: Runner) -> list[StreamingQuery]:
+
+def stream_ingest(archive: Archive, lake: Lake, runner: Runner) -> list[Stream]:
     """Stage each arriving record exactly once; a malformed line is quarantined instead."""
     staged = stamp_ingestion(well_formed(conform_feeds(archive.stream)))
     damaged = for_quarantine(conform_feeds(archive.stream, TEXT_BRANCHES))
@@ -27,27 +32,60 @@ def stream_ingest(archive: Archive, lake: Lake, runner: Runner) -> list[Streamin
 
 def stream_transform(
     lake: Lake, rates: DataFrame, runner: Runner, contract: Contract = STANDARD
-) -> list[StreamingQuery]:
+) -> list[Stream]:
     """Follow staging, and keep Gold and dead letters equal to those of the batch transform.
 
-    A copy that arrives at any later time may displace a published row. So each micro-batch adds
-    its survivors to a dated table, where past dates cost nothing, and republishes only the dates
-    that it touches. A replayed batch merely adds copies, which change no survivor.
+    The Gold stream fails for as long as a current survivor lacks a rate.
     """
     contract.require_unique_ids("a stream")
-    seen = DatedTable(runner.state / "gold" / "valid_sales", VALID_SALES)
-
-    def publish(arrivals: DataFrame, _batch_id: int) -> None:
-        dates = set(dates_in(arrivals))
-        contested = dates & set(seen.dates())
-        seen.append(survivors(arrivals))
-        settled = seen.regrouped(survivors(seen.read(contested)), contested)
-        sales = seen.read(dates - contested).union(settled)
-        lake.gold.replace(convert_to_usd(sales, rates), dates, regroup=False)
-
-    valid = contract.valid_sales(lake.staging.stream())
+    gold = _LiveGold(lake.gold, rates, DatedTable(runner.state / "gold" / "unrated", VALID_SALES))
+    gold.retry_unrated()
+    winners = running_winners(contract.valid_sales(lake.staging.stream()), _KEY, SURVIVOR_ORDER)
+    writer = winners.writeStream.outputMode("update").foreachBatch(gold.absorb)
     letters = contract.dead_letters(lake.staging.stream())
     return [
-        runner.start("gold", valid.writeStream.foreachBatch(publish)),
+        runner.start("gold", writer, MUCH_STATE, gold.verify),
         runner.start("dead_letters", lake.dead_letters.sink(letters)),
     ]
+
+
+class _LiveGold:
+    """Appends new ids to Gold, and rewrites a date only if one of its published rows changes.
+
+    Survivors without a rate wait in the table ``unrated`` until they get one or are displaced.
+    """
+
+    def __init__(self, gold: DatedTable, rates: DataFrame, unrated: DatedTable):
+        self._gold, self._rates, self._unrated = gold, rates, unrated
+        self._currency: str | None = None
+        # The first batch after a restart may be a replay, whose new ids are in Gold already.
+        self._may_be_replay = True
+
+    def retry_unrated(self) -> None:
+        if not self._unrated.is_new():
+            self._publish(self._unrated.read([]).withColumn("is_new", F.lit(False)))
+
+    def absorb(self, winners: DataFrame, _batch_id: int) -> None:
+        with materialized(winners, self._gold.spark) as touched:
+            self._publish(touched.withColumn("is_new", F.col("is_new") & (not self._may_be_replay)))
+        self._may_be_replay = False
+
+    def verify(self) -> None:
+        if self._currency is not None:
+            raise MissingRate(self._currency)
+
+    def _publish(self, touched: DataFrame) -> None:
+        self._gold.prepare_write()
+        waiting = self._unrated.read().join(touched, _KEY, "left_anti")
+        sales = touched.unionByName(waiting.withColumn("is_new", F.lit(False)))
+        known = sales.where("NOT is_new").select(*_KEY)
+        before = self._gold.read(dates := dates_in(known))
+        if self._gold.folders(dates):
+            before = possibly_matching(before, known).join(known, _KEY, "left_semi")
+        priced = attach_rate(sales, self._rates)
+        rated = priced.where("factor_usd IS NOT NULL").select(*sales.columns)
+        self._gold.update(_KEY, before, convert_to_usd(rated, self._rates))
+        currency = unrated_currency(sales, self._rates)
+        if (waited := dates_in(self._unrated.read())) or currency is not None:
+            self._unrated.rewrite(priced.where("factor_usd IS NULL"), waited)
+        self._currency = currency

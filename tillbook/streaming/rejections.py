@@ -4,7 +4,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.dates import parse_instant, utc_clock
 from tillbook.functions.text import or_missing
@@ -13,7 +12,7 @@ from tillbook.operators.frames import evaluate_once
 from tillbook.session import materialized
 from tillbook.sources.storage import Location
 from tillbook.sources.tables import DatedTable
-from tillbook.streaming.runner import LITTLE_STATE, MUCH_STATE, Runner
+from tillbook.streaming.runner import LITTLE_STATE, MUCH_STATE, Runner, Stream
 
 
 @dataclass(frozen=True)
@@ -35,7 +34,7 @@ class RejectRates:
         }
         return DatedTable(self.location, schema, date_column="window_date")
 
-    def start(self, staged: DataFrame, runner: Runner) -> list[StreamingQuery]:
+    def start(self, staged: DataFrame, runner: Runner) -> list[Stream]:
         """Follow a stream of staged rows. Its state is one small row per window and feed."""
         start = F.col("window.start")
         counts = (
@@ -78,7 +77,7 @@ class OpenDeadLetters:
         }
         return DatedTable(self.location, schema, date_column="open_since")
 
-    def start(self, staged: DataFrame, runner: Runner) -> list[StreamingQuery]:
+    def start(self, staged: DataFrame, runner: Runner) -> list[Stream]:
         """Follow a stream of staged rows.
 
         Every row is tallied under its id, and a rejected one also under its id and date. So

@@ -1,112 +1,166 @@
 """Revenue per city and day of sale, kept current as new, late and corrected rows arrive."""
 
-from dataclasses import dataclass
+import time
+from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
+from tillbook.functions.dates import parse_day
+from tillbook.functions.numbers import is_finite
 from tillbook.operators.contract import STANDARD
-from tillbook.operators.currency import convert_to_usd
-from tillbook.operators.dedupe import latest_survivors, precedence
-from tillbook.operators.gold import countable
-from tillbook.schemas import GOLD, VALID_SALES
+from tillbook.operators.currency import MissingRate, attach_rate, unrated_currency, usd_amount
+from tillbook.operators.dedupe import least_row, precedence
+from tillbook.operators.frames import evaluate_once, possibly_matching
+from tillbook.schemas import VALID_SALES
+from tillbook.session import materialized, run_together
 from tillbook.sources.storage import Location
-from tillbook.sources.tables import DatedTable
-from tillbook.streaming.batch_log import FOLD_EVERY, BatchLog
-from tillbook.streaming.runner import Runner
+from tillbook.sources.tables import DatedTable, dates_in
+from tillbook.streaming.runner import MUCH_STATE, Runner, Stream
+from tillbook.streaming.winners import running_winners
 
-_SALES = {"proc_date": "date", **VALID_SALES, **GOLD}
+_KEY = ["id_transaccion"]
+_COUNTED = {**VALID_SALES, "monto_usd": "double", "batch_id": "bigint", "attempt": "bigint"}
 _TOTALS = {"sale_date": "date", "ciudad": "string", "n_sales": "bigint", "revenue_usd": "double"}
-_BALANCES = {
+
+# Dollars are summed as decimals, so that withdrawing a sale leaves no residue. Two kinds of sale
+# are counted by their value instead: those that could overflow such a sum, and those without a rate.
+_OUTSIZED = 1e20
+_ACCOUNT = {
     "sale_date": "date",
     "ciudad": "string",
     "outsized_usd": "double",
-    "n_sales": "bigint",
-    "exact_usd": "decimal(38, 3)",
+    "moneda_origen": "string",
+    "monto_original": "double",
 }
-
-# Amounts are summed as decimals, so that withdrawing one leaves no residue. Those from this size
-# on could overflow such a sum and are counted by value instead.
-_OUTSIZED = 1e20
+_BALANCES = {**_ACCOUNT, "n_sales": "bigint", "exact_usd": "decimal(38, 3)", "batch_id": "bigint"}
 
 
-@dataclass(frozen=True)
+@dataclass
 class LiveRevenue:
-    """The stored totals, and the stream that maintains them."""
+    """The stored totals, and the stream that maintains them.
+
+    The stream's state has each id's winner and the dates on which it was delivered. A sale that
+    is displaced is fetched from just those dates, so a batch of new ids reads no earlier sale.
+    """
 
     location: Location
     rates: DataFrame
-    fold_every: int = FOLD_EVERY
+    _unrated: str | None = field(default=None, init=False)
 
     @property
     def table(self) -> DatedTable:
         """The stored totals, partitioned by the first day of their month."""
         return DatedTable(self.location / "totals", _TOTALS, date_column="sale_month")
 
+    @property
+    def counted(self) -> DatedTable:
+        """Every sale that has won its id, with the dollars at which it was counted."""
+        return DatedTable(self.location / "counted", _COUNTED)
+
+    @property
+    def _balances(self) -> DatedTable:
+        return DatedTable(self.location / "balances", _BALANCES, date_column="sale_month")
+
     def read(self) -> DataFrame:
         """The totals as last stored."""
         return self.table.read().select(*_TOTALS)
 
-    def start(self, staged: DataFrame, runner: Runner) -> list[StreamingQuery]:
-        """Follow a stream of staged rows."""
-        # What a micro-batch leaves unused is still read, unless the stream itself drops it.
-        writer = staged.drop("ingestado_at").writeStream.foreachBatch(self.absorb)
-        return [runner.start("revenue", writer)]
-
-    def absorb(self, staged: DataFrame, batch_id: int) -> None:
-        """Take in one micro-batch: add each sale that wins, and withdraw the one it replaces."""
-        sales = BatchLog(self.location / "sales", _SALES, latest_survivors, self.fold_every)
-        balances = BatchLog(self.location / "balances", _BALANCES, _net, self.fold_every)
-
-        latest = convert_to_usd(latest_survivors(STANDARD.valid_sales(staged)), self.rates)
-        arrivals = sales.record(batch_id, latest)
-        rivals = sales.before(batch_id).join(arrivals, "id_transaccion", "left_semi")
-        balances.record(batch_id, _net(_entries(_movements(arrivals, latest_survivors(rivals)))))
-        self.table.replace(_totals(_net(balances.through(batch_id))), self.table.dates())
-
-
-def _totals(balances: DataFrame) -> DataFrame:
-    outsized = F.coalesce(F.sum(F.col("outsized_usd") * F.col("n_sales")), F.lit(0.0))
-    return balances.groupBy("sale_date", "ciudad").agg(
+    def start(self, staged: DataFrame, runner: Runner) -> list[Stream]:
+        """Follow a stream of staged rows. It fails for as long as a sale that counts has no rate."""
+        if not self._balances.is_new():
+            self._publish()
+        sales = STANDARD.valid_sales(staged)
+        winners = running_winners(sales, _KEY, precedence(), dates=F.collect_set("proc_date"))
+        writer = winners.writeStream.outputMode("update").foreachBatch(self.absorb)
+        return [runner.start("revenue", writer, MUCH_STATE, self._verify)]
+
+    def absorb(self, winners: DataFrame, batch_id: int) -> None:
+        """Take in one micro-batch: add each sale that wins, and withdraw the one it replaces.
+
+        A replay finds the same holders, since it ignores what its own batch has counted.
+        """
+        with materialized(winners, self.location.spark) as touched:
+            priced = attach_rate(touched, self.rates).withColumn("monto_usd", usd_amount())
+            stamps = {"batch_id": F.lit(batch_id), "attempt": F.lit(time.time_ns())}
+            arrivals = priced.withColumns(stamps).select(*self.counted.columns)
+            self._balances.recover()
+            if self._balances.read().where(F.col("batch_id") >= batch_id).isEmpty():
+                with materialized(self._holders(touched, batch_id)) as holders:
+                    self._count(_movements(arrivals, holders), batch_id)
+        self._publish()
+
+    def _holders(self, touched: DataFrame, batch_id: int) -> DataFrame:
+        """The sales that counted for these ids before this batch."""
+        known = touched.where("NOT is_new")
+        dates = dates_in(known.select(F.explode("dates").alias("proc_date")))
+        earlier = self.counted.read(dates).where(F.col("batch_id") < batch_id)
+        if not dates:
+            return earlier
+        rivals = possibly_matching(earlier, known.select(*_KEY)).join(known, _KEY, "left_semi")
+        # Of a batch that was stopped and replayed, perhaps at other rates, the last attempt counted.
+        return least_row(rivals, _KEY, [*precedence(), -F.col("attempt")])
+
+    def _count(self, movements: DataFrame, batch_id: int) -> None:
+        self.counted.append(movements.where("sign > 0"))
+        with materialized(_net(_entries(movements, batch_id))) as entries:
+            months = dates_in(entries, "sale_month")
+            balances = _net(self._balances.read(months).where("n_sales != 0").unionByName(entries))
+            self._balances.rewrite(self._balances.regrouped(balances), months)
+
+    def _publish(self) -> None:
+        balances = self._balances.read().where("n_sales != 0")
+        steps = [
+            partial(self.table.replace, _totals(balances, self.rates), self.table.dates()),
+            partial(unrated_currency, balances, self.rates),
+        ]
+        _, self._unrated = run_together(self.location.spark, steps)
+
+    def _verify(self) -> None:
+        if self._unrated is not None:
+            raise MissingRate(self._unrated)
+
+
+def _movements(winners: DataFrame, holders: DataFrame) -> DataFrame:
+    """With ``sign`` 1 the winners that did not hold their id before, and with -1 those that did."""
+    sale = ["proc_date", *VALID_SALES]
+    gained = winners.join(holders, sale, "left_anti").withColumn("sign", F.lit(1))
+    return gained.unionByName(holders.join(winners, sale, "left_anti").withColumn("sign", F.lit(-1)))
+
+
+def _entries(movements: DataFrame, batch_id: int) -> DataFrame:
+    usd, sign = F.col("monto_usd"), F.col("sign")
+    dated = evaluate_once(movements, "sale_date", parse_day(F.col("fecha_transaccion")))
+    return dated.where(F.isnotnull("sale_date") & (usd.isNull() | is_finite(usd))).select(
         F.trunc("sale_date", "month").alias("sale_month"),
-        F.sum("n_sales").alias("n_sales"),
-        (F.sum("exact_usd").cast("double") + outsized).alias("revenue_usd"),
-    )
-
-
-def _movements(arrivals: DataFrame, holders: DataFrame) -> DataFrame:
-    """With ``sign`` 1 the arrivals that outrank their id's holder, and with -1 those holders."""
-
-    def contenders(sales: DataFrame, name: str, sign: int) -> DataFrame:
-        sale = F.struct("ciudad", "monto_usd", "fecha_compras", F.lit(sign).alias("sign"))
-        rank = F.struct(*precedence())
-        return sales.select("id_transaccion", sale.alias(name), rank.alias(f"{name}_rank"))
-
-    return (
-        contenders(arrivals, "new", 1)
-        .join(contenders(holders, "old", -1), "id_transaccion", "left")
-        .where("old IS NULL OR new_rank < old_rank")
-        .select(F.inline(F.array_compact(F.array("new", "old"))))
-    )
-
-
-def _entries(movements: DataFrame) -> DataFrame:
-    amount, sign = F.col("monto_usd"), F.col("sign")
-    outsized = F.abs(amount) >= _OUTSIZED
-    return countable(movements).select(
         "sale_date",
         "ciudad",
-        F.when(outsized, amount).alias("outsized_usd"),
+        F.when(F.abs(usd) >= _OUTSIZED, usd).alias("outsized_usd"),
+        *[F.when(usd.isNull(), F.col(n)).alias(n) for n in ("moneda_origen", "monto_original")],
         sign.alias("n_sales"),
-        F.when(outsized, 0).otherwise(amount * sign).cast("decimal(38, 3)").alias("exact_usd"),
+        F.when(F.abs(usd) < _OUTSIZED, usd * sign).cast("decimal(38, 3)").alias("exact_usd"),
+        F.lit(batch_id).alias("batch_id"),
     )
 
 
 def _net(entries: DataFrame) -> DataFrame:
-    """Sum entries up, leaving out what cancels."""
+    return entries.groupBy("sale_month", *_ACCOUNT).agg(
+        F.sum("n_sales").alias("n_sales"),
+        F.sum("exact_usd").alias("exact_usd"),
+        F.max("batch_id").alias("batch_id"),
+    )
+
+
+def _totals(balances: DataFrame, rates: DataFrame) -> DataFrame:
+    """Sales that were counted without a rate come in as soon as they have one."""
+    each = F.coalesce("outsized_usd", usd_amount())
     return (
-        entries.groupBy("sale_date", "ciudad", "outsized_usd")
-        .agg(F.sum("n_sales").alias("n_sales"), F.sum("exact_usd").alias("exact_usd"))
-        .where("n_sales != 0 OR exact_usd != 0")
+        attach_rate(balances, rates)
+        .where(F.isnotnull("exact_usd") | is_finite(each))
+        .groupBy("sale_month", "sale_date", "ciudad")
+        .agg(
+            F.sum("n_sales").alias("n_sales"),
+            F.sum(F.coalesce("exact_usd", each * F.col("n_sales"))).alias("revenue_usd"),
+        )
     )

@@ -1,6 +1,6 @@
 """Starting streams and waiting for them."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -21,6 +21,26 @@ MUCH_STATE = {
 }
 
 
+@dataclass(frozen=True)
+class Stream:
+    """A running query, and a check that raises if what it has stored so far is incomplete.
+
+    A micro-batch that fails is replayed before any later one, so later rows could never mend it.
+    What they may mend, such as a sale without a rate, is therefore left to ``verify``.
+    """
+
+    query: StreamingQuery
+    is_polling: bool
+    verify: Callable[[], None] | None = None
+
+    def has_ended(self, timeout: float) -> bool:
+        """Wait for so many seconds at most. Raises a failure of the query or of its check."""
+        ended = self.query.awaitTermination(timeout)
+        if self.verify and (ended or self.is_polling and self.query.lastProgress):
+            self.verify()
+        return ended
+
+
 @dataclass(frozen=True)
 class Runner:
     """Starts streams that keep their progress and memory under ``state``, and resume from there.
@@ -33,22 +53,27 @@ class Runner:
     every: str | None = None
 
     def start(
-        self, name: str, writer: DataStreamWriter, settings: Mapping[str, str] | None = None
-    ) -> StreamingQuery:
+        self,
+        name: str,
+        writer: DataStreamWriter,
+        settings: Mapping[str, str] | None = None,
+        verify: Callable[[], None] | None = None,
+    ) -> Stream:
         """Start or resume the stream of this name, with ``settings`` that hold for it alone."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         checkpoint = self.state / name / "checkpoint"
         # A stream copies the session's settings when it starts.
         with overridden(self.state.spark, settings or {}):
-            return writer.option("checkpointLocation", checkpoint.path).trigger(**trigger).start()
+            query = writer.option("checkpointLocation", checkpoint.path).trigger(**trigger).start()
+        return Stream(query, bool(self.every), verify)
 
 
-def await_all(streams: Sequence[StreamingQuery]) -> None:
+def await_all(streams: Sequence[Stream]) -> None:
     """Wait until all streams have ended. If one fails, stop the others and raise its failure."""
     try:
         running = list(streams)
         while running:
-            running = [stream for stream in running if not stream.awaitTermination(1)]
+            running = [stream for stream in running if not stream.has_ended(1)]
     finally:
         for stream in streams:
-            stream.stop()
+            stream.query.stop()
