@@ -33,10 +33,9 @@ def test_shingle_hashes_are_equal_just_where_the_words_are(texts):
     assert hashes.counted()[0].lengths.tolist() == [len(set(row)) for row in runs]
 
 
-def test_slices_are_bounded_and_split_no_text(monkeypatch):
-    monkeypatch.setattr(tasks, "SLICE_SIZE", 10)
+def test_slices_are_bounded_and_split_no_text():
     texts = pa.array(["x" * 4] * 4 + ["y" * 99, None, "", "z" * 11])
-    parts = [texts[part].to_pylist() for part in tasks.slices(texts)]
+    parts = [texts[part].to_pylist() for part in tasks.slices(texts, 10)]
     assert sum(parts, []) == texts.to_pylist()
     assert all(sum(len(text or "") for text in part[1:]) <= 10 for part in parts)
 

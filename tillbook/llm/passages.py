@@ -22,15 +22,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.llm.alignment import Tolerance, merge_spans
 from tillbook.llm.compact_windows import compact_windows
 from tillbook.llm.tables import WHITESPACE, WORD, join_on, pack, split_by_id, unpack
-from tillbook.llm.tasks import in_slices, prepare, slices, struct_of
+from tillbook.llm.tasks import in_slices, prepare, slices, slices_of_sizes, struct_of
 from tillbook.llm.words import GOLDEN_GAMMA, Ragged, covered, mix, offsets_of, run_hashes, shingles
 from tillbook.operators.frames import evaluate_once
 from tillbook.session import materialize, materialized
 
 # A min-hash that occurs more often than this within one slice of texts is spread over many tasks.
 _HOT_IN_SLICE = 4
+_WORDS_PER_PAGE = 64
 
 _WINDOWS = "key long, salt short, hot boolean, doc_id long, centre int, before int, after int"
 _SPAN = pa.struct({"start": pa.int32(), "stop": pa.int32(), "source_id": pa.int64()})
@@ -67,6 +69,11 @@ class PassageSearch:
         """The shingles of a stretch."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def tolerance(self) -> Tolerance:
+        """What verification asks of a candidate."""
+        return Tolerance(self.width, self.threshold, self.drift, self.max_gap)
+
 
 def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """Add ``passages``, ``n_removed_words``, ``is_source`` and ``clean_text`` to every row.
@@ -214,86 +221,89 @@ def _leads(matches: DataFrame, search: PassageSearch) -> DataFrame:
 
 def _verified(leads: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
     """Bring each document the excerpts of its sources, and compare their words with its own."""
-    first = F.greatest(F.array_min("borders") - search.min_words, -F.col("shift"), F.lit(0))
-    length = F.array_max("borders") + 2 * search.min_words - first
-    request = F.struct(first.alias("start"), length.alias("length"), "shift")
-    requests = (
-        leads.dropna()
-        .groupBy(F.col("doc_id").alias("reader"), F.col("source_id").alias("doc_id"))
-        .agg(F.collect_list(request).alias("requests"))
-    )
-    source_texts, _ = split_by_id(texts, leads.select(F.col("source_id").alias("doc_id")))
-    words = F.regexp_extract_all("text", F.lit(WORD), 0)
-    excerpts = (
-        evaluate_once(join_on(requests, source_texts.distinct(), ["doc_id"]), "words", words)
-        .selectExpr(
-            "reader AS doc_id",
-            """transform(requests, r -> struct(
-                doc_id AS source_id, r.start,
-                array_join(slice(words, r.start + r.shift + 1, r.length), ' ') AS text
-            )) AS excerpts""",
-        )
+    material = (
+        _excerpts(leads.dropna(), texts, search)
         .unionByName(leads.where("source_id IS NULL").select("doc_id", "borders"), True)
         .groupBy("doc_id")
-        .agg(*[F.flatten(F.collect_list(name)).alias(name) for name in ("excerpts", "borders")])
+        .agg(F.collect_list("excerpt").alias("excerpts"), F.max("borders").alias("borders"))
     )
     own_texts, _ = split_by_id(texts, leads)
     findings = in_slices(partial(_verify, search=search), _FINDINGS, "text", "excerpts", "borders")
     return (
-        own_texts.join(excerpts, "doc_id")
+        own_texts.join(material, "doc_id")
         .select("doc_id", "text_hash", findings.alias("findings"))
         .select("doc_id", "text_hash", "findings.*")
     )
 
 
+def _excerpts(leads: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
+    """Per document and source, the pages of the source's words around any of their leads.
+
+    Each of the ``ranges`` has a ``start`` in the document, a place ``at`` in the excerpt and a
+    ``length``. Repetitive texts match along many diagonals, but each page is sent only once.
+    """
+    start = F.greatest(F.array_min("borders") - search.min_words, -F.col("shift"), F.lit(0))
+    length = F.array_max("borders") + 2 * search.min_words - start
+    wanted = F.struct(start.alias("start"), (start + F.col("shift")).alias("at"), length.alias("length"))
+    page = _WORDS_PER_PAGE
+    pages = f"transform(ranges, r -> sequence(r.at DIV {page}, (r.at + r.length) DIV {page}))"
+    requests = (
+        leads.groupBy(F.col("doc_id").alias("reader"), F.col("source_id").alias("doc_id"))
+        .agg(F.collect_list(wanted).alias("ranges"))
+        .selectExpr("*", f"array_sort(array_distinct(flatten({pages}))) AS pages")
+    )
+    sources, _ = split_by_id(texts, leads.select(F.col("source_id").alias("doc_id")))
+    words = F.regexp_extract_all("text", F.lit(WORD), 0)
+    return evaluate_once(join_on(requests, sources.distinct(), ["doc_id"]), "words", words).selectExpr(
+        "reader AS doc_id",
+        f"""struct(
+            doc_id AS source_id,
+            array_join(flatten(transform(pages, p -> slice(words, p * {page} + 1, {page}))), ' ')
+                AS text,
+            transform(ranges, r -> struct(
+                r.start,
+                (array_position(pages, r.at DIV {page}) - 1) * {page} + r.at % {page} AS at,
+                r.length
+            )) AS ranges
+        ) AS excerpt""",
+    )
+
+
 def _verify(texts: pa.Array, excerpts: pa.Array, borders: pa.Array, search: PassageSearch) -> pa.Array:
     """Per text, the spans that repeat an excerpt, and a print of each stretch that remains open."""
-    flat = excerpts.flatten()
-    theirs = shingles(flat.field("text"), search.shingle_words)
-    starts, sources = flat.field("start").to_pylist(), flat.field("source_id").to_pylist()
-    bounds = offsets_of(pc.list_value_length(excerpts).to_numpy())
-    all_spans, all_open = [], []
-    rows = zip(shingles(texts, search.shingle_words), Ragged.of_lists(borders), strict=True)
-    for row, (ours, unexplained) in enumerate(rows):
-        by_source: dict[int, np.ndarray] = {}
-        for at in range(bounds[row], bounds[row + 1]):
-            repeated = _repeated_words(ours[starts[at] :], theirs[at], search) + starts[at]
-            by_source[sources[at]] = np.union1d(by_source.get(sources[at], repeated), repeated)
-        spans = [
-            (start, stop, source)
-            for source, repeated in by_source.items()
-            for start, stop in _runs(repeated)
-            if stop - start >= search.min_words
-        ]
-        all_spans.append(spans)
-        all_open.append(_open_stretches(ours, unexplained, spans, search))
-    return struct_of(spans=pa.array(all_spans, pa.list_(_SPAN)), open=pa.array(all_open, pa.list_(_STRETCH)))
-
-
-def _repeated_words(ours: np.ndarray, theirs: np.ndarray, search: PassageSearch) -> np.ndarray:
-    """The words of each long enough run, from one matching shingle to another, dense in them."""
-    ours = ours[: len(theirs) + search.drift]
-    matches = np.zeros(len(ours), bool)
-    padded = np.zeros(len(theirs) + 3 * search.drift, np.uint64)
-    padded[search.drift : search.drift + len(theirs)] = theirs
-    for offset in range(2 * search.drift + 1):
-        matches |= ours == padded[offset : offset + len(ours)]
-    found = np.flatnonzero(matches)
-    # Equally large sets reach the threshold when they have this share of their members in common.
-    density = 2 * search.threshold / (1 + search.threshold)
-    breaks = np.cumsum(np.diff(found, prepend=0) > search.max_gap + 1)
-    surplus = np.arange(len(found)) - density * found - len(ours) * breaks
-    best_ahead = np.maximum.accumulate(surplus[::-1])[::-1]
-    last = found[np.searchsorted(-best_ahead, 1 - density - surplus + 1e-6) - 1]
-    fits = last - found >= search.width - 1
-    words = len(ours) + search.shingle_words
-    return np.flatnonzero(covered(words, found[fits], last[fits] + search.shingle_words))
-
-
-def _runs(ascending: np.ndarray) -> list[tuple[int, int]]:
-    """The start and stop of each run of consecutive numbers."""
-    runs = np.split(ascending, np.flatnonzero(np.diff(ascending) > 1) + 1)
-    return [(int(run[0]), int(run[-1]) + 1) for run in runs if len(run)]
+    ours, spans = shingles(texts, search.shingle_words), [[] for _ in texts]
+    flat, readers = excerpts.flatten(), pc.list_parent_indices(excerpts).to_numpy()
+    for part in slices(flat.field("text")):
+        for reader, *span in _repeats(ours, readers[part], flat[part], search):
+            spans[reader].append(tuple(span))
+    rows = zip(ours, Ragged.of_lists(borders), spans, strict=True)
+    still_open = [_open_stretches(*row, search) for row in rows]
+    return struct_of(spans=pa.array(spans, pa.list_(_SPAN)), open=pa.array(still_open, pa.list_(_STRETCH)))
+
+
+def _repeats(
+    ours: Ragged, readers: np.ndarray, excerpts: pa.StructArray, search: PassageSearch
+) -> Iterator[tuple[int, int, int, int]]:
+    """Row, start, stop and source of each span of words in which a reader repeats its excerpt."""
+    theirs, ranges = shingles(excerpts.field("text"), search.shingle_words), excerpts.field("ranges")
+    excerpt = pc.list_parent_indices(ranges).to_numpy()
+    start, at, length = (field.to_numpy() for field in ranges.flatten().flatten())
+    room = np.minimum(ours.lengths[readers[excerpt]] - start, theirs.lengths[excerpt] - at + search.drift)
+    length = np.clip(room, 0, length - search.shingle_words + 1)
+    # Blanks between the excerpts keep a drifting comparison from reaching into the next one.
+    blanks = 2 * search.drift
+    spaced = np.insert(theirs.values, np.repeat(theirs.offsets[1:], blanks), 0)
+    our_start, their_start = ours.offsets[readers[excerpt]] + start, theirs.offsets[excerpt] + blanks * excerpt + at
+    found = []
+    for part in slices_of_sizes(length):
+        pair, low, high = search.tolerance.similar_runs(
+            ours.values, spaced, our_start[part], their_start[part], length[part]
+        )
+        first = start[part][pair]
+        found.append(merge_spans(excerpt[part][pair], first + low, first + high + search.shingle_words - 1))
+    excerpt, low, high = merge_spans(*map(np.concatenate, zip(*found, strict=True)))
+    columns = readers[excerpt], low, high, excerpts.field("source_id").to_numpy()[excerpt]
+    return zip(*(column.tolist() for column in columns), strict=True)
 
 
 def _open_stretches(

@@ -49,25 +49,31 @@ def _ship_library(context: SparkContext) -> None:
     context.addPyFile(target.path)
 
 
-def slices(values: pa.Array) -> Iterator[slice]:
-    """Cut texts or lists into runs of about ``SLICE_SIZE`` bytes or items. No value is split."""
+def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
+    """Cut texts or lists into runs of about ``size`` bytes or items. No value is split."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-    ends = np.cumsum(pc.fill_null(measure(values), 0).to_numpy(), dtype=np.int64)
-    start = 0
-    while start < len(values):
-        stop = int(np.searchsorted(ends, ends[start] + SLICE_SIZE, side="right"))
+    return slices_of_sizes(pc.fill_null(measure(values), 0).to_numpy(), size)
+
+
+def slices_of_sizes(sizes: np.ndarray, size: int = SLICE_SIZE) -> Iterator[slice]:
+    """Cut items of these sizes into runs of about ``size``."""
+    ends, start = np.cumsum(sizes, dtype=np.int64), 0
+    while start < len(ends):
+        stop = int(np.searchsorted(ends, ends[start] + size, side="right"))
         yield slice(start, stop)
         start = stop
 
 
-def in_slices(compute: Callable[..., pa.Array], result_type: str, *inputs: Column | str) -> Column:
+def in_slices(
+    compute: Callable[..., pa.Array], result_type: str, *inputs: Column | str, size: int = SLICE_SIZE
+) -> Column:
     """A column that ``compute`` derives from Arrow arrays, in slices sized by the first input."""
     prepare(SparkSession.active())
 
     def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             arrays = batch.flatten()
-            for part in slices(arrays[0]):
+            for part in slices(arrays[0], size):
                 yield compute(*[array[part] for array in arrays])
 
     return F.arrow_udf(over_batches, result_type)(F.struct(*inputs))
