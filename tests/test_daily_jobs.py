@@ -193,7 +193,9 @@ def test_a_missing_rate_leaves_the_published_layers(spark, delivery, lake, rates
 
 
 @pytest.mark.parametrize("wave", [transform.ROWS_PER_WAVE, 1])
-def test_a_missing_rate_on_a_later_date_fails_before_the_first_wave(spark, lake, rates, monkeypatch, wave):
+def test_a_missing_rate_on_a_later_date_fails_before_the_first_wave(
+    spark, lake, rates, monkeypatch, wave
+):
     monkeypatch.setattr(transform, "ROWS_PER_WAVE", wave)
     loser, winner = (Sale(currency="XXX", proc_date=on) for on in (DAY, day(1)))
     lake.staging.replace(staged(spark, [Sale(), Sale("B", "-1"), loser, winner]))

@@ -20,21 +20,27 @@ def deliver(tmp_path):
     def write(name, proc_date=DAY, **changes):
         dated = tmp_path / "ventas_lima" / f"proc_date={proc_date}"
         dated.mkdir(parents=True, exist_ok=True)
-        columns = {field: values for field, values in (USUAL | changes).items() if values is not None}
+        columns = {
+            field: values for field, values in (USUAL | changes).items() if values is not None
+        }
         pq.write_table(pa.table(columns), dated / f"{name}.parquet")
 
     return write
 
 
 @pytest.mark.parametrize("wrong", "abc")
-def test_any_file_that_lacks_a_field_fails_its_date_and_no_other(deliver, folder, lake, rates, wrong):
+def test_any_file_that_lacks_a_field_fails_its_date_and_no_other(
+    deliver, folder, lake, rates, wrong
+):
     for name in "abc":
         deliver(name)
     refresh(Inbox(folder), lake, rates)
     before = data_files(lake.root)
     deliver(wrong, transaction_id=None, txn=["L-2"])
     deliver("a", day(1))
-    assert ingest(Inbox(folder), lake).wrong_files[DAY].endswith(f"/{wrong}.parquet lacks the fields transaction_id")
+    assert ingest(Inbox(folder), lake).wrong_files[DAY].endswith(
+        f"/{wrong}.parquet lacks the fields transaction_id"
+    )
     report = refresh(Inbox(folder), lake, rates)
     assert (report.done, report.failed, lake.gold.dates()) == ([day(1)], {DAY: 1}, [DAY, day(1)])
     assert before.items() <= data_files(lake.root).items()
@@ -45,7 +51,10 @@ def test_the_gate_and_the_quarantine_name_such_a_file_even_if_it_has_no_rows(del
     deliver("empty", **dict.fromkeys(USUAL), other=pa.array([], pa.int8()))
     assert delivery_gate(Inbox(folder)).where("accepted").isEmpty()
     ingest_with_quarantine(Inbox(folder), lake)
-    assert (lake.staging.read().count(), rows_of(lake.quarantine.read(), "cause")) == (1, [("missing_field",)])
+    assert (lake.staging.read().count(), rows_of(lake.quarantine.read(), "cause")) == (
+        1,
+        [("missing_field",)],
+    )
 
 
 def test_each_file_is_spelt_by_its_own_types(deliver, folder, lake):
@@ -81,5 +90,9 @@ def test_exploring_finds_the_columns_of_every_file(deliver, folder):
     described = describe_files(Inbox(folder)).where("kind != 'text'")
     assert_same_rows(
         described.select("column_name", "kind", "n_values", "n_typed", "mean"),
-        [("txn", "number", 1, 1, 1.0), ("local_value", "number", 2, 2, 7.5), ("sales_date", "date", 3, 2, 20615.0)],
+        [
+            ("txn", "number", 1, 1, 1.0),
+            ("local_value", "number", 2, 2, 7.5),
+            ("sales_date", "date", 3, 2, 20615.0),
+        ],
     )

@@ -50,7 +50,10 @@ def test_history_ids_are_filtered_before_any_shuffle(snapshot, configure):
     configure(NO_AUTOMATIC_BROADCAST)
     records = well_formed(conform_feeds(snapshot.archive.raw))
     plan = executed_plan(unseen_records(records, snapshot.staged()))
-    assert plan.rindex("Exchange hashpartitioning") < plan.index("BroadcastHashJoin [bloom_word")
+    _, from_the_filter = plan.split("BroadcastHashJoin [bloom_word")
+    down_to_the_scan, scan = from_the_filter.split("FileScan")[:2]
+    assert "Exchange" not in down_to_the_scan
+    assert "psa_ventas" in scan
 
 
 def test_a_bloom_filter_passes_all_matches_and_hardly_any_other_row(spark):

@@ -139,7 +139,9 @@ def uneven(folder, tmp_path):
     deliver(tmp_path, DAY, "b.csv", '\ufeffFOLIO,monto,,monto\nD,"4",y,no\n'.encode())
     dated = tmp_path / "ventas_buenos_aires" / f"proc_date={DAY}"
     dated.mkdir(parents=True)
-    (dated / "a.json").write_text('{"total": 1.50, "x": null}\n{"total": "e"}\n{"cut": \n\n[{"in_array": 1}]')
+    (dated / "a.json").write_text(
+        '{"total": 1.50, "x": null}\n{"total": "e"}\n{"cut": \n\n[{"in_array": 1}]'
+    )
     return Inbox(folder)
 
 

@@ -124,7 +124,13 @@ def arrive(spark, lake, runner, rates, configure):
 
 
 def test_withdrawing_huge_amounts_leaves_no_residue(arrive):
-    arrive("revenue", Sale("A", "1e300"), Sale("B", "3e22"), Sale("C", "1"), Sale("D", sold="2026-06-11"))
+    arrive(
+        "revenue",
+        Sale("A", "1e300"),
+        Sale("B", "3e22"),
+        Sale("C", "1"),
+        Sale("D", sold="2026-06-11"),
+    )
     assert arrive("revenue", Sale("A", "2"), Sale("B", "4"), Sale("D", "1")) == [(4, 0.008)]
 
 

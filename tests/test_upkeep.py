@@ -42,13 +42,17 @@ def scattered(spark, lake):
     return [rows_of(table.read()) for table in (lake.staging, lake.dead_letters)]
 
 
-def test_a_stopped_compaction_is_finished_without_losing_or_doubling_a_row(lake, scattered, monkeypatch):
+def test_a_stopped_compaction_is_finished_without_losing_or_doubling_a_row(
+    lake, scattered, monkeypatch
+):
     untouched = data_files(lake.staging.folder(day(1)))
     with monkeypatch.context() as patch, pytest.raises(Killed):
         die_on_moving_into(patch, "psa")
         compact_layers(lake)
     report = compact_layers(lake).where(f"layer = 'staging' AND proc_date = '{DAY}'")
-    assert rows_of(report, "files_after", "n_rows", "n_distinct") == [(1, 710, len(set(scattered[0])) - 1)]
+    assert rows_of(report, "files_after", "n_rows", "n_distinct") == [
+        (1, 710, len(set(scattered[0])) - 1)
+    ]
     assert [rows_of(table.read()) for table in (lake.staging, lake.dead_letters)] == scattered
     assert len(data_files(lake.root)) == 4
     assert data_files(lake.staging.folder(day(1))) == untouched
@@ -66,7 +70,9 @@ def test_a_large_date_keeps_several_files_and_dates_out_of_range_stay(lake, scat
 
 def test_a_repair_rebuilds_only_what_differs(spark, lake, rates):
     sales = [Sale("A", "NaN"), Sale("B"), Sale(None, "x"), Sale(None, "x")]
-    lake.staging.replace(staged(spark, [s._replace(proc_date=day(n)) for s in sales for n in range(3)]))
+    lake.staging.replace(
+        staged(spark, [s._replace(proc_date=day(n)) for s in sales for n in range(3)])
+    )
     backfill(lake, rates)
     published = [rows_of(table.read()) for table in (lake.gold, lake.dead_letters)]
     lake.gold.rewrite(lake.gold.read([DAY]).replace(1.0, 3.0), [DAY])
@@ -93,7 +99,9 @@ def all_tables(lake):
     return [lake.staging, lake.gold, lake.dead_letters, current.table, by_day.table, history.table]
 
 
-def test_a_withdrawal_that_stops_twice_ends_as_if_nothing_was_staged(spark, folder, lake, rates, monkeypatch):
+def test_a_withdrawal_that_stops_twice_ends_as_if_nothing_was_staged(
+    spark, folder, lake, rates, monkeypatch
+):
     bad = [Sale(name, proc_date=day(1)) for name in ("only", "only", "rival", "older", "newer")]
     bad += [Sale("rejected", "x", proc_date=day(1))]
     others = [Sale("rival", currency="PEN", proc_date=day(1)), Sale("older", "7")]

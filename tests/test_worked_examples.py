@@ -85,7 +85,12 @@ def test_a_revision_removes_a_sale_from_its_old_day_but_a_resend_does_nothing(re
 
 
 def test_a_tie_for_the_tenth_place_goes_to_the_lesser_code_point(report):
-    sales = [Sale("a"), Sale("Z"), *[Sale(str(n), f"{n}001") for n in range(1, 10)], Sale("x", "inf")]
+    sales = [
+        Sale("a"),
+        Sale("Z"),
+        *[Sale(str(n), f"{n}001") for n in range(1, 10)],
+        Sale("x", "inf"),
+    ]
     top = sorted(rows_of(report("top_sales", sales), "sale_rank", "id_transaccion"))
     assert top == list(enumerate("987654321Z", start=1))
 
@@ -227,8 +232,12 @@ def test_lateness_counts_rejected_rows_and_future_days(report):
 
 
 def test_a_day_without_any_run_differs_from_one_without_this_feed(report):
-    sales = on(0, *[Sale()] * 4) + on(1, Sale()) + on(3, Sale(currency="EUR")) + on(8, *[Sale()] * 2)
-    found = {row[0]: row[2:] for row in rows_of(report("feed_completeness", sales)) if row[1] == "ARS"}
+    sales = on(0, *[Sale()] * 4) + on(1, Sale()) + on(
+        3, Sale(currency="EUR")
+    ) + on(8, *[Sale()] * 2)
+    found = {
+        row[0]: row[2:] for row in rows_of(report("feed_completeness", sales)) if row[1] == "ARS"
+    }
     assert [found[day(offset)] for offset in (0, 1, 3, 7, 8)] == [
         (4, "ok", None, None),
         (1, "ok", 4.0, 0.25),
@@ -255,7 +264,9 @@ def test_an_amount_on_the_fence_is_no_outlier(report):
 
 def test_equal_amounts_step_together_in_the_drift_distance(report):
     deliveries = {0: ["1", "2", "2", "3"], 1: ["2.0", "2e0"], 6: ["2", "NaN"], 7: ["200"]}
-    sales = [Sale(amount=text, proc_date=day(n)) for n, texts in deliveries.items() for text in texts]
+    sales = [
+        Sale(amount=text, proc_date=day(n)) for n, texts in deliveries.items() for text in texts
+    ]
     assert_same_rows(
         report("amount_drift", sales).drop("moneda_origen"),
         [
@@ -269,9 +280,14 @@ def test_a_likely_type_needs_more_than_half_of_the_values(json_inbox):
     line = '{{"tx_id": {}, "sucursal": null, "total": {}, "timestamp": "{}"}}'.format
     lines = [line('"7"', 1, DAY), line('"8"', 1.5, DAY), line('"x"', '"NaN"', "soon")]
     assert_same_rows(
-        infer_types(json_inbox([*lines, line('""', 2, "2026-02-30"), "cut"])).drop("feed", "proc_date"),
+        infer_types(json_inbox([*lines, line('""', 2, "2026-02-30"), "cut"])).drop(
+            "feed", "proc_date"
+        ),
         [
-            *[("tx_id", 1, 2, 0, 0, 1, "string", "bigint"), ("total", 0, 2, 2, 0, 0, "double", "double")],
+            *[
+                ("tx_id", 1, 2, 0, 0, 1, "string", "bigint"),
+                ("total", 0, 2, 2, 0, 0, "double", "double"),
+            ],
             ("sucursal", 4, 0, 0, 0, 0, "string", "string"),
             ("timestamp", 0, 0, 0, 2, 2, "string", "string"),
         ],

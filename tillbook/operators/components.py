@@ -1,10 +1,12 @@
 """Connected components by randomised contraction (Boegeholz, Brand and Todor, 2020)."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.frames import skew_join
-from tillbook.session import materialize
+from tillbook.session import materialize, materialized
 
 # Under one order a hub takes in all its neighbours within two passes; a new order only halves them.
 PASSES_PER_ORDER = 3
@@ -18,10 +20,14 @@ def with_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     logarithmic in number.
     """
     merges: list[DataFrame] = []
-    edges = _simplified(edges)
-    while not edges.isEmpty():
-        merges.append(_leaders(edges, seed=len(merges) // PASSES_PER_ORDER))
-        edges = _simplified(_relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1]))
+    with ExitStack() as last_pass:
+        edges = last_pass.enter_context(materialized(_simplified(edges)))
+        while not edges.isEmpty():
+            merges.append(_leaders(edges, seed=len(merges) // PASSES_PER_ORDER))
+            merged = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])
+            # The edges of a pass are given up as soon as those of the next are stored.
+            with last_pass.pop_all():
+                edges = last_pass.enter_context(materialized(_simplified(merged)))
 
     labelled = nodes.withColumn("component", F.col("node"))
     if not merges:
@@ -35,7 +41,7 @@ def with_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def _simplified(edges: DataFrame) -> DataFrame:
     ends = (F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(edges.where("a != b").select(*ends).distinct())
+    return edges.where("a != b").select(*ends).distinct()
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:

@@ -10,6 +10,7 @@ from tillbook.session import materialize
 
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 * 2**20
+_BYTES_PER_CELL = 16
 
 # A Bloom filter has at most 2**19 words of 64 bits, however many keys it is built from.
 _BLOOM_WORD_BITS = 19
@@ -46,6 +47,21 @@ def lookup_table(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFra
     return F.broadcast(SparkSession.active().createDataFrame(head, rows.schema))
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Measure a table that is cheap to read again, and mark it for broadcast if it fits.
+
+    Its columns may be plain values or arrays of numbers.
+    """
+    row_bytes = F.lit(_BYTES_PER_CELL * len(stored.columns)).cast("long")
+    for name, kind in stored.dtypes:
+        if kind in ("string", "binary"):
+            row_bytes += F.zeroifnull(F.octet_length(name))
+        elif kind.startswith("array"):
+            row_bytes += 8 * F.zeroifnull(F.array_size(name))
+    size = stored.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
+
+
 def skew_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -70,7 +86,7 @@ def possibly_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     key_hash = f"xxhash64({', '.join(keys.columns)})"
     word = F.expr(f"shiftrightunsigned({key_hash}, {64 - _BLOOM_WORD_BITS}) AS bloom_word")
     bits = " | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {n}) & 63))" for n in (0, 6, 12))
-    bloom = materialize(keys.groupBy(word).agg(F.expr(f"bit_or({bits}) AS bloom_bits")))
+    bloom = keys.groupBy(word).agg(F.expr(f"bit_or({bits}) AS bloom_bits"))
     probed = rows.select("*", word).join(F.broadcast(bloom), "bloom_word")
     return probed.where(f"({bits}) & ~bloom_bits = 0").select(*rows.columns)
 

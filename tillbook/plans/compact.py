@@ -52,7 +52,8 @@ def compact_layers(
 def compact(table: DatedTable, file_sizes: DataFrame, target_bytes: int = TARGET_BYTES) -> None:
     """Rewrite each of these dates that has more files than its bytes need; leave the others.
 
-    The files are swapped through the table's journal, so a stopped compaction loses nothing.
+    The files are swapped through the table's journal, so a stopped compaction loses nothing. A
+    table that a stream writes is refused, since the stream's log lists its files by name.
     """
     if target_bytes < 1:
         raise ValueError("the target size must be positive")
@@ -67,6 +68,7 @@ def compact(table: DatedTable, file_sizes: DataFrame, target_bytes: int = TARGET
             shares.append((day, n_tasks, math.ceil(scattered[day] / target_bytes)))
             n_tasks += shares[-1][2]
         schema = f"{table.date_column} date, first_task int, n_tasks int"
-        rows = table.read(dates).join(lookup_table(table.spark.createDataFrame(shares, schema)), table.date_column)
+        plan = lookup_table(table.spark.createDataFrame(shares, schema))
+        rows = table.read(dates).join(plan, table.date_column)
         task = F.col("first_task") + F.pmod(F.hash(*table.schema), F.col("n_tasks"))
         table.rewrite(rows.repartitionById(n_tasks, task), dates)

@@ -99,6 +99,7 @@ def ingest(
     if not accepted:
         return damage
     is_refused = on_dates(damage.malformed_lines)
+    # Catalyst may order two filters either way, so the guard itself has to spare refused dates.
     sound = require(records, is_refused | F.isnull("cause"), F.lit("a delivered line is malformed"))
     staged = stamp_ingestion(sound.where(~is_refused), at)
     try:
@@ -114,7 +115,7 @@ def ingest(
 def ingest_day(
     deliveries: Deliveries, lake: Lake, proc_date: date | str, at: datetime | None = None
 ) -> None:
-    """Stage one date's delivery, or raise ``NotDelivered``, ``WrongLayout``, ``MalformedDelivery``."""
+    """Stage one delivery, or raise ``NotDelivered``, ``WrongLayout`` or ``MalformedDelivery``."""
     day = as_date(proc_date)
     report = ingest(deliveries, lake, [day], at)
     if report.wrong_files:

@@ -48,6 +48,7 @@ def repair_layers(
     """
     dates = transform.dates_between(lake.staging, first, last)
     sizes = transform.check_rates(lake, rates, dates, contract)
+    waves = list(transform.waves(sizes, transform.ROWS_PER_WAVE)) or [[]]
 
     def repair(table: DatedTable, publish: Callable[[DataFrame], DataFrame]) -> DataFrame:
         def repair_wave(wave: Collection[date]) -> DataFrame:
@@ -57,7 +58,7 @@ def repair_layers(
             return found
 
         table.prepare_write()
-        return union_all(map(repair_wave, [*transform.waves(sizes, transform.ROWS_PER_WAVE)] or [[]]))
+        return union_all(map(repair_wave, waves))
 
     jobs = [
         partial(repair, lake.gold, partial(gold_rows, rates=rates, contract=contract)),

@@ -110,7 +110,7 @@ class SalesByDay:
         return DatedTable(self.location / "set_aside", GOLD)
 
     def merge(self, gold: DataFrame) -> None:
-        """Merge in Gold rows of any dates, in any order, changing only the days that they affect."""
+        """Merge in Gold rows of any dates, in any order, changing only the days they affect."""
         if self.table.is_new() and self.set_aside.is_new():
             with materialized(_latest(_arrivals(gold))) as latest:
                 self._update(latest.limit(0), latest)

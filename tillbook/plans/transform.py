@@ -86,7 +86,9 @@ def publish_dead_letters(
     lake: Lake, staged: DataFrame, dates: Collection[date] = (), contract: Contract = STANDARD
 ) -> None:
     """Store the rejected ones among the staged rows in the place of their dates' dead letters."""
-    lake.dead_letters.replace(contract.dead_letters(staged), dates, regroup=lake.staging.mixes_dates)
+    lake.dead_letters.replace(
+        contract.dead_letters(staged), dates, regroup=lake.staging.mixes_dates
+    )
 
 
 def transform_day(

@@ -14,7 +14,11 @@ from tillbook.sources.lake import Lake
 
 
 def withdraw_delivery(
-    lake: Lake, rates: DataFrame, proc_date: date | str, currency: str, contract: Contract = STANDARD
+    lake: Lake,
+    rates: DataFrame,
+    proc_date: date | str,
+    currency: str,
+    contract: Contract = STANDARD,
 ) -> None:
     """Leave the lake as if one date's rows in this currency had never been staged.
 

@@ -142,8 +142,9 @@ def describe_cells(cells: DataFrame, group: Sequence[str]) -> DataFrame:
     def prevails(kind: str) -> Column:
         return 2 * F.sum(F.when(F.col("kind") == kind, n)) > F.sum(n)
 
+    kind = F.when(prevails("number"), "number").when(prevails("date"), "date").otherwise("text")
     columns = typed.groupBy(*group).agg(
-        F.when(prevails("number"), "number").when(prevails("date"), "date").otherwise("text").alias("kind"),
+        kind.alias("kind"),
         F.sum(n).alias("n_values"),
         F.count("*").alias("n_unique"),
         F.max(F.struct(n, value))["value"].alias("top_value"),

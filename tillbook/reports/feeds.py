@@ -68,7 +68,8 @@ def _first_records(
     while True:
         records = well_formed(conform(branch, deliveries.raw(branch, dates[:n_dates])))
         place = [name for name in _PLACE if name in records.columns]
-        record_no = F.row_number().over(Window.partitionBy("feed").orderBy(*place)).alias("record_no")
+        in_order = Window.partitionBy("feed").orderBy(*place)
+        record_no = F.row_number().over(in_order).alias("record_no")
         first = records.orderBy(*place).limit(n_records).select("feed", record_no, *SALE_COLUMNS)
         if (found := first.toArrow()).num_rows == n_records or n_dates >= len(dates):
             return records.sparkSession.createDataFrame(found, first.schema)
@@ -110,7 +111,7 @@ def describe_files(inbox: Inbox) -> DataFrame:
     """Per feed and date, summary statistics of every column that any of its files has values in."""
     rows = [empty(inbox.location.spark, {"feed": "string", "proc_date": "date", "cells": CELLS})]
     for branch in _delivering(inbox):
-        files = CELL_READERS[branch.file_format](inbox.feed(branch).location, basePath=inbox.feed(branch).location.path)
+        files = CELL_READERS[branch.file_format](inbox.feed(branch).location)
         rows.append(files.select(F.lit(branch.feed).alias("feed"), "proc_date", "cells"))
     cells = union_all(rows).select("feed", "proc_date", F.inline_outer("cells"))
     return describe_cells(cells, ["feed", "proc_date", "column_name"])

@@ -2,7 +2,7 @@
 
 Every file names its own columns, so none is overlooked because another file lacks it. A cell has
 ``column_name``, ``column_no`` and a ``value`` that is null where there is none. A line that cannot
-be read has null for its cells. The ``options`` of each function go to Spark's reader.
+be read has null for its cells. Any ``options`` go to Spark's reader.
 """
 
 from collections.abc import Callable
@@ -51,13 +51,13 @@ def json_cells(location: Location, **options: str) -> DataFrame:
     lines, parsed = read_lines([location], placed=False, **options), F.col("parsed")
     cells = F.transform(
         json_lines.members(parsed),
-        lambda member, at: _cell(member["json_key"], at + 1, json_lines.value_text(member["value"])),
+        lambda pair, at: _cell(pair["json_key"], at + 1, json_lines.value_text(pair["value"])),
     )
     lines = evaluate_once(lines, "parsed", json_lines.parse_line(F.col("raw_line")))
     return lines.withColumn("cells", F.when(json_lines.is_object(parsed), cells))
 
 
-def parquet_cells(location: Location, **options: str) -> DataFrame:
+def parquet_cells(location: Location) -> DataFrame:
     """The columns of each file, whatever their types there. NaN is no value."""
 
     def value(name: str, data_type: str) -> Column:
@@ -65,15 +65,17 @@ def parquet_cells(location: Location, **options: str) -> DataFrame:
         return F.when(~F.isnan(column(name)), text) if data_type in ("float", "double") else text
 
     parts = [empty(location.spark, {"proc_date": "date", "cells": CELLS})]
-    for rows, files in read_by_layout([location], **options):
+    for rows, files in read_by_layout([location], basePath=location.path):
         folders = files.drop("path", "modificationTime", "length").columns
         stored = enumerate(rows.drop(*folders).dtypes, start=1)
-        cells = [_cell(F.lit(name), F.lit(number), value(name, kind)) for number, (name, kind) in stored]
+        cells = [
+            _cell(F.lit(name), F.lit(number), value(name, kind)) for number, (name, kind) in stored
+        ]
         parts.append(rows.select(*folders, F.array(*cells).alias("cells")))
     return union_all(parts, fill_missing=True)
 
 
-CELL_READERS: dict[str, Callable[..., DataFrame]] = {
+CELL_READERS: dict[str, Callable[[Location], DataFrame]] = {
     "csv": csv_cells,
     "json": json_cells,
     "parquet": parquet_cells,

@@ -133,8 +133,8 @@ class Inbox:
         part = F.concat_ws("-", "file_id", F.floor((F.col("line_no") - 1) / lines_per_part))
         lines = archive.raw(branch).withColumn("part", part)
         if branch.file_format == "csv":
-            file = ["proc_date", "file_id"]
-            headers = lines.where("line_no = 1").groupBy(*file).agg(F.min("raw_line").alias("header"))
+            file, header = ["proc_date", "file_id"], F.min("raw_line").alias("header")
+            headers = lines.where("line_no = 1").groupBy(*file).agg(header)
             lines = skew_join(lines, lookup_table(headers), file, "left")
         in_part = Window.partitionBy("proc_date", "part").orderBy("line_no")
         (

@@ -53,11 +53,14 @@ def _parquet_records(branch: Branch, places: Sequence[Location], options: dict)
             parts.append(files.select(*dated, F.col("path").alias("file_id"), fault))
         else:
             sound.append(records)
-    unusual = {name for part in sound for name, kind in part.dtypes if usual.get(name, kind) != kind}
+    unusual = {
+        name for part in sound for name, kind in part.dtypes if usual.get(name, kind) != kind
+    }
     place = ("_metadata.file_path AS file_id", "_metadata.row_index + 1 AS line_no")
     for records in sound:
         types = dict(records.dtypes)
         as_text = {name: value_as_text(F.col(name), types[name]) for name in unusual}
         parts.append(records.selectExpr(*dated, *place, *usual).withColumns(as_text))
     columns = {**dated, "file_id": "string", "line_no": "bigint", **usual}
-    return union_all([empty(places[0].spark, columns | dict.fromkeys(unusual, "string")), *parts], fill_missing=True)
+    no_records = empty(places[0].spark, columns | dict.fromkeys(unusual, "string"))
+    return union_all([no_records, *parts], fill_missing=True)

@@ -76,7 +76,9 @@ def _read_csv(file: Location) -> DataFrame:
         'value', cell.value))""")
     rows = materialize(csv_cells(file, **_ALL_BELOW).select(named.alias("cells")))
     value = F.col("value")
-    fits = [(F.count(read) == F.count(value)).alias(kind) for kind, read in _readings(value).items()]
+    fits = [
+        (F.count(read) == F.count(value)).alias(kind) for kind, read in _readings(value).items()
+    ]
     columns = (
         rows.select(F.posexplode("cells"))
         .groupBy("col.name", "col.value")
@@ -94,12 +96,16 @@ def _read_csv(file: Location) -> DataFrame:
         return _readings(text)[kind].alias(name)
 
     kinds = list(_readings(value))
-    return rows.select(*[typed(found.name, next(k for k in kinds if found[k])) for found in columns])
+    return rows.select(
+        *[typed(found.name, next(k for k in kinds if found[k])) for found in columns]
+    )
 
 
 def _read_json(file: Location) -> DataFrame:
     damage = f"damage_{uuid.uuid4().hex}"
-    inferred = file.spark.read.load(file.path, "json", columnNameOfCorruptRecord=damage, **_ALL_BELOW)
+    inferred = file.spark.read.load(
+        file.path, "json", columnNameOfCorruptRecord=damage, **_ALL_BELOW
+    )
     objects = json_cells(file, **_ALL_BELOW).where("cells IS NOT NULL")
     # Spark also infers columns from arrays of objects and from lines with text after an object.
     keys = {row[0] for row in objects.select(F.explode("cells.column_name")).distinct().collect()}

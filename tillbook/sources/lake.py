@@ -12,7 +12,7 @@ JSON_LINES = {"ignoreNullFields": "false", "mode": "FAILFAST"}
 
 @dataclass(frozen=True)
 class Lake:
-    """Staging, Gold, dead letters and the tables that account for them, each partitioned by processing date.
+    """Staging, Gold, dead letters and the tables that account for them, by processing date.
 
     Jobs that only read staging also accept a flat table in its place.
     """

@@ -14,16 +14,16 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from tillbook.sources.storage import Location
-from tillbook.workers import open_file, prepare
+from tillbook.workers import open_file, ship_library
 
 
 def read_by_layout(places: Sequence[Location], **options: str) -> list[tuple[DataFrame, DataFrame]]:
     """For each set of columns that files at these places have: their rows, and the files' ``path``.
 
-    The ``options`` go to Spark's reader. The paths come to the driver, as for any scan in Spark.
+    The ``options`` go to Spark's reader. Only paths are collected, as for planning any scan.
     """
     spark = places[0].spark
-    prepare(spark)
+    ship_library(spark.sparkContext)
 
     def listed(paths: list[str]) -> DataFrame:
         return spark.read.load(paths, "binaryFile", **options).drop("content")
@@ -46,7 +46,6 @@ def _layout(path: str) -> bytes | None:
     """A digest of the file's columns; None if Arrow cannot open it, and Spark has to try alone."""
     try:
         with open_file(path) as file:
-            columns = pq.read_metadata(file).schema
-            return sha256(repr([columns.column(at) for at in range(len(columns))]).encode()).digest()
+            return sha256(repr(list(pq.read_metadata(file).schema)).encode()).digest()
     except (OSError, pa.ArrowException):
         return None

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, Spa
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillbook.operators.frames import lookup_table, possibly_matching
+from tillbook.operators.frames import broadcast_if_small, possibly_matching
 from tillbook.schemas import Schema, ddl
 from tillbook.session import materialized, run_together
 from tillbook.sources.storage import Location
@@ -136,7 +136,9 @@ class DatedTable:
     def file_sizes(self, dates: Collection[date] | None = None) -> DataFrame:
         """Per date, the number of its data ``files`` and their ``bytes``."""
         if not (paths := [folder.path for folder in self.folders(dates)]):
-            return empty(self.spark, {self.date_column: "date", "files": "bigint", "bytes": "bigint"})
+            return empty(
+                self.spark, {self.date_column: "date", "files": "bigint", "bytes": "bigint"}
+            )
         files = self.spark.read.load(paths, "binaryFile", basePath=self.location.path)
         day = F.regexp_extract("path", rf"/{self.date_column}=([^/]+)/[^/]+$", 1).cast("date")
         return files.groupBy(day.alias(self.date_column)).agg(
@@ -245,7 +247,8 @@ class DatedTable:
         with materialized(net.where("change != 0")) as changes:
             gone, added = changes.where("change < 0"), changes.where("change > 0").drop("change")
             dates = dates_in(gone, self.date_column)
-            kept = self.read(dates).join(lookup_table(gone.select(*key)), list(key), "left_anti")
+            gone = broadcast_if_small(gone.select(*key))
+            kept = self.read(dates).join(gone, list(key), "left_anti")
             self.rewrite(self.regrouped(kept.unionByName(added)), dates)
 
     @property

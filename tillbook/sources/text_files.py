@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillbook.operators.frames import skew_join
 from tillbook.session import materialize
 from tillbook.sources.storage import Location
-from tillbook.workers import prepare
+from tillbook.workers import ship_library
 
 # The byte at which a line's split starts, its number within the split, and whether it is the last
 # of a batch, as the last of a split always is.
@@ -37,7 +37,7 @@ def read_lines(places: Sequence[Location], *, placed: bool, **options: str) -> D
     lines = lines.withColumn("raw_line", without_return)
     if not placed:
         return lines.drop("split").withColumn("line_no", F.lit(None).cast("bigint"))
-    prepare(spark)
+    ship_library(spark.sparkContext)
     schema = f"{lines.schema.toDDL()}, line_in_split bigint, ends_batch boolean"
     counted = lines.mapInArrow(_count_lines, schema)
     return counted.withColumn("line_no", F.when(F.col("split") == 0, F.col("line_in_split")))

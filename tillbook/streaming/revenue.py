@@ -25,7 +25,7 @@ _COUNTED = {**VALID_SALES, "monto_usd": "double", "batch_id": "bigint", "attempt
 _TOTALS = {"sale_date": "date", "ciudad": "string", "n_sales": "bigint", "revenue_usd": "double"}
 
 # Dollars are summed as decimals, so that withdrawing a sale leaves no residue. Two kinds of sale
-# are counted by their value instead: those that could overflow such a sum, and those without a rate.
+# are counted by their value instead: those that could overflow such a sum, and those with no rate.
 _OUTSIZED = 1e20
 _ACCOUNT = {
     "sale_date": "date",
@@ -68,7 +68,7 @@ class LiveRevenue:
         return self.table.read().select(*_TOTALS)
 
     def start(self, staged: DataFrame, runner: Runner) -> list[Stream]:
-        """Follow a stream of staged rows. It fails for as long as a sale that counts has no rate."""
+        """Follow a stream of staged rows. It fails while a sale that counts has no rate."""
         if not self._balances.is_new():
             self._publish()
         sales = STANDARD.valid_sales(staged)
@@ -99,7 +99,7 @@ class LiveRevenue:
         if not dates:
             return earlier
         rivals = possibly_matching(earlier, known.select(*_KEY)).join(known, _KEY, "left_semi")
-        # Of a batch that was stopped and replayed, perhaps at other rates, the last attempt counted.
+        # Of a batch that was replayed, perhaps at other rates, the last attempt counted.
         return least_row(rivals, _KEY, [*precedence(), -F.col("attempt")])
 
     def _count(self, movements: DataFrame, batch_id: int) -> None:
@@ -126,7 +126,9 @@ def _movements(winners: DataFrame, holders: DataFrame) -> DataFrame:
     """With ``sign`` 1 the winners that did not hold their id before, and with -1 those that did."""
     sale = ["proc_date", *VALID_SALES]
     gained = winners.join(holders, sale, "left_anti").withColumn("sign", F.lit(1))
-    return gained.unionByName(holders.join(winners, sale, "left_anti").withColumn("sign", F.lit(-1)))
+    return gained.unionByName(
+        holders.join(winners, sale, "left_anti").withColumn("sign", F.lit(-1))
+    )
 
 
 def _entries(movements: DataFrame, batch_id: int) -> DataFrame:

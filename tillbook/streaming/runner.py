@@ -36,7 +36,7 @@ class Stream:
     def has_ended(self, timeout: float) -> bool:
         """Wait for so many seconds at most. Raises a failure of the query or of its check."""
         ended = self.query.awaitTermination(timeout)
-        if self.verify and (ended or self.is_polling and self.query.lastProgress):
+        if self.verify and (ended or (self.is_polling and self.query.lastProgress)):
             self.verify()
         return ended
 

@@ -1,4 +1,4 @@
-"""What Python code needs on the executors: this library, bounded batches, and access to files."""
+"""What Python code needs on the executors: this library, and access to files."""
 
 import io
 import re
@@ -15,22 +15,10 @@ from pyspark.sql import SparkSession
 
 from tillbook.session import scratch_folder
 
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
-
-
-def prepare(spark: SparkSession) -> None:
-    """Send the library to the executors, and bound Arrow batches unless the session already does.
-
-    Spark's default batch suits narrow rows. With long texts, its off-heap copies can outgrow an
-    executor's memory overhead. No result depends on the bound.
-    """
-    _ship_library(spark.sparkContext)
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
-
 
 @cache
-def _ship_library(context: SparkContext) -> None:
+def ship_library(context: SparkContext) -> None:
+    """Send this library to the executors, once, so that it need not be installed there."""
     package, content = Path(__file__).parent, io.BytesIO()
     if not package.is_dir():
         return  # Imported from an archive, which was submitted with the application.
