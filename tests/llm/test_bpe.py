@@ -21,8 +21,9 @@ from tests.llm.corpus import (
 from tests.support import assert_same_rows, frame, rows_of
 from tillbook.llm import bpe, queries
 from tillbook.llm.tasks import read_file
-from tillbook.llm.transducer import MergeTransducer
+from tillbook.llm.transducer import END_OF_PIECE, MergeTransducer
 from tillbook.llm.utf8 import Utf8Stream
+from tillbook.llm.words import Ragged
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
 
@@ -42,6 +43,11 @@ def ranks(rank_file):
     return bpe.parse_ranks(read_file(rank_file))
 
 
+@pytest.fixture(scope="module")
+def encoder(ranks):
+    return bpe.TextEncoder(ranks)
+
+
 @pytest.fixture(scope="module")
 def expected_ids(ranks):
     return tiktoken_encoder(ranks)
@@ -52,21 +58,20 @@ def test_any_ranks_encode_as_in_tiktoken_even_if_states_are_forgotten(seed):
     rng = random.Random(seed)
     tokens = dict.fromkeys(bytes(rng.choices(b"abc", k=rng.randint(2, 5))) for _ in range(40))
     ranks = BYTES | {token: rank for rank, token in enumerate(tokens, start=256)}
-    transducer, expected = MergeTransducer(ranks, max_states=20), tiktoken_encoder(ranks, ".+")
-    for _ in range(200):
-        piece = "".join(rng.choices("aabc", k=rng.randint(0, 30)))
-        assert transducer.encode(piece.encode()) == expected(piece)
+    transducer, expected = MergeTransducer(ranks, max_transitions=99), tiktoken_encoder(ranks, ".+")
+    for _ in range(20):
+        pieces = ["".join(rng.choices("aabc", k=rng.randint(0, 30))) for _ in range(10)]
+        encoded = transducer.encode(Ragged.of_bytes(pa.array(pieces)))
+        assert [ids.tolist() for ids in encoded] == list(map(expected, pieces))
 
 
 @pytest.mark.parametrize("unit", [b"a", b"ab", b"-", b"international", b"0123456789"])
 def test_tokens_are_emitted_after_bounded_lookahead(ranks, unit):
-    transducer, sizes = MergeTransducer(ranks), {rank: len(token) for token, rank in ranks.items()}
-    state, pending, longest = transducer.start, 0, max(sizes.values())
-    for byte in unit * 2_000:
-        state, emitted = state.get(byte) or transducer.step(state, byte)
-        pending += 1 - sum(sizes[token] for token in emitted)
-        assert pending <= 2 * longest
-    assert pending == sum(sizes[token] for token in state.at_end)
+    sizes = np.array([len(token) for token in sorted(ranks, key=ranks.get)])
+    emitted = MergeTransducer(ranks).run([*unit * 2_000, END_OF_PIECE])
+    pending = np.cumsum(1 - emitted.holding(sizes[emitted.values]).sums())
+    assert pending.max() <= 2 * sizes.max()
+    assert sizes[emitted.values].sum() == len(unit) * 2_000
 
 
 def test_a_vocabulary_must_cover_every_byte():
@@ -76,8 +81,8 @@ def test_a_vocabulary_must_cover_every_byte():
 
 @settings(deadline=None, max_examples=400)
 @given(st.lists(st.text() | st.text("a1'sé. \n\t\x1c\x85\xa0\u2003\u2028\u3000"), max_size=4))
-def test_cutting_texts_into_words_changes_no_id(rank_file, expected_ids, texts):
-    encoded = bpe.text_encoder(read_file(rank_file)).encode(pa.array(texts, pa.string()))
+def test_cutting_texts_into_words_changes_no_id(encoder, expected_ids, texts):
+    encoded = encoder.encode(pa.array(texts, pa.string()))
     assert [ids.tolist() for ids in encoded] == list(map(expected_ids, texts))
 
 

@@ -1,19 +1,20 @@
 """Byte-level BPE encoding and decoding of documents."""
 
 import base64
-from array import array
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillbook.llm.tasks import in_slices, read_file
+from tillbook.llm.tables import pack, unpack
+from tillbook.llm.tasks import in_slices, read_file, struct_of
 from tillbook.llm.transducer import MergeTransducer
 from tillbook.llm.utf8 import Utf8Stream
-from tillbook.llm.word_cache import WordCache
+from tillbook.llm.word_cache import TEXT_PER_CALL, encode_by_words
 from tillbook.llm.words import Ragged
 
 # The pattern whose matches the byte-level vocabularies encode one by one.
@@ -29,8 +30,11 @@ def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
     each encoded. Only the submitting machine needs the file.
     """
     ranks = read_file(rank_file)
-    ids = in_slices(lambda texts: text_encoder(ranks).encode(texts).to_lists(), "array<int>", "text")
-    return docs.withColumn("token_ids", ids)
+
+    def encode(texts: pa.Array) -> pa.Array:
+        return _encoder(ranks).encode(texts).to_lists()
+
+    return docs.withColumn("token_ids", in_slices(encode, "array<int>", "text", size=TEXT_PER_CALL))
 
 
 def decode_documents(rows: DataFrame, rank_file: str) -> DataFrame:
@@ -47,14 +51,20 @@ def decode_documents(rows: DataFrame, rank_file: str) -> DataFrame:
     return rows.withColumn("decoded", in_slices(decode, "string", "token_ids"))
 
 
-def ids_as_bytes(token_ids: Column | str) -> Column:
-    """A list of ids as little-endian unsigned 32-bit integers."""
+def round_trip(docs: DataFrame, rank_file: str) -> DataFrame:
+    """Encode and decode again in one step, to audit a vocabulary: add ``token_bytes``, ``decoded``.
 
-    def to_bytes(lists: pa.Array) -> pa.Array:
-        ids = Ragged.of_lists(lists)
-        return ids.holding(ids.values.astype("<u4")).to_binary().cast(pa.binary())
+    ``token_bytes`` has the ids as little-endian unsigned 32-bit integers.
+    """
+    ranks = read_file(rank_file)
 
-    return in_slices(to_bytes, "binary", token_ids)
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = _encoder(ranks).encode(texts)
+        packed = ids.holding(ids.values.astype("<u4")).to_binary().cast(pa.binary())
+        return struct_of(ids=packed, text=pa.array(map(_decoder(ranks).decode, ids), pa.string()))
+
+    trip = in_slices(there_and_back, "struct<ids: binary, text: string>", "text", size=TEXT_PER_CALL)
+    return unpack(pack(docs, trip=trip), token_bytes=F.col("trip.ids"), decoded=F.col("trip.text"))
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
@@ -63,6 +73,25 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
+class TextEncoder:
+    """Turns texts into ids, each match of the split pattern on its own."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self._transducer, self._split = MergeTransducer(ranks), regex.compile(SPLIT_PATTERN).findall
+
+    def encode(self, texts: pa.Array) -> Ragged:
+        """The ids of each text."""
+        return encode_by_words(texts, self._encode_words)
+
+    def _encode_words(self, words: list[bytes]) -> Ragged:
+        pieces, bounds = [], [0]
+        for word in words:
+            pieces += self._split(word.decode("utf-8", "replace"))
+            bounds.append(len(pieces))
+        encoded = self._transducer.encode(Ragged.of_bytes(pa.array(pieces, pa.large_string())))
+        return encoded.joined(np.array(bounds))
+
+
 class TokenDecoder:
     """Turns ids into text while they arrive, although a token may end inside a character."""
 
@@ -89,17 +118,9 @@ class TokenDecoder:
 
 
 @lru_cache(1)
-def text_encoder(ranks: bytes) -> WordCache:
+def _encoder(ranks: bytes) -> TextEncoder:
     """A worker keeps its transducer, with the states built so far, from one task to the next."""
-    encode, pieces = MergeTransducer(parse_ranks(ranks)).encode, regex.compile(SPLIT_PATTERN).findall
-
-    def encode_word(word: bytes) -> bytes:
-        ids = array("i")
-        for piece in pieces(word.decode("utf-8", "replace")):
-            ids.fromlist(encode(piece.encode()))
-        return ids.tobytes()
-
-    return WordCache(lambda words: map(encode_word, words))
+    return TextEncoder(parse_ranks(ranks))
 
 
 @lru_cache(1)

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm.bpe import decode_documents, encode_documents, ids_as_bytes
+from tillbook.llm.bpe import round_trip
 from tillbook.llm.exact_dedup import mark_copies, without_whitespace
 from tillbook.llm.mixing import plan_mix, weights_in_turn
 from tillbook.llm.near_dedup import Similarity, group_near_copies
@@ -49,12 +49,10 @@ def vocabulary(kind: str) -> str:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode each document: its number of tokens, and digests of ids and decoded text."""
-    ranks = vocabulary("tiktoken")
-    encoded = encode_documents(table(spark, data_dir, "documents"), ranks)
-    return decode_documents(encoded, ranks).select(
+    return round_trip(table(spark, data_dir, "documents"), vocabulary("tiktoken")).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(ids_as_bytes("token_ids"), 256).alias("ids_sha256"),
+        F.expr("length(token_bytes) DIV 4").alias("n_tokens"),
+        F.sha2("token_bytes", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -26,7 +26,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from tillbook.llm.tables import with_offset
 from tillbook.llm.tasks import new_file, open_file, prepare, read_file, slices, struct_of
-from tillbook.llm.word_cache import WordCache
+from tillbook.llm.word_cache import WordCache, encode_by_words
 from tillbook.llm.words import Ragged, offsets_of
 from tillbook.operators.frames import spread
 from tillbook.session import materialized
@@ -139,10 +139,9 @@ class _Encoder:
 
     def encode(self, texts: pa.Array) -> Ragged:
         if self._words:
-            return self._words.encode(texts)
+            return encode_by_words(texts, self._words.encode)
         encoded = self._encode_each([text.tobytes() for text in Ragged.of_bytes(texts)])
-        ids = Ragged.of_bytes(pa.array(encoded, pa.large_binary()))
-        return Ragged(ids.values.view(np.int32), ids.offsets // 4)
+        return Ragged.of_bytes(pa.array(encoded, pa.large_binary())).view(np.int32)
 
     def _encode_each(self, texts: list[bytes]) -> list[bytes]:
         decoded = [text.decode("utf-8", "replace") for text in texts]

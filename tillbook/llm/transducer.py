@@ -7,91 +7,121 @@ construction runs all guesses at once, and a token is emitted as soon as they ag
 takes a lookahead that depends on the vocabulary but not on the text.
 """
 
+import marshal
 import math
-from collections.abc import Mapping
-from functools import cache, lru_cache
+from array import array
+from collections.abc import Callable, Hashable, Mapping
+from functools import cache
 from itertools import pairwise
 from os.path import commonprefix
 
-MAX_STATES = 100_000
+import numpy as np
+import pyarrow as pa
+
+from tillbook.llm.tasks import slices_of_sizes
+from tillbook.llm.words import Ragged
+
+MAX_TRANSITIONS = 2**19
+END_OF_PIECE = 256
+
+_SYMBOLS = 257
+_SYMBOLS_PER_RUN = 2**17
 
 # The tokens that a guess has closed but not yet emitted, and the bytes of its open token.
 type Guess = tuple[tuple[int, ...], bytes]
 
 
-class State(dict[int, tuple["State", tuple[int, ...]]]):
-    """The guesses still alive. Maps each byte seen so far to the next state and what is emitted."""
+class _Lazy(dict):
+    """A table that builds each entry when it is first asked for."""
+
+    def __init__(self, build: Callable):
+        self._build = build
 
-    __slots__ = ("at_end", "guesses")
+    def __missing__(self, key: Hashable):
+        value = self[key] = self._build(key)
+        return value
 
-    def __init__(self, guesses: tuple[Guess, ...], at_end: tuple[int, ...]):
-        self.guesses, self.at_end = guesses, at_end
+
+class _Numbering(dict):
+    """Numbers its keys from 0 as they are first asked for, and lists them in ``in_order``."""
+
+    def __init__(self):
+        self.in_order = []
+
+    def __missing__(self, key: bytes) -> int:
+        self.in_order.append(key)
+        return self.setdefault(key, len(self))
 
 
 class MergeTransducer:
     """Encodes as merging would: always the neighbours that form the lowest rank, leftmost first.
 
-    States and transitions are built when first needed. Beyond ``max_states`` they are forgotten
-    and built anew, which bounds memory and changes no result.
+    States and transitions are built when first needed. Beyond ``max_transitions`` they are
+    forgotten and built anew, which bounds memory and changes no result.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], max_states: int = MAX_STATES):
+    def __init__(self, ranks: Mapping[bytes, int], max_transitions: int = MAX_TRANSITIONS):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-        self._ranks, self._max_states = ranks, max_states
+        self._ranks, self._max_transitions = ranks, max_transitions
         self._tokens = {rank: token for token, rank in ranks.items()}
-        prefixes = (token[: end + 1] for token in ranks for end in range(len(token)))
-        self._prefixes = {prefix: prefix for prefix in prefixes}
+        self._prefixes = {token[: end + 1] for token in ranks for end in range(len(token))}
         self._merges = cache(self._compile_merges)
-        self._may_follow = lru_cache(max_states)(self._stay_apart)
-        self._states: dict[tuple[Guess, ...], State] = {}
-        self.start = State((), ())
-
-    def encode(self, piece: bytes) -> list[int]:
-        """The tokens of one piece of text."""
-        whole = self._ranks.get(piece)
-        if whole is not None and not self._merges(whole):
-            return [whole]  # A token that no merges build still stands for a whole piece.
-        state, tokens = self.start, []
-        for byte in piece:
-            state, emitted = state.get(byte) or self.step(state, byte)
-            tokens += emitted
-        tokens += state.at_end
-        return tokens
-
-    def step(self, state: State, byte: int) -> tuple[State, tuple[int, ...]]:
-        """Build the transition from ``state`` on ``byte``: the next state, and what is emitted."""
-        read, prefixes = bytes([byte]), self._prefixes
-        guesses = [
-            (closed, longer)
-            for closed, partial in state.guesses
-            if (longer := prefixes.get(partial + read))
-        ]
-        guesses.append((state.at_end, read))
+        self._forget()
+
+    def encode(self, pieces: Ragged) -> Ragged:
+        """The tokens of each piece of bytes."""
+        symbols = np.insert(pieces.values.astype(np.int16), pieces.offsets[1:], END_OF_PIECE)
+        bounds = pieces.offsets + np.arange(len(pieces) + 1)
+        encoded = []
+        for part in slices_of_sizes(pieces.lengths + 1, _SYMBOLS_PER_RUN):
+            own = bounds[part.start : part.stop + 1]
+            encoded.append(self.run(symbols[own[0] : own[-1]].tolist()).joined(own - own[0]))
+        return Ragged.stacked(encoded, np.int32)
+
+    def run(self, symbols: list[int]) -> Ragged:
+        """The tokens that are emitted on each symbol: a byte, or ``END_OF_PIECE``."""
+        if len(self._transitions) > self._max_transitions:
+            self._forget()
+        transitions, taken = self._transitions, 0
+        path = [taken := transitions[(taken >> 32) + symbol] for symbol in symbols]
+        outputs = pa.array(self._outputs.in_order, pa.large_binary())
+        return Ragged.of_bytes(outputs.take(np.array(path, np.int64) & 0xFFFFFFFF)).view(np.int32)
+
+    def _forget(self) -> None:
+        """States are kept serialised: as tuples they would take several times the memory."""
+        self._transitions, self._states, self._outputs = _Lazy(self._step), _Numbering(), _Numbering()
+        self._transition([], (), is_whole=True)
+
+    def _transition(self, guesses: list[Guess], emitted: tuple[int, ...], is_whole: bool) -> int:
+        """The first key of a state in the high half of a number, and an output in the low half."""
+        state = self._states[marshal.dumps((guesses, is_whole), 2)]
+        return (state * _SYMBOLS << 32) + self._outputs[array("i", emitted).tobytes()]
+
+    def _step(self, key: int) -> int:
+        """Build a transition. ``is_whole`` says that the first guess spans the piece so far."""
+        state, symbol = divmod(key, _SYMBOLS)
+        guesses, is_whole = marshal.loads(self._states.in_order[state])
+        closed_here = self._closed(guesses) if guesses else ()
+        if symbol == END_OF_PIECE:
+            # Even a token that no merges build stands for a whole piece.
+            whole = self._ranks.get(guesses[0][1]) if guesses and is_whole else None
+            return self._transition([], closed_here if whole is None else (whole,), is_whole=True)
+        read = bytes([symbol])
+        guesses = [(closed, open_ + read) for closed, open_ in guesses if open_ + read in self._prefixes]
+        guesses.append((closed_here, read))
         agreed = commonprefix([closed for closed, _ in guesses])
-        if agreed:
-            guesses = [(closed[len(agreed) :], partial) for closed, partial in guesses]
-        state[byte] = transition = self._state(tuple(guesses)), agreed
-        return transition
-
-    def _state(self, guesses: tuple[Guess, ...]) -> State:
-        state = self._states.get(guesses)
-        if state is None:
-            if len(self._states) >= self._max_states:
-                for known in (self.start, *self._states.values()):
-                    known.clear()
-                self._states.clear()
-            state = self._states[guesses] = State(guesses, self._closed(guesses))
-        return state
-
-    def _closed(self, guesses: tuple[Guess, ...]) -> tuple[int, ...]:
-        """The output if the piece ends here: that of the one guess whose open token can close."""
+        is_whole = is_whole and not guesses[0][0]
+        return self._transition([(closed[len(agreed) :], open_) for closed, open_ in guesses], agreed, is_whole)
+
+    def _closed(self, guesses: list[Guess]) -> tuple[int, ...]:
+        """The pending tokens if one ends here: those of the only guess whose open token can close."""
         return next(
             (*closed, token)
-            for closed, partial in guesses
-            if (token := self._ranks.get(partial)) is not None
+            for closed, open_ in guesses
+            if (token := self._ranks.get(open_)) is not None
             and self._merges(token)
-            and (not closed or self._may_follow(closed[-1], token))
+            and (not closed or self._stay_apart(closed[-1], token))
         )
 
     def _compile_merges(self, token: int) -> list[tuple[float, bytes, bytes]]:

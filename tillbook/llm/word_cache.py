@@ -12,6 +12,8 @@ import pyarrow as pa
 
 from tillbook.llm.words import Ragged
 
+# The more text is encoded at once, the smaller the share of its words that are distinct.
+TEXT_PER_CALL = 4 * 2**20
 MAX_CACHED_BYTES = 64 * 2**20
 _BYTES_PER_ENTRY = 110
 
@@ -37,8 +39,18 @@ def _word_starts(texts: Ragged) -> np.ndarray:
     return np.flatnonzero(is_start)
 
 
+def encode_by_words(texts: pa.Array, encode_words: Callable[[list[bytes]], Ragged]) -> Ragged:
+    """The 32-bit token ids of each text, none for a null, from those of its distinct words."""
+    data = Ragged.of_bytes(texts)
+    starts = _word_starts(data)
+    words = Ragged(data.values, starts).to_binary().dictionary_encode()
+    distinct = encode_words(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+    ids = Ragged.of_bytes(distinct.to_binary().take(words.indices)).view(np.int32)
+    return ids.joined(np.searchsorted(starts, data.offsets))
+
+
 class WordCache:
-    """Encodes texts through ``encode_words``, which sees only words that were not met lately."""
+    """Remembers the ids of the words that were met lately, for an encoder that is costly."""
 
     def __init__(self, encode_words: Callable[[Sequence[bytes]], Iterable[bytes]]):
         """``encode_words`` gives each word's ids as the memory of 32-bit integers."""
@@ -46,17 +58,8 @@ class WordCache:
         self._known: dict[bytes, bytes] = {}
         self._size = 0
 
-    def encode(self, texts: pa.Array) -> Ragged:
-        """The token ids of each text; none for a null."""
-        data = Ragged.of_bytes(texts)
-        starts = _word_starts(data)
-        words = Ragged(data.values, starts).to_binary().dictionary_encode()
-        distinct = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids = Ragged.of_bytes(pa.array(distinct, pa.large_binary()).take(words.indices))
-        offsets = ids.offsets[np.searchsorted(starts, data.offsets)]
-        return Ragged(ids.values.view(np.int32), offsets // 4)
-
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
+    def encode(self, words: list[bytes]) -> Ragged:
+        """The token ids of each word."""
         if self._size > MAX_CACHED_BYTES:
             self._known, self._size = {}, 0
         found = list(map(self._known.get, words))
@@ -64,4 +67,4 @@ class WordCache:
         for at, ids in zip(missing, self._encode_words([words[at] for at in missing]), strict=True):
             found[at] = self._known[words[at]] = ids
             self._size += len(words[at]) + len(ids) + _BYTES_PER_ENTRY
-        return found
+        return Ragged.of_bytes(pa.array(found, pa.large_binary())).view(np.int32)

@@ -1,5 +1,6 @@
 """Words and word shingles of a slice of texts, as flat arrays."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -51,6 +52,13 @@ class Ragged:
         lengths = pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
         return cls(pc.fill_null(lists.flatten(), -1).to_numpy(), offsets_of(lengths))
 
+    @classmethod
+    def stacked(cls, parts: Sequence["Ragged"], dtype: type) -> Self:
+        """The rows of all parts, in order."""
+        values = np.concatenate([np.empty(0, dtype), *(part.values for part in parts)])
+        lengths = np.concatenate([np.empty(0, np.int64), *(part.lengths for part in parts)])
+        return cls(values, offsets_of(lengths))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
@@ -79,6 +87,15 @@ class Ragged:
         """Rows of the same lengths with other values."""
         return Ragged(values, self.offsets)
 
+    def view(self, dtype: type) -> "Ragged":
+        """The memory of each row read as another type."""
+        offsets = self.offsets * self.values.itemsize // np.dtype(dtype).itemsize
+        return Ragged(self.values.view(dtype), offsets)
+
+    def joined(self, bounds: np.ndarray) -> "Ragged":
+        """The rows from each of the bounds up to the next as one row."""
+        return Ragged(self.values, self.offsets[bounds])
+
     def where(self, keep: np.ndarray) -> "Ragged":
         """The same rows with only the marked values."""
         kept = np.flatnonzero(keep)
