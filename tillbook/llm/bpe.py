@@ -14,7 +14,7 @@ from tillbook.llm.tables import pack, unpack
 from tillbook.llm.tasks import in_slices, read_file, struct_of
 from tillbook.llm.transducer import MergeTransducer
 from tillbook.llm.utf8 import Utf8Stream
-from tillbook.llm.word_cache import TEXT_PER_CALL, encode_by_words
+from tillbook.llm.word_cache import TEXT_PER_CALL, WordCache
 from tillbook.llm.words import Ragged
 
 # The pattern whose matches the byte-level vocabularies encode one by one.
@@ -78,15 +78,16 @@ class TextEncoder:
 
     def __init__(self, ranks: dict[bytes, int]):
         self._transducer, self._split = MergeTransducer(ranks), regex.compile(SPLIT_PATTERN).findall
+        self._words = WordCache(self._encode_words)
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text."""
-        return encode_by_words(texts, self._encode_words)
+        return self._words.encode(texts)
 
-    def _encode_words(self, words: list[bytes]) -> Ragged:
+    def _encode_words(self, words: list[str]) -> Ragged:
         pieces, bounds = [], [0]
         for word in words:
-            pieces += self._split(word.decode("utf-8", "replace"))
+            pieces += self._split(word)
             bounds.append(len(pieces))
         encoded = self._transducer.encode(Ragged.of_bytes(pa.array(pieces, pa.large_string())))
         return encoded.joined(np.array(bounds))

@@ -11,11 +11,13 @@ batches. All batches but the last have the same number of rows, and each row is
 The Parquet table ``_manifest`` lists the shards in order. It is written last.
 """
 
+import os
+import re
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
-from itertools import chain
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from tillbook.llm.tables import with_offset
 from tillbook.llm.tasks import new_file, open_file, prepare, read_file, slices, struct_of
-from tillbook.llm.word_cache import WordCache, encode_by_words
+from tillbook.llm.word_cache import CUT_BEFORE, TEXT_PER_CALL, WordCache, decoded
 from tillbook.llm.words import Ragged, offsets_of
 from tillbook.operators.frames import spread
 from tillbook.session import materialized
@@ -35,6 +37,7 @@ from tillbook.sources.storage import Location
 TOKENS_PER_BATCH = 2**19
 MANIFEST = "_manifest"
 
+_TEXTS_PER_CALL = 512
 _SHARDS = "file string, n_documents long, n_tokens long, n_sequences long"
 _DOCUMENT = pa.struct({"doc_id": pa.int64(), "position": pa.int64(), "n_tokens": pa.int64()})
 
@@ -123,6 +126,8 @@ class _Encoder:
     """A tokenizer that encodes each distinct word once if that cannot change its results."""
 
     def __init__(self, definition: bytes):
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = tokenizer = Tokenizer.from_buffer(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -133,20 +138,21 @@ class _Encoder:
             and isinstance(splitter, pre_tokenizers.ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
-            and not any(t.lstrip or t.rstrip or t.content.split() != [t.content] for t in added)
+            and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+            and not any(re.search(rf"[\s{CUT_BEFORE}]", token.content) for token in added)
         )
         self._words = WordCache(self._encode_each) if words_are_independent else None
 
     def encode(self, texts: pa.Array) -> Ragged:
-        if self._words:
-            return encode_by_words(texts, self._words.encode)
-        encoded = self._encode_each([text.tobytes() for text in Ragged.of_bytes(texts)])
-        return Ragged.of_bytes(pa.array(encoded, pa.large_binary())).view(np.int32)
+        return self._words.encode(texts) if self._words else self._encode_each(decoded(texts))
 
-    def _encode_each(self, texts: list[bytes]) -> list[bytes]:
-        decoded = [text.decode("utf-8", "replace") for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [array("i", encoding.ids).tobytes() for encoding in encodings]
+    def _encode_each(self, texts: list[str]) -> Ragged:
+        ids, ends = array("i"), [0]
+        for some in batched(texts, _TEXTS_PER_CALL):
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                ends.append(len(ids))
+        return Ragged(np.array(ids, np.int32), np.array(ends))
 
 
 _encoder = lru_cache(1)(_Encoder)
@@ -215,7 +221,7 @@ def _write_shard(
 
     def sequences() -> Iterator[pa.RecordBatch]:
         for batch in chain([first], batches):
-            for part in slices(batch["text"]):
+            for part in slices(batch["text"], TEXT_PER_CALL):
                 ids = encoder.encode(batch["text"][part])
                 ended = np.insert(ids.values, ids.offsets[1:], layout.end_id)
                 yield from packer.add(

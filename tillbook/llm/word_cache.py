@@ -1,21 +1,22 @@
 """Tokenising each distinct word once.
 
 Under the usual split pattern of byte-level tokenizers, no piece runs from a character that is not
-whitespace into whitespace, and none looks back. A text may therefore be cut at such places, and
-each word tokenised on its own together with the whitespace before it.
+whitespace into whitespace, or from a letter into a full stop or comma, and none looks back. A text
+may therefore be cut at such places, and each word tokenised alone with the whitespace before it.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tillbook.llm.words import Ragged
 
 # The more text is encoded at once, the smaller the share of its words that are distinct.
 TEXT_PER_CALL = 4 * 2**20
-MAX_CACHED_BYTES = 64 * 2**20
-_BYTES_PER_ENTRY = 110
+MAX_CACHED_BYTES = 80 * 2**20
+CUT_BEFORE = ".,"
 
 
 def _may_end_whitespace() -> np.ndarray:
@@ -28,6 +29,7 @@ def _may_end_whitespace() -> np.ndarray:
 
 
 _MAY_END_WHITESPACE = _may_end_whitespace()
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 def _word_starts(texts: Ragged) -> np.ndarray:
@@ -35,36 +37,48 @@ def _word_starts(texts: Ragged) -> np.ndarray:
     spaces = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
     is_start = np.zeros(len(data) + 1, bool)
     is_start[spaces] = ~_MAY_END_WHITESPACE[data[spaces - 2], data[spaces - 1]]
+    for mark in CUT_BEFORE.encode():
+        marks = np.flatnonzero(data[1:] == mark) + 1
+        is_start[marks] = _IS_LETTER[data[marks - 1]]
     is_start[texts.offsets] = True
     return np.flatnonzero(is_start)
 
 
-def encode_by_words(texts: pa.Array, encode_words: Callable[[list[bytes]], Ragged]) -> Ragged:
-    """The 32-bit token ids of each text, none for a null, from those of its distinct words."""
-    data = Ragged.of_bytes(texts)
-    starts = _word_starts(data)
-    words = Ragged(data.values, starts).to_binary().dictionary_encode()
-    distinct = encode_words(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-    ids = Ragged.of_bytes(distinct.to_binary().take(words.indices)).view(np.int32)
-    return ids.joined(np.searchsorted(starts, data.offsets))
-
-
 class WordCache:
-    """Remembers the ids of the words that were met lately, for an encoder that is costly."""
+    """Remembers the ids of words in two Arrow arrays, a third of the size of a dictionary.
+
+    When it is full it keeps its older half: words that were met early tend to be frequent.
+    """
 
-    def __init__(self, encode_words: Callable[[Sequence[bytes]], Iterable[bytes]]):
-        """``encode_words`` gives each word's ids as the memory of 32-bit integers."""
+    def __init__(self, encode_words: Callable[[list[str]], Ragged]):
         self._encode_words = encode_words
-        self._known: dict[bytes, bytes] = {}
-        self._size = 0
-
-    def encode(self, words: list[bytes]) -> Ragged:
-        """The token ids of each word."""
-        if self._size > MAX_CACHED_BYTES:
-            self._known, self._size = {}, 0
-        found = list(map(self._known.get, words))
-        missing = [at for at, ids in enumerate(found) if ids is None]
-        for at, ids in zip(missing, self._encode_words([words[at] for at in missing]), strict=True):
-            found[at] = self._known[words[at]] = ids
-            self._size += len(words[at]) + len(ids) + _BYTES_PER_ENTRY
-        return Ragged.of_bytes(pa.array(found, pa.large_binary())).view(np.int32)
+        self._words = self._ids = pa.array([], pa.large_binary())
+
+    def encode(self, texts: pa.Array) -> Ragged:
+        """The 32-bit token ids of each text; none for a null."""
+        data = Ragged.of_bytes(texts)
+        starts = _word_starts(data)
+        words = Ragged(data.values, starts).to_binary().dictionary_encode()
+        entries = self._entries(words.dictionary)
+        ids = Ragged.of_bytes(self._ids.take(entries).take(words.indices)).view(np.int32)
+        return ids.joined(np.searchsorted(starts, data.offsets))
+
+    def _entries(self, words: pa.Array) -> np.ndarray:
+        """Where each of these distinct words is in the cache, once the new ones have been added."""
+        if self._words.nbytes + self._ids.nbytes > MAX_CACHED_BYTES:
+            half = len(self._words) // 2
+            self._words, self._ids = self._words[:half], self._ids[:half]
+        asked_for = pc.fill_null(pc.index_in(self._words, value_set=words), -1).to_numpy()
+        entries = np.full(len(words), -1)
+        entries[asked_for[asked_for >= 0]] = np.flatnonzero(asked_for >= 0)
+        new = words.filter(entries < 0)
+        entries[entries < 0] = len(self._words) + np.arange(len(new))
+        ids = self._encode_words(decoded(new)).to_binary()
+        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, ids])
+        return entries
+
+
+def decoded(texts: pa.Array) -> list[str]:
+    """The texts as Python strings: empty for null, and with U+FFFD for bytes that are not UTF-8."""
+    raw = pc.fill_null(texts.cast(pa.large_binary()), b"").to_numpy(zero_copy_only=False)
+    return [text.decode("utf-8", "replace") for text in raw]
