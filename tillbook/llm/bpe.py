@@ -14,13 +14,14 @@ from tillbook.llm.tables import pack, unpack
 from tillbook.llm.tasks import in_slices, read_file, struct_of
 from tillbook.llm.transducer import MergeTransducer
 from tillbook.llm.utf8 import Utf8Stream
-from tillbook.llm.word_cache import TEXT_PER_CALL, WordCache
+from tillbook.llm.word_cache import WordCache
 from tillbook.llm.words import Ragged
 
 # The pattern whose matches the byte-level vocabularies encode one by one.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _IDS_PER_CHUNK = 4096
+_CACHED_BYTES = 12 * 2**20
 
 
 def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
@@ -34,7 +35,7 @@ def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
     def encode(texts: pa.Array) -> pa.Array:
         return _encoder(ranks).encode(texts).to_lists()
 
-    return docs.withColumn("token_ids", in_slices(encode, "array<int>", "text", size=TEXT_PER_CALL))
+    return docs.withColumn("token_ids", in_slices(encode, "array<int>", "text"))
 
 
 def decode_documents(rows: DataFrame, rank_file: str) -> DataFrame:
@@ -63,7 +64,7 @@ def round_trip(docs: DataFrame, rank_file: str) -> DataFrame:
         packed = ids.holding(ids.values.astype("<u4")).to_binary().cast(pa.binary())
         return struct_of(ids=packed, text=pa.array(map(_decoder(ranks).decode, ids), pa.string()))
 
-    trip = in_slices(there_and_back, "struct<ids: binary, text: string>", "text", size=TEXT_PER_CALL)
+    trip = in_slices(there_and_back, "struct<ids: binary, text: string>", "text")
     return unpack(pack(docs, trip=trip), token_bytes=F.col("trip.ids"), decoded=F.col("trip.text"))
 
 
@@ -78,7 +79,7 @@ class TextEncoder:
 
     def __init__(self, ranks: dict[bytes, int]):
         self._transducer, self._split = MergeTransducer(ranks), regex.compile(SPLIT_PATTERN).findall
-        self._words = WordCache(self._encode_words)
+        self._words = WordCache(self._encode_words, _CACHED_BYTES)
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text."""

@@ -64,17 +64,17 @@ def slices_of_sizes(sizes: np.ndarray, size: int = SLICE_SIZE) -> Iterator[slice
         start = stop
 
 
-def in_slices(
-    compute: Callable[..., pa.Array], result_type: str, *inputs: Column | str, size: int = SLICE_SIZE
-) -> Column:
+def in_slices(compute: Callable[..., pa.Array], result_type: str, *inputs: Column | str) -> Column:
     """A column that ``compute`` derives from Arrow arrays, in slices sized by the first input."""
     prepare(SparkSession.active())
 
     def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             arrays = batch.flatten()
-            for part in slices(arrays[0], size):
+            for part in slices(arrays[0]):
                 yield compute(*[array[part] for array in arrays])
+                # Arrow's allocator would otherwise hold on to its peak for the life of the worker.
+                pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(over_batches, result_type)(F.struct(*inputs))
 

@@ -28,7 +28,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from tillbook.llm.tables import with_offset
 from tillbook.llm.tasks import new_file, open_file, prepare, read_file, slices, struct_of
-from tillbook.llm.word_cache import CUT_BEFORE, TEXT_PER_CALL, WordCache, decoded
+from tillbook.llm.word_cache import CUT_BEFORE, WordCache, decoded
 from tillbook.llm.words import Ragged, offsets_of
 from tillbook.operators.frames import spread
 from tillbook.session import materialized
@@ -37,6 +37,8 @@ from tillbook.sources.storage import Location
 TOKENS_PER_BATCH = 2**19
 MANIFEST = "_manifest"
 
+# The tokenizer is slow, so it pays to remember many words and to look them up in large slices.
+_CACHED_BYTES, _TEXT_PER_SLICE = 80 * 2**20, 4 * 2**20
 _TEXTS_PER_CALL = 512
 _SHARDS = "file string, n_documents long, n_tokens long, n_sequences long"
 _DOCUMENT = pa.struct({"doc_id": pa.int64(), "position": pa.int64(), "n_tokens": pa.int64()})
@@ -141,7 +143,7 @@ class _Encoder:
             and not any(token.lstrip or token.rstrip or token.single_word for token in added)
             and not any(re.search(rf"[\s{CUT_BEFORE}]", token.content) for token in added)
         )
-        self._words = WordCache(self._encode_each) if words_are_independent else None
+        self._words = WordCache(self._encode_each, _CACHED_BYTES) if words_are_independent else None
 
     def encode(self, texts: pa.Array) -> Ragged:
         return self._words.encode(texts) if self._words else self._encode_each(decoded(texts))
@@ -221,7 +223,7 @@ def _write_shard(
 
     def sequences() -> Iterator[pa.RecordBatch]:
         for batch in chain([first], batches):
-            for part in slices(batch["text"], TEXT_PER_CALL):
+            for part in slices(batch["text"], _TEXT_PER_SLICE):
                 ids = encoder.encode(batch["text"][part])
                 ended = np.insert(ids.values, ids.offsets[1:], layout.end_id)
                 yield from packer.add(

@@ -13,9 +13,6 @@ import pyarrow.compute as pc
 
 from tillbook.llm.words import Ragged
 
-# The more text is encoded at once, the smaller the share of its words that are distinct.
-TEXT_PER_CALL = 4 * 2**20
-MAX_CACHED_BYTES = 80 * 2**20
 CUT_BEFORE = ".,"
 
 
@@ -50,8 +47,8 @@ class WordCache:
     When it is full it keeps its older half: words that were met early tend to be frequent.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], Ragged]):
-        self._encode_words = encode_words
+    def __init__(self, encode_words: Callable[[list[str]], Ragged], max_bytes: int):
+        self._encode_words, self._max_bytes = encode_words, max_bytes
         self._words = self._ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> Ragged:
@@ -65,7 +62,7 @@ class WordCache:
 
     def _entries(self, words: pa.Array) -> np.ndarray:
         """Where each of these distinct words is in the cache, once the new ones have been added."""
-        if self._words.nbytes + self._ids.nbytes > MAX_CACHED_BYTES:
+        if self._words.nbytes + self._ids.nbytes > self._max_bytes:
             half = len(self._words) // 2
             self._words, self._ids = self._words[:half], self._ids[:half]
         asked_for = pc.fill_null(pc.index_in(self._words, value_set=words), -1).to_numpy()
