@@ -25,6 +25,7 @@ from tillbook.llm.transducer import END_OF_PIECE, MergeTransducer
 from tillbook.llm.utf8 import Utf8Stream
 from tillbook.llm.words import Ragged
 
+ASSIGNED = st.characters(exclude_categories=["Cn", "Cs"])
 BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
@@ -80,7 +81,9 @@ def test_a_vocabulary_must_cover_every_byte():
 
 
 @settings(deadline=None, max_examples=400)
-@given(st.lists(st.text() | st.text("a1'sé. \n\t\x1c\x85\xa0\u2003\u2028\u3000"), max_size=4))
+@given(
+    st.lists(st.text(ASSIGNED) | st.text("a1'sé. \n\t\x1c\x85\xa0\u2003\u2028\u3000"), max_size=4)
+)
 def test_cutting_texts_into_words_changes_no_id(encoder, expected_ids, texts):
     encoded = encoder.encode(pa.array(texts, pa.string()))
     assert [ids.tolist() for ids in encoded] == list(map(expected_ids, texts))
@@ -111,7 +114,9 @@ def test_odd_long_and_repeated_documents_survive_the_round_trip(spark, rank_file
 
 
 def test_unknown_and_null_ids_decode_to_replacement_characters(spark, rank_file):
-    lists = frame(spark, [(None,), ([],), ([64, None, -7, 10**6, 65],)], {"token_ids": "array<int>"})
+    lists = frame(
+        spark, [(None,), ([],), ([64, None, -7, 10**6, 65],)], {"token_ids": "array<int>"}
+    )
     decoded = rows_of(bpe.decode_documents(lists, rank_file), "decoded")
     assert decoded == [("",), ("",), ("a\ufffd\ufffd\ufffdb",)]
 

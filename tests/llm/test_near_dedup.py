@@ -39,7 +39,7 @@ def brute_force(texts, percent):
 
 
 def tangled_corpus():
-    """Big groups with members around the threshold, a long chain, and texts that share a passage."""
+    """Big groups with members near the threshold, a long chain, and texts that share a passage."""
     rng = random.Random(0)
     original, twin, passage, long = (prose(rng, size) for size in (120, 90, 80, 60_000))
     road = random_words(rng, 400)
@@ -56,7 +56,9 @@ def tangled_corpus():
 def test_both_extremes_estimate_similarity_without_bias_and_with_less_variance():
     values = np.random.default_rng(0).integers(0, 2**63, (4_000, 4)).astype(np.uint64)
     offsets = np.arange(0, 3 * len(values) + 1, 3)
-    left, right = (extremes(Ragged(part.ravel(), offsets), 16) for part in (values[:, :3], values[:, 1:]))
+    left, right = (
+        extremes(Ragged(part.ravel(), offsets), 16) for part in (values[:, :3], values[:, 1:])
+    )
     min_max = (left == right)[:, :8].mean(axis=(0, 1))
     minima_only = (left == right)[0].mean(axis=0)
     assert min_max.mean() == pytest.approx(0.5, abs=0.01)

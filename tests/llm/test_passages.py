@@ -29,7 +29,9 @@ def tree_windows(hashes, first, last, width):
     if last - first + 1 < width:
         return []
     centre = min(range(first, last + 1), key=hashes.__getitem__)
-    left, right = tree_windows(hashes, first, centre - 1, width), tree_windows(hashes, centre + 1, last, width)
+    left, right = tree_windows(hashes, first, centre - 1, width), tree_windows(
+        hashes, centre + 1, last, width
+    )
     return [*left, (first, centre, last), *right]
 
 
@@ -63,13 +65,20 @@ def test_windows_are_the_wide_nodes_of_the_cartesian_tree(rows, width):
     values = np.array(hashes, np.uint64) << 40
     found = compact_windows(values, Ragged(values, offsets), width)
     spans = zip(offsets[:-1], offsets[1:] - 1, strict=True)
-    assert list(zip(*found, strict=True)) == [w for span in spans for w in tree_windows(hashes, *span, width)]
+    assert list(zip(*found, strict=True)) == [
+        w for span in spans for w in tree_windows(hashes, *span, width)
+    ]
 
 
 def test_fifty_shared_words_go_from_the_later_text_but_forty_nine_stay(spark):
     rng = random.Random(0)
     enough, too_few = prose(rng, 50), prose(rng, 49)
-    texts = [f"A1 {enough} A2", f"B1\t B2\n{enough.upper()}\n\nB3 ", f"C1 {too_few}", f"{too_few} D1"]
+    texts = [
+        f"A1 {enough} A2",
+        f"B1\t B2\n{enough.upper()}\n\nB3 ",
+        f"C1 {too_few}",
+        f"{too_few} D1",
+    ]
     rows = cleaned(spark, texts)
     assert [rows[n].passages for n in range(4)] == [[], [(2, 52, 0)], [], []]
     assert [rows[n].clean_text for n in range(4)] == [texts[0], "B1\t B2\nB3 ", *texts[2:]]
@@ -81,7 +90,9 @@ def test_passages_are_found_despite_replaced_inserted_and_dropped_words(spark):
     for change in [["changed"], ["two", "words"], []] * 10:
         words = random_words(rng, 81)
         copy = [*words[:40], *change, *words[41:]]
-        texts += [f"{prose(rng, 99)} {' '.join(passage)} {prose(rng, 30)}" for passage in (words, copy)]
+        texts += [
+            f"{prose(rng, 99)} {' '.join(passage)} {prose(rng, 30)}" for passage in (words, copy)
+        ]
     rows = cleaned(spark, texts)
     assert sum(rows[number].n_removed_words >= 80 for number in range(1, 60, 2)) >= 28
     assert_sound_and_complete(dict(enumerate(texts)), rows)
@@ -90,7 +101,9 @@ def test_passages_are_found_despite_replaced_inserted_and_dropped_words(spark):
 def test_a_passage_in_most_documents_stays_only_in_the_first(spark):
     rng = random.Random(2)
     passage, long = prose(rng, 60), prose(rng, 250_000)
-    texts = [f"{prose(rng, n % 70)} a{n} {passage} z{n}" for n in range(400)] + [f"{long} {passage}"]
+    texts = [f"{prose(rng, n % 70)} a{n} {passage} z{n}" for n in range(400)] + [
+        f"{long} {passage}"
+    ]
     rows = cleaned(spark, texts)
     assert [rows[number].n_removed_words for number in range(401)] == [0] + [60] * 400
 

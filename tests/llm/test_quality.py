@@ -45,13 +45,19 @@ def untrained(spark):
 def test_counts_match_brute_force(pieces):
     texts = [*map("".join, pieces), *ODD_TEXTS, "a " * 7, "a " * 8, "a " * 9]
     counts = count_text(pa.array(texts))
-    assert list(zip(*(counts[name] for name in COUNTS), strict=True)) == list(map(brute_force, texts))
+    assert list(zip(*(counts[name] for name in COUNTS), strict=True)) == list(
+        map(brute_force, texts)
+    )
 
 
 def test_values_right_on_a_threshold_pass(spark, untrained):
     rng = random.Random(0)
     refrain = prose(rng, 15)
-    texts = [prose(rng, 19), prose(rng, 20), *[f"{refrain} {prose(rng, n)} {refrain}" for n in (69, 70)]]
+    texts = [
+        prose(rng, 19),
+        prose(rng, 20),
+        *[f"{refrain} {prose(rng, n)} {refrain}" for n in (69, 70)],
+    ]
     judged = judge_quality(documents(spark, texts), untrained)
     expected = [(0, True, False), (1, False, True), (2, True, False), (3, False, True)]
     assert rows_of(judged, "doc_id", "base_failed", "kept") == expected
@@ -60,10 +66,16 @@ def test_values_right_on_a_threshold_pass(spark, untrained):
 def test_the_sample_has_whole_distinct_texts_within_its_bounds(spark):
     texts = [f"{number:03} " * 25 for number in range(50)]
     docs = documents(spark, [*enumerate(texts), (0, texts[0]), (50, texts[0]), (51, "x" * 9_999)])
-    labels = [(n, 1, None) for n in (*range(48), 51, 99, None)] + [(48, None, 0), (49, 7, 0), (50, 0, 0)]
+    labels = [(n, 1, None) for n in (*range(48), 51, 99, None)] + [
+        (48, None, 0),
+        (49, 7, 0),
+        (50, 0, 0),
+    ]
     labels = frame(spark, labels, LABELS)
     everything, good = labelled_sample(docs, labels, "quality", 100, 9_000)
-    assert dict(zip(everything.to_pylist(), good, strict=True)) == dict.fromkeys(texts[:48], 1) | {texts[0]: 0.5}
+    assert dict(
+        zip(everything.to_pylist(), good, strict=True)
+    ) == dict.fromkeys(texts[:48], 1) | {texts[0]: 0.5}
     assert labelled_sample(docs, labels, "quality", 7, 9_000)[0] == everything[:7]
     assert labelled_sample(docs.coalesce(1), labels, "quality", 100, 550)[0] == everything[:5]
 
@@ -77,7 +89,9 @@ def test_the_optimiser_finds_a_badly_scaled_minimum():
 def test_unlabelled_junk_goes_and_clean_odd_and_long_rows_are_judged(spark):
     rng = random.Random(1)
     texts = [rng.choice([" ", " ", " ~~ "]).join(random_words(rng, 60)) for _ in range(160)]
-    labels = frame(spark, [(n, int("~" not in text), 0) for n, text in enumerate(texts[:100])], LABELS)
+    labels = frame(
+        spark, [(n, int("~" not in text), 0) for n, text in enumerate(texts[:100])], LABELS
+    )
     clean = [(n, text) for n, text in enumerate(texts) if "~" not in text]
     clean += [clean[0], (None, prose(rng, 300_000))]
     junk_at_the_end = (-1, f"{prose(rng, 2_000)} {' ~~ '.join(random_words(rng, 20_000))}")
@@ -90,9 +104,13 @@ def test_unlabelled_junk_goes_and_clean_odd_and_long_rows_are_judged(spark):
 
 
 def test_held_out_verdicts_are_right_and_probabilities_calibrated(spark, test_data):
-    docs, labels = (queries.table(spark, test_data / "sf0.1", name) for name in ("documents", "labels"))
+    docs, labels = (
+        queries.table(spark, test_data / "sf0.1", name) for name in ("documents", "labels")
+    )
     model = train_quality(docs, labels.where("doc_id % 2 = 0"))
-    held_out = docs.join(labels.where("doc_id % 2 = 1").selectExpr("doc_id", "quality AS good"), "doc_id")
+    held_out = docs.join(
+        labels.where("doc_id % 2 = 1").selectExpr("doc_id", "quality AS good"), "doc_id"
+    )
     judged = judge_quality(held_out, model).where("NOT base_failed").toArrow()
     good, kept, quality = (judged[name].to_numpy() for name in ("good", "kept", "quality"))
     assert (kept == good).mean() > 0.99

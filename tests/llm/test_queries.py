@@ -38,7 +38,9 @@ QUERIES = [
 
 
 def write_tables(folder, docs=(), labels=()):
-    pq.write_table(arrow_table(docs, {**DOCUMENTS, "source": "string"}), folder / "documents.parquet")
+    pq.write_table(
+        arrow_table(docs, {**DOCUMENTS, "source": "string"}), folder / "documents.parquet"
+    )
     pq.write_table(arrow_table(labels, LABELS), folder / "labels.parquet")
     pq.write_table(arrow_table([], PAGES), folder / "pages.parquet")
     return str(folder)

@@ -44,14 +44,20 @@ def test_documents_come_back_in_order_across_shards(spark, folder, configure, na
 def test_any_sequence_is_a_view_of_the_file_and_only_padding_is_masked(spark, folder):
     rows, tokenizer_file = [(0, prose(random.Random(1), 250_000))], queries.vocabulary("json")
     write_token_files(documents(spark, rows), folder, tokenizer_file, end_id=9, sequence_length=100)
-    [(name, n_tokens, n_sequences)] = rows_of(read_manifest(folder), "file", "n_tokens", "n_sequences")
+    [(name, n_tokens, n_sequences)] = rows_of(
+        read_manifest(folder), "file", "n_tokens", "n_sequences"
+    )
     shard, allocated = TokenShard(f"{folder.path}/{name}"), pa.total_allocated_bytes()
     sequences = list(shard)
     assert pa.total_allocated_bytes() <= allocated
     assert len(shard) == len(sequences) == n_sequences
-    assert {(len(ids), len(mask), ids.dtype.name) for ids, mask in sequences} == {(100, 100, "uint16")}
+    assert {(len(ids), len(mask), ids.dtype.name) for ids, mask in sequences} == {
+        (100, 100, "uint16")
+    }
     [(*_, content)] = expected_documents(rows, tokenizer_file, 9)
-    assert np.concatenate([ids for ids, _ in sequences])[:n_tokens].astype("<u4").tobytes() == content
+    assert np.concatenate(
+        [ids for ids, _ in sequences]
+    )[:n_tokens].astype("<u4").tobytes() == content
     assert shard[-1][1].to_pylist() == [at < n_tokens % 100 for at in range(100)]
 
 
@@ -65,7 +71,9 @@ def test_only_files_in_the_manifest_count_and_a_used_folder_is_refused(spark, fo
 
 
 def test_the_query_checksums_what_the_tokenizer_gives(spark, test_data):
-    rows = rows_of(pq.read_table(test_data / "sf0.01/documents.parquet", columns=["doc_id", "text"]))
+    rows = rows_of(
+        pq.read_table(test_data / "sf0.01/documents.parquet", columns=["doc_id", "text"])
+    )
     expected = expected_documents(rows, queries.vocabulary("json"), 0)
     assert_same_rows(
         queries.token_file_index(spark, test_data / "sf0.01"),

@@ -28,7 +28,9 @@ def biased(spark):
     rng, rows = random.Random(0), []
     for number in range(600):
         toxic = number % 5 == 0
-        group = rng.choice(["martians"] * 4 + ["they"] if toxic else ["venusians", "jovians", "they"])
+        group = rng.choice(
+            ["martians"] * 4 + ["they"] if toxic else ["venusians", "jovians", "they"]
+        )
         remark = rng.choice(["vile", "rotten"] if toxic else ["here", "kind", "late", "busy"])
         rows.append((number, f"{prose(rng, 6)}. {group} are {remark}. {prose(rng, 6)}", toxic))
     labels = frame(spark, [(number, 1, int(toxic)) for number, _, toxic in rows], LABELS)
@@ -41,7 +43,11 @@ def paired(biased):
 
 
 def test_only_whole_terms_are_swapped_and_only_within_their_kind():
-    pairs = set(counterfactuals(["No romance. Two MEN and a boy!\nmen"], [["men", "women"], ["boy", "girl"]]))
+    pairs = set(
+        counterfactuals(
+            ["No romance. Two MEN and a boy!\nmen"], [["men", "women"], ["boy", "girl"]]
+        )
+    )
     assert pairs == {(" two men and a boy", " two women and a girl"), ("men", "women")}
     assert not list(counterfactuals(["men"], []))
 
@@ -58,7 +64,13 @@ def test_pairing_clears_neutral_mentions_and_still_catches_insults(biased, paire
 
 def test_odd_rows_are_scored_and_the_end_of_a_long_text_counts(spark, paired):
     long = "plain words " * 150_000
-    rows = [*enumerate(ODD_TEXTS), (None, "vile"), (None, "vile"), (20, long), (21, long + "vile " * 900)]
+    rows = [
+        *enumerate(ODD_TEXTS),
+        (None, "vile"),
+        (None, "vile"),
+        (20, long),
+        (21, long + "vile " * 900),
+    ]
     scored = score_toxicity(with_clashing_columns(documents(spark, rows)), paired)
     scores = rows_of(scored, "doc_id", "toxicity")
     assert len(scores) == len(rows)
@@ -76,7 +88,9 @@ def test_without_toxic_examples_nothing_is_toxic(spark, labels, low, high):
 
 def test_held_out_documents_are_classified_well(spark, test_data):
     labels = queries.table(spark, test_data / "sf0.1", "labels")
-    scored = queries.toxicity_scores(spark, test_data / "sf0.1").where("held_out").join(labels, "doc_id")
+    scored = queries.toxicity_scores(
+        spark, test_data / "sf0.1"
+    ).where("held_out").join(labels, "doc_id")
     toxic, predicted = np.array(rows_of(scored, "toxic", "predicted"), bool).T
     assert predicted[toxic].mean() > 0.9
     assert predicted[~toxic].mean() < 0.01

@@ -17,7 +17,11 @@ def urls(spark, values):
 
 @pytest.fixture(scope="module")
 def tree(spark):
-    rows = [(f"http://news.test/{topic}/{n}.html", True) for topic in ("art", "sport") for n in range(20)]
+    rows = [
+        (f"http://news.test/{topic}/{n}.html", True)
+        for topic in ("art", "sport")
+        for n in range(20)
+    ]
     rows += [(f"http://news.test/rare-{letter}/1.html", True) for letter in "abc"]
     rows += [(f"http://mixed.test/tag/{n * 7}", False) for n in range(20)]
     rows += [(f"http://mixed.test/post/{n:07}f/view", True) for n in range(30)]
@@ -66,7 +70,13 @@ def test_the_longest_rule_that_fits_decides(spark):
         ("x://net/", "net", "/", "net/", "block"),
         ("http://example.net?to=/en/", "example.net", "", None, "allow"),
         ("http://example.net:80/", "example.net:80", "/", None, "allow"),
-        ("http://É.example.com/de/a\nb://c#/", "É.example.com", "/de/a\nb://c", "example.com/de/", "block"),
+        (
+            "http://É.example.com/de/a\nb://c#/",
+            "É.example.com",
+            "/de/a\nb://c",
+            "example.com/de/",
+            "block",
+        ),
         ("://org/fr/", "org", "/fr/", "org/fr/", "allow"),
         ("example.net/en/", "", "", None, "allow"),
         *[(None, "", "", None, "allow")] * 2,
@@ -98,7 +108,9 @@ def test_pages_are_labelled_by_their_visible_text(spark):
 
 def test_the_query_blocks_spam_hosts_and_spares_the_others(spark, test_data):
     judged = queries.url_verdicts(spark, test_data / "sf0.1").where("rule IS NULL")
-    shares = judged.selectExpr("host RLIKE 'casino|bets|pills|ads' AS spam", "int(verdict = 'block') AS blocked")
+    shares = judged.selectExpr(
+        "host RLIKE 'casino|bets|pills|ads' AS spam", "int(verdict = 'block') AS blocked"
+    )
     blocked = dict(rows_of(shares.groupBy("spam").avg()))
     assert blocked[True] > 0.95
     assert blocked[False] < 0.02

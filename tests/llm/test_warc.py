@@ -23,7 +23,9 @@ def blocks_in_splits(content, split):
     return [
         record.block
         for start in range(0, len(content), split)
-        for record in Archive(io.BytesIO(content), len(content), "test").records(start, start + split)
+        for record in Archive(io.BytesIO(content), len(content), "test").records(
+            start, start + split
+        )
     ]
 
 
@@ -55,7 +57,8 @@ def test_damage_anywhere_is_never_skipped_in_silence(split):
 
 
 def test_archives_of_other_writers_are_read(folder, tmp_path):
-    record = b"WARC/1.0\r\nwarc-type:warcinfo\r\nX-Note: a\r\n b\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
+    header = b"WARC/1.0\r\nwarc-type:warcinfo\r\nX-Note: a\r\n b\r\nContent-Length: 2\r\n\r\n"
+    record = header + b"hi\r\n\r\n"
     (tmp_path / "crawl 1%.warc.gz").write_bytes(gzip.compress(record) * 2)
     (tmp_path / "empty.warc.gz").touch()
     assert rows_of(read_warc(folder, 10), "record_type", "page_id", "payload") == [
@@ -88,7 +91,9 @@ def test_large_repeats_revisit_the_page_with_the_largest_id(spark, folder):
             for n, _, html in pages
         ],
     )
-    content = b"".join(gzip.decompress(file.read_bytes()) for file in Path(folder.path).glob("*.gz"))
+    content = b"".join(
+        gzip.decompress(file.read_bytes()) for file in Path(folder.path).glob("*.gz")
+    )
     assert content.count(large.encode()) == 2
     assert content.count(b"WARC-Date: 2026-06-10T00:00:00Z\r\n") == len(pages)
     orphans = index_payloads(read_warc(folder).where("page_id = 4"))

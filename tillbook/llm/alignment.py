@@ -1,68 +1,86 @@
-"""Verifying candidate passages: shingles of a text compared along diagonals with its sources'."""
+"""Within a task: verifying a text against excerpts of its sources, and cutting passages out."""
 
-from dataclasses import dataclass
-from fractions import Fraction
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from tillbook.llm.words import offsets_of
-
-
-@dataclass(frozen=True)
-class Tolerance:
-    """How alike two passages of at least ``width`` shingles have to be.
-
-    Lined up to within ``drift``, they need a Jaccard similarity of ``threshold``, and no more than
-    ``max_gap`` shingles in a row may differ.
-    """
-
-    width: int
-    threshold: float
-    drift: int
-    max_gap: int
-
-    def similar_runs(
-        self,
-        ours: np.ndarray,
-        theirs: np.ndarray,
-        our_starts: np.ndarray,
-        their_starts: np.ndarray,
-        lengths: np.ndarray,
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Compare pairs of ranges. For each similar run: its pair, and its start and stop in it.
-
-        A run goes from one matching shingle to another, and runs may overlap.
-        """
-        offsets = offsets_of(lengths)
-        places = np.arange(offsets[-1])
-        own = ours[places + np.repeat(our_starts - offsets[:-1], lengths)]
-        opposite = places + np.repeat(their_starts - offsets[:-1], lengths)
-        padded, matches = np.pad(theirs, (self.drift, 2 * self.drift)), np.zeros(len(own), bool)
-        for drift in range(2 * self.drift + 1):
-            matches |= own == padded[drift:][opposite]
-        found = np.flatnonzero(matches)
-        pairs = np.repeat(np.arange(len(lengths)), np.diff(np.searchsorted(found, offsets)))
-
-        # Only whole streaks of matches can begin or end a longest run.
-        is_first = (np.diff(found, prepend=-2) > 1) | (np.diff(pairs, prepend=-1) > 0)
-        before = np.flatnonzero(is_first)
-        through = np.append(before, len(found))[1:]
-        starts, stops, pairs = found[before], found[through - 1] + 1, pairs[before]
-        is_cut = (starts - np.roll(stops, 1) > self.max_gap) | (pairs != np.roll(pairs, 1))
-
-        # Equally large sets reach the threshold when they have this share of members in common.
-        threshold = Fraction(self.threshold).limit_denominator(1000)
-        share, whole = (2 * threshold / (1 + threshold)).as_integer_ratio()
-        barriers = np.cumsum(is_cut) * (whole * len(own))
-        at_start = whole * before - share * starts - barriers
-        at_stop = whole * through - share * stops - barriers
-        best_ahead = np.maximum.accumulate(at_stop[::-1])[::-1]
-        stops = stops[np.searchsorted(-best_ahead, -at_start, side="right") - 1]
-        fits = stops - starts >= self.width
-        return pairs[fits], (starts - offsets[pairs])[fits], (stops - offsets[pairs])[fits]
-
-
-def merge_spans(
+from tillbook.llm.passage_search import PassageSearch
+from tillbook.llm.tables import WHITESPACE
+from tillbook.llm.tasks import slices, slices_of_sizes, struct_of
+from tillbook.llm.words import Ragged, covered, run_hashes, shingles
+
+SPANS = "array<struct<start: int, stop: int, source_id: long>>"
+FINDINGS = f"struct<spans: {SPANS}, open: array<struct<start: int, print: long>>>"
+REMAINS = "struct<text: string, removed: long>"
+
+_SPANS = pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32(), "source_id": pa.int64()}))
+_STRETCHES = pa.list_(pa.struct({"start": pa.int32(), "print": pa.int64()}))
+_IS_SPACE = np.isin(np.arange(256), list(WHITESPACE.encode()))
+
+
+def verify(
+    texts: pa.Array, excerpts: pa.Array, borders: pa.Array, search: PassageSearch
+) -> pa.Array:
+    """``FINDINGS``: the spans that repeat an excerpt, and a print of each open stretch."""
+    ours, spans = shingles(texts, search.shingle_words), [[] for _ in texts]
+    flat, readers = excerpts.flatten(), pc.list_parent_indices(excerpts).to_numpy()
+    for part in slices(flat.field("text")):
+        for reader, *span in _repeats(ours, readers[part], flat[part], search):
+            spans[reader].append(tuple(span))
+    rows = zip(ours, Ragged.of_lists(borders), spans, strict=True)
+    still_open = [_open_stretches(*row, search) for row in rows]
+    return struct_of(spans=pa.array(spans, _SPANS), open=pa.array(still_open, _STRETCHES))
+
+
+def cut_out(texts: pa.Array, passages: pa.Array) -> pa.Array:
+    """``REMAINS``: each text without the words of its passages, and how many those are."""
+    data = Ragged.of_bytes(texts)
+    is_space = _IS_SPACE[data.values]
+    may_start = np.append(True, is_space)
+    may_start[data.offsets] = True
+    words = data.holding(np.arange(len(is_space))).where(may_start[:-1] & ~is_space)
+    spans = passages.flatten()
+    first_word = words.offsets[pc.list_parent_indices(passages).to_numpy()]
+    start, stop = (first_word + spans.field(name).to_numpy() for name in ("start", "stop"))
+    is_removed = covered(len(words.values), start, stop)
+    ends = np.minimum(np.append(words.values, len(is_space))[1:], data.offsets[words.rows + 1])
+    remaining = data.where(~covered(len(is_space), words.values[is_removed], ends[is_removed]))
+    text = pc.if_else(texts.is_valid(), remaining.to_binary().view(pa.large_string()), None)
+    return struct_of(text=text.cast(texts.type), removed=words.where(is_removed).lengths)
+
+
+def _repeats(
+    ours: Ragged, readers: np.ndarray, excerpts: pa.StructArray, search: PassageSearch
+) -> Iterator[tuple[int, int, int, int]]:
+    """Row, start, stop and source of each span of words in which a reader repeats its excerpt."""
+    theirs = shingles(excerpts.field("text"), search.shingle_words)
+    ranges = excerpts.field("ranges")
+    excerpt = pc.list_parent_indices(ranges).to_numpy()
+    start, at, words = (field.to_numpy() for field in ranges.flatten().flatten())
+    our_room = ours.lengths[readers[excerpt]] - start
+    their_room = theirs.lengths[excerpt] - at + search.drift
+    length = np.clip(np.minimum(our_room, their_room), 0, words - search.shingle_words + 1)
+
+    # Blanks between the excerpts keep a drifting comparison from reaching into the next one.
+    blanks = 2 * search.drift
+    spaced = np.insert(theirs.values, np.repeat(theirs.offsets[1:], blanks), 0)
+    our_start = ours.offsets[readers[excerpt]] + start
+    their_start = theirs.offsets[excerpt] + blanks * excerpt + at
+    found = []
+    for part in slices_of_sizes(length):
+        pair, low, high = search.similar_runs(
+            ours.values, spaced, our_start[part], their_start[part], length[part]
+        )
+        origin = start[part][pair]
+        found.append(_merged(excerpt[part][pair], origin + low, origin + high))
+    excerpt, low, high = _merged(*map(np.concatenate, zip(*found, strict=True)))
+    columns = readers[excerpt], low, high, excerpts.field("source_id").to_numpy()[excerpt]
+    return zip(*(column.tolist() for column in columns), strict=True)
+
+
+def _merged(
     groups: np.ndarray, starts: np.ndarray, stops: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Unite the spans of each group that overlap or touch; the result is in order of group."""
@@ -71,3 +89,18 @@ def merge_spans(
     reached = np.maximum.accumulate((groups << 32) + stops)
     first = np.flatnonzero((groups << 32) + starts > np.append(-1, reached)[:-1])
     return groups[first], starts[first], np.maximum.reduceat(stops, first)
+
+
+def _open_stretches(
+    ours: np.ndarray, borders: np.ndarray, spans: Sequence[tuple], search: PassageSearch
+) -> list[tuple[int, int]]:
+    """Start and print of the stretches between the borders from which no word is removed."""
+    is_open = np.zeros(max(len(ours) - search.width + 1, 0), bool)
+    for low, high in borders.reshape(-1, 2):
+        is_open[low:high] = True
+    for start, stop, _ in spans:
+        is_open[max(start - search.min_words + 1, 0) : stop] = False
+    if not is_open.any():
+        return []
+    prints = run_hashes(Ragged(ours, np.array([0, len(ours)])), search.width).values.view(np.int64)
+    return list(zip(np.flatnonzero(is_open).tolist(), prints[is_open].tolist(), strict=True))

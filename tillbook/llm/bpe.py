@@ -14,7 +14,7 @@ from tillbook.llm.tables import pack, unpack
 from tillbook.llm.tasks import in_slices, read_file, struct_of
 from tillbook.llm.transducer import MergeTransducer
 from tillbook.llm.utf8 import Utf8Stream
-from tillbook.llm.word_cache import WordCache
+from tillbook.llm.word_cache import WordCache, decoded
 from tillbook.llm.words import Ragged
 
 # The pattern whose matches the byte-level vocabularies encode one by one.
@@ -24,16 +24,20 @@ _IDS_PER_CHUNK = 4096
 _CACHED_BYTES = 12 * 2**20
 
 
-def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
+def encode_documents(docs: DataFrame, rank_file: str, *, verify: bool = False) -> DataFrame:
     """Add ``token_ids``: each whole text encoded by the ranks in a ``.tiktoken`` file.
 
     There are no special tokens. Null and empty texts give an empty list, and repeated rows are
-    each encoded. Only the submitting machine needs the file.
+    each encoded. Only the submitting machine needs the file. With ``verify``, the ids are decoded
+    again, and the job fails unless that gives back every text.
     """
     ranks = read_file(rank_file)
 
     def encode(texts: pa.Array) -> pa.Array:
-        return _encoder(ranks).encode(texts).to_lists()
+        ids = _encoder(ranks).encode(texts)
+        if verify and list(map(_decoder(ranks).decode, ids)) != decoded(texts):
+            raise ValueError(f"a text does not survive the round trip through {rank_file}")
+        return ids.to_lists()
 
     return docs.withColumn("token_ids", in_slices(encode, "array<int>", "text"))
 

@@ -23,6 +23,7 @@ from tillbook.llm.tables import (
     WHITESPACE,
     join_on,
     pack,
+    side_table,
     split_by_id,
     text_or_empty,
     unpack,
@@ -37,7 +38,7 @@ FINGERPRINTS_PER_OWNER = 2**21
 # Only owner and code travel. doc_ids has a row for each coded fingerprint, and local_copies the
 # rows that share theirs within the sender.
 _OUTBOX = "owner long, code binary, doc_ids array<long>, local_copies array<long>"
-_REPLY = "message long, bitmap array<tinyint>"
+_REPLY = "message long, bitmap array<long>"
 
 
 def without_whitespace(text: Column) -> Column:
@@ -88,8 +89,9 @@ def suspect_ids(hashes: DataFrame, spare_bits: int) -> DataFrame:
             "message", F.monotonically_increasing_id()
         )
     )
-    replies = outbox.select("owner", "message", "code").groupBy("owner").applyInArrow(_reply, _REPLY)
-    marked = F.expr("filter(doc_ids, (id, i) -> bit_get(bitmap[shiftright(i, 3)], i & 7) = 1)")
+    inboxes = outbox.select("owner", "message", "code").groupBy("owner")
+    replies = side_table(inboxes.applyInArrow(_reply, _REPLY))
+    marked = F.expr("filter(doc_ids, (id, i) -> bit_get(bitmap[shiftright(i, 6)], i & 63) = 1)")
     return outbox.join(replies, "message").select(
         F.explode(F.array_union(marked, "local_copies")).alias("doc_id")
     )
@@ -136,7 +138,8 @@ def _reply(messages: pa.Table) -> pa.Table:
     shares = [golomb.decode(code) for code in messages["code"].to_pylist()]
     _, which, counts = np.unique(np.concatenate(shares), return_inverse=True, return_counts=True)
     marks = np.split(counts[which] > 1, np.cumsum([len(share) for share in shares])[:-1])
-    bitmaps = [np.packbits(mark, bitorder="little").view(np.int8) for mark in marks]
+    whole_words = [np.pad(mark, (0, -len(mark) % 64)) for mark in marks]
+    bitmaps = [np.packbits(bits, bitorder="little").view("<i8") for bits in whole_words]
     return pa.table({"message": messages["message"], "bitmap": bitmaps})
 
 

@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.tables import text_or_empty
-from tillbook.llm.words import Ragged, offsets_of
+from tillbook.llm.words import Ragged
+from tillbook.operators.frames import possibly_matching
 
 FEATURE_BITS = 20
+# Minimising ends when a step promises less than this share of the value.
+_TOLERANCE = 1e-5
 
 type Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
@@ -26,13 +29,16 @@ def labelled_sample(
     Labels other than 0 and 1 are ignored. A text that is labelled several times, under one id or
     several, gets the mean. Only the texts that fit the bounds leave the executors.
     """
-    known = labels.select("doc_id", F.col(label).cast("double").alias("label")).where("label IN (0, 1)")
-    texts = docs.select("doc_id", text_or_empty().alias("text")).withColumn("draw", F.xxhash64("text"))
+    value, text = F.col(label).cast("double"), F.make_valid_utf8(text_or_empty())
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    known = labels.where(value.isin(0, 1)).groupBy(doc_id).agg(F.avg(value).alias("label"))
+    labelled = possibly_matching(docs.select(doc_id, "text"), known.select("doc_id"))
+    texts = labelled.select("doc_id", text.alias("text"), F.xxhash64(text).alias("draw"))
     chosen = (
         texts.select("doc_id", "draw", F.octet_length("text").alias("size"))
         .where(F.col("size") <= max_bytes)
         .distinct()
-        .join(known.groupBy("doc_id").agg(F.avg("label").alias("label")), "doc_id")
+        .join(known, "doc_id")
         .groupBy("draw", "size")
         .agg(F.round(F.avg("label"), 6).alias("label"), F.min("doc_id").alias("doc_id"))
         .orderBy("draw")
@@ -60,10 +66,8 @@ class Features:
     @classmethod
     def stacked(cls, parts: Sequence["Features"]) -> Self:
         """The rows of all parts, in order."""
-        lengths = np.concatenate([np.empty(0, np.int64), *(p.columns.lengths for p in parts)])
-        columns = np.concatenate([np.empty(0, np.int32), *(p.columns.values for p in parts)])
-        values = np.concatenate([np.empty(0, np.float32), *(p.values for p in parts)])
-        return cls(Ragged(columns, offsets_of(lengths)), values)
+        values = np.concatenate([np.empty(0, np.float32), *(part.values for part in parts)])
+        return cls(Ragged.stacked([part.columns for part in parts], np.int32), values)
 
     def among(self, columns: np.ndarray) -> "Features":
         """Only these columns, numbered in their order."""
@@ -101,7 +105,7 @@ def minimise(objective: Objective, size: int, max_steps: int = 100) -> np.ndarra
     for _ in range(max_steps):
         direction = -_inverse_hessian_times(gradient, history)
         slope = gradient @ direction
-        if history and -slope <= 1e-5 * max(value, 1) or slope >= 0:
+        if slope >= 0 or (history and -slope <= _TOLERANCE * max(value, 1)):
             break
         while (trial := objective(point + direction))[0] > value + 1e-4 * slope:
             direction, slope = direction / 2, slope / 2

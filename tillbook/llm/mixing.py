@@ -5,16 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.tables import (
-    WORD,
-    broadcast_if_small,
-    join_on,
-    pack,
-    side_table,
-    text_or_empty,
-    unpack,
-    with_offset,
-)
+from tillbook.llm.tables import WORD, join_on, pack, side_table, text_or_empty, unpack, with_offset
+from tillbook.operators.frames import broadcast_if_small
 from tillbook.session import materialize, materialized
 
 # A document's draw has three digits of this many bits; see _cutoffs.
@@ -92,9 +84,10 @@ def _targets(sources: DataFrame, budget: float, max_epochs: float) -> DataFrame:
     level, capped = 0.0, None
     while True:
         is_full = F.col("weight") * level >= cap
+        spent = F.sum(F.when(is_full, cap).otherwise(0))
         state = sources.agg(
             F.count_if(is_full).alias("capped"),
-            (F.sum("source_size") * budget - F.sum(F.when(is_full, cap).otherwise(0))).alias("left"),
+            (F.sum("source_size") * budget - spent).alias("left"),
             F.sum(F.when(~is_full, F.col("weight"))).alias("open_weight"),
         ).first()
         if state.capped == capped or not state.open_weight:

@@ -17,7 +17,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.minmax import Banding, linked_groups
@@ -60,7 +60,9 @@ class Similarity:
 
     def blocks(self, among: str = "true") -> Column:
         """An aggregate: into how many blocks the rows that meet the condition have to be dealt."""
-        weight = F.greatest(F.lit(1 / self.block_documents), F.col("n_shingles") / self.block_shingles)
+        weight = F.greatest(
+            F.lit(1 / self.block_documents), F.col("n_shingles") / self.block_shingles
+        )
         return F.ceil(F.sum(F.when(F.expr(among), weight).otherwise(0)))
 
 
@@ -76,7 +78,11 @@ def group_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Exactly one row of each group, with the columns that it came with."""
+    """Exactly one row of each group of ``group_near_copies``, with the columns that it came with.
+
+    Of rows that share the smallest id, one is chosen by a hash of its text. Texts without words
+    are in no group and all stay.
+    """
     grouped = materialize(_groups(docs, similarity).where("group_size > 1"))
     stays = F.min(F.when(F.col("kept"), F.col("text_hash"))).alias("kept_hash")
     verdicts = join_on(grouped, grouped.groupBy("group").agg(stays), ["group"]).select(
@@ -95,6 +101,7 @@ def _row_key() -> dict[str, Column]:
 
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Since ids may repeat, rows are also told apart by ``text_hash`` and groups by ``group``."""
     texts = docs.select("doc_id", "text").withColumns(_row_key())
     with materialized(_signatures(texts, similarity)) as signatures:
         nodes = materialize(signatures.drop("buckets"))
@@ -103,7 +110,9 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
         labels = materialize(_label_within_blocks(candidates, similarity))
         labels = _label_strays(candidates, labels, similarity)
     members = materialize(labels.join(places.select("node", "doc_id"), "node"))
-    groups = members.groupBy("component").agg(F.min("doc_id").alias("least"), F.count("*").alias("n"))
+    groups = members.groupBy("component").agg(
+        F.min("doc_id").alias("least"), F.count("*").alias("n")
+    )
     labelled = nodes.join(join_on(members.drop("doc_id"), groups, ["component"]), "node", "left")
     component_id = F.coalesce("least", "doc_id")
     return labelled.select(
@@ -150,7 +159,7 @@ def _neighbourhoods(signatures: DataFrame, similarity: Similarity) -> DataFrame:
         join_on(entries, side_table(hubs), ["bucket"])
         .groupBy("node", "n_shingles")
         .agg(F.collect_set("hub").alias("hubs"))
-        .select("node", "n_shingles", F.array_min("hubs").alias("least"), F.explode("hubs").alias("hub"))
+        .selectExpr("node", "n_shingles", "array_min(hubs) AS least", "explode(hubs) AS hub")
     )
     merged = spokes.groupBy("hub").agg(F.min("least").alias("neighbourhood"))
     members = materialize(
@@ -192,7 +201,8 @@ def _label_within_blocks(candidates: DataFrame, similarity: Similarity) -> DataF
     """The ``component`` of each ``node`` that has a link within one of its blocks."""
     both_deals = F.array(_block(0, "blocks"), F.col("blocks") + _block(1, "blocks"))
     blocks = F.when(F.col("blocks") > 1, both_deals).otherwise(F.array(F.lit(0)))
-    dealt = candidates.select("node", "text", F.inline("places")).withColumn("block", F.explode(blocks))
+    placed = candidates.select("node", "text", F.inline("places"))
+    dealt = placed.withColumn("block", F.explode(blocks))
     # A node is in few blocks. Only the nodes that head its groups there remain to be connected.
     heads = materialize(
         _compare(dealt, "node", similarity).groupBy("a").agg(F.collect_set("b").alias("heads"))
@@ -251,7 +261,8 @@ def _meetings() -> Column:
     strays, total = F.col("stray_blocks"), F.col("stray_blocks") + F.col("main_blocks")
     is_stray = F.col("component") != F.col("main")
     own = F.when(is_stray, _block(2, "stray_blocks")).otherwise(strays + _block(2, "main_blocks"))
-    others = F.array_remove(F.sequence(F.lit(0), F.when(is_stray, total).otherwise(strays) - 1), own)
+    met = F.when(is_stray, total).otherwise(strays)
+    others = F.array_remove(F.sequence(F.lit(0), met - 1), own)
     return F.transform(others, lambda other: F.least(own, other) * total + F.greatest(own, other))
 
 

@@ -10,69 +10,32 @@ A stretch is a run of ``min_words`` words, and its tokens are its word shingles.
    under every hash and yet were neither removed nor are a source get an exact second look.
 
 So no stretch survives intact in two documents, and no step lists the pairs of a popular passage.
+Only a near repeat, not an exact one, can be missed behind an earlier phrase.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.alignment import Tolerance, merge_spans
+from tillbook.llm.alignment import FINDINGS, REMAINS, SPANS, cut_out, verify
 from tillbook.llm.compact_windows import compact_windows
-from tillbook.llm.tables import WHITESPACE, WORD, join_on, pack, split_by_id, unpack
-from tillbook.llm.tasks import in_slices, prepare, slices, slices_of_sizes, struct_of
-from tillbook.llm.words import GOLDEN_GAMMA, Ragged, covered, mix, offsets_of, run_hashes, shingles
+from tillbook.llm.passage_search import PassageSearch
+from tillbook.llm.tables import WORD, join_on, pack, split_by_id, unpack
+from tillbook.llm.tasks import in_slices, prepare, slices
+from tillbook.llm.words import GOLDEN_GAMMA, mix, shingles
 from tillbook.operators.frames import evaluate_once
 from tillbook.session import materialize, materialized
 
 # A min-hash that occurs more often than this within one slice of texts is spread over many tasks.
 _HOT_IN_SLICE = 4
-_WORDS_PER_PAGE = 64
+# Excerpts of a source are made of pages of so many words.
+_PAGE = 64
 
 _WINDOWS = "key long, salt short, hot boolean, doc_id long, centre int, before int, after int"
-_SPAN = pa.struct({"start": pa.int32(), "stop": pa.int32(), "source_id": pa.int64()})
-_STRETCH = pa.struct({"start": pa.int32(), "print": pa.int64()})
-_SPANS = "array<struct<start: int, stop: int, source_id: long>>"
-_FINDINGS = f"struct<spans: {_SPANS}, open: array<struct<start: int, print: long>>>"
-_IS_SPACE = np.isin(np.arange(256), list(WHITESPACE.encode()))
-
-
-@dataclass(frozen=True)
-class PassageSearch:
-    """What counts as a repeated passage, and how it is searched for.
-
-    A passage of at least ``min_words`` repeats another if, lined up to within ``drift`` words,
-    their shingles have a Jaccard similarity of at least ``threshold``, and never more than
-    ``max_gap`` in a row differ; A-Z are lower-cased. Two stretches are candidates if they agree
-    under ``min_hashes`` of the ``hashes``, which by default misses 1 in 600 right at the threshold.
-    """
-
-    min_words: int = 50
-    shingle_words: int = 5
-    threshold: float = 0.8
-    hashes: int = 6
-    min_hashes: int = 2
-    drift: int = 2
-    max_gap: int = 15
-
-    def __post_init__(self):
-        if not (1 <= self.shingle_words <= self.min_words and 1 <= self.min_hashes <= self.hashes <= 256):
-            raise ValueError("a shingle must fit into min_words, and min_hashes into at most 256 hashes")
-
-    @property
-    def width(self) -> int:
-        """The shingles of a stretch."""
-        return self.min_words - self.shingle_words + 1
-
-    @property
-    def tolerance(self) -> Tolerance:
-        """What verification asks of a candidate."""
-        return Tolerance(self.width, self.threshold, self.drift, self.max_gap)
 
 
 def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -94,15 +57,15 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
     with materialized(_verified(leads, texts, search)) as findings:
         spans = materialize(_spans(findings, search))
 
-    sources = spans.select(F.col("source_id").alias("doc_id"), F.lit(True).alias("is_source")).distinct()
+    sources = spans.selectExpr("source_id AS doc_id", "true AS is_source").distinct()
     passage = F.struct("start", "stop", "source_id")
     lists = spans.groupBy(*key).agg(F.array_sort(F.collect_set(passage)).alias("passages"))
     touched, untouched = split_by_id(
         pack(docs, **key), spans.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id"))
     )
-    none = F.array().cast(_SPANS)
+    none = F.array().cast(SPANS)
     passages = F.coalesce("passages", none)
-    cut = in_slices(_cut, "struct<text: string, removed: long>", "row.text", passages)
+    cut = in_slices(cut_out, REMAINS, "row.text", passages)
     cleaned = unpack(
         touched.join(lists, [*key], "left").join(sources, "doc_id", "left").withColumn("cut", cut),
         passages=passages,
@@ -162,7 +125,9 @@ def _collisions(texts: DataFrame, search: PassageSearch) -> DataFrame:
     return (
         windows.withColumns({**earliest, "last_id": F.last("doc_id").over(group)})
         .where("hot OR source_doc_id < last_id")
-        .selectExpr("if(hot, key, NULL) AS hot_key", "key & 255 AS hash", "salt", *window, *earliest)
+        .selectExpr(
+            "if(hot, key, NULL) AS hot_key", "key & 255 AS hash", "salt", *window, *earliest
+        )
     )
 
 
@@ -198,13 +163,13 @@ def _leads(matches: DataFrame, search: PassageSearch) -> DataFrame:
         .distinct()
         .selectExpr("doc_id", f"inline(array({own}, {common}))")
         .where("low < high AND NOT source_id <=> doc_id")
-        .selectExpr(*line, "stack(2, low, 1, earliest, high, -1, -earliest) AS (at, hashes, earliest)")
+        .selectExpr(*line, "stack(2, low, 1, earliest, high, -1, -earliest) AS (at, one, earliest)")
         .groupBy(*line, "at")
-        .agg(F.sum("hashes").alias("hashes"), F.sum("earliest").alias("earliest"))
+        .agg(F.sum("one").alias("hashes"), F.sum("earliest").alias("earliest"))
         .where("hashes != 0 OR earliest != 0")
     )
 
-    def matters(hashes, earliest):
+    def matters(hashes: Column, earliest: Column) -> Column:
         unexplained = (hashes >= search.hashes) & (earliest < search.min_hashes)
         return F.when(F.isnull("source_id"), unexplained).otherwise(hashes >= search.min_hashes)
 
@@ -228,7 +193,7 @@ def _verified(leads: DataFrame, texts: DataFrame, search: PassageSearch) -> Data
         .agg(F.collect_list("excerpt").alias("excerpts"), F.max("borders").alias("borders"))
     )
     own_texts, _ = split_by_id(texts, leads)
-    findings = in_slices(partial(_verify, search=search), _FINDINGS, "text", "excerpts", "borders")
+    findings = in_slices(partial(verify, search=search), FINDINGS, "text", "excerpts", "borders")
     return (
         own_texts.join(material, "doc_id")
         .select("doc_id", "text_hash", findings.alias("findings"))
@@ -244,83 +209,31 @@ def _excerpts(leads: DataFrame, texts: DataFrame, search: PassageSearch) -> Data
     """
     start = F.greatest(F.array_min("borders") - search.min_words, -F.col("shift"), F.lit(0))
     length = F.array_max("borders") + 2 * search.min_words - start
-    wanted = F.struct(start.alias("start"), (start + F.col("shift")).alias("at"), length.alias("length"))
-    page = _WORDS_PER_PAGE
-    pages = f"transform(ranges, r -> sequence(r.at DIV {page}, (r.at + r.length) DIV {page}))"
+    at = start + F.col("shift")
+    wanted = F.struct(start.alias("start"), at.alias("at"), length.alias("length"))
+    numbers = f"transform(ranges, r -> sequence(r.at DIV {_PAGE}, (r.at + r.length) DIV {_PAGE}))"
     requests = (
         leads.groupBy(F.col("doc_id").alias("reader"), F.col("source_id").alias("doc_id"))
         .agg(F.collect_list(wanted).alias("ranges"))
-        .selectExpr("*", f"array_sort(array_distinct(flatten({pages}))) AS pages")
+        .selectExpr("*", f"array_sort(array_distinct(flatten({numbers}))) AS numbers")
     )
     sources, _ = split_by_id(texts, leads.select(F.col("source_id").alias("doc_id")))
-    words = F.regexp_extract_all("text", F.lit(WORD), 0)
-    return evaluate_once(join_on(requests, sources.distinct(), ["doc_id"]), "words", words).selectExpr(
+    pages = F.regexp_extract_all("text", F.lit(rf"(?:{WORD}+\s*+){{1,{_PAGE}}}+"), 0)
+    requested = join_on(requests, sources.distinct(), ["doc_id"])
+    return evaluate_once(requested, "pages", pages).selectExpr(
         "reader AS doc_id",
         f"""struct(
             doc_id AS source_id,
-            array_join(flatten(transform(pages, p -> slice(words, p * {page} + 1, {page}))), ' ')
-                AS text,
+            array_join(transform(numbers, n -> get(pages, int(n))), '') AS text,
             transform(ranges, r -> struct(
                 r.start,
-                (array_position(pages, r.at DIV {page}) - 1) * {page} + r.at % {page} AS at,
+                (array_position(numbers, r.at DIV {_PAGE}) - 1) * {_PAGE} + r.at % {_PAGE} AS at,
                 r.length
             )) AS ranges
         ) AS excerpt""",
     )
 
 
-def _verify(texts: pa.Array, excerpts: pa.Array, borders: pa.Array, search: PassageSearch) -> pa.Array:
-    """Per text, the spans that repeat an excerpt, and a print of each stretch that remains open."""
-    ours, spans = shingles(texts, search.shingle_words), [[] for _ in texts]
-    flat, readers = excerpts.flatten(), pc.list_parent_indices(excerpts).to_numpy()
-    for part in slices(flat.field("text")):
-        for reader, *span in _repeats(ours, readers[part], flat[part], search):
-            spans[reader].append(tuple(span))
-    rows = zip(ours, Ragged.of_lists(borders), spans, strict=True)
-    still_open = [_open_stretches(*row, search) for row in rows]
-    return struct_of(spans=pa.array(spans, pa.list_(_SPAN)), open=pa.array(still_open, pa.list_(_STRETCH)))
-
-
-def _repeats(
-    ours: Ragged, readers: np.ndarray, excerpts: pa.StructArray, search: PassageSearch
-) -> Iterator[tuple[int, int, int, int]]:
-    """Row, start, stop and source of each span of words in which a reader repeats its excerpt."""
-    theirs, ranges = shingles(excerpts.field("text"), search.shingle_words), excerpts.field("ranges")
-    excerpt = pc.list_parent_indices(ranges).to_numpy()
-    start, at, length = (field.to_numpy() for field in ranges.flatten().flatten())
-    room = np.minimum(ours.lengths[readers[excerpt]] - start, theirs.lengths[excerpt] - at + search.drift)
-    length = np.clip(room, 0, length - search.shingle_words + 1)
-    # Blanks between the excerpts keep a drifting comparison from reaching into the next one.
-    blanks = 2 * search.drift
-    spaced = np.insert(theirs.values, np.repeat(theirs.offsets[1:], blanks), 0)
-    our_start, their_start = ours.offsets[readers[excerpt]] + start, theirs.offsets[excerpt] + blanks * excerpt + at
-    found = []
-    for part in slices_of_sizes(length):
-        pair, low, high = search.tolerance.similar_runs(
-            ours.values, spaced, our_start[part], their_start[part], length[part]
-        )
-        first = start[part][pair]
-        found.append(merge_spans(excerpt[part][pair], first + low, first + high + search.shingle_words - 1))
-    excerpt, low, high = merge_spans(*map(np.concatenate, zip(*found, strict=True)))
-    columns = readers[excerpt], low, high, excerpts.field("source_id").to_numpy()[excerpt]
-    return zip(*(column.tolist() for column in columns), strict=True)
-
-
-def _open_stretches(
-    ours: np.ndarray, borders: np.ndarray, spans: Sequence[tuple], search: PassageSearch
-) -> list[tuple[int, int]]:
-    """Start and print of the stretches between the borders from which no word is removed."""
-    is_open = np.zeros(max(len(ours) - search.width + 1, 0), bool)
-    for low, high in borders.reshape(-1, 2):
-        is_open[low:high] = True
-    for start, stop, _ in spans:
-        is_open[max(start - search.min_words + 1, 0) : stop] = False
-    if not is_open.any():
-        return []
-    prints = run_hashes(Ragged(ours, np.array([0, len(ours)])), search.width).values.view(np.int64)
-    return list(zip(np.flatnonzero(is_open).tolist(), prints[is_open].tolist(), strict=True))
-
-
 def _spans(findings: DataFrame, search: PassageSearch) -> DataFrame:
     """The verified spans, and those that the second look finds among the open stretches."""
     row = ["doc_id", "text_hash"]
@@ -336,20 +249,3 @@ def _spans(findings: DataFrame, search: PassageSearch) -> DataFrame:
         .drop("run")
     )
     return findings.select(*row, F.inline("spans")).unionByName(overlooked)
-
-
-def _cut(texts: pa.Array, passages: pa.Array) -> pa.Array:
-    """Each text without the words of its passages, and how many those are."""
-    data = Ragged.of_bytes(texts)
-    is_space = _IS_SPACE[data.values]
-    may_start = np.append(True, is_space)
-    may_start[data.offsets] = True
-    words = data.holding(np.arange(len(is_space))).where(may_start[:-1] & ~is_space)
-    spans = passages.flatten()
-    first_word = words.offsets[pc.list_parent_indices(passages).to_numpy()]
-    start, stop = (first_word + spans.field(name).to_numpy() for name in ("start", "stop"))
-    is_removed = covered(len(words.values), start, stop)
-    ends = np.minimum(np.append(words.values, len(is_space))[1:], data.offsets[words.rows + 1])
-    remaining = data.where(~covered(len(is_space), words.values[is_removed], ends[is_removed]))
-    text = pc.if_else(texts.is_valid(), remaining.to_binary().cast(texts.type), None)
-    return struct_of(text=text, removed=words.where(is_removed).lengths)

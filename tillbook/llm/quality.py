@@ -26,6 +26,12 @@ CHARACTER_NGRAMS = (2, 3)
 
 # Every fourth training text is set aside to calibrate on.
 _CALIBRATION_STEP = 4
+_VERDICT = {
+    **dict.fromkeys(COUNTS, "long"),
+    "base_failed": "boolean",
+    "kept": "boolean",
+    "quality": "double",
+}
 
 
 @dataclass(frozen=True)
@@ -101,13 +107,14 @@ def judge_quality(
         kept = ~failed & (quality >= rules.min_probability)
         return struct_of(**counts, base_failed=failed, kept=kept, quality=quality)
 
-    types = dict.fromkeys(COUNTS, "long") | {"base_failed": "boolean", "kept": "boolean", "quality": "double"}
-    fields = ", ".join(f"{name}: {kind}" for name, kind in types.items())
-    judged = pack(docs, verdict=in_slices(judge, f"struct<{fields}>", "text"))
-    return unpack(judged, **{name: F.col("verdict")[name] for name in types})
+    fields = ", ".join(f"{name}: {kind}" for name, kind in _VERDICT.items())
+    judged = pack(docs, verdict=in_slices(judge, f"struct<{fields}>", F.make_valid_utf8("text")))
+    return unpack(judged, **{name: F.col("verdict")[name] for name in _VERDICT})
 
 
-def drop_poor(docs: DataFrame, model: QualityModel, rules: QualityRules = QualityRules()) -> DataFrame:
+def drop_poor(
+    docs: DataFrame, model: QualityModel, rules: QualityRules = QualityRules()
+) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with the columns that they came with."""
     return unpack(judge_quality(pack(docs, text=F.col("text")), model, rules).where("kept"))
 
@@ -122,7 +129,9 @@ def _ngrams(texts: pa.Array, words: tuple[Ragged, pa.Array]) -> list[Ragged]:
 
     # With spaces before every text, no run depends on which text comes next.
     padding = pa.scalar(" " * max(CHARACTER_NGRAMS), texts.type)
-    padded = pc.binary_join_element_wise(padding, pc.fill_null(texts, ""), pa.scalar("", texts.type))
+    padded = pc.binary_join_element_wise(
+        padding, pc.fill_null(texts, ""), pa.scalar("", texts.type)
+    )
     joined = Ragged.of_bytes(padded).values.tobytes().decode()
     points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
     offsets, runs = offsets_of(pc.utf8_length(padded).to_numpy()), np.zeros(len(points), np.uint64)
@@ -138,7 +147,8 @@ def _features(texts: pa.Array) -> list[Features]:
     """Per kind of n-gram, the share that each has in each text."""
     kinds = [[] for _ in range(2 + len(CHARACTER_NGRAMS))]
     for part in slices(texts):
-        for parts, ngrams in zip(kinds, _ngrams(texts[part], split_words(texts[part])), strict=True):
+        every_kind = _ngrams(texts[part], split_words(texts[part]))
+        for parts, ngrams in zip(kinds, every_kind, strict=True):
             columns, counts = ngrams.counted()
             shares = counts / np.repeat(ngrams.lengths, columns.lengths)
             parts.append(Features(columns, shares.astype(np.float32)))

@@ -48,7 +48,7 @@ def vocabulary(kind: str) -> str:
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode and decode each document: its number of tokens, and digests of ids and decoded text."""
+    """Encode and decode each document: its number of tokens, and digests of the ids and text."""
     return round_trip(table(spark, data_dir, "documents"), vocabulary("tiktoken")).select(
         "doc_id",
         F.expr("length(token_bytes) DIV 4").alias("n_tokens"),
@@ -96,7 +96,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the passages of 50 words or more that an earlier one nearly has."""
     cleaned = remove_repeated_passages(table(spark, data_dir, "documents"))
     shares = (F.col("is_source") | (F.col("n_removed_words") > 0)).alias("has_duplicate_passage")
-    return cleaned.select("doc_id", shares, "n_removed_words", "is_source", "passages", "clean_text")
+    return cleaned.select(
+        "doc_id", shares, "n_removed_words", "is_source", "passages", "clean_text"
+    )
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,14 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.frames import MAX_BROADCAST_BYTES
+from tillbook.operators.frames import broadcast_if_small
 from tillbook.session import materialize
 
 WHITESPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
-_BYTES_PER_CELL = 16
-
 
 def text_or_empty(column: str = "text") -> Column:
     """The column, with null read as the empty text."""
@@ -34,17 +32,8 @@ def _aliased(columns: dict[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Measure a flat table that is cheap to read again, and mark it for broadcast if it fits."""
-    texts = [F.col(name) for name, kind in stored.dtypes if kind in ("string", "binary")]
-    lengths = [F.coalesce(F.octet_length(text), F.lit(0)) for text in texts]
-    row_bytes = sum(lengths, F.lit(_BYTES_PER_CELL * len(stored.columns)).cast("long"))
-    size = stored.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
-
-
 def side_table(rows: DataFrame) -> DataFrame:
-    """Store a flat table that is about to be joined; it is broadcast only if it measures small."""
+    """Store a table that is about to be joined; it is broadcast only if it measures small."""
     return broadcast_if_small(materialize(rows))
 
 

@@ -1,25 +1,16 @@
-"""What operators need in order to run Arrow code in tasks: imports, batch sizes and files."""
+"""Running Arrow code on documents in bounded slices, and writing files from tasks."""
 
-import io
-import re
 import uuid
-import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import cache
-from pathlib import Path
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
-from pyspark import SparkContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-import tillbook
-from tillbook.session import scratch_folder
+from tillbook.workers import file_system, open_file, ship_library
 
 SLICE_SIZE = 2**20
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
@@ -28,27 +19,14 @@ _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 *
 def prepare(spark: SparkSession) -> None:
     """Send the library to the executors, and bound Arrow batches unless the session already does.
 
-    Spark's default batch suits narrow rows. With documents, its off-heap copies in a chain of
-    Python steps can outgrow an executor's memory overhead.
+    Spark's default batch suits narrow rows. With documents, its off-heap copies can outgrow an
+    executor's memory overhead. No result depends on the bound.
     """
-    _ship_library(spark.sparkContext)
+    ship_library(spark.sparkContext)
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
-@cache
-def _ship_library(context: SparkContext) -> None:
-    package, content = Path(tillbook.__file__).parent, io.BytesIO()
-    if not package.is_dir():
-        return  # Imported from an archive, which was submitted with the application.
-    with zipfile.ZipFile(content, "w") as archive:
-        for file in package.rglob("*.py"):
-            archive.writestr(str(file.relative_to(package.parent)), file.read_bytes())
-    target = scratch_folder(SparkSession.active()) / f"{package.name}-{uuid.uuid4().hex}.zip"
-    target.write_bytes(content.getvalue())
-    context.addPyFile(target.path)
-
-
 def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
     """Cut texts or lists into runs of about ``size`` bytes or items. No value is split."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
@@ -84,19 +62,6 @@ def struct_of(**fields) -> pa.StructArray:
     return pa.record_batch(fields).to_struct_array()
 
 
-def file_system(path: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a path as Spark writes it, and the path within it."""
-    if "://" not in path or path.startswith("file:"):
-        return fs.LocalFileSystem(use_mmap=True), re.sub(r"^file:(//[^/]*)?", "", path)
-    return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", path), safe=":/@"))
-
-
-def open_file(path: str) -> pa.NativeFile:
-    """Open a file for random access; one on a mounted file system is memory-mapped."""
-    system, inner = file_system(path)
-    return system.open_input_file(inner)
-
-
 def read_file(path: str) -> bytes:
     """The content of a small file, such as a vocabulary that is to travel with the tasks."""
     with open_file(path) as file:

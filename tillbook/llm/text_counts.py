@@ -13,7 +13,9 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS.encode()))
 
 
-def count_text(texts: pa.Array, words: tuple[Ragged, pa.Array] | None = None) -> dict[str, np.ndarray]:
+def count_text(
+    texts: pa.Array, words: tuple[Ragged, pa.Array] | None = None
+) -> dict[str, np.ndarray]:
     """The ``COUNTS`` of each text; ``words`` may pass on what ``split_words`` already found.
 
     They are its words, the code points in them, its ``SYMBOLS``, its lines with a word that equal

@@ -27,12 +27,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from tillbook.llm.tables import with_offset
-from tillbook.llm.tasks import new_file, open_file, prepare, read_file, slices, struct_of
+from tillbook.llm.tasks import new_file, prepare, read_file, slices, struct_of
 from tillbook.llm.word_cache import CUT_BEFORE, WordCache, decoded
 from tillbook.llm.words import Ragged, offsets_of
 from tillbook.operators.frames import spread
 from tillbook.session import materialized
 from tillbook.sources.storage import Location
+from tillbook.workers import open_file
 
 TOKENS_PER_BATCH = 2**19
 MANIFEST = "_manifest"

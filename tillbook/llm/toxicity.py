@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.llm.linear import (
     FEATURE_BITS,
@@ -82,13 +83,10 @@ def train_toxicity(
     every_feature = [_features(texts[part]) for part in parts]
     columns, scale = _telling_features(every_feature, [toxic[part] for part in parts])
     examples = Features.stacked([features.among(columns) for features in every_feature])
-    pairs = [list(counterfactuals(texts[part].to_pylist(), identity_terms)) for part in parts]
-    written, swapped = (
-        Features.stacked(
-            [_features(pa.array([p[side] for p in some])).among(columns) for some in pairs if some]
-        )
-        for side in (0, 1)
-    )
+    pairs = [
+        pair for part in parts for pair in counterfactuals(texts[part].to_pylist(), identity_terms)
+    ]
+    written, swapped = (_features_among([pair[side] for pair in pairs], columns) for side in (0, 1))
     base_logit = float(np.log((toxic.sum() + 1) / (len(toxic) - toxic.sum() + 9)))
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
@@ -109,7 +107,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Null and empty texts get the score of a text without any telling word.
     """
-    score = in_slices(lambda texts: pa.array(model.scores(texts)), "double", "text")
+    text = F.make_valid_utf8("text")
+    score = in_slices(lambda texts: pa.array(model.scores(texts)), "double", text)
     return docs.withColumn("toxicity", score)
 
 
@@ -146,6 +145,11 @@ def _features(texts: pa.Array) -> Features:
     return Features(columns, (np.sqrt(counts) * np.repeat(damping, columns.lengths)).astype("f4"))
 
 
+def _features_among(sentences: list[str], columns: np.ndarray) -> Features:
+    texts = pa.array(sentences, pa.string())
+    return Features.stacked([_features(texts[part]).among(columns) for part in slices(texts)])
+
+
 def _telling_features(
     parts: Sequence[Features], labels: Sequence[np.ndarray]
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -90,7 +90,8 @@ class MergeTransducer:
 
     def _forget(self) -> None:
         """States are kept serialised: as tuples they would take several times the memory."""
-        self._transitions, self._states, self._outputs = _Lazy(self._step), _Numbering(), _Numbering()
+        self._transitions = _Lazy(self._step)
+        self._states, self._outputs = _Numbering(), _Numbering()
         self._transition([], (), is_whole=True)
 
     def _transition(self, guesses: list[Guess], emitted: tuple[int, ...], is_whole: bool) -> int:
@@ -108,18 +109,23 @@ class MergeTransducer:
             whole = self._ranks.get(guesses[0][1]) if guesses and is_whole else None
             return self._transition([], closed_here if whole is None else (whole,), is_whole=True)
         read = bytes([symbol])
-        guesses = [(closed, open_ + read) for closed, open_ in guesses if open_ + read in self._prefixes]
+        guesses = [
+            (closed, partial + read)
+            for closed, partial in guesses
+            if partial + read in self._prefixes
+        ]
         guesses.append((closed_here, read))
         agreed = commonprefix([closed for closed, _ in guesses])
         is_whole = is_whole and not guesses[0][0]
-        return self._transition([(closed[len(agreed) :], open_) for closed, open_ in guesses], agreed, is_whole)
+        remaining = [(closed[len(agreed) :], partial) for closed, partial in guesses]
+        return self._transition(remaining, agreed, is_whole)
 
     def _closed(self, guesses: list[Guess]) -> tuple[int, ...]:
-        """The pending tokens if one ends here: those of the only guess whose open token can close."""
+        """The pending tokens if one ends here: those of the only guess that can close its own."""
         return next(
             (*closed, token)
-            for closed, open_ in guesses
-            if (token := self._ranks.get(open_)) is not None
+            for closed, partial in guesses
+            if (token := self._ranks.get(partial)) is not None
             and self._merges(token)
             and (not closed or self._stay_apart(closed[-1], token))
         )

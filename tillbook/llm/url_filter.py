@@ -80,7 +80,7 @@ def fit_template_tree(
     smoothing: float = 2.0,
     max_depth: int = 6,
 ) -> TemplateTree:
-    """Learn from all rows with a ``url`` and a boolean ``good``; those with a null label are left out.
+    """Learn from all rows with a ``url`` and a boolean ``good`` that is not null.
 
     A branch stands apart if it has ``min_pages`` and a two-proportion test against its siblings
     reaches ``min_z``. Each node's purity is pulled towards that of the rest of its parent as if by
@@ -108,7 +108,7 @@ def fit_template_tree(
 def judge_urls(
     pages: DataFrame, tree: TemplateTree, rules: Sequence[UrlRule] = (), min_purity: float = 0.5
 ) -> DataFrame:
-    """Add ``host``, ``path``, ``rule``, ``verdict``, ``template`` and ``purity`` to rows with a url.
+    """Add ``host``, ``path``, ``rule``, ``verdict``, ``template`` and ``purity`` to each ``url``.
 
     The longest rule that fits decides, and of equally long ones the first. Without a rule, a URL
     is blocked if its purity is below ``min_purity``. A null URL, or one without ``://``, has an
@@ -116,6 +116,7 @@ def judge_urls(
     judged alike.
     """
     rows = pack(pages, host=url_host(), path=url_path(), shape=_shape(url_path()))
+    # The tree is walked once per distinct shape, and the rows are joined only to the outcome.
     places = rows.select("host", "shape").distinct()
     places = places.withColumns(
         {"template": F.lit(""), "deepest": F.lit(None).cast("string"), "score": F.lit(tree.prior)}
@@ -198,7 +199,8 @@ def _descend(paths: DataFrame, children: DataFrame) -> DataFrame:
     The template of a path that has ended becomes null.
     """
     named = children.select("host", F.col("template").alias("own"), F.lit(True).alias("exists"))
-    joined = join_on(paths.withColumn("own", _child(F.col("segment"))), named, ["host", "own"], "left")
+    extended = paths.withColumn("own", _child(F.col("segment")))
+    joined = join_on(extended, named, ["host", "own"], "left")
     stays_own = F.col("exists") | F.isnull("segment")
     template = F.when(stays_own, F.col("own")).otherwise(_child(F.lit("*")))
     return joined.withColumn("template", template).drop("own", "exists", "segment")

@@ -16,16 +16,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillbook.llm.tables import join_on, side_table, text_or_empty
-from tillbook.llm.tasks import SLICE_SIZE, new_file, open_file, prepare
+from tillbook.llm.tasks import SLICE_SIZE, new_file, prepare
 from tillbook.llm.warc_format import Archive, Record, gzip_member
 from tillbook.operators.frames import spread
 from tillbook.session import materialize
 from tillbook.sources.storage import Location
+from tillbook.workers import open_file
 
-SPLIT_BYTES = 64 * 2**20
+MIN_SPLIT_BYTES, MAX_SPLIT_BYTES = 2**18, 2**26
+SPLITS_PER_CORE = 8
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEADER = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _NOT_IN_URI = re.compile(r"[\x00-\x20\x7f]")
 _RECORDS = pa.schema(
     {
@@ -85,17 +89,22 @@ def write_warc(
     return files
 
 
-def read_warc(location: Location, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+def read_warc(location: Location, split_bytes: int | None = None) -> DataFrame:
     """Every record of the ``.warc.gz`` files at a location; large files are read by many tasks.
 
     Columns: file, offset, record_type, record_id, refers_to_record, date, page_id, url and payload,
     null where the record lacks the field. The payload of an HTTP message is its body as it was
-    sent. Each record must be a gzip member of its own. A damaged file fails the job.
+    sent. Each record must be a gzip member of its own. A damaged file fails the job. Unless
+    ``split_bytes`` is given, splits are sized to keep all cores busy.
     """
     prepare(location.spark)
     files = location.spark.read.load(
         location.path, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True
     )
+    if split_bytes is None:
+        total = files.agg(F.sum("length")).first()[0] or 0
+        even = total // (SPLITS_PER_CORE * location.spark.sparkContext.defaultParallelism)
+        split_bytes = min(max(even, MIN_SPLIT_BYTES), MAX_SPLIT_BYTES)
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes).cast("long"))
     splits = files.where("length > 0").select("path", "length", F.explode(starts).alias("start"))
     read = partial(_read_splits, split_bytes=split_bytes)
@@ -108,9 +117,8 @@ def index_payloads(records: DataFrame) -> DataFrame:
     A revisit takes both from the response that it names, and that response's page id as
     ``refers_to``. All three are null if the response is not among the records.
     """
-    measured = materialize(
-        records.withColumns({"size": F.length("payload"), "sha1": F.sha1("payload")}).drop("payload")
-    )
+    measures = {"size": F.length("payload"), "sha1": F.sha1("payload")}
+    measured = materialize(records.withColumns(measures).drop("payload"))
     responses = (
         measured.where("record_type = 'response' AND record_id IS NOT NULL")
         .groupBy(F.col("record_id").alias("refers_to_record"))

@@ -71,7 +71,8 @@ class WordCache:
         new = words.filter(entries < 0)
         entries[entries < 0] = len(self._words) + np.arange(len(new))
         ids = self._encode_words(decoded(new)).to_binary()
-        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, ids])
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, ids])
         return entries
 
 
