@@ -42,8 +42,8 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids`` and their number."""
-    encoded = encode_documents(docs, vocabulary("tiktoken"))
+    """Replace each text by its ``token_ids`` and their number, once they decode back to it."""
+    encoded = encode_documents(docs, vocabulary("tiktoken"), verify=True)
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
 
 
