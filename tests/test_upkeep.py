@@ -15,6 +15,7 @@ from tillbook.queries.catalog import QUERIES
 from tillbook.sources.deliveries import Inbox
 from tillbook.sources.lake import Lake
 from tillbook.sources.storage import Location
+from tillbook.sources.tables import MixedWriters
 
 
 class Killed(BaseException):
@@ -68,6 +69,14 @@ def test_a_large_date_keeps_several_files_and_dates_out_of_range_stay(lake, scat
     assert rows_of(report, "files_before", "bytes_before", "files_after") == [(3, size, 2)]
 
 
+def test_staged_files_that_a_stream_follows_are_not_rewritten(lake, scattered, rates):
+    (lake.streams / "gold").write_marker()
+    with pytest.raises(MixedWriters):
+        compact_layers(lake)
+    with pytest.raises(MixedWriters):
+        withdraw.withdraw_delivery(lake, rates, DAY, "ARS")
+
+
 def test_a_repair_rebuilds_only_what_differs(spark, lake, rates):
     sales = [Sale("A", "NaN"), Sale("B"), Sale(None, "x"), Sale(None, "x")]
     lake.staging.replace(

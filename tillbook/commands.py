@@ -269,7 +269,7 @@ def stream(call: Call) -> None:
     if call.options.name != "transform" and call.contract != STANDARD:
         raise CommandFailed("only the transform stream takes options for the contract")
     lake = call.lake
-    runner = Runner(lake.root / "_streams", call.options.every)
+    runner = Runner(lake.streams, call.options.every)
     match call.options.name:
         case "ingest":
             streams = stream_ingest(Archive(call.location("archive")), lake, runner)

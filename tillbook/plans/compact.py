@@ -26,6 +26,7 @@ def compact_layers(
     target_bytes: int = TARGET_BYTES,
 ) -> DataFrame:
     """Compact staging and the dead letters, and report their files and rows per layer and date."""
+    lake.require_no_streams("a compaction")
 
     def compact_layer(name: str, table: DatedTable) -> DataFrame:
         table.prepare_write()

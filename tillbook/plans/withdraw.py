@@ -27,6 +27,7 @@ def withdraw_delivery(
     exist fall back on earlier dates. Each step can be repeated, so after a stop run it again.
     """
     day = as_date(proc_date)
+    lake.require_no_streams("a withdrawal")
     lake.staging.prepare_write()
     if not lake.staging.has(day):
         raise NotStaged(f"nothing is staged for {day}")

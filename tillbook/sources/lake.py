@@ -5,7 +5,7 @@ from typing import Self
 
 from tillbook import schemas
 from tillbook.sources.storage import Location
-from tillbook.sources.tables import DatedTable, FlatTable
+from tillbook.sources.tables import DatedTable, FlatTable, MixedWriters
 
 JSON_LINES = {"ignoreNullFields": "false", "mode": "FAILFAST"}
 
@@ -39,3 +39,13 @@ class Lake:
             withdrawn=DatedTable(root / "withdrawn", schemas.STAGING),
             trail=DatedTable(root / "trail", schemas.TRAIL),
         )
+
+    @property
+    def streams(self) -> Location:
+        """Where the streams on this lake keep their progress."""
+        return self.root / "_streams"
+
+    def require_no_streams(self, job: str) -> None:
+        """Refuse a job that rewrites staged files, whose rows a stream would take for new ones."""
+        if self.streams.exists():
+            raise MixedWriters(f"{job} cannot rewrite {self.root.path}, which streams follow")
