@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.alignment import FINDINGS, REMAINS, SPANS, cut_out, verify
 from tillbook.llm.compact_windows import compact_windows
 from tillbook.llm.passage_search import PassageSearch
-from tillbook.llm.tables import WORD, join_on, pack, split_by_id, unpack
+from tillbook.llm.tables import WORD, join_on, pack, side_table, split_by_id, unpack
 from tillbook.llm.tasks import in_slices, prepare, slices
 from tillbook.llm.words import GOLDEN_GAMMA, mix, shingles
 from tillbook.operators.frames import evaluate_once
@@ -132,11 +132,15 @@ def _collisions(texts: DataFrame, search: PassageSearch) -> DataFrame:
 
 
 def _with_earliest(collisions: DataFrame) -> DataFrame:
-    """Give salted windows the earliest of their whole key, which always has no salt."""
+    """Give hot windows the earliest of their whole key, and drop keys of a single document."""
     source = [name for name in collisions.columns if name.startswith("source_")]
-    plain, salted = collisions.where("salt = 0"), collisions.where("salt != 0").drop(*source)
-    earliest = plain.select("hot_key", *source).dropna().distinct()
-    return plain.unionByName(join_on(salted, earliest, ["hot_key"])).drop("hot_key", "salt")
+    hot = collisions.where("hot_key IS NOT NULL")
+    # The earliest never has a salt, so all unsalted windows already know it.
+    unsalted = [F.expr(f"max(if(salt = 0, {name}, NULL)) AS {name}") for name in source]
+    keys = hot.groupBy("hot_key").agg(*unsalted, F.max("doc_id").alias("last_id"))
+    shared = side_table(keys.where("source_doc_id < last_id").drop("last_id"))
+    resolved = join_on(hot.drop(*source), shared, ["hot_key"])
+    return collisions.where("hot_key IS NULL").unionByName(resolved).drop("hot_key", "salt")
 
 
 def _leads(matches: DataFrame, search: PassageSearch) -> DataFrame:
