@@ -228,7 +228,8 @@ def _label_strays(candidates: DataFrame, labels: DataFrame, similarity: Similari
     crowded = materialize(crowded.join(labels, "node", "left").withColumn("component", own_label))
     unsettled = _unsettled(crowded, similarity)
     is_costly, costly_before = F.col("stray_blocks") > similarity.stray_blocks, float("inf")
-    while 0 < (costly := unsettled.where(is_costly).count()) < costly_before:
+    # Members that go take shared shingles with them, so ruling out is repeated while it pays.
+    while 0 < (costly := unsettled.where(is_costly).count()) < 0.9 * costly_before:
         hopeful = _hopeful(unsettled.where(is_costly), similarity)
         remaining = hopeful.unionByName(unsettled.where(~is_costly)).select(*crowded.columns)
         unsettled, costly_before = _unsettled(materialize(remaining), similarity), costly
