@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -66,6 +67,32 @@ def test_a_query_runs_on_empty_tables(spark, tmp_path, query):
     assert query(spark, write_tables(tmp_path)).collect() == []
 
 
+@pytest.fixture(scope="module")
+def odd_tables(spark, tmp_path_factory):
+    """Made-up rows with nulls, repeats, bytes that are no text, and columns named like outputs."""
+    folder = tmp_path_factory.mktemp("odd")
+    ids = pa.array([None, 1, 1, 2, 3, 2**63 - 1])
+    texts = pa.array([b"a b", b"same", b"same", None, b"\xff\xe2\x82 " * 60, b""]).view(pa.string())
+    labels, nothing = pa.array([1, 0, None, 1, 0, 7]), pa.nulls(len(ids), pa.string())
+    tables = {
+        "documents": {"doc_id": ids, "text": texts, "source": nothing},
+        "labels": {"doc_id": ids, "quality": labels, "toxic": labels},
+        "pages": {"page_id": ids, "url": nothing, "html": texts},
+    }
+    outputs = "kept size target repeats quality toxicity host verdict good passages decoded label"
+    for name, columns in tables.items():
+        clashing = dict.fromkeys(outputs.split(), ["mine"] * len(ids))
+        pq.write_table(pa.table(clashing | columns), folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("query", QUERIES[:-1])
+def test_a_query_gives_a_row_of_its_own_for_each_odd_row(spark, odd_tables, query):
+    rows = query(spark, odd_tables).collect()
+    assert len(rows) == 6
+    assert not any("mine" in tuple(row) for row in rows)
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     rng = random.Random(0)
     clean = [prose(rng, 100) for _ in range(40)]
