@@ -21,7 +21,7 @@ import pyarrow as pa
 from tillbook.llm.tasks import slices_of_sizes
 from tillbook.llm.words import Ragged
 
-MAX_TRANSITIONS = 2**19
+MAX_TRANSITIONS = 2**18
 END_OF_PIECE = 256
 
 _SYMBOLS = 257
