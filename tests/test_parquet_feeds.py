@@ -1,5 +1,6 @@
 """Parquet deliveries whose files differ in their columns. The files are made up for the tests."""
 
+from datetime import datetime, time
 from decimal import Decimal
 
 import pyarrow as pa
@@ -57,12 +58,23 @@ def test_the_gate_and_the_quarantine_name_such_a_file_even_if_it_has_no_rows(del
     )
 
 
+def test_a_cut_file_fails_only_its_date(deliver, folder, lake, tmp_path):
+    deliver("sound")
+    deliver("cut", day(1))
+    [file] = tmp_path.rglob("cut.parquet")
+    file.write_bytes(file.read_bytes()[:-20])
+    report = ingest(Inbox(folder), lake)
+    assert (report.staged, list(report.wrong_files)) == ([DAY], [day(1)])
+
+
 def test_each_file_is_spelt_by_its_own_types(deliver, folder, lake):
     deliver("usual")
     deliver("whole [1] {a,b} 50%", transaction_id=[7], local_value=[2**53 + 1], extra=[True])
     deliver("float", local_value=pa.array([0.1], pa.float32()), sales_date=[DAY])
     deliver("decimal", local_value=[Decimal("1.50")], city=[True])
     deliver("nulls", transaction_id=pa.array([None], pa.string()), local_value=pa.nulls(1))
+    noon = pa.array([datetime(2026, 6, 10, 12)], pa.timestamp("ns"))
+    deliver("nanoseconds", sales_date=noon, printed_at=[time(12, 1)])
     assert ingest(Inbox(folder), lake).staged == [DAY]
     assert_same_rows(
         lake.staging.read().drop("proc_date", "moneda_origen", "ingestado_at"),
@@ -72,6 +84,7 @@ def test_each_file_is_spelt_by_its_own_types(deliver, folder, lake):
             ("L-1", "Lima", "0.10000000149011612", "2026-06-10"),
             ("L-1", "True", "1.50", "x"),
             ("None", "Lima", "None", "x"),
+            ("L-1", "Lima", "12.0", "2026-06-10 12:00:00"),
         ],
     )
 

@@ -41,8 +41,9 @@ def test_replacing_dates_empties_those_without_rows_and_touches_no_other(table,
     assert day(7) not in table.dates()
 
 
-def test_a_date_without_rows_can_be_marked(table, rows):
-    replace(table, marks_empty_dates=True).replace(rows([]), [day(7)])
+@pytest.mark.parametrize("write", [DatedTable.replace, DatedTable.rewrite])
+def test_a_date_without_rows_can_be_marked(table, rows, write):
+    write(replace(table, marks_empty_dates=True), rows([]), [day(7)])
     assert day(7) in table.dates()
     assert table.read([day(7)]).isEmpty()
 

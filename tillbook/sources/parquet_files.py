@@ -11,16 +11,23 @@ from hashlib import sha256
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from tillbook.functions.dates import utc_clock
+from tillbook.functions.text import column
 from tillbook.sources.storage import Location
 from tillbook.workers import open_file, ship_library
 
+_NOT_PARQUET = b""
+
 
 def read_by_layout(places: Sequence[Location], **options: str) -> list[tuple[DataFrame, DataFrame]]:
     """For each set of columns that files at these places have: their rows, and the files' ``path``.
 
-    The ``options`` go to Spark's reader. Only paths are collected, as for planning any scan.
+    A file that is not Parquet has neither columns nor rows. The ``options`` go to Spark's reader.
+    Only paths and layouts are collected, as for planning any scan.
     """
     spark = places[0].spark
     ship_library(spark.sparkContext)
@@ -29,23 +36,64 @@ def read_by_layout(places: Sequence[Location], **options: str) -> list[tuple[Dat
         return spark.read.load(paths, "binaryFile", **options).drop("content")
 
     roots, layouts = [place.path for place in places], defaultdict(list)
-    footers = listed(roots).select("path").mapInArrow(_layouts, "path string, layout binary")
-    for path, layout in footers.collect():
-        layouts[bytes(layout or path.encode())].append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path))
-    groups = [roots] if len(layouts) == 1 else sorted(map(sorted, layouts.values()))
-    return [(spark.read.load(paths, "parquet", **options), listed(paths)) for paths in groups]
+    files = listed(roots).select("path")
+    footers = files.mapInArrow(_footers, "path string, layout binary, awkward binary")
+    for path, layout, awkward in sorted(footers.collect()):
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+        layouts[path if layout is None else bytes(layout), bytes(awkward or b"")].append(literal)
+    parts = []
+    for (layout, awkward), own_paths in layouts.items():
+        paths = roots if len(layouts) == 1 else own_paths
+        is_parquet = layout != _NOT_PARQUET
+        rows = _read(spark, paths, awkward, options) if is_parquet else spark.range(0).select()
+        parts.append((rows, listed(paths)))
+    return parts
 
 
-def _layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        layouts = pa.array(map(_layout, batch["path"].to_pylist()), pa.binary())
-        yield batch.append_column("layout", layouts)
+        layouts, awkward = zip(*map(_footer, batch["path"].to_pylist()), strict=True)
+        batch = batch.append_column("layout", pa.array(layouts, pa.binary()))
+        yield batch.append_column("awkward", pa.array(awkward, pa.binary()))
+
 
+def _footer(path: str) -> tuple[bytes | None, bytes | None]:
+    """A digest of the file's columns, and its schema if that has types which Spark cannot infer.
 
-def _layout(path: str) -> bytes | None:
-    """A digest of the file's columns; None if Arrow cannot open it, and Spark has to try alone."""
+    Both are None if Arrow cannot reach the file, and Spark has to try alone.
+    """
     try:
-        with open_file(path) as file:
-            return sha256(repr(list(pq.read_metadata(file).schema)).encode()).digest()
+        file = open_file(path)
     except (OSError, pa.ArrowException):
-        return None
+        return None, None
+    with file:
+        try:
+            footer = pq.ParquetFile(file, coerce_int96_timestamp_unit="us")
+        except pa.ArrowInvalid:
+            return _NOT_PARQUET, None
+        layout, schema = sha256(repr(list(footer.schema)).encode()).digest(), footer.schema_arrow
+    if any(map(_is_awkward, schema.types)):
+        return layout, schema.remove_metadata().serialize().to_pybytes()
+    return layout, None
+
+
+def _is_awkward(kind: pa.DataType) -> bool:
+    return pa.types.is_time(kind) or (pa.types.is_timestamp(kind) and kind.unit == "ns")
+
+
+def _read(spark: SparkSession, paths: list[str], awkward: bytes, options: dict) -> DataFrame:
+    """Timestamps in nanoseconds, as pandas writes them, lose those; a time of day is a number."""
+    if not awkward:
+        return spark.read.load(paths, "parquet", **options)
+    fields, instants = [], {}
+    for field in pa.ipc.read_schema(pa.py_buffer(awkward)):
+        if _is_awkward(field.type):
+            if pa.types.is_timestamp(field.type):
+                instant = F.timestamp_micros(
+                    F.call_function("div", column(field.name), F.lit(1000))
+                )
+                instants[field.name] = instant if field.type.tz else utc_clock(instant)
+            field = field.with_type(pa.int64() if field.type.bit_width == 64 else pa.int32())
+        fields.append(field)
+    schema = from_arrow_schema(pa.schema(fields), prefer_timestamp_ntz=True)
+    return spark.read.load(paths, "parquet", schema, **options).withColumns(instants)

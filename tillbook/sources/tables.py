@@ -288,7 +288,7 @@ class DatedTable:
         source, target = self._journal.folder(day), self.folder(day)
         emptied = self._journal.location / f"_emptied-{day}"
         if replaces and not emptied.exists():
-            if target.exists():
+            if target.exists() or self.marks_empty_dates:
                 self._write_no_rows(target, with_file=not source.exists())
             emptied.write_marker()
         for file in source.data_files():
