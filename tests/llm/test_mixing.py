@@ -44,9 +44,8 @@ def test_excess_is_reshared_until_no_source_is_above_its_cap(spark):
     docs = corpus(spark, {"tiny": [10], "small": [100] * 2, "large": [10] * 79})
     weights = frame(spark, [("tiny", 6.0), ("small", 1.0), ("large", 1.0)], WEIGHTS)
     plan = plan_mix(docs, weights, budget=1.5, max_epochs=2)
-    totals = plan.selectExpr("*", "size * repeats AS taken").groupBy(
-        "source", "target"
-    ).sum("taken")
+    taken = plan.selectExpr("*", "size * repeats AS taken")
+    totals = taken.groupBy("source", "target").sum("taken")
     assert_same_rows(totals, [("tiny", 20.0, 20), ("small", 400.0, 400), ("large", 1080.0, 1080)])
 
 

@@ -21,6 +21,7 @@ from tests.llm.corpus import (
 from tests.support import assert_same_rows
 from tillbook.llm import queries
 from tillbook.llm.compact_windows import compact_windows
+from tillbook.llm.passage_search import PassageSearch
 from tillbook.llm.passages import remove_repeated_passages
 from tillbook.llm.words import Ragged, offsets_of
 
@@ -29,9 +30,8 @@ def tree_windows(hashes, first, last, width):
     if last - first + 1 < width:
         return []
     centre = min(range(first, last + 1), key=hashes.__getitem__)
-    left, right = tree_windows(hashes, first, centre - 1, width), tree_windows(
-        hashes, centre + 1, last, width
-    )
+    left = tree_windows(hashes, first, centre - 1, width)
+    right = tree_windows(hashes, centre + 1, last, width)
     return [*left, (first, centre, last), *right]
 
 
@@ -101,9 +101,8 @@ def test_passages_are_found_despite_replaced_inserted_and_dropped_words(spark):
 def test_a_passage_in_most_documents_stays_only_in_the_first(spark):
     rng = random.Random(2)
     passage, long = prose(rng, 60), prose(rng, 250_000)
-    texts = [f"{prose(rng, n % 70)} a{n} {passage} z{n}" for n in range(400)] + [
-        f"{long} {passage}"
-    ]
+    texts = [f"{prose(rng, n % 70)} a{n} {passage} z{n}" for n in range(400)]
+    texts.append(f"{long} {passage}")
     rows = cleaned(spark, texts)
     assert [rows[number].n_removed_words for number in range(401)] == [0] + [60] * 400
 
@@ -118,6 +117,14 @@ def test_a_source_is_found_although_earlier_texts_hold_all_its_phrases(spark):
     assert_sound_and_complete(dict(enumerate(texts)), rows)
 
 
+def test_a_source_that_repeats_itself_is_found_from_another_batch(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
+    words = random_words(random.Random(7), 50)
+    docs = documents(spark, [" ".join(words[:27] * 4), " ".join(words * 9), " ".join(words)])
+    result = remove_repeated_passages(docs, PassageSearch(min_hashes=6))
+    assert_same_rows(result.select("doc_id", "n_removed_words"), [(0, 0), (1, 0), (2, 50)])
+
+
 def test_texts_patched_together_from_few_pieces(spark):
     rng = random.Random(4)
     pieces = [prose(rng, rng.randint(5, 45)) for _ in range(12)] + ["echo " * 60]

@@ -45,9 +45,8 @@ def untrained(spark):
 def test_counts_match_brute_force(pieces):
     texts = [*map("".join, pieces), *ODD_TEXTS, "a " * 7, "a " * 8, "a " * 9]
     counts = count_text(pa.array(texts))
-    assert list(zip(*(counts[name] for name in COUNTS), strict=True)) == list(
-        map(brute_force, texts)
-    )
+    rows = list(zip(*(counts[name] for name in COUNTS), strict=True))
+    assert rows == list(map(brute_force, texts))
 
 
 def test_values_right_on_a_threshold_pass(spark, untrained):
@@ -73,9 +72,8 @@ def test_the_sample_has_whole_distinct_texts_within_its_bounds(spark):
     ]
     labels = frame(spark, labels, LABELS)
     everything, good = labelled_sample(docs, labels, "quality", 100, 9_000)
-    assert dict(
-        zip(everything.to_pylist(), good, strict=True)
-    ) == dict.fromkeys(texts[:48], 1) | {texts[0]: 0.5}
+    expected = dict.fromkeys(texts[:48], 1) | {texts[0]: 0.5}
+    assert dict(zip(everything.to_pylist(), good, strict=True)) == expected
     assert labelled_sample(docs, labels, "quality", 7, 9_000)[0] == everything[:7]
     assert labelled_sample(docs.coalesce(1), labels, "quality", 100, 550)[0] == everything[:5]
 

@@ -51,13 +51,11 @@ def test_any_sequence_is_a_view_of_the_file_and_only_padding_is_masked(spark, fo
     sequences = list(shard)
     assert pa.total_allocated_bytes() <= allocated
     assert len(shard) == len(sequences) == n_sequences
-    assert {(len(ids), len(mask), ids.dtype.name) for ids, mask in sequences} == {
-        (100, 100, "uint16")
-    }
+    forms = {(len(ids), len(mask), ids.dtype.name) for ids, mask in sequences}
+    assert forms == {(100, 100, "uint16")}
     [(*_, content)] = expected_documents(rows, tokenizer_file, 9)
-    assert np.concatenate(
-        [ids for ids, _ in sequences]
-    )[:n_tokens].astype("<u4").tobytes() == content
+    stored = np.concatenate([ids for ids, _ in sequences])
+    assert stored[:n_tokens].astype("<u4").tobytes() == content
     assert shard[-1][1].to_pylist() == [at < n_tokens % 100 for at in range(100)]
 
 

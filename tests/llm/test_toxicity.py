@@ -88,9 +88,8 @@ def test_without_toxic_examples_nothing_is_toxic(spark, labels, low, high):
 
 def test_held_out_documents_are_classified_well(spark, test_data):
     labels = queries.table(spark, test_data / "sf0.1", "labels")
-    scored = queries.toxicity_scores(
-        spark, test_data / "sf0.1"
-    ).where("held_out").join(labels, "doc_id")
+    held_out = queries.toxicity_scores(spark, test_data / "sf0.1").where("held_out")
+    scored = held_out.join(labels, "doc_id")
     toxic, predicted = np.array(rows_of(scored, "toxic", "predicted"), bool).T
     assert predicted[toxic].mean() > 0.9
     assert predicted[~toxic].mean() < 0.01

@@ -20,13 +20,11 @@ def member(block, level=6):
 
 
 def blocks_in_splits(content, split):
-    return [
-        record.block
-        for start in range(0, len(content), split)
-        for record in Archive(io.BytesIO(content), len(content), "test").records(
-            start, start + split
-        )
-    ]
+    blocks = []
+    for start in range(0, len(content), split):
+        archive = Archive(io.BytesIO(content), len(content), "test")
+        blocks += [record.block for record in archive.records(start, start + split)]
+    return blocks
 
 
 @pytest.mark.parametrize("split", [1, 2, 3, 50, 1_000, 10**6])
@@ -61,9 +59,8 @@ def test_archives_of_other_writers_are_read(folder, tmp_path):
     record = header + b"hi\r\n\r\n"
     (tmp_path / "crawl 1%.warc.gz").write_bytes(gzip.compress(record) * 2)
     (tmp_path / "empty.warc.gz").touch()
-    assert rows_of(read_warc(folder, 10), "record_type", "page_id", "payload") == [
-        ("warcinfo", None, b"hi")
-    ] * 2
+    records = rows_of(read_warc(folder, 10), "record_type", "page_id", "payload")
+    assert records == [("warcinfo", None, b"hi")] * 2
 
 
 def test_odd_pages_come_back_from_small_splits(spark, folder):

@@ -65,9 +65,8 @@ def test_a_side_table_is_broadcast_by_its_measured_bytes(
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr("tillbook.operators.frames.MAX_BROADCAST_BYTES", limit)
     side = tables.side_table(spark.range(2).withColumn("long", F.lit("x" * 999)))
-    assert (
-        "Broadcast" in executed_plan(tables.join_on(spark.range(9), side, ["id"]))
-    ) == is_broadcast
+    plan = executed_plan(tables.join_on(spark.range(9), side, ["id"]))
+    assert ("Broadcast" in plan) == is_broadcast
 
 
 def test_a_hot_key_is_split_even_if_it_is_null(spark, configure):

@@ -98,7 +98,7 @@ def _windows(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterat
                 first, centre, last = compact_windows(hashes, tokens, search.width)
                 keys, row = (hashes[centre] << 8) | number, tokens.rows[centre]
                 doc_ids = rows["doc_id"].to_numpy()[row]
-                _, earliest, which, counts = np.unique(keys, True, True, True)
+                _, earliest, which, counts = np.unique_all(keys)
                 hot = counts[which] > _HOT_IN_SLICE
                 salts = np.where(hot, mix(doc_ids.view(np.uint64)) % (2**15 - 1) + 1, 0)
                 salts[earliest] = 0
@@ -122,12 +122,11 @@ def _collisions(texts: DataFrame, search: PassageSearch) -> DataFrame:
     group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     window = ["doc_id", "centre", "before", "after"]
     earliest = {f"source_{name}": F.first(name).over(group) for name in window}
+    if_hot = ["if(hot, key, NULL) AS hot_key", "if(hot, last_id, NULL) AS last_id"]
     return (
         windows.withColumns({**earliest, "last_id": F.last("doc_id").over(group)})
         .where("hot OR source_doc_id < last_id")
-        .selectExpr(
-            "if(hot, key, NULL) AS hot_key", "key & 255 AS hash", "salt", *window, *earliest
-        )
+        .selectExpr(*if_hot, "key & 255 AS hash", "salt", *window, *earliest)
     )
 
 
@@ -137,10 +136,11 @@ def _with_earliest(collisions: DataFrame) -> DataFrame:
     hot = collisions.where("hot_key IS NOT NULL")
     # The earliest never has a salt, so all unsalted windows already know it.
     unsalted = [F.expr(f"max(if(salt = 0, {name}, NULL)) AS {name}") for name in source]
-    keys = hot.groupBy("hot_key").agg(*unsalted, F.max("doc_id").alias("last_id"))
+    keys = hot.groupBy("hot_key").agg(*unsalted, F.max("last_id").alias("last_id"))
     shared = side_table(keys.where("source_doc_id < last_id").drop("last_id"))
     resolved = join_on(hot.drop(*source), shared, ["hot_key"])
-    return collisions.where("hot_key IS NULL").unionByName(resolved).drop("hot_key", "salt")
+    matches = collisions.where("hot_key IS NULL").unionByName(resolved)
+    return matches.drop("hot_key", "last_id", "salt")
 
 
 def _leads(matches: DataFrame, search: PassageSearch) -> DataFrame:
