@@ -232,9 +232,8 @@ def test_lateness_counts_rejected_rows_and_future_days(report):
 
 
 def test_a_day_without_any_run_differs_from_one_without_this_feed(report):
-    sales = on(0, *[Sale()] * 4) + on(1, Sale()) + on(
-        3, Sale(currency="EUR")
-    ) + on(8, *[Sale()] * 2)
+    sales = on(0, *[Sale()] * 4) + on(1, Sale()) + on(8, *[Sale()] * 2)
+    sales += on(3, Sale(currency="EUR"))
     found = {
         row[0]: row[2:] for row in rows_of(report("feed_completeness", sales)) if row[1] == "ARS"
     }
@@ -279,10 +278,9 @@ def test_equal_amounts_step_together_in_the_drift_distance(report):
 def test_a_likely_type_needs_more_than_half_of_the_values(json_inbox):
     line = '{{"tx_id": {}, "sucursal": null, "total": {}, "timestamp": "{}"}}'.format
     lines = [line('"7"', 1, DAY), line('"8"', 1.5, DAY), line('"x"', '"NaN"', "soon")]
+    lines += [line('""', 2, "2026-02-30"), "cut"]
     assert_same_rows(
-        infer_types(json_inbox([*lines, line('""', 2, "2026-02-30"), "cut"])).drop(
-            "feed", "proc_date"
-        ),
+        infer_types(json_inbox(lines)).drop("feed", "proc_date"),
         [
             *[
                 ("tx_id", 1, 2, 0, 0, 1, "string", "bigint"),
