@@ -58,18 +58,19 @@ def test_the_gate_and_the_quarantine_name_such_a_file_even_if_it_has_no_rows(del
     )
 
 
-def test_a_cut_file_fails_only_its_date(deliver, folder, lake, tmp_path):
+@pytest.mark.parametrize("end", [-20, 0])
+def test_a_cut_file_fails_only_its_date(deliver, folder, lake, tmp_path, end):
     deliver("sound")
     deliver("cut", day(1))
     [file] = tmp_path.rglob("cut.parquet")
-    file.write_bytes(file.read_bytes()[:-20])
+    file.write_bytes(file.read_bytes()[:end])
     report = ingest(Inbox(folder), lake)
     assert (report.staged, list(report.wrong_files)) == ([DAY], [day(1)])
 
 
 def test_each_file_is_spelt_by_its_own_types(deliver, folder, lake):
     deliver("usual")
-    deliver("whole [1] {a,b} 50%", transaction_id=[7], local_value=[2**53 + 1], extra=[True])
+    deliver("whole [1] {a,b} 50% é+%41", transaction_id=[7], local_value=[2**53 + 1], extra=[True])
     deliver("float", local_value=pa.array([0.1], pa.float32()), sales_date=[DAY])
     deliver("decimal", local_value=[Decimal("1.50")], city=[True])
     deliver("nulls", transaction_id=pa.array([None], pa.string()), local_value=pa.nulls(1))

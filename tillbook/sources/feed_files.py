@@ -50,6 +50,8 @@ def _parquet_records(branch: Branch, places: Sequence[Location], options: dict)
     for records, files in read_by_layout(places, **options):
         if absent := [name for name in usual if name not in records.columns]:
             fault = F.lit(f"lacks the fields {', '.join(absent)}").alias("fault")
+            day = F.regexp_extract("path", r".*/proc_date=([^/]+)/", 1).try_cast("date")
+            files = files.withColumn("proc_date", day)
             parts.append(files.select(*dated, F.col("path").alias("file_id"), fault))
         else:
             sound.append(records)

@@ -8,6 +8,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from hashlib import sha256
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -38,7 +39,10 @@ def read_by_layout(places: Sequence[Location], **options: str) -> list[tuple[Dat
     roots, layouts = [place.path for place in places], defaultdict(list)
     files = listed(roots).select("path")
     footers = files.mapInArrow(_footers, "path string, layout binary, awkward binary")
+    # A scan passes over files without any bytes, although Spark lists them.
+    unread = {_comparable(unquote(uri)): uri for uri in files.inputFiles()}
     for path, layout, awkward in sorted(footers.collect()):
+        unread.pop(_comparable(path), None)
         literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
         layouts[path if layout is None else bytes(layout), bytes(awkward or b"")].append(literal)
     parts = []
@@ -47,9 +51,16 @@ def read_by_layout(places: Sequence[Location], **options: str) -> list[tuple[Dat
         is_parquet = layout != _NOT_PARQUET
         rows = _read(spark, paths, awkward, options) if is_parquet else spark.range(0).select()
         parts.append((rows, listed(paths)))
+    if unread:
+        paths = F.explode(F.lit(list(unread.values()))).alias("path")
+        parts.append((spark.range(0).select(), spark.range(1).select(paths)))
     return parts
 
 
+def _comparable(path: str) -> str:
+    return path.replace(":///", ":/", 1)
+
+
 def _footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         layouts, awkward = zip(*map(_footer, batch["path"].to_pylist()), strict=True)
