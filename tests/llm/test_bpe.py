@@ -25,7 +25,7 @@ from tillbook.llm.transducer import END_OF_PIECE, MergeTransducer
 from tillbook.llm.utf8 import Utf8Stream
 from tillbook.llm.words import Ragged
 
-ASSIGNED = st.characters(exclude_categories=["Cn", "Cs"])
+CHARACTERS = st.characters(exclude_categories=["Cs"])
 BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
@@ -82,13 +82,24 @@ def test_a_vocabulary_must_cover_every_byte():
 
 @settings(deadline=None, max_examples=400)
 @given(
-    st.lists(st.text(ASSIGNED) | st.text("a1'sé. \n\t\x1c\x85\xa0\u2003\u2028\u3000"), max_size=4)
+    st.lists(st.text(CHARACTERS) | st.text("a1'sé. \n\t\x1c\x85\xa0\u2003\u2028\u3000"), max_size=4)
 )
 def test_cutting_texts_into_words_changes_no_id(encoder, expected_ids, texts):
     encoded = encoder.encode(pa.array(texts, pa.string()))
     assert [ids.tolist() for ids in encoded] == list(map(expected_ids, texts))
 
 
+def test_every_code_point_is_split_as_in_tiktoken():
+    # Each probe merges with the byte after it, unless the split pattern cuts between the two.
+    probes = "a1!"
+    pairs = [probe.encode() + byte for probe in probes for byte in BYTES]
+    ranks = BYTES | {pair: rank for rank, pair in enumerate(pairs, start=256)}
+    characters = [chr(point) for point in range(0x110000) if not 0xD800 <= point <= 0xDFFF]
+    texts = [probe.join(characters) for probe in probes]
+    encoded = bpe.TextEncoder(ranks).encode(pa.array(texts))
+    assert all(map(np.array_equal, encoded, map(tiktoken_encoder(ranks), texts)))
+
+
 @settings(max_examples=1000)
 @given(st.lists(st.lists(st.sampled_from(b"a\x80\x9f\xa0\xbf\xc0\xc3\xe0\xe2\xed\xf0\xf4\xff"))))
 def test_utf8_decodes_alike_wherever_it_is_cut(chunks):

@@ -20,6 +20,16 @@ from tillbook.llm.words import Ragged
 # The pattern whose matches the byte-level vocabularies encode one by one.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers that Unicode added after version 16. To tiktoken they are neither.
+_NEWER_CHARACTERS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20
+    18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96
+    1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F
+    2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+
 _IDS_PER_CHUNK = 4096
 _CACHED_BYTES = 12 * 2**20
 
@@ -78,11 +88,18 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
+def _splitter() -> regex.Pattern:
+    """The split pattern with the letters and numbers of Unicode 16, although ``regex`` has more."""
+    newer = regex.sub(r"\s*(\w+)\s*", lambda point: chr(int(point[1], 16)), _NEWER_CHARACTERS)
+    pinned = regex.sub(r"\\p\{[LN]\}", lambda kind: f"[{kind[0]}--[{newer}]]", SPLIT_PATTERN)
+    return regex.compile(pinned, regex.VERSION1)
+
+
 class TextEncoder:
     """Turns texts into ids, each match of the split pattern on its own."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self._transducer, self._split = MergeTransducer(ranks), regex.compile(SPLIT_PATTERN).findall
+        self._transducer, self._split = MergeTransducer(ranks), _splitter().findall
         self._words = WordCache(self._encode_words, _CACHED_BYTES)
 
     def encode(self, texts: pa.Array) -> Ragged:
