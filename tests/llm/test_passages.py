@@ -117,6 +117,20 @@ def test_a_source_is_found_although_earlier_texts_hold_all_its_phrases(spark):
     assert_sound_and_complete(dict(enumerate(texts)), rows)
 
 
+def test_near_repeats_are_found_although_earlier_texts_hold_all_their_phrases(spark):
+    rng, decoys, texts = random.Random(8), [], []
+    for change in [["changed"], ["two", "words"], []] * 10:
+        words = random_words(rng, 81)
+        decoys += [f"{' '.join(words[at : at + 12])} " * 6 for at in range(0, 73, 6)]
+        copy = [*words[:40], *change, *words[41:]]
+        texts += [f"{prose(rng, rng.randint(0, 99))} {' '.join(own)}" for own in (words, copy)]
+    rows = cleaned(spark, decoys + texts)
+    removed = [rows[number].n_removed_words for number in range(len(rows))]
+    assert min(removed[len(decoys) + 1 :: 2]) >= 80
+    assert not any(removed[: len(decoys)] + removed[len(decoys) :: 2])
+    assert_sound_and_complete(dict(enumerate(decoys + texts)), rows)
+
+
 def test_a_source_that_repeats_itself_is_found_from_another_batch(spark, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
     words = random_words(random.Random(7), 50)
