@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -56,12 +57,31 @@ def test_limits_settle_on_odd_distributions(spark):
     assert_same_rows(clipped_limits(staged(spark, sales)), expected)
 
 
-def test_currencies_scored_in_passes_give_the_same_and_ties_go_to_the_least_code(spark):
+def test_currencies_scored_in_any_cells_give_the_same_and_ties_go_to_the_least_code(spark):
     amounts = {"B": "5", "A": "5", "C": "900", "D": "1e9", "E": "5"}
     rows = staged(spark, [Sale(amount=amount, currency=code) for code, amount in amounts.items()])
     expected = [("A", "A"), ("B", "A"), ("C", "C"), ("D", "D"), ("E", "A")]
-    for per_pass in (2, 32):
-        assert rows_of(currency_confusion(rows, per_pass), "moneda_origen", "predicted") == expected
+    for width in (2**-4, 32.0):
+        assert rows_of(currency_confusion(rows, width), "moneda_origen", "predicted") == expected
+
+
+def test_hundreds_of_currency_codes_are_predicted_as_by_scoring_each(spark):
+    rng = np.random.default_rng(3)
+    amounts = [rng.lognormal(rng.uniform(-5, 12), 1, rng.integers(1, 9)) for _ in range(300)]
+    logs = list(map(np.log, amounts))
+    mean, variance, size = (np.array(list(map(of, logs))) for of in (np.mean, np.var, len))
+    variance += 1e-9
+    expected = Counter(
+        (own, int(np.argmin((x - mean) ** 2 / variance + np.log(variance / size**2))))
+        for own, values in enumerate(logs)
+        for x in values
+    )
+    sales = [Sale(amount=str(x), currency=str(own)) for own, xs in enumerate(amounts) for x in xs]
+    result = currency_confusion(staged(spark, sales))
+    assert_same_rows(
+        result.selectExpr("int(moneda_origen)", "int(predicted)", "n_rows"),
+        [(*codes, count) for codes, count in expected.items()],
+    )
 
 
 @pytest.mark.parametrize("n_days", [13, 14, 31])

@@ -3,18 +3,16 @@
 A row's currency is only assumed from its feed, so a delivery in the wrong unit passes every rule.
 """
 
-import math
-from itertools import batched
-
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.frames import lookup_table
+from tillbook.operators.frames import lookup_table, skew_join
 from tillbook.reports.amounts import amount_counts
 from tillbook.session import materialize
 
 VARIANCE_FLOOR = 1e-9
-CURRENCIES_PER_PASS = 32
+# Logarithms of doubles lie between -745 and 710, so they fall into at most 23,280 such cells.
+CELL_WIDTH = 2**-4
 
 
 def fit_currencies(counts: DataFrame) -> DataFrame:
@@ -30,28 +28,43 @@ def fit_currencies(counts: DataFrame) -> DataFrame:
     )
 
 
-def _misfit(currency: Row) -> Column:
-    """The negative log posterior, less what all currencies share; ties go to the least code."""
-    offset = F.col("x") - currency.mean
-    constant = math.log(currency.variance) / 2 - math.log(currency.n_rows)
-    loss = offset * offset / (2 * currency.variance) + constant
-    return F.struct(loss.alias("loss"), F.lit(currency.moneda_origen).alias("code"))
-
-
-def currency_confusion(staged: DataFrame, per_pass: int = CURRENCIES_PER_PASS) -> DataFrame:
-    """Per date and feed, the rows and share whose amounts look most like each currency's."""
-    counts = amount_counts(staged, "proc_date").withColumn("x", F.log("monto")).drop("monto")
-    counts = materialize(counts)
-    scored = counts.withColumn("best", F.lit(None).cast("struct<loss: double, code: string>"))
-    # The model becomes literals, so no row is paired with each currency. Should a damaged column
-    # hold very many codes, they are scored a bounded number at a time.
-    for currencies in batched(fit_currencies(counts).toLocalIterator(), per_pass):
-        scored = scored.withColumn("best", F.least("best", *map(_misfit, currencies)))
-        if len(currencies) == per_pass:
-            scored = materialize(scored)
+def _misfit(x: Column) -> Column:
+    """The negative log posterior of a row's model at ``x``, less what all models share."""
+    offset = x - F.col("mean")
+    return offset * offset / (2 * F.col("variance")) + (F.log("variance") / 2 - F.log("n_rows"))
+
+
+def _contenders(counts: DataFrame, cell_width: float) -> DataFrame:
+    """Per occupied ``cell``, the models that may fit best somewhere in it, each with its ``code``.
+
+    A model is out if at its best it fits worse than another does at its worst. That mostly leaves
+    one, even if a damaged column holds very many codes.
+    """
+    cells = counts.agg(F.to_json(F.collect_set("cell"))).first()[0]
+    parameters = ["mean", "variance", "n_rows"]
+    models = fit_currencies(counts).groupBy(*parameters).agg(F.min("moneda_origen").alias("code"))
+    placed = models.withColumn("cell", F.explode(F.from_json(F.lit(cells), "array<long>")))
+    left, right = F.col("cell") * cell_width, (F.col("cell") + 1) * cell_width
+    at_best = _misfit(F.greatest(left, F.least(right, F.col("mean"))))
+    at_worst = F.greatest(_misfit(left), _misfit(right))
+    limits = placed.groupBy("cell").agg(F.min(at_worst).alias("limit"))
+    return placed.join(limits, "cell").where(at_best <= F.col("limit")).drop("limit")
+
+
+def currency_confusion(staged: DataFrame, cell_width: float = CELL_WIDTH) -> DataFrame:
+    """Per date and feed, the rows and share whose amounts look most like each currency's.
+
+    Ties go to the least code. ``cell_width``, a power of two, shapes the work but not the result.
+    """
+    counts = amount_counts(staged, "proc_date").withColumn("x", F.log("monto"))
+    counts = materialize(counts.withColumn("cell", F.floor(F.col("x") / cell_width)))
+    best = F.min(F.struct(_misfit(F.col("x")), "code"))["code"]
     delivery = Window.partitionBy("proc_date", "moneda_origen")
     return (
-        scored.groupBy("proc_date", "moneda_origen", F.col("best.code").alias("predicted"))
+        skew_join(counts, lookup_table(_contenders(counts, cell_width)), ["cell"])
+        .groupBy("proc_date", "moneda_origen", "monto", "n")
+        .agg(best.alias("predicted"))
+        .groupBy("proc_date", "moneda_origen", "predicted")
         .agg(F.sum("n").alias("n_rows"))
         .withColumn("share", F.col("n_rows") / F.sum("n_rows").over(delivery))
     )
