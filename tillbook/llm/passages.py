@@ -21,11 +21,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillbook.llm.alignment import FINDINGS, REMAINS, SPANS, cut_out, verify
 from tillbook.llm.compact_windows import compact_windows
+from tillbook.llm.interval_join import INTERVALS, join_intervals
 from tillbook.llm.passage_search import PassageSearch
 from tillbook.llm.tables import WORD, join_on, pack, side_table, split_by_id, unpack
 from tillbook.llm.tasks import in_slices, prepare, slices
@@ -39,7 +41,6 @@ _HOT_IN_SLICE = 4
 _PAGE = 64
 
 _WINDOWS = "key long, salt short, hot boolean, doc_id long, centre int, before int, after int"
-_LINE = ["doc_id", "source_id", "shift"]
 
 
 def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -56,10 +57,7 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
     prepare(docs.sparkSession)
     key = {"doc_id": F.col("doc_id").cast("long"), "text_hash": F.xxhash64("text")}
     texts = docs.select("doc_id", "text").withColumns(key).dropna()
-    with materialized(_collisions(texts, search)) as collisions:
-        matches = _with_earliest(collisions)
-        with materialized(_scattered_pairs(matches, search)) as pairs:
-            leads = materialize(_united(_leads(matches, search), _pair_leads(pairs)))
+    leads = materialize(_leads(_intervals(texts, search)))
     with materialized(_verified(leads, texts, search)) as findings:
         spans = materialize(_spans(findings, search))
 
@@ -149,106 +147,39 @@ def _with_earliest(collisions: DataFrame) -> DataFrame:
     return matches.drop("hot_key", "last_id", "salt")
 
 
-def _starts(before: str, after: str, search: PassageSearch) -> list[str]:
-    """The stretches of a window that reaches so far around its centre start from low to high."""
-    reach = search.width - 1
-    return [
-        f"centre - least({before}, {reach}) AS low",
-        f"centre - greatest({reach} - {after}, 0) + 1 AS high",
-    ]
-
-
-def _leads(matches: DataFrame, search: PassageSearch) -> DataFrame:
-    """The interval join: each place ``at`` which the stretches that matter begin or cease to start.
-
-    With a ``source_id`` they agree under enough hashes with its stretches ``shift`` words further
-    on. Without one, they collide under all hashes and are the earliest under too few.
-    """
-
-    def starts(before: str, after: str, source: str, shift: str, earliest: str) -> str:
-        return f"""struct(
-            {", ".join(_starts(before, after, search))},
-            {source} AS source_id, {shift} AS shift, int({earliest}) AS earliest)"""
-
-    is_earliest = "doc_id = source_doc_id AND centre = source_centre"
-    own = starts("before", "after", "bigint(NULL)", "0", is_earliest)
-    in_both = ("least(before, source_before)", "least(after, source_after)")
-    common = starts(*in_both, "source_doc_id", "source_centre - centre", "false")
-    changes = (
-        matches.repartition("doc_id")
-        .distinct()
-        .selectExpr("doc_id", f"inline(array({own}, {common}))")
-        .where("low < high AND NOT source_id <=> doc_id")
-        .selectExpr(*_LINE, "stack(2, low, 1, earliest, high, -1, -earliest) AS (at, by, earliest)")
-        .groupBy(*_LINE, "at")
-        .agg(F.sum("by").alias("hashes"), F.sum("earliest").alias("earliest"))
-        .where("hashes != 0 OR earliest != 0")
-    )
-
-    def matters(hashes: Column, earliest: Column) -> Column:
-        unexplained = (hashes >= search.hashes) & (earliest < search.min_hashes)
-        return F.when(F.isnull("source_id"), unexplained).otherwise(hashes >= search.min_hashes)
-
-    so_far = Window.partitionBy(*_LINE).orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
-    hashes, earliest = F.sum("hashes").over(so_far), F.sum("earliest").over(so_far)
-    mattered = matters(hashes - F.col("hashes"), earliest - F.col("earliest"))
-    marked = changes.withColumn("is_border", matters(hashes, earliest) != mattered)
-    return marked.where("is_border").select(*_LINE, "at")
+def _intervals(texts: DataFrame, search: PassageSearch) -> DataFrame:
+    """The stored result of the interval join, for which each document's windows come together."""
+    with materialized(_collisions(texts, search)) as collisions:
+        matches = _with_earliest(collisions).repartition("doc_id").sortWithinPartitions("doc_id")
+        join = partial(join_intervals, search=search)
+        return materialize(matches.mapInArrow(join, from_arrow_schema(INTERVALS)))
 
 
-def _scattered_pairs(matches: DataFrame, search: PassageSearch) -> DataFrame:
-    """Each ``pair`` of min-hashes of one stretch whose earliest windows are not close together.
+def _leads(intervals: DataFrame) -> DataFrame:
+    """Per document, ``source_id`` and ``shift``, the ``borders`` of its intervals in order.
 
-    A stretch has one window under each hash, so a window pairs up with the latest of every other
-    hash as it begins. ``centre`` is that of the window with the lesser hash.
+    The source of a pair of min-hashes is the earliest document that has the pair.
     """
-    origin = F.struct("hash", "source_doc_id", "source_centre").alias("origin")
-    windows = matches.select(
-        "doc_id", "centre", origin, *map(F.expr, _starts("before", "after", search))
-    )
-    order = Window.partitionBy("doc_id").orderBy("low", "origin", "centre", "high")
-    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
-    window = F.struct("origin", "centre", "high")
-    latest = [
-        F.last(F.when(F.col("origin.hash") == number, window), ignorenulls=True).over(so_far)
-        for number in range(search.hashes)
-    ]
-    are_apart = f"""origin.source_doc_id != other.origin.source_doc_id
-        OR abs(origin.source_centre - other.origin.source_centre) >= {search.width}"""
-    return (
-        windows.withColumn("latest", F.array(*latest))
-        .select(*windows.columns, F.explode("latest").alias("other"))
-        .where(f"low < other.high AND ({are_apart})")
-        .selectExpr(
-            "xxhash64(least(origin, other.origin), greatest(origin, other.origin)) AS pair",
-            "doc_id",
-            "if(origin < other.origin, centre, other.centre) AS centre",
-            "low",
-            "least(high, other.high) AS high",
-        )
-    )
-
-
-def _pair_leads(pairs: DataFrame) -> DataFrame:
-    """Like ``_leads``, from each pair of min-hashes to the earliest document that has it."""
+    pairs = intervals.where("pair IS NOT NULL").drop("source_id", "shift")
     shared = (
         pairs.groupBy("pair")
         .agg(F.min(F.struct("doc_id", "centre")).alias("first"), F.max("doc_id").alias("last_id"))
         .where("first.doc_id < last_id")
         .selectExpr("pair", "first.doc_id AS source_id", "first.centre AS source_centre")
     )
-    return (
+    followed = (
         join_on(pairs, shared, ["pair"])
         .where("source_id < doc_id")
         .withColumn("shift", F.col("source_centre") - F.col("centre"))
-        .select(*_LINE, F.explode(F.array("low", "high")).alias("at"))
     )
-
-
-def _united(leads: DataFrame, more_leads: DataFrame) -> DataFrame:
-    """Per document, source and shift, the places of all leads in order, as ``borders``."""
-    borders = F.array_sort(F.collect_set("at")).alias("borders")
-    return leads.unionByName(more_leads).groupBy(*_LINE).agg(borders)
+    line = ["doc_id", "source_id", "shift"]
+    return (
+        intervals.where("pair IS NULL")
+        .unionByName(followed.drop("source_centre"))
+        .select(*line, F.explode(F.array("low", "high")).alias("at"))
+        .groupBy(*line)
+        .agg(F.array_sort(F.collect_set("at")).alias("borders"))
+    )
 
 
 def _verified(leads: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
