@@ -88,18 +88,26 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
-def _splitter() -> regex.Pattern:
+class _Splitter:
     """The split pattern with the letters and numbers of Unicode 16, although ``regex`` has more."""
-    newer = regex.sub(r"\s*(\w+)\s*", lambda point: chr(int(point[1], 16)), _NEWER_CHARACTERS)
-    pinned = regex.sub(r"\\p\{[LN]\}", lambda kind: f"[{kind[0]}--[{newer}]]", SPLIT_PATTERN)
-    return regex.compile(pinned, regex.VERSION1)
+
+    def __init__(self):
+        newer = regex.sub(r"\s*(\w+)\s*", lambda point: chr(int(point[1], 16)), _NEWER_CHARACTERS)
+        pinned = regex.sub(r"\\p\{[LN]\}", lambda kind: f"[{kind[0]}--[{newer}]]", SPLIT_PATTERN)
+        self._newer, self._plain = regex.compile(f"[{newer}]"), regex.compile(SPLIT_PATTERN)
+        self._pinned = regex.compile(pinned, regex.VERSION1)
+
+    def pattern_for(self, words: list[str]) -> regex.Pattern:
+        """Without any newer character the plain pattern splits alike, and faster."""
+        alphabet = "".join(set("".join(words)))
+        return self._pinned if self._newer.search(alphabet) else self._plain
 
 
 class TextEncoder:
     """Turns texts into ids, each match of the split pattern on its own."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self._transducer, self._split = MergeTransducer(ranks), _splitter().findall
+        self._transducer, self._splitter = MergeTransducer(ranks), _Splitter()
         self._words = WordCache(self._encode_words, _CACHED_BYTES)
 
     def encode(self, texts: pa.Array) -> Ragged:
@@ -107,9 +115,9 @@ class TextEncoder:
         return self._words.encode(texts)
 
     def _encode_words(self, words: list[str]) -> Ragged:
-        pieces, bounds = [], [0]
+        split, pieces, bounds = self._splitter.pattern_for(words).findall, [], [0]
         for word in words:
-            pieces += self._split(word)
+            pieces += split(word)
             bounds.append(len(pieces))
         encoded = self._transducer.encode(Ragged.of_bytes(pa.array(pieces, pa.large_string())))
         return encoded.joined(np.array(bounds))
