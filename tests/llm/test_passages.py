@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -43,6 +44,22 @@ def runs(words, size):
     return [tuple(words[at : at + size]) for at in range(len(words) - size + 1)]
 
 
+def removed_places(row):
+    return {at for start, stop, _ in row.passages for at in range(start, stop)}
+
+
+def repeated_places(words, source):
+    """By brute force, the words of all spans between shared shingles with a Jaccard of 0.8."""
+    own, theirs, places = runs(words, 5), runs(source, 5), set()
+    shared = [(at, theirs.index(shingle)) for at, shingle in enumerate(own) if shingle in theirs]
+    for (first, low), (last, high) in combinations(shared, 2):
+        if last + 5 - first >= 50:
+            ours, other = set(own[first : last + 1]), set(theirs[low : high + 1])
+            if 5 * len(ours & other) >= 4 * len(ours | other):
+                places.update(range(first, last + 5))
+    return places
+
+
 def assert_sound_and_complete(texts, rows):
     """What went was in its source, and no 50 words survive intact in two documents."""
     words, survivors = {n: words_of(ascii_lower(text)) for n, text in texts.items()}, Counter()
@@ -98,6 +115,20 @@ def test_passages_are_found_despite_replaced_inserted_and_dropped_words(spark):
     assert_sound_and_complete(dict(enumerate(texts)), rows)
 
 
+def test_longer_insertions_and_deletions_agree_with_brute_force(spark):
+    rng, texts = random.Random(9), []
+    shapes = [(81, 40), (60, 25), (200, 30)]
+    for size, inserts, (length, at) in product(range(3, 11), (False, True), shapes):
+        words = random_words(rng, length)
+        rest = random_words(rng, size) + words[at:] if inserts else words[at + size :]
+        for passage in (words, words[:at] + rest):
+            texts.append(random_words(rng, rng.randint(0, 99)) + passage + random_words(rng, 30))
+    rows = cleaned(spark, [" ".join(words) for words in texts])
+    expected = {n: repeated_places(texts[n], texts[n - 1]) for n in range(1, len(texts), 2)}
+    assert {number: removed_places(rows[number]) for number in expected} == expected
+    assert 30 < sum(map(bool, expected.values())) < len(expected)
+
+
 def test_a_passage_in_most_documents_stays_only_in_the_first(spark):
     rng = random.Random(2)
     passage, long = prose(rng, 60), prose(rng, 250_000)

@@ -18,6 +18,7 @@ REMAINS = "struct<text: string, removed: long>"
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32(), "source_id": pa.int64()}))
 _STRETCHES = pa.list_(pa.struct({"start": pa.int32(), "print": pa.int64()}))
 _IS_SPACE = np.isin(np.arange(256), list(WHITESPACE.encode()))
+_COMPARED_AT_ONCE = 2**17
 
 
 def verify(
@@ -59,21 +60,15 @@ def _repeats(
     ranges = excerpts.field("ranges")
     excerpt = pc.list_parent_indices(ranges).to_numpy()
     start, at, words = (field.to_numpy() for field in ranges.flatten().flatten())
-    our_room = ours.lengths[readers[excerpt]] - start
-    their_room = theirs.lengths[excerpt] - at + search.drift
-    length = np.clip(np.minimum(our_room, their_room), 0, words - search.shingle_words + 1)
-
-    # Blanks between the excerpts keep a drifting comparison from reaching into the next one.
-    blanks = 2 * search.drift
-    spaced = np.insert(theirs.values, np.repeat(theirs.offsets[1:], blanks), 0)
-    our_start = ours.offsets[readers[excerpt]] + start
-    their_start = theirs.offsets[excerpt] + blanks * excerpt + at
-    found = []
-    for part in slices_of_sizes(length):
-        pair, low, high = search.similar_runs(
-            ours.values, spaced, our_start[part], their_start[part], length[part]
-        )
-        origin = start[part][pair]
+    ends, reader = np.outer([0, 1], words - search.shingle_words + 1), readers[excerpt]
+    our_range = np.clip(start + ends, 0, ours.lengths[reader])
+    their_range = np.clip(at + ends, 0, theirs.lengths[excerpt])
+    our_first, their_first = ours.offsets[reader], theirs.offsets[excerpt]
+    shift = their_first + at - our_first - start
+    bounds, found = np.vstack([our_first + our_range, their_first + their_range, shift]), []
+    for part in slices_of_sizes(our_range[1] - our_range[0], _COMPARED_AT_ONCE):
+        pair, low, high = search.similar_runs(ours.values, theirs.values, *bounds[:, part])
+        origin = our_range[0, part][pair]
         found.append(_merged(excerpt[part][pair], origin + low, origin + high))
     excerpt, low, high = _merged(*map(np.concatenate, zip(*found, strict=True)))
     columns = readers[excerpt], low, high, excerpts.field("source_id").to_numpy()[excerpt]

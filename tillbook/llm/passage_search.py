@@ -1,7 +1,9 @@
 """What counts as a repeated passage, and the comparison that decides it."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
 
 import numpy as np
 
@@ -12,10 +14,10 @@ from tillbook.llm.words import offsets_of
 class PassageSearch:
     """A passage of ``min_words`` or more repeats another if their shingles are alike enough.
 
-    Lined up to within ``drift`` words, they need a Jaccard similarity of ``threshold``, and no more
-    than ``max_gap`` shingles in a row may differ; A-Z are lower-cased. Two runs of ``min_words``
-    are candidates if they agree under ``min_hashes`` of the ``hashes``. By default that misses 1
-    in 600 right at the threshold, and no exact repeat.
+    They need a Jaccard similarity of ``threshold``, each shingle counting as often as it occurs,
+    and no more than ``max_gap`` shingles in a row may be new; A-Z are lower-cased. Two runs of
+    ``min_words`` are candidates if they agree under ``min_hashes`` of the ``hashes``. By default
+    that misses 1 in 600 right at the threshold, and no exact repeat.
     """
 
     min_words: int = 50
@@ -23,7 +25,6 @@ class PassageSearch:
     threshold: float = 0.8
     hashes: int = 6
     min_hashes: int = 2
-    drift: int = 2
     max_gap: int = 15
 
     def __post_init__(self):
@@ -37,44 +38,127 @@ class PassageSearch:
         """The shingles of the shortest passage."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def reach(self) -> int:
+        """The words compared on each side of a candidate: a gap, and a part too short to count."""
+        return self.max_gap + self.min_words
+
+    @cached_property
+    def _ratio(self) -> tuple[int, int]:
+        return Fraction(self.threshold).limit_denominator(1000).as_integer_ratio()
+
     def similar_runs(
         self,
         ours: np.ndarray,
         theirs: np.ndarray,
         our_starts: np.ndarray,
+        our_stops: np.ndarray,
         their_starts: np.ndarray,
-        lengths: np.ndarray,
+        their_stops: np.ndarray,
+        shifts: np.ndarray,
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Compare pairs of ranges of shingles; give each passage's pair, first and end word in it.
 
+        A shingle may match anywhere in the other range; the shift only chooses among equal ones.
         A passage goes from one matching shingle to another, and passages may overlap.
         """
-        offsets = offsets_of(lengths)
-        places = np.arange(offsets[-1])
-        own = ours[places + np.repeat(our_starts - offsets[:-1], lengths)]
-        opposite = places + np.repeat(their_starts - offsets[:-1], lengths)
-        padded, matches = np.pad(theirs, (self.drift, 2 * self.drift)), np.zeros(len(own), bool)
-        for drift in range(2 * self.drift + 1):
-            matches |= own == padded[drift:][opposite]
-        found = np.flatnonzero(matches)
-        pairs = np.repeat(np.arange(len(lengths)), np.diff(np.searchsorted(found, offsets)))
+        offsets = offsets_of(our_stops - our_starts)
+        pairs = np.repeat(np.arange(len(shifts)), our_stops - our_starts)
+        places = np.arange(offsets[-1]) + (our_starts - offsets[:-1])[pairs]
+        own, expected = ours[places], places + shifts[pairs]
+        opposite = _nearest(own, theirs, expected, their_starts[pairs], their_stops[pairs])
+        found = np.flatnonzero(opposite >= 0)
+        pairs, opposite = pairs[found], opposite[found]
 
         # Only whole streaks of matches can begin or end a longest passage.
         is_first = (np.diff(found, prepend=-2) > 1) | (np.diff(pairs, prepend=-1) > 0)
-        before = np.flatnonzero(is_first)
-        through = np.append(before, len(found))[1:]
-        starts, stops, pairs = found[before], found[through - 1] + 1, pairs[before]
-        is_cut = (starts - np.roll(stops, 1) > self.max_gap) | (pairs != np.roll(pairs, 1))
-
-        # Equally large sets reach the threshold when they have this share of members in common.
-        # A streak's passage ends at the last one where the running surplus over it is no lower.
-        threshold = Fraction(self.threshold).limit_denominator(1000)
-        share, whole = (2 * threshold / (1 + threshold)).as_integer_ratio()
-        barriers = np.cumsum(is_cut) * (whole * len(own))
-        at_start = whole * before - share * starts - barriers
-        at_stop = whole * through - share * stops - barriers
+        before = np.flatnonzero(is_first | (np.diff(opposite, prepend=-2) != 1))
+        sizes = np.diff(before, append=len(found))
+        starts, pairs = found[before], pairs[before]
+        streaks = np.stack([starts, starts + sizes, opposite[before], opposite[before] + sizes])
+        passages = [
+            (pairs[first], *passage)
+            for first, last in zip(*self.dense_runs(starts, starts + sizes, pairs), strict=True)
+            for passage in self._passages(own, theirs, streaks[:, first : last + 1])
+        ]
+        pairs, starts, stops = np.array(passages, np.int64).reshape(-1, 3).T
+        return pairs, starts - offsets[pairs], stops - offsets[pairs] + self.shingle_words - 1
+
+    def dense_runs(
+        self, starts: np.ndarray, stops: np.ndarray, groups: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """First and last streak of the disjoint runs with enough matches to hold a passage.
+
+        Whatever the source, the share of a passage's shingles that match bounds its similarity.
+        """
+        share, whole = self._ratio
+        matched = offsets_of(stops - starts)
+        is_cut = (starts - np.roll(stops, 1) > self.max_gap) | (groups != np.roll(groups, 1))
+        # A streak's run ends at the last one where the running surplus over the share is no lower.
+        barriers = np.cumsum(is_cut) * (whole * int(stops.max(initial=0)))
+        at_start = whole * matched[:-1] - share * starts - barriers
+        at_stop = whole * matched[1:] - share * stops - barriers
         best_ahead = np.maximum.accumulate(at_stop[::-1])[::-1]
-        stops = stops[np.searchsorted(-best_ahead, -at_start, side="right") - 1]
-        fits = stops - starts >= self.width
-        origins = offsets[pairs[fits]]
-        return pairs[fits], starts[fits] - origins, stops[fits] - origins + self.shingle_words - 1
+        last = np.searchsorted(-best_ahead, -at_start, side="right") - 1
+        first = np.flatnonzero(stops[last] - starts >= self.width)
+        last = np.maximum.accumulate(last[first])
+        is_new = first > np.append(-1, last)[:-1]
+        return first[is_new], last[np.roll(is_new, -1)]
+
+    def _passages(
+        self, own: np.ndarray, theirs: np.ndarray, streaks: np.ndarray
+    ) -> Iterator[tuple[int, int]]:
+        """The longest passage from each streak on, unless those before it reach as far."""
+        starts, stops, lows, highs = streaks
+        if len(starts) == 1:
+            yield starts[0], stops[0]
+            return
+        matched, reached = offsets_of(stops - starts), 0
+        for first, start in enumerate(starts):
+            if max(reached + 1, start + self.width) > stops[-1]:
+                return
+            ends, low, high = stops[first:], lows[first:], highs[first:]
+            # The source's span lies between the two outer streaks or, if parts moved, around all.
+            low = np.stack([np.full_like(low, low[0]), np.minimum.accumulate(low)])
+            high = np.stack([high, np.maximum.accumulate(high)])
+            at_most = np.minimum(matched[first + 1 :] - matched[first], high - low)
+            may_fit = self._alike(at_most, ends - start, high - low)
+            may_fit &= ends >= max(reached + 1, start + self.width)
+            for last, kind in np.argwhere(may_fit.T)[::-1]:
+                spans = own[start : ends[last]], theirs[low[kind, last] : high[kind, last]]
+                if self._alike(_in_common(*spans), *map(len, spans)):
+                    yield start, (reached := ends[last])
+                    break
+
+    def _alike(self, common, size, other_size):
+        share, whole = self._ratio
+        return whole * common >= share * (size + other_size - common)
+
+
+def _nearest(
+    own: np.ndarray, theirs: np.ndarray, expected: np.ndarray, low: np.ndarray, high: np.ndarray
+) -> np.ndarray:
+    """Where ``theirs[low:high]`` has each shingle, as near as can be to ``expected``; or -1."""
+    if not len(theirs):
+        return np.full(len(own), -1)
+    expected = np.clip(np.minimum(expected, high - 1), 0, len(theirs) - 1)
+    nearest = np.where((theirs[expected] == own) & (low < high), expected, -1)
+    rest = np.flatnonzero(nearest < 0)
+    own, expected, low, high = own[rest], expected[rest], low[rest], high[rest]
+
+    # With its place in the low bits, a shingle sorts between its two nearest occurrences.
+    bits = len(theirs).bit_length()
+    index = np.sort((theirs >> bits << bits) | np.arange(len(theirs), dtype=np.uint64))
+    after = np.searchsorted(index, (own >> bits << bits) | expected.astype(np.uint64))
+    sides = (index.take([after - 1, after], mode="clip") & (2**bits - 1)).astype(np.int64)
+    fits = (theirs[sides] == own) & (low <= sides) & (sides < high)
+    left, right = np.where(fits, np.abs(sides - expected), len(theirs))
+    nearest[rest] = np.where(fits.any(axis=0), np.where(left <= right, *sides), -1)
+    return nearest
+
+
+def _in_common(ours: np.ndarray, theirs: np.ndarray) -> int:
+    """How many shingles can be paired off with an equal one."""
+    ours, theirs = np.sort(ours), np.sort(theirs)
+    partners = theirs.searchsorted(ours) + np.arange(len(ours)) - ours.searchsorted(ours)
+    return np.count_nonzero(partners < theirs.searchsorted(ours, side="right"))

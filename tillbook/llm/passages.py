@@ -203,13 +203,15 @@ def _excerpts(leads: DataFrame, texts: DataFrame, search: PassageSearch) -> Data
     """Per document and source, the pages of the source's words around any of their leads.
 
     Each of the ``ranges`` has a ``start`` in the document, a place ``at`` in the excerpt and a
-    ``length``. Repetitive texts match along many diagonals, but each page is sent only once.
+    ``length``; it may jut out of either text. Repetitive texts match along many diagonals, but
+    each page is sent only once.
     """
-    start = F.greatest(F.array_min("borders") - search.min_words, -F.col("shift"), F.lit(0))
-    length = F.array_max("borders") + 2 * search.min_words - start
+    start = F.array_min("borders") - search.reach
+    length = F.array_max("borders") + search.min_words + search.reach - start
     at = start + F.col("shift")
-    wanted = F.struct(start.alias("start"), at.alias("at"), length.alias("length"))
-    numbers = f"transform(ranges, r -> sequence(r.at DIV {_PAGE}, (r.at + r.length) DIV {_PAGE}))"
+    page = F.floor(F.greatest(at, F.lit(0)) / _PAGE).alias("page")
+    wanted = F.struct(start.alias("start"), at.alias("at"), length.alias("length"), page)
+    numbers = f"transform(ranges, r -> sequence(r.page, (r.at + r.length) DIV {_PAGE}))"
     requests = (
         leads.groupBy(F.col("doc_id").alias("reader"), F.col("source_id").alias("doc_id"))
         .agg(F.collect_list(wanted).alias("ranges"))
@@ -225,7 +227,7 @@ def _excerpts(leads: DataFrame, texts: DataFrame, search: PassageSearch) -> Data
             array_join(transform(numbers, n -> get(pages, int(n))), '') AS text,
             transform(ranges, r -> struct(
                 r.start,
-                (array_position(numbers, r.at DIV {_PAGE}) - 1) * {_PAGE} + r.at % {_PAGE} AS at,
+                (array_position(numbers, r.page) - 1 - r.page) * {_PAGE} + r.at AS at,
                 r.length
             )) AS ranges
         ) AS excerpt""",
