@@ -129,6 +129,12 @@ def test_longer_insertions_and_deletions_agree_with_brute_force(spark):
     assert 30 < sum(map(bool, expected.values())) < len(expected)
 
 
+def test_a_passage_is_found_with_its_halves_swapped(spark):
+    words = random_words(random.Random(10), 90)
+    rows = cleaned(spark, [" ".join(words), " ".join(words[45:] + words[:45])])
+    assert rows[1].passages == [(0, 90, 0)]
+
+
 def test_a_passage_in_most_documents_stays_only_in_the_first(spark):
     rng = random.Random(2)
     passage, long = prose(rng, 60), prose(rng, 250_000)
@@ -162,6 +168,44 @@ def test_near_repeats_are_found_although_earlier_texts_hold_all_their_phrases(sp
     assert_sound_and_complete(dict(enumerate(decoys + texts)), rows)
 
 
+def test_near_repeats_are_found_behind_variants_of_a_template_and_long_decoys(spark):
+    rng, texts, expected = random.Random(11), [], {}
+
+    def changed(words, *places):
+        return [f"edit{len(texts)}" if at in places else word for at, word in enumerate(words)]
+
+    def add_repeat_of(source, at):
+        expected[len(texts)] = [(0, len(texts[source]), source)]
+        texts.append(changed(texts[source], at))
+
+    for variants in [1] * 20 + [40]:
+        texts.append(notice := random_words(rng, 60))
+        for _ in range(variants):
+            texts.append(changed(notice, 10, 49))
+        add_repeat_of(len(texts) - 1, 30)
+    for _ in range(10):
+        words = random_words(rng, 60)
+        texts += [words[at : at + 45] + random_words(rng, 9) for at in range(0, 16, 3)]
+        texts.append(words)
+        add_repeat_of(len(texts) - 1, 30)
+    rows = cleaned(spark, [" ".join(words) for words in texts])
+    assert {number: row.passages for number, row in rows.items() if row.passages} == expected
+
+
+def test_forms_whose_every_entry_is_common_agree_with_brute_force(spark):
+    rng = random.Random(12)
+    form, texts = random_words(rng, 60), []
+    for _ in range(70):
+        texts.append([word + rng.choice("xy") * (at % 6 == 5) for at, word in enumerate(form)])
+    rows = cleaned(spark, [" ".join(words) for words in texts])
+    expected = [
+        set().union(*(repeated_places(words, source) for source in texts[:number]))
+        for number, words in enumerate(texts)
+    ]
+    assert [removed_places(rows[number]) for number in range(70)] == expected
+    assert 10 < sum(map(bool, expected)) < 60
+
+
 def test_a_source_that_repeats_itself_is_found_from_another_batch(spark, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
     words = random_words(random.Random(7), 50)

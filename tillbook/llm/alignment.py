@@ -69,13 +69,13 @@ def _repeats(
     for part in slices_of_sizes(our_range[1] - our_range[0], _COMPARED_AT_ONCE):
         pair, low, high = search.similar_runs(ours.values, theirs.values, *bounds[:, part])
         origin = our_range[0, part][pair]
-        found.append(_merged(excerpt[part][pair], origin + low, origin + high))
-    excerpt, low, high = _merged(*map(np.concatenate, zip(*found, strict=True)))
+        found.append(merged(excerpt[part][pair], origin + low, origin + high))
+    excerpt, low, high = merged(*map(np.concatenate, zip(*found, strict=True)))
     columns = readers[excerpt], low, high, excerpts.field("source_id").to_numpy()[excerpt]
     return zip(*(column.tolist() for column in columns), strict=True)
 
 
-def _merged(
+def merged(
     groups: np.ndarray, starts: np.ndarray, stops: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Unite the spans of each group that overlap or touch; the result is in order of group."""

@@ -1,13 +1,15 @@
 """Within a task: joining the matched windows of each document across their hashes.
 
 A window stands for the stretches that start in an interval, from ``low`` up to ``high``. Each row
-of the result is such an interval too, of one of three kinds:
+of the result is such an interval too, of one of four kinds:
 
 * With a ``source_id``, its stretches agree under enough hashes with those of that source which lie
   ``shift`` words further on.
 * With a ``pair``, they have two min-hashes whose earliest windows do not lie close together.
   ``centre`` is the place of the one with the lesser hash number.
-* With neither, they collide under all hashes and are the earliest under too few.
+* With a ``min_hash``, they have that one and collide under enough hashes, with whatever texts.
+  ``is_later`` tells whether an earlier document has it too.
+* With none of these, they collide under all hashes and are the earliest under too few.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -28,6 +30,8 @@ INTERVALS = pa.schema(
         "shift": pa.int32(),
         "pair": pa.int64(),
         "centre": pa.int32(),
+        "min_hash": pa.int64(),
+        "is_later": pa.bool_(),
     }
 )
 
@@ -65,6 +69,7 @@ def join_intervals(
         matches = matches.take(order[_ends_run([prints[order]])])
         yield _agreeing(matches, search)
         yield _scattered_pairs(matches, search)
+        yield _colliding(matches, search)
         yield _unexplained(matches, search)
 
 
@@ -95,6 +100,24 @@ def _agreeing(matches: _Matches, search: PassageSearch) -> pa.RecordBatch:
     return _sweep(line, low[rows], high[rows], [], lambda hashes: hashes >= search.min_hashes)
 
 
+def _colliding(matches: _Matches, search: PassageSearch) -> pa.RecordBatch:
+    """Each window from the first to the last of its stretches that collide under enough hashes."""
+    (low, high), doc = matches.starts(search.width), np.unique_inverse(matches.doc_id)[1]
+    runs = _sweep({"doc_id": doc}, low, high, [], lambda hashes: hashes >= search.min_hashes)
+    docs, lows, highs = (runs[name].to_numpy() for name in ("doc_id", "low", "high"))
+    first = np.searchsorted((docs << 32) + highs, (doc << 32) + low, side="right")
+    last = np.searchsorted((docs << 32) + lows, (doc << 32) + high) - 1
+    rows = first <= last
+    matches = matches.take(rows)
+    return _intervals(
+        doc_id=matches.doc_id,
+        low=np.maximum(low[rows], lows[first[rows]]),
+        high=np.minimum(high[rows], highs[last[rows]]),
+        min_hash=_hashed([matches.hash, matches.source_doc_id, matches.source_centre]),
+        is_later=matches.source_doc_id < matches.doc_id,
+    )
+
+
 def _unexplained(matches: _Matches, search: PassageSearch) -> pa.RecordBatch:
     def matters(hashes: np.ndarray, earliest: np.ndarray) -> np.ndarray:
         return (hashes >= search.hashes) & (earliest < search.min_hashes)

@@ -69,17 +69,26 @@ class PassageSearch:
         opposite = _nearest(own, theirs, expected, their_starts[pairs], their_stops[pairs])
         found = np.flatnonzero(opposite >= 0)
         pairs, opposite = pairs[found], opposite[found]
-
-        # Only whole streaks of matches can begin or end a longest passage.
-        is_first = (np.diff(found, prepend=-2) > 1) | (np.diff(pairs, prepend=-1) > 0)
-        before = np.flatnonzero(is_first | (np.diff(opposite, prepend=-2) != 1))
-        sizes = np.diff(before, append=len(found))
-        starts, pairs = found[before], pairs[before]
-        streaks = np.stack([starts, starts + sizes, opposite[before], opposite[before] + sizes])
+        goes_on = (np.diff(found, prepend=-2) == 1) & (np.diff(pairs, prepend=-1) == 0)
+        heads, tails = np.flatnonzero(~goes_on), np.flatnonzero(~np.roll(goes_on, -1))
+        first, last = self.dense_runs(found[heads], found[tails] + 1, pairs[heads])
+
+        # Only whole streaks along a diagonal begin or end a passage. Where many shingles match the
+        # same one of the source, as in a refrain, all count but only the nearest is in a streak.
+        slots = offsets_of(their_stops - their_starts)
+        slot, distance = opposite + (slots[:-1] - their_starts)[pairs], opposite - expected[found]
+        least = np.full(slots[-1], np.iinfo(np.int64).max)
+        np.minimum.at(least, slot, np.abs(distance))
+        is_nearest = np.abs(distance) == least[slot]
+        goes_on &= is_nearest & np.roll(is_nearest, 1) & (distance == np.roll(distance, 1))
+        head, tail = (np.flatnonzero(is_nearest & ~np.roll(goes_on, step)) for step in (0, -1))
+        streaks = np.stack([head, found[head], opposite[head], tail, found[tail], opposite[tail]])
+        streaks[3:] += 1
+        runs = np.searchsorted(head, [heads[first], tails[last] + 1]).T.tolist()
         passages = [
-            (pairs[first], *passage)
-            for first, last in zip(*self.dense_runs(starts, starts + sizes, pairs), strict=True)
-            for passage in self._passages(own, theirs, streaks[:, first : last + 1])
+            (pairs[head[low]], *passage)
+            for low, high in runs
+            for passage in self._passages(own, theirs, streaks[:, low:high])
         ]
         pairs, starts, stops = np.array(passages, np.int64).reshape(-1, 3).T
         return pairs, starts - offsets[pairs], stops - offsets[pairs] + self.shingle_words - 1
@@ -109,19 +118,18 @@ class PassageSearch:
         self, own: np.ndarray, theirs: np.ndarray, streaks: np.ndarray
     ) -> Iterator[tuple[int, int]]:
         """The longest passage from each streak on, unless those before it reach as far."""
-        starts, stops, lows, highs = streaks
-        if len(starts) == 1:
-            yield starts[0], stops[0]
-            return
-        matched, reached = offsets_of(stops - starts), 0
+        (before, starts, lows, through, stops, highs), reached = streaks, 0
         for first, start in enumerate(starts):
             if max(reached + 1, start + self.width) > stops[-1]:
                 return
+            if first == len(starts) - 1:
+                yield start, stops[first]
+                return
             ends, low, high = stops[first:], lows[first:], highs[first:]
             # The source's span lies between the two outer streaks or, if parts moved, around all.
             low = np.stack([np.full_like(low, low[0]), np.minimum.accumulate(low)])
             high = np.stack([high, np.maximum.accumulate(high)])
-            at_most = np.minimum(matched[first + 1 :] - matched[first], high - low)
+            at_most = np.minimum(through[first:] - before[first], high - low)
             may_fit = self._alike(at_most, ends - start, high - low)
             may_fit &= ends >= max(reached + 1, start + self.width)
             for last, kind in np.argwhere(may_fit.T)[::-1]:

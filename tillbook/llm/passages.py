@@ -10,10 +10,11 @@ A stretch is a run of ``min_words`` words, and its tokens are its word shingles.
 4. Those candidates are verified on the words of both texts.
 5. Stretches that collide under every hash and yet were neither removed nor are a source get an
    exact second look.
+6. Colliding stretches that still have a word are tried against further sources, until one
+   verifies or none is left that could.
 
-So no stretch survives intact in two documents, and no step lists the pairs of a popular passage.
-A near repeat stays hidden only if each two min-hashes that it shares with its source already lie
-close together in some earlier text.
+So no stretch survives intact in two documents, and no earlier text hides the source of a near
+repeat. Pairs are listed only among texts that all just miss repeating each other.
 """
 
 from collections.abc import Iterator
@@ -27,6 +28,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillbook.llm.alignment import FINDINGS, REMAINS, SPANS, cut_out, verify
 from tillbook.llm.compact_windows import compact_windows
+from tillbook.llm.further_sources import with_further_sources
 from tillbook.llm.interval_join import INTERVALS, join_intervals
 from tillbook.llm.passage_search import PassageSearch
 from tillbook.llm.tables import WORD, join_on, pack, side_table, split_by_id, unpack
@@ -57,9 +59,12 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
     prepare(docs.sparkSession)
     key = {"doc_id": F.col("doc_id").cast("long"), "text_hash": F.xxhash64("text")}
     texts = docs.select("doc_id", "text").withColumns(key).dropna()
-    leads = materialize(_leads(_intervals(texts, search)))
-    with materialized(_verified(leads, texts, search)) as findings:
+    intervals, verified = _intervals(texts, search), partial(_verified, texts=texts, search=search)
+    leads = materialize(_leads(intervals.where("min_hash IS NULL").drop("min_hash", "is_later")))
+    with materialized(verified(leads)) as findings:
         spans = materialize(_spans(findings, search))
+    windows = intervals.where("min_hash IS NOT NULL")
+    spans = materialize(_united(with_further_sources(spans, windows, texts, verified, search)))
 
     sources = spans.selectExpr("source_id AS doc_id", "true AS is_source").distinct()
     passage = F.struct("start", "stop", "source_id")
@@ -219,8 +224,8 @@ def _excerpts(leads: DataFrame, texts: DataFrame, search: PassageSearch) -> Data
     )
     sources, _ = split_by_id(texts, leads.select(F.col("source_id").alias("doc_id")))
     pages = F.regexp_extract_all("text", F.lit(rf"(?:{WORD}+\s*+){{1,{_PAGE}}}+"), 0)
-    requested = join_on(requests, sources.distinct(), ["doc_id"])
-    return evaluate_once(requested, "pages", pages).selectExpr(
+    paged = evaluate_once(sources.distinct(), "pages", pages).select("doc_id", "pages")
+    return join_on(requests, paged, ["doc_id"]).selectExpr(
         "reader AS doc_id",
         f"""struct(
             doc_id AS source_id,
@@ -249,3 +254,17 @@ def _spans(findings: DataFrame, search: PassageSearch) -> DataFrame:
         .drop("run")
     )
     return findings.select(*row, F.inline("spans")).unionByName(overlooked)
+
+
+def _united(spans: DataFrame) -> DataFrame:
+    """Unite the spans of one text and source that overlap or touch."""
+    line = ["doc_id", "text_hash", "source_id"]
+    in_order = Window.partitionBy(*line).orderBy("start", "stop")
+    reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("is_apart", F.col("start") > reached)
+        .withColumn("run", F.count_if("is_apart").over(in_order))
+        .groupBy(*line, "run")
+        .agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
+        .drop("run")
+    )
