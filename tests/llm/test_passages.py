@@ -20,7 +20,7 @@ from tests.llm.corpus import (
     words_of,
 )
 from tests.support import assert_same_rows
-from tillbook.llm import queries
+from tillbook.llm import passages, queries
 from tillbook.llm.compact_windows import compact_windows
 from tillbook.llm.passage_search import PassageSearch
 from tillbook.llm.passages import remove_repeated_passages
@@ -206,6 +206,17 @@ def test_forms_whose_every_entry_is_common_agree_with_brute_force(spark):
     assert 10 < sum(map(bool, expected)) < 60
 
 
+def test_the_exact_second_look_alone_finds_a_partly_removed_source(spark, monkeypatch):
+    monkeypatch.setattr(passages, "with_further_sources", lambda spans, *_: spans)
+    rng, texts = random.Random(13), []
+    for _ in range(20):
+        passage, more = random_words(rng, 60), random_words(rng, 6)
+        texts += [" ".join(words) for words in (passage, passage + more, passage[15:] + more)]
+    rows = cleaned(spark, texts)
+    expected = [spans for n in range(0, 60, 3) for spans in ([], [(0, 60, n)], [(0, 51, n + 1)])]
+    assert [rows[number].passages for number in range(60)] == expected
+
+
 def test_a_source_that_repeats_itself_is_found_from_another_batch(spark, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
     words = random_words(random.Random(7), 50)

@@ -12,11 +12,11 @@ from tillbook.llm.tasks import slices, slices_of_sizes, struct_of
 from tillbook.llm.words import Ragged, covered, run_hashes, shingles
 
 SPANS = "array<struct<start: int, stop: int, source_id: long>>"
-FINDINGS = f"struct<spans: {SPANS}, open: array<struct<start: int, print: long>>>"
+FINDINGS = f"struct<spans: {SPANS}, open: array<struct<start: int, print: long, intact: boolean>>>"
 REMAINS = "struct<text: string, removed: long>"
 
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32(), "source_id": pa.int64()}))
-_STRETCHES = pa.list_(pa.struct({"start": pa.int32(), "print": pa.int64()}))
+_STRETCHES = pa.list_(pa.struct({"start": pa.int32(), "print": pa.int64(), "intact": pa.bool_()}))
 _IS_SPACE = np.isin(np.arange(256), list(WHITESPACE.encode()))
 _COMPARED_AT_ONCE = 2**17
 
@@ -88,14 +88,20 @@ def merged(
 
 def _open_stretches(
     ours: np.ndarray, borders: np.ndarray, spans: Sequence[tuple], search: PassageSearch
-) -> list[tuple[int, int]]:
-    """Start and print of the stretches between the borders from which no word is removed."""
+) -> list[tuple[int, int, bool]]:
+    """Start and print of the stretches between the borders that keep a word, and if they keep all.
+
+    One that is partly removed can still be the source of a later text.
+    """
     is_open = np.zeros(max(len(ours) - search.width + 1, 0), bool)
     for low, high in borders.reshape(-1, 2):
         is_open[low:high] = True
+    is_intact = is_open.copy()
     for start, stop, _ in spans:
-        is_open[max(start - search.min_words + 1, 0) : stop] = False
+        is_intact[max(start - search.min_words + 1, 0) : stop] = False
+        is_open[start : stop - search.min_words + 1] = False
     if not is_open.any():
         return []
     prints = run_hashes(Ragged(ours, np.array([0, len(ours)])), search.width).values.view(np.int64)
-    return list(zip(np.flatnonzero(is_open).tolist(), prints[is_open].tolist(), strict=True))
+    columns = np.flatnonzero(is_open), prints[is_open], is_intact[is_open]
+    return list(zip(*(column.tolist() for column in columns), strict=True))

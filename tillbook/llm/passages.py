@@ -9,7 +9,7 @@ A stretch is a run of ``min_words`` words, and its tokens are its word shingles.
    min-hashes of a stretch also lead to the earliest stretch that has them both.
 4. Those candidates are verified on the words of both texts.
 5. Stretches that collide under every hash and yet were neither removed nor are a source get an
-   exact second look.
+   exact second look, in which partly removed stretches serve as sources too.
 6. Colliding stretches that still have a word are tried against further sources, until one
    verifies or none is left that could.
 
@@ -246,7 +246,7 @@ def _spans(findings: DataFrame, search: PassageSearch) -> DataFrame:
     earliest = stretches.groupBy("print").agg(F.min("doc_id").alias("source_id"))
     in_order = Window.partitionBy(*row, "source_id").orderBy("start")
     overlooked = (
-        join_on(stretches, earliest, ["print"])
+        join_on(stretches.where("intact"), earliest, ["print"])
         .where("source_id < doc_id")
         .withColumn("run", F.col("start") - F.dense_rank().over(in_order))
         .groupBy(*row, "source_id", "run")
