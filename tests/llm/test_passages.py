@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import combinations, product
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -20,7 +21,7 @@ from tests.llm.corpus import (
     words_of,
 )
 from tests.support import assert_same_rows
-from tillbook.llm import passages, queries
+from tillbook.llm import parcels, passages, queries
 from tillbook.llm.compact_windows import compact_windows
 from tillbook.llm.passage_search import PassageSearch
 from tillbook.llm.passages import remove_repeated_passages
@@ -232,6 +233,39 @@ def test_texts_patched_together_from_few_pieces(spark):
     assert_sound_and_complete(dict(enumerate(texts)), cleaned(spark, texts))
 
 
+def test_shingles_before_the_range_of_a_source_do_not_match():
+    ours, theirs = np.arange(60, dtype=np.uint64), np.arange(120, dtype=np.uint64)
+    bounds = np.array([[0], [60], [60], [120], [0]])
+    assert not PassageSearch().similar_runs(ours, theirs, *bounds)[0].size
+
+
+def test_buckets_and_hot_keys_change_no_result(spark, monkeypatch):
+    rng = random.Random(14)
+    form, texts = random_words(rng, 60), []
+    for _ in range(40):
+        words = [word + rng.choice("xy") * (at % 12 == 5) for at, word in enumerate(form)]
+        texts.append(f"{prose(rng, rng.randint(0, 20))} {' '.join(words)}")
+    docs = documents(spark, texts).coalesce(2)
+    in_one_bucket = sorted(remove_repeated_passages(docs).collect())
+    monkeypatch.setattr(parcels, "_TEXT_BYTES_PER_BUCKET", 100)
+    assert sorted(remove_repeated_passages(docs).collect()) == in_one_bucket
+    assert sum(bool(row.passages) for row in in_one_bucket) > 20
+
+
+def test_the_steps_of_a_search_do_not_pile_up_their_shuffle_files(spark):
+    manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [Path(folder.getPath()) for folder in manager.localDirs()]
+
+    def shuffle_files():
+        return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
+
+    rng, before = random.Random(15), shuffle_files()
+    texts = [prose(rng, 500) for _ in range(50)] * 2
+    result = remove_repeated_passages(documents(spark, texts))
+    assert sum(file.stat().st_size for file in shuffle_files() - before) < 10_000
+    assert result.where("clean_text = ''").count() == 50
+
+
 def test_odd_and_repeated_rows_keep_their_columns(spark):
     passage, refrain = prose(random.Random(5), 60), prose(random.Random(6), 60)
     unchanged = [*enumerate(ODD_TEXTS), (20, passage), (20, passage), (None, passage), (21, None)]
