@@ -152,3 +152,42 @@ def test_a_preview_reads_no_later_delivery_than_it_needs(folder, tmp_path):
         dated.mkdir(parents=True)
         (dated / name).write_text("header\n" + "S-1,Santiago,1,x\n" * 10)
     assert preview(Inbox(folder)).count() == 10
+
+
+def shuffled(rows, metric):
+    """Compute the rows, and sum one metric over all their shuffles."""
+    with overridden(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        execution = rows.select("*")._jdf.queryExecution()
+        execution.toRdd().count()
+    total, nodes = 0, [execution.executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.children().apply(at) for at in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            total += node.metrics().apply(metric).value()
+    return total
+
+
+def test_an_update_does_not_shuffle_the_rows_that_stay(spark, folder, monkeypatch):
+    table, rewrite, moved = DatedTable(folder, {"id": "bigint"}), DatedTable.rewrite, []
+    rows = spark.range(5_000).withColumn("proc_date", F.date_add(F.lit(DAY), F.expr("int(id % 3)")))
+    table.replace(rows)
+
+    def measured(self, rows, dates):
+        moved.append(shuffled(rows, "shuffleRecordsWritten"))
+        rewrite(self, rows, dates)
+
+    monkeypatch.setattr(DatedTable, "rewrite", measured)
+    table.update(["id"], rows.where("id < 9"), rows.where("id < 3").withColumn("id", -F.col("id")))
+    assert rows_of(table.read(), "id") == rows_of([(n,) for n in [0, -1, -2, *range(9, 5_000)]])
+    assert moved[0] < 50
+
+
+def test_a_load_shuffles_only_dates_that_are_scattered(spark, folder, monkeypatch):
+    table, regrouped, calls = DatedTable(folder, {"id": "bigint"}), DatedTable.regrouped, []
+    monkeypatch.setattr(DatedTable, "regrouped", lambda *own: calls.append(1) or regrouped(*own))
+    for offset, shuffles in (("id DIV 100", 0), ("id % 4", 1)):
+        proc_date = F.date_add(F.lit(DAY), F.expr(f"int({offset})"))
+        table.load(spark.range(400, numPartitions=4).withColumn("proc_date", proc_date))
+        assert (len(calls), table.read().count()) == (shuffles, 400)
+        assert rows_of(table.file_sizes(), "files") == [(1,)] * 4

@@ -83,12 +83,21 @@ def possibly_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     The keys are broadcast as a Bloom filter of fixed greatest size. It lets through about one other
     row in 300 for a million keys and one in five for ten million; an exact join has to follow.
     """
+    return _probed(rows, keys, "inner").where("may_match").select(*rows.columns)
+
+
+def surely_unmatched(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Without shuffling them, exactly the rows that ``possibly_matching`` leaves out."""
+    return _probed(rows, keys, "left").where("may_match IS NOT TRUE").select(*rows.columns)
+
+
+def _probed(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     key_hash = f"xxhash64({', '.join(keys.columns)})"
     word = F.expr(f"shiftrightunsigned({key_hash}, {64 - _BLOOM_WORD_BITS}) AS bloom_word")
     bits = " | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {n}) & 63))" for n in (0, 6, 12))
     bloom = keys.groupBy(word).agg(F.expr(f"bit_or({bits}) AS bloom_bits"))
-    probed = rows.select("*", word).join(F.broadcast(bloom), "bloom_word")
-    return probed.where(f"({bits}) & ~bloom_bits = 0").select(*rows.columns)
+    probed = rows.select("*", word).join(F.broadcast(bloom), "bloom_word", how)
+    return probed.withColumn("may_match", F.expr(f"({bits}) & ~bloom_bits = 0"))
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillbook.operators.dedupe import least_row, newest_first
 from tillbook.operators.gold import PUBLISHED_VALUES, countable, uncountable, versions
 from tillbook.schemas import GOLD
-from tillbook.session import materialized, run_together
+from tillbook.session import materialized, run_together, small_reads
 from tillbook.sources.lake import Lake
 from tillbook.sources.storage import Location
 from tillbook.sources.tables import DatedTable, on_dates
@@ -56,7 +56,8 @@ class CurrentGold:
         """
         delivered = self._candidates(gold)
         if self.table.is_new():
-            self.table.replace(self._current_rows(delivered))
+            with small_reads(gold.sparkSession):
+                self.table.replace(self._current_rows(delivered))
             return
         with (
             materialized(delivered) as arrivals,

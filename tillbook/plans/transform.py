@@ -16,7 +16,7 @@ from tillbook.operators.currency import MissingRate, attach_rate, historic_rates
 from tillbook.operators.dedupe import Repeats
 from tillbook.operators.gold import gold_rows
 from tillbook.schemas import GOLD
-from tillbook.session import run_together
+from tillbook.session import run_together, small_reads
 from tillbook.sources.lake import Lake
 from tillbook.sources.tables import DatedTable, FlatTable
 
@@ -47,7 +47,8 @@ def transform(
             partial(publish_gold, lake, staged, rates, wave, contract),
             partial(publish_dead_letters, lake, staged, wave, contract),
         ]
-        run_together(lake.root.spark, writes)
+        with small_reads(lake.root.spark):
+            run_together(lake.root.spark, writes)
         log.info("published the dates from %s to %s", wave[0], wave[-1])
 
 

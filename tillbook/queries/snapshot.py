@@ -83,5 +83,5 @@ class Snapshot:
     def writable_lake(self) -> Lake:
         """A new scratch lake with its own copy of the staging history."""
         lake = self.empty_lake()
-        lake.staging.replace(self.staged(), regroup=self.staging.mixes_dates)
+        lake.staging.load(self.staged())
         return lake

@@ -13,6 +13,9 @@ from tillbook.sources.storage import Location, ScratchFolder
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 4
 
+# In a sort or a hash table, rows take some twenty times their compressed size.
+_SMALL_READ_BYTES = 16 * 2**20
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -53,6 +56,13 @@ def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
     return overridden(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
+def small_reads(spark: SparkSession) -> AbstractContextManager[None]:
+    """While the block runs, a task reads little enough from files to sort or count it in memory."""
+    key = "spark.sql.files.maxPartitionBytes"
+    size = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(key))
+    return overridden(spark, {key: str(_SMALL_READ_BYTES)} if size > _SMALL_READ_BYTES else {})
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach."""
     context = spark.sparkContext

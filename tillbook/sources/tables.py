@@ -10,13 +10,15 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, Spa
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillbook.operators.frames import broadcast_if_small, possibly_matching
+from tillbook.operators.frames import broadcast_if_small, possibly_matching, surely_unmatched
 from tillbook.schemas import Schema, ddl
-from tillbook.session import materialized, run_together
+from tillbook.session import materialized, run_together, small_reads
 from tillbook.sources.storage import Location
 
 # The most that one micro-batch of a stream takes on; the rest waits for the next.
 BYTES_PER_BATCH = 256 * 2**30
+# Files of so many rows are large enough not to be merged by a shuffle.
+ROWS_PER_FILE = 20_000
 
 _END_OF_JOURNAL = "end"
 _ATTEMPT_ID = "mapreduce.job.application.attempt.id"
@@ -177,6 +179,18 @@ class DatedTable:
         self.prepare_write()
         self._replace(self.regrouped(rows, dates) if regroup else rows, dates)
 
+    def load(self, stored: DataFrame) -> None:
+        """Like ``replace``, for rows that are cheap to read twice and lie in an unknown order.
+
+        They are shuffled only if their dates are scattered so that many small files would result.
+        """
+        with small_reads(self.spark):
+            files = stored.groupBy(F.spark_partition_id(), self.date_column).count()
+            n_files, n_dates, n_rows = files.agg(
+                F.count("*"), F.count_distinct(self.date_column), F.zeroifnull(F.sum("count"))
+            ).first()
+            self.replace(stored, regroup=n_files > n_dates + n_rows // ROWS_PER_FILE)
+
     def regrouped(self, rows: DataFrame, dates: Collection[date] = ()) -> DataFrame:
         """Bring each date together, split by size, so that not every task writes to every date."""
         rows = rows.select(*self.columns)
@@ -237,6 +251,7 @@ class DatedTable:
         """Put ``after`` in the place of the stored rows ``before``; both are unique by ``key``.
 
         Only dates that lose a row are rewritten. Those that just gain some keep their files.
+        The rows that stay are read date by date, so only those that may be leaving are shuffled.
         """
         if self.is_new():
             self.replace(after)
@@ -247,9 +262,11 @@ class DatedTable:
         with materialized(net.where("change != 0")) as changes:
             gone, added = changes.where("change < 0"), changes.where("change > 0").drop("change")
             dates = dates_in(gone, self.date_column)
-            gone = broadcast_if_small(gone.select(*key))
-            kept = self.read(dates).join(gone, list(key), "left_anti")
-            self.rewrite(self.regrouped(kept.unionByName(added)), dates)
+            stored, gone = self.read(dates), gone.select(*key)
+            doubtful = possibly_matching(stored, gone)
+            spared = doubtful.join(broadcast_if_small(gone), list(key), "left_anti")
+            moved = self.regrouped(spared.unionByName(added))
+            self.rewrite(surely_unmatched(stored, gone).unionByName(moved), dates)
 
     @property
     def _journal(self) -> "DatedTable":
@@ -267,7 +284,8 @@ class DatedTable:
         return reader.options(**self.options)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format(self.file_format).options(**self.options)
+        codec = {"compression": "zstd"} if self.file_format == "parquet" else {}
+        return rows.write.format(self.file_format).options(**{**codec, **self.options})
 
     def _typed(self, rows: DataFrame) -> DataFrame:
         casts = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items()]
