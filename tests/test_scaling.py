@@ -13,6 +13,7 @@ from tillbook.plans.ingest import unseen_records
 from tillbook.plans.transform import publish_dead_letters
 from tillbook.queries.catalog import QUERIES
 from tillbook.queries.snapshot import Snapshot
+from tillbook.reports import describe
 from tillbook.reports.feeds import preview
 from tillbook.session import materialized, overridden, scratch_folder, shared_folder
 from tillbook.sources.deliveries import Inbox
@@ -191,3 +192,20 @@ def test_a_load_shuffles_only_dates_that_are_scattered(spark, folder, monkeypatc
         table.load(spark.range(400, numPartitions=4).withColumn("proc_date", proc_date))
         assert (len(calls), table.read().count()) == (shuffles, 400)
         assert rows_of(table.file_sizes(), "files") == [(1,)] * 4
+
+
+@pytest.fixture
+def rows_with_task(spark, folder, configure):
+    """Files that Spark reckons at 96 MB in all, with the task that reads each row."""
+    configure({"spark.sql.files.minPartitionNum": "1", "spark.sql.files.openCostInBytes": "4m"})
+    spark.range(24, numPartitions=24).write.parquet(folder.path, mode="append")
+    return spark.read.parquet(folder.path).selectExpr(
+        "string(id) AS id", "string(spark_partition_id()) AS task"
+    )
+
+
+def test_shapes_are_counted_in_tasks_of_bounded_size(spark, rows_with_task):
+    shapes = describe.value_shapes(rows_with_task, ["task"], ["id"])
+    sizes = [row.n_rows for row in shapes.collect()]
+    assert (sum(sizes), max(sizes)) == (24, 4)
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None

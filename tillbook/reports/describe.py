@@ -10,7 +10,7 @@ from tillbook.functions.dates import parse_day
 from tillbook.functions.numbers import is_finite, parse_amount
 from tillbook.functions.text import column
 from tillbook.operators.ordered import quantile, running_totals
-from tillbook.session import materialize
+from tillbook.session import materialize, overridden, small_reads
 
 COLUMN_PROFILE = {
     "column_name": "string",
@@ -22,6 +22,7 @@ COLUMN_PROFILE = {
 
 # Where sums or squares would leave the range of a double, values are scaled by this, exactly.
 _SCALE = 2.0**600
+_CELLS_PER_PARTITION = 1_000_000
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
@@ -94,6 +95,18 @@ def _cells(rows: DataFrame, group: Sequence[str], columns: Sequence[str]) -> Dat
     return rows.unpivot(list(group), list(map(column, columns)), "column_name", "value")
 
 
+def _in_small_tasks(summary: DataFrame, n_cells: int) -> DataFrame:
+    """Compute a summary of cells that may all be distinct. Tasks grow in number, not in size."""
+    spark = summary.sparkSession
+    partitions = max(spark.sparkContext.defaultParallelism, n_cells // _CELLS_PER_PARTITION)
+    enough = {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with small_reads(spark), overridden(spark, enough):
+        return materialize(summary)
+
+
 def describe_text(rows: DataFrame, group: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per group and column: the non-null values, the distinct ones, and the most frequent one."""
     cells = _cells(rows, group, columns)
@@ -115,13 +128,14 @@ def value_shapes(rows: DataFrame, group: Sequence[str], columns: Sequence[str])
     letters_as_a = F.regexp_replace("value", r"[\p{L}\p{M}]++", "A")
     shape = F.regexp_replace(letters_as_a, r"\p{Nd}++", "9").alias("shape")
     # Counting equal values first leaves the patterns far less to do.
-    return (
+    shapes = (
         _cells(rows, group, columns)
         .groupBy(*group, "column_name", "value")
         .count()
         .groupBy(*group, "column_name", shape)
         .agg(F.sum("count").alias("n_rows"), F.min("value").alias("example"))
     )
+    return _in_small_tasks(shapes, rows.count() * len(columns))
 
 
 def describe_cells(cells: DataFrame, group: Sequence[str]) -> DataFrame:
