@@ -209,3 +209,8 @@ def test_shapes_are_counted_in_tasks_of_bounded_size(spark, rows_with_task):
     sizes = [row.n_rows for row in shapes.collect()]
     assert (sum(sizes), max(sizes)) == (24, 4)
     assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+
+
+def test_text_is_described_in_tasks_of_bounded_size(rows_with_task):
+    tasks = describe.describe_text(rows_with_task, [], ["task"])
+    assert rows_of(tasks, "n_values", "n_unique", "top_count") == [(24, 6, 4)]

@@ -111,12 +111,13 @@ def describe_text(rows: DataFrame, group: Sequence[str], columns: Sequence[str])
     """Per group and column: the non-null values, the distinct ones, and the most frequent one."""
     cells = _cells(rows, group, columns)
     counts = cells.groupBy(*group, "column_name", "value").agg(F.count("value").alias("n"))
-    return counts.groupBy(*group, "column_name").agg(
+    summary = counts.groupBy(*group, "column_name").agg(
         F.sum("n").alias("n_values"),
         F.count("value").alias("n_unique"),
         F.max(F.struct("n", "value"))["value"].alias("top_value"),
         F.max("n").alias("top_count"),
     )
+    return _in_small_tasks(summary, rows.count() * len(columns))
 
 
 def value_shapes(rows: DataFrame, group: Sequence[str], columns: Sequence[str]) -> DataFrame:
