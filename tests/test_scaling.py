@@ -5,8 +5,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import DAY, data_files, day, executed_plan, rows_of
+from tests.support import DAY, Sale, data_files, day, executed_plan, rows_of, staged
 from tillbook.operators.conform import conform_feeds, stamp_ingestion, well_formed
+from tillbook.operators.contract import FINITE_ONLY
 from tillbook.operators.frames import lookup_table, possibly_matching, skew_join
 from tillbook.operators.gold import gold_rows
 from tillbook.plans.ingest import unseen_records
@@ -14,6 +15,7 @@ from tillbook.plans.transform import publish_dead_letters
 from tillbook.queries.catalog import QUERIES
 from tillbook.queries.snapshot import Snapshot
 from tillbook.reports import describe
+from tillbook.reports.audit import gold_changes
 from tillbook.reports.feeds import preview
 from tillbook.session import materialized, overridden, scratch_folder, shared_folder
 from tillbook.sources.deliveries import Inbox
@@ -214,3 +216,11 @@ def test_shapes_are_counted_in_tasks_of_bounded_size(spark, rows_with_task):
 def test_text_is_described_in_tasks_of_bounded_size(rows_with_task):
     tasks = describe.describe_text(rows_with_task, [], ["task"])
     assert rows_of(tasks, "n_values", "n_unique", "top_count") == [(24, 6, 4)]
+
+
+def test_a_preview_carries_agreed_sales_once_and_rejected_rows_not_at_all(spark, rates):
+    sales = [Sale(f"A-{n}", amount) for n, amount in enumerate(["5", "-5"] * 500 + ["NaN"])]
+    changes = gold_changes(staged(spark, sales), rates, FINITE_ONLY)
+    assert rows_of(changes, "id_transaccion", "change") == [("A-1000", "removed")]
+    assert shuffled(changes, "shuffleRecordsWritten") == 501
+    assert shuffled(changes, "dataSize") < 501 * 160

@@ -91,18 +91,25 @@ def gold_changes(
     for contract in (current, proposed):
         contract.require_unique_ids("a preview")
     old, new = F.col("old"), F.col("new")
-    # Where the contracts disagree on a row's id, it competes under each id for one of them.
-    entries = F.expr("""if(
-        old.id_transaccion != new.id_transaccion,
-        array(struct(old, NULL AS new), struct(NULL AS old, new)), array(struct(old, new)))""")
+    # The aggregate sorts its input, so a sale on which the contracts agree enters it only once.
+    both, only_old, only_new = map(F.lit, range(3))
+    entries = F.when(old.eqNullSafe(new), F.array(old.withField("under", both))).otherwise(
+        F.array(old.withField("under", only_old), new.withField("under", only_new))
+    )
     judged = proposed.with_sale(current.with_sale(staged, "old"), "new").select(F.inline(entries))
-    key = [F.coalesce(old[name], new[name]).alias(name) for name in ("proc_date", "id_transaccion")]
 
-    def survivor(side: str) -> Column:
-        ranked = F.struct(*[f"{side}.{name}" for name in SURVIVOR_ORDER])
-        return F.min(F.when(F.isnotnull(side), ranked)).alias(side)
+    def survivor(contracts: Column) -> Column:
+        return F.min(F.when(F.col("under") == contracts, F.struct(*SURVIVOR_ORDER)))
 
-    rows = judged.groupBy(*key).agg(survivor("old"), survivor("new")).where(~old.eqNullSafe(new))
+    rows = (
+        judged.where(F.isnotnull("under"))
+        .groupBy("proc_date", "id_transaccion")
+        .agg(
+            F.least(survivor(both), survivor(only_old)).alias("old"),
+            F.least(survivor(both), survivor(only_new)).alias("new"),
+        )
+        .where(~old.eqNullSafe(new))
+    )
     for side in ("old", "new"):
         sales = convert_to_usd(rows.select("*", f"{side}.*"), rates)
         published = F.when(F.isnotnull(side), F.struct(*PUBLISHED_VALUES))
