@@ -6,6 +6,7 @@ from itertools import combinations, product
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 from hypothesis import given
 from hypothesis import strategies as st
@@ -21,7 +22,9 @@ from tests.llm.corpus import (
     words_of,
 )
 from tests.support import assert_same_rows
+from tillbook import session
 from tillbook.llm import parcels, passages, queries
+from tillbook.llm.alignment import verify
 from tillbook.llm.compact_windows import compact_windows
 from tillbook.llm.passage_search import PassageSearch
 from tillbook.llm.passages import remove_repeated_passages
@@ -252,6 +255,39 @@ def test_buckets_and_hot_keys_change_no_result(spark, monkeypatch):
     assert sum(bool(row.passages) for row in in_one_bucket) > 20
 
 
+def test_near_misses_are_not_stored_pair_by_pair(spark, monkeypatch):
+    notice, store, sizes = random_words(random.Random(16), 60), session._stored, []
+
+    def counted(rows, folder):
+        stored = store(rows, folder)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(session, "_stored", counted)
+    texts = [[*notice[:10], f"a{n}", *notice[11:49], f"b{n}", *notice[50:]] for n in range(200)]
+    texts.append([*texts[150][:30], "changed", *texts[150][31:]])
+    rows = cleaned(spark, [" ".join(words) for words in texts])
+    assert {n: row.passages for n, row in rows.items() if row.passages} == {200: [(0, 60, 150)]}
+    assert max(sizes) < sum(map(len, texts))
+
+
+def test_a_refrain_is_not_compared_again_along_each_of_its_diagonals(monkeypatch):
+    compare, compared = PassageSearch.similar_runs, []
+
+    def counted(*arguments):
+        compared.extend(arguments[-1])
+        return compare(*arguments)
+
+    monkeypatch.setattr(PassageSearch, "similar_runs", counted)
+    ranges = pa.list_(pa.struct(dict.fromkeys(["start", "at", "length"], pa.int64())))
+    excerpt = pa.struct({"source_id": pa.int64(), "text": pa.string(), "ranges": ranges})
+    text, diagonals = "echo " * 80, [(-65, shift - 65, 210 - shift) for shift in range(30)]
+    excerpts = pa.array([[(7, text, diagonals)]], pa.list_(excerpt))
+    found = verify(pa.array([text]), excerpts, pa.nulls(1, pa.list_(pa.int32())), PassageSearch())
+    assert found.field("spans").to_pylist() == [[{"start": 0, "stop": 80, "source_id": 7}]]
+    assert compared == [0]
+
+
 def test_the_steps_of_a_search_do_not_pile_up_their_shuffle_files(spark):
     manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
     folders = [Path(folder.getPath()) for folder in manager.localDirs()]
