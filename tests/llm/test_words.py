@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import ascii_lower, documents, words_of
 from tests.support import executed_plan, rows_of
 from tillbook.llm import tables, tasks
-from tillbook.llm.words import shingles, split_words
+from tillbook.llm.words import bytes_before, shingles, split_words, word_hashes
 
 TEXTS = st.lists(st.none() | st.text("abAé \t\n\x0b\x0c\r\x1c\xa0", max_size=30), max_size=6)
 
@@ -87,3 +88,18 @@ def test_offsets_run_across_ranges(spark, configure):
     offsets = tables.with_offset(spark.range(100), F.col("id"), F.col("id") % 3)
     expected = np.cumsum(np.arange(100) % 3) - np.arange(100) % 3
     assert sorted(rows_of(offsets)) == list(enumerate(expected))
+
+
+def test_words_of_every_length_get_the_hash_of_the_library():
+    letters = "aZ\x00é語😀~" * 6
+    words = [letters[first : first + size] for first in range(7) for size in range(1, 30)]
+    texts = [" ".join(words), None, "", *words, " \t".join("x" * size for size in range(40))]
+    expected = [[xxhash.xxh3_64_intdigest(word) for word in words_of(text)] for text in texts]
+    assert [row.tolist() for row in word_hashes(pa.array(["skipped", *texts])[1:])] == expected
+
+
+@given(TEXTS, st.integers(0, 9))
+def test_a_text_is_cut_right_before_a_word(texts, skipped):
+    cuts = bytes_before(pa.array(texts, pa.string()), np.arange(len(texts)), skipped)
+    rests = [(text or "").encode()[cut:].decode() for text, cut in zip(texts, cuts, strict=True)]
+    assert list(map(words_of, rests)) == [words_of(text)[skipped:] for text in texts]
