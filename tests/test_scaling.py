@@ -5,12 +5,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import DAY, Sale, data_files, day, executed_plan, rows_of, staged
+from tests.support import DAY, Sale, data_files, day, executed_plan, frame, rows_of, staged
 from tillbook.operators.conform import conform_feeds, stamp_ingestion, well_formed
 from tillbook.operators.contract import FINITE_ONLY
 from tillbook.operators.frames import lookup_table, possibly_matching, skew_join
 from tillbook.operators.gold import gold_rows
 from tillbook.plans.ingest import unseen_records
+from tillbook.plans.serving import CurrentGold
 from tillbook.plans.transform import publish_dead_letters
 from tillbook.queries.catalog import QUERIES
 from tillbook.queries.snapshot import Snapshot
@@ -186,6 +187,43 @@ def test_an_update_does_not_shuffle_the_rows_that_stay(spark, folder, monkeypatc
     assert moved[0] < 50
 
 
+def test_a_lookup_scans_once_and_shuffles_only_likely_matches(spark, folder, configure):
+    configure(NO_AUTOMATIC_BROADCAST)
+    table, context = DatedTable(folder, {"id": "bigint"}), spark.sparkContext
+    table.replace(spark.range(5_000).withColumn("proc_date", F.lit(DAY)))
+    context.setLocalProperty("spark.jobGroup.id", "planning")
+    found = table.lookup(spark.range(9))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert context.statusTracker().getJobIdsForGroup("planning") == []
+    assert executed_plan(found).count("FileScan") == 1
+    assert shuffled(found, "shuffleRecordsWritten") < 50
+
+
+@pytest.mark.parametrize(
+    ("keys", "found"), [([], []), ([None], []), (["A", "A", "", None, "C"], ["", "A", "A"])]
+)
+def test_a_lookup_keeps_stored_repeats_and_never_matches_null(spark, folder, keys, found):
+    table = DatedTable(folder, {"id": "string"})
+    table.replace(frame(spark, [(DAY, key) for key in ("A", "A", "a", "", None)], table.columns))
+    rows = table.lookup(frame(spark, [(key,) for key in keys], table.schema))
+    assert rows_of(rows) == [(key, DAY) for key in found]
+
+
+def test_ids_resting_on_a_date_are_sought_only_where_they_can_lie(spark, folder, rates, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    offsets = {"before": [0], "last": [0, 1], "around": [0, 1, 2], "first": [1, 2], "after": [2]}
+    sales = [Sale(name, proc_date=day(n)) for name in offsets for n in offsets[name]]
+    current = CurrentGold(folder)
+    current.merge(gold_rows(staged(spark, sales), rates))
+    ids = current.ids_resting_on([day(1)])
+    assert rows_of(ids) == [("first",), ("last",)]
+    assert current.ids_resting_on([DAY, day(2)]).count() == 5
+    assert current.ids_resting_on([]).isEmpty()
+    folders, row_groups = executed_plan(ids).split("PartitionFilters")[1].split("PushedFilters")
+    assert f"<= {day(1)}" in folders
+    assert f"GreaterThanOrEqual(last_proc_date,{day(1)})" in row_groups
+
+
 def test_a_load_shuffles_only_dates_that_are_scattered(spark, folder, monkeypatch):
     table, regrouped, calls = DatedTable(folder, {"id": "bigint"}), DatedTable.regrouped, []
     monkeypatch.setattr(DatedTable, "regrouped", lambda *own: calls.append(1) or regrouped(*own))

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.dates import date_literal
 from tillbook.operators.dedupe import least_row, newest_first
 from tillbook.operators.gold import PUBLISHED_VALUES, countable, uncountable, versions
 from tillbook.schemas import GOLD
@@ -79,7 +80,10 @@ class CurrentGold:
         """The ids that were first or last delivered on one of the dates."""
         self.table.recover()
         rests = on_dates(dates, "first_proc_date") | on_dates(dates, "last_proc_date")
-        return self.table.read().where(rests).select(*_KEY)
+        # No id is last delivered before it is first. Unlike ``rests``, these bounds skip files.
+        begun = F.col("first_proc_date") <= date_literal(max(dates, default=date.min))
+        not_over = F.col("last_proc_date") >= date_literal(min(dates, default=date.max))
+        return self.table.read().where(begun & not_over & rests).select(*_KEY)
 
     @staticmethod
     def _candidates(gold: DataFrame) -> DataFrame:

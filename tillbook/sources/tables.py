@@ -239,13 +239,12 @@ class DatedTable:
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The stored rows that match a row of ``keys`` in all its columns, ready for ``update``.
 
-        The whole table is scanned, but only its key, and only rows that may match are shuffled.
+        The whole table is scanned once, and only rows that may match are shuffled.
         """
         if self.is_new():
             return empty(self.spark, self.columns)
-        candidates = possibly_matching(self.read(), keys)
-        on_their_dates = on_dates(dates_in(candidates, self.date_column), self.date_column)
-        return candidates.where(on_their_dates).join(keys.distinct(), keys.columns, "left_semi")
+        # Catalyst would move a semi join below the Bloom filter, and so shuffle every row.
+        return possibly_matching(self.read(), keys).join(keys.distinct(), keys.columns)
 
     def update(self, key: Sequence[str], before: DataFrame, after: DataFrame) -> None:
         """Put ``after`` in the place of the stored rows ``before``; both are unique by ``key``.
