@@ -102,6 +102,29 @@ def test_a_repair_rebuilds_only_what_differs(spark, lake, rates):
     assert repair_layers(lake, rates).where("rebuilt").isEmpty()
 
 
+def test_a_repair_is_reported_without_reading_staging_again(spark, lake, rates):
+    lake.staging.replace(staged(spark, [Sale(), Sale(amount="x")]))
+    files = repair_layers(lake, rates).inputFiles()
+    layers = {file.split("/")[-3] for file in files if lake.root.path in file}
+    assert layers == {"gold", "errors"}
+
+
+def test_a_repair_reports_a_date_without_rows_only_if_it_had_leftovers(spark, lake, rates):
+    sales = [Sale(None), Sale(None), Sale(city=None, proc_date=day(1))]
+    lake.staging.replace(staged(spark, sales), [day(n) for n in range(4)])
+    leftover = staged(spark, [Sale(amount="", proc_date=day(2))])
+    lake.dead_letters.append(STANDARD.dead_letters(leftover))
+    assert_same_rows(
+        repair_layers(lake, rates),
+        [
+            *[(DAY, "gold", 1, 0, True, 1, 1.0), (DAY, "errors", 0, 0, False, 0, None)],
+            *[(day(1), "gold", 0, 0, False, 0, 0.0), (day(1), "errors", 1, 0, True, 1, None)],
+            *[(day(2), "gold", 0, 0, False, 0, 0.0), (day(2), "errors", 0, 1, True, 0, None)],
+        ],
+    )
+    assert repair_layers(lake, rates, first=day(4)).isEmpty()
+
+
 def all_tables(lake):
     current, history = CurrentGold(lake.root / "current"), VersionHistory(lake.root / "history")
     by_day = SalesByDay(lake.root / "by_sale_date")

@@ -66,7 +66,7 @@ def repair_layers(
     ]
     gold, letters = run_together(lake.root.spark, jobs)
     figures = [
-        layer_sizes(lake, dates),
+        layer_sizes(lake, dates, staged_rows=sizes),
         gold.toDF("proc_date", "gold_missing", "gold_surplus"),
         letters.toDF("proc_date", "errors_missing", "errors_surplus"),
     ]

@@ -1,8 +1,9 @@
 """Audits that check the published layers, before and after a run."""
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,22 +30,44 @@ def side_by_side(measures: Iterable[DataFrame]) -> DataFrame:
     )
 
 
-def _stored_measures(lake: Lake, dates: Collection[date] | None) -> list[DataFrame]:
-    staged, gold, letters = (
-        layer.read(dates).groupBy("proc_date")
-        for layer in (lake.staging, lake.gold, lake.dead_letters)
+def _staged_rows(
+    lake: Lake, dates: Collection[date] | None, counted: Mapping[date, int] | None
+) -> DataFrame:
+    if counted is None:
+        return lake.staging.read(dates).groupBy("proc_date").agg(F.count("*").alias("staged_rows"))
+    counts = pa.table(
+        {
+            "proc_date": pa.array(counted.keys(), pa.date32()),
+            "staged_rows": pa.array(counted.values(), pa.int64()),
+        }
+    )
+    return lake.root.spark.createDataFrame(counts).where("staged_rows > 0")
+
+
+def _stored_measures(
+    lake: Lake, dates: Collection[date] | None, staged_rows: Mapping[date, int] | None = None
+) -> list[DataFrame]:
+    gold, letters = (
+        layer.read(dates).groupBy("proc_date") for layer in (lake.gold, lake.dead_letters)
     )
     n_rows = F.count("*")
     return [
-        staged.agg(n_rows.alias("staged_rows")),
+        _staged_rows(lake, dates, staged_rows),
         gold.agg(n_rows.alias("gold_rows"), _finite_sum(F.col("monto_usd")).alias("usd_total")),
         letters.agg(n_rows.alias("dead_letter_rows")),
     ]
 
 
-def layer_sizes(lake: Lake, dates: Collection[date] | None = None) -> DataFrame:
-    """Per date, the rows in each layer and the sum of Gold's finite dollar amounts."""
-    sizes = side_by_side(_stored_measures(lake, dates))
+def layer_sizes(
+    lake: Lake,
+    dates: Collection[date] | None = None,
+    staged_rows: Mapping[date, int] | None = None,
+) -> DataFrame:
+    """Per date, the rows in each layer and the sum of Gold's finite dollar amounts.
+
+    Pass ``staged_rows`` to save a scan of staging if these dates have been counted already.
+    """
+    sizes = side_by_side(_stored_measures(lake, dates, staged_rows))
     return sizes.select("proc_date", "staged_rows", "gold_rows", "dead_letter_rows", "usd_total")
 
 
