Hold less in each task of compact_layers

Symptom: Compaction tasks held more rows the larger a date was, so large dates spilled to disk.
Evidence: On 4.46 million staged rows, a writer held up to 59 MB to sort its whole file by a date that all its rows share, and the count of distinct rows held up to 134 MB in one task.
Fix: Merged files are written without that sort, from small reads and in 8 MB row groups; distinct rows are counted in shares of 8 MB, with shuffle partitions that follow the stored size.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1136 -> 974 s, shuffle 5.04 -> 5.06 GB, spill 0.24 -> 0.00 GB, read 4.45 -> 4.46 GB, longest task 27 -> 13 s, peak JVM execution memory of a task 876 -> 470 MB; at 6 GB of input CPU 4726 -> 4289 s, shuffle 30.13 -> 31.06 GB, spill 13.30 -> 0.00 GB, read 26.75 -> 26.74 GB, longest task 55 -> 22 s, peak JVM execution memory of a task 1242 -> 638 MB; with hot keys, at 1 GB of input CPU 1172 -> 1205 s, shuffle 6.26 -> 6.31 GB, spill 0.26 -> 0.00 GB, read 8.32 -> 8.34 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 885 -> 436 MB.

@@ -1,6 +1,8 @@
 """Merging the small files that frequent appends leave, without changing a row."""
 
 import math
+from collections.abc import Collection, Mapping
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.frames import lookup_table, union_all
 from tillbook.plans.transform import dates_between, waves
-from tillbook.session import materialize, run_together
+from tillbook.session import materialize, overridden, run_together, small_reads, small_tasks
 from tillbook.sources.lake import Lake
 from tillbook.sources.tables import DatedTable
 
@@ -17,6 +19,13 @@ TARGET_BYTES = 128 * 2**20
 
 # Dates are rewritten together only up to this size, which bounds the spare space needed.
 BYTES_PER_WAVE = 256 * 2**30
+# Counting distinct rows holds them in memory, so a task takes on only so much of the files.
+BYTES_PER_TASK = 8 * 2**20
+# Dates are counted together only up to this size, which bounds the tasks of one shuffle.
+BYTES_PER_COUNT = 16 * 2**30
+
+# Unless it may open a second file, a task sorts its rows by date, even if all have the same one.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
 
 
 def compact_layers(
@@ -27,27 +36,17 @@ def compact_layers(
 ) -> DataFrame:
     """Compact staging and the dead letters, and report their files and rows per layer and date."""
     lake.require_no_streams("a compaction")
+    spark, tables = lake.root.spark, (lake.staging, lake.dead_letters)
 
-    def compact_layer(name: str, table: DatedTable) -> DataFrame:
+    def measure(table: DatedTable) -> DataFrame:
         table.prepare_write()
-        dates = dates_between(table, first, last)
-        before = materialize(table.file_sizes(dates))
-        compact(table, before, target_bytes)
-        after = table.file_sizes(dates).selectExpr("proc_date", "files AS files_after")
-        copies = table.read(dates).groupBy(*table.columns).count()
-        rows = copies.groupBy("proc_date").agg(
-            F.sum("count").alias("n_rows"), F.count("*").alias("n_distinct")
-        )
-        return (
-            before.toDF("proc_date", "files_before", "bytes_before")
-            .join(after, "proc_date")
-            .join(rows, "proc_date")
-            .select(F.lit(name).alias("layer"), "*")
-        )
+        return materialize(table.file_sizes(dates_between(table, first, last)))
 
-    layers = {"staging": lake.staging, "errors": lake.dead_letters}
-    jobs = [partial(compact_layer, name, table) for name, table in layers.items()]
-    return union_all(run_together(lake.root.spark, jobs))
+    before = run_together(spark, [partial(measure, table) for table in tables])
+    jobs = [partial(compact, *layer, target_bytes) for layer in zip(tables, before, strict=True)]
+    with small_reads(spark), overridden(spark, _UNSORTED_WRITES):
+        run_together(spark, jobs)
+    return union_all(map(_report, ("staging", "errors"), tables, before))
 
 
 def compact(table: DatedTable, file_sizes: DataFrame, target_bytes: int = TARGET_BYTES) -> None:
@@ -63,6 +62,9 @@ def compact(table: DatedTable, file_sizes: DataFrame, target_bytes: int = TARGET
         for day, files, size in sorted(file_sizes.collect())
         if files > math.ceil(size / target_bytes) > 0
     }
+    # Tasks can share a Parquet file only by its row groups, and a writer holds one in memory.
+    row_groups = {"parquet.block.size": str(BYTES_PER_TASK)}
+    splittable = replace(table, options={**row_groups, **table.options})
     for dates in waves(scattered, BYTES_PER_WAVE):
         shares, n_tasks = [], 0
         for day in dates:
@@ -72,4 +74,29 @@ def compact(table: DatedTable, file_sizes: DataFrame, target_bytes: int = TARGET
         plan = lookup_table(table.spark.createDataFrame(shares, schema))
         rows = table.read(dates).join(plan, table.date_column)
         task = F.col("first_task") + F.pmod(F.hash(*table.schema), F.col("n_tasks"))
-        table.rewrite(rows.repartitionById(n_tasks, task), dates)
+        splittable.rewrite(rows.repartitionById(n_tasks, task), dates)
+
+
+def _report(layer: str, table: DatedTable, before: DataFrame) -> DataFrame:
+    sizes = {day: size for day, _, size in sorted(before.collect())}
+    after = table.file_sizes(sizes).selectExpr("proc_date", "files AS files_after")
+    return (
+        before.toDF("proc_date", "files_before", "bytes_before")
+        .join(after, "proc_date")
+        .join(_row_counts(table, sizes), "proc_date")
+        .select(F.lit(layer).alias("layer"), "*")
+    )
+
+
+def _row_counts(table: DatedTable, sizes: Mapping[date, int]) -> DataFrame:
+    """For dates of so many bytes each, their ``n_rows`` and, as whole rows, ``n_distinct``."""
+
+    def count_wave(dates: Collection[date]) -> DataFrame:
+        copies = table.read(dates).groupBy(*table.columns).count()
+        rows = copies.groupBy("proc_date").agg(
+            F.sum("count").alias("n_rows"), F.count("*").alias("n_distinct")
+        )
+        with small_tasks(table.spark, sum(sizes[day] for day in dates), BYTES_PER_TASK):
+            return materialize(rows)
+
+    return union_all(map(count_wave, list(waves(sizes, BYTES_PER_COUNT)) or [[]]))

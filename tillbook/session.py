@@ -1,5 +1,6 @@
 """The Spark session, and the shared folder in which jobs keep intermediate results."""
 
+import math
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -63,6 +64,19 @@ def small_reads(spark: SparkSession) -> AbstractContextManager[None]:
     return overridden(spark, {key: str(_SMALL_READ_BYTES)} if size > _SMALL_READ_BYTES else {})
 
 
+def small_tasks(spark: SparkSession, n_bytes: int, share: int) -> AbstractContextManager[None]:
+    """While the block runs, files of ``n_bytes`` are dealt out in shares of at most this size.
+
+    That holds after a shuffle too, so more data means more tasks rather than larger ones.
+    """
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    sizes = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    settings = {key: str(min(as_bytes(spark.conf.get(key)), share)) for key in sizes}
+    partitions = "spark.sql.shuffle.partitions"
+    settings[partitions] = str(max(int(spark.conf.get(partitions)), math.ceil(n_bytes / share)))
+    return overridden(spark, settings)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach."""
     context = spark.sparkContext
